@@ -17,7 +17,7 @@ from pyspark.sql.types import StructField, StructType
 
 from reelmart.functions.dates import period_start
 from reelmart.sources import files
-from reelmart.sources.schemas import DATE, conform, quote_name
+from reelmart.sources.schemas import DATE, conform, quote_name, quote_text
 
 PARTITION_UNITS = ("day", "month", "year")
 
@@ -63,10 +63,10 @@ def create_namespace(
     properties: Mapping[str, str] | None = None,
 ) -> None:
     """Create a namespace unless it exists."""
-    settings = ", ".join(f"{_text(key)} = {_text(value)}" for key, value in (properties or {}).items())
+    settings = ", ".join(f"{quote_text(key)} = {quote_text(value)}" for key, value in (properties or {}).items())
     spark.sql(
-        f"CREATE NAMESPACE IF NOT EXISTS {quote_name(name)} COMMENT {_text(comment)} "
-        f"LOCATION {_text(folder)}" + (f" WITH PROPERTIES ({settings})" if settings else "")
+        f"CREATE NAMESPACE IF NOT EXISTS {quote_name(name)} COMMENT {quote_text(comment)} "
+        f"LOCATION {quote_text(folder)}" + (f" WITH PROPERTIES ({settings})" if settings else "")
     )
 
 
@@ -113,8 +113,8 @@ class DeclaredTable:
         files.make_folder(spark, empty)
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {quote_name(namespace)}.{quote_name(table)} "
-            f"({columns.toDDL()}) USING parquet {partitioning} LOCATION {_text(empty)} "
-            f"TBLPROPERTIES ({_text(_PROPERTY)} = {_text(declaration)})"
+            f"({columns.toDDL()}) USING parquet {partitioning} LOCATION {quote_text(empty)} "
+            f"TBLPROPERTIES ({quote_text(_PROPERTY)} = {quote_text(declaration)})"
         )
         return cls(spark, namespace, table)
 
@@ -142,7 +142,7 @@ class DeclaredTable:
         partitioning = [self.layout.partition_column] if self.layout.partition_column else []
         self._arranged(rows, partitioning).write.partitionBy(partitioning).parquet(location)
         self._drop_partitions(self.partitions())
-        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_text(location)}")
+        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {quote_text(location)}")
         if partitioning:
             self.spark.catalog.recoverPartitions(self.name)
 
@@ -185,12 +185,7 @@ class DeclaredTable:
         return rows.repartitionByRange(tasks, *order, tie_breaker).sortWithinPartitions(*order)
 
     def _drop_partitions(self, starts: Collection[date | None]) -> None:
-        values = ["NULL" if start is None else _text(start.isoformat()) for start in starts]
+        values = ["NULL" if start is None else quote_text(start.isoformat()) for start in starts]
         specs = ", ".join(f"PARTITION ({self.layout.partition_column} = {value})" for value in values)
         if specs:
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {specs}")
-
-
-def _text(value: str) -> str:
-    """A SQL string literal. The escaped dollar keeps Spark from substituting variables in it."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"

@@ -1,0 +1,303 @@
+"""The jobs as commands that take locations. A parameter ``some_name`` is ``--some-name``."""
+
+import inspect
+import logging
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
+from functools import partial
+from typing import Literal
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reelmart.catalog import declarations, provision
+from reelmart.catalog import queries as catalog_queries
+from reelmart.catalog.tables import DeclaredTable
+from reelmart.functions.text import POSITIVE_KEYWORDS
+from reelmart.models import queries as model_queries
+from reelmart.models import sentiment
+from reelmart.plans import maintenance, staging, star
+from reelmart.plans import queries as plan_queries
+from reelmart.plans.fact_store import FactStore
+from reelmart.plans.refresh import Folders, run_daily_refresh
+from reelmart.plans.staging import LOGS, REVIEWS
+from reelmart.plans.warehouse import Warehouse
+from reelmart.quality import csv_scans
+from reelmart.quality import queries as quality_queries
+from reelmart.reports import queries as report_queries
+from reelmart.sources.csv_records import read_lines
+from reelmart.sources.landing import Landing
+from reelmart.sources.stored import Manifest, read_folder
+from reelmart.sources.tables import read_stop_words, read_table
+from reelmart.streaming import partners, totals
+from reelmart.streaming import staging as stream_staging
+from reelmart.streaming.runs import Run, await_all, read_stream
+from reelmart.text import queries as text_queries
+from reelmart.text.corpus import read_reviews
+
+logger = logging.getLogger(__name__)
+
+FeedName = Literal["reviews", "logs"]
+
+COMMANDS: list[Callable[..., None]] = []
+
+_FEEDS = {"reviews": REVIEWS, "logs": LOGS}
+_SCANS = {
+    "reviews": csv_scans.scan_reviews,
+    "logs": csv_scans.scan_logs,
+    "staged-reviews": csv_scans.scan_staged_reviews,
+    "staged-logs": csv_scans.scan_staged_logs,
+}
+# Each streaming job with the schemas of the folders that it reads.
+_STREAMS = {
+    "stage-logs": (stream_staging.stage_logs, [LOGS.raw]),
+    "stage-reviews": (stream_staging.stage_distinct_reviews, [REVIEWS.raw]),
+    "upsert-facts": (stream_staging.upsert_facts, [REVIEWS.staged, LOGS.staged]),
+    "join": (partners.join_within, [REVIEWS.staged, LOGS.staged]),
+    "missing-logs": (partners.alert_missing_logs, [REVIEWS.staged, LOGS.staged]),
+    "score-windows": (totals.score_windows, [REVIEWS.raw]),
+    "log-timeliness": (totals.log_timeliness, [LOGS.staged]),
+    "late-logs": (totals.late_logs, [LOGS.staged]),
+    "sessions": (totals.account_sessions, [REVIEWS.staged]),
+}
+_QUERIES = {
+    name: function
+    for module in (
+        plan_queries,
+        catalog_queries,
+        quality_queries,
+        report_queries,
+        text_queries,
+        model_queries,
+    )
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_")
+}
+
+
+def command(function: Callable[..., None]) -> Callable[..., None]:
+    """Offer a function on the command line."""
+    COMMANDS.append(function)
+    return function
+
+
+@command
+def refresh(
+    spark: SparkSession,
+    root: str,
+    stop_words: str,
+    keywords: Sequence[str] = POSITIVE_KEYWORDS,
+    ingest_date: date | None = None,
+    wait_seconds: float = 0,
+    namespace: str | None = None,
+) -> None:
+    """Run the day: wait for both feeds, stage them and reload the warehouse.
+
+    Deliveries are expected in landing/reviews and landing/logs below the root.
+    """
+    stop_list = read_stop_words(spark, stop_words)
+    warehouse = run_daily_refresh(
+        spark, Folders.under(root), stop_list, keywords, ingest_date, wait_seconds
+    )
+    if namespace:
+        warehouse.register(namespace)
+
+
+@command
+def stage_reviews(
+    spark: SparkSession,
+    landing: str,
+    staging_dir: str,
+    stop_words: str,
+    keywords: Sequence[str] = POSITIVE_KEYWORDS,
+    ingest_date: date | None = None,
+) -> None:
+    """Flag newly delivered reviews and append them to review staging."""
+    delivered = Landing(spark, landing, REVIEWS.raw, ingest_date)
+    days = staging.stage_reviews(delivered, staging_dir, read_stop_words(spark, stop_words), keywords)
+    logger.info("staged the reviews of %d days", len(days))
+
+
+@command
+def stage_logs(
+    spark: SparkSession, landing: str, staging_dir: str, rejects: str, ingest_date: date | None = None
+) -> None:
+    """Extract the fields of newly delivered logs and append them to log staging."""
+    days = staging.stage_logs(Landing(spark, landing, LOGS.raw, ingest_date), staging_dir, rejects)
+    logger.info("staged the logs of %d days", len(days))
+
+
+@command
+def load_warehouse(
+    spark: SparkSession, reviews: str, logs: str, warehouse: str, namespace: str | None = None
+) -> None:
+    """Replace the six warehouse tables from review and log staging."""
+    tables = Warehouse(spark, warehouse)
+    tables.load(read_folder(spark, reviews, REVIEWS.staged), read_folder(spark, logs, LOGS.staged))
+    if namespace:
+        tables.register(namespace)
+
+
+@command
+def check_warehouse(spark: SparkSession, warehouse: str) -> None:
+    """Report on every stored warehouse column; fail on a wrong type, null or orphaned key."""
+    Warehouse(spark, warehouse).audit().show(truncate=False)
+
+
+@command
+def import_staging(spark: SparkSession, feed: FeedName, source: str, staging_dir: str) -> None:
+    """Add staged rows from a Parquet file or folder to staging, once."""
+    rows = read_folder(spark, source, _FEEDS[feed].staged)
+    staging.import_history(rows, staging_dir, _FEEDS[feed], source)
+
+
+@command
+def import_csv_staging(
+    spark: SparkSession, feed: FeedName, source: str, ingest_date: date, staging_dir: str, scan: str
+) -> None:
+    """Add staged rows from a folder of headerless CSV files to staging, once.
+
+    Damaged lines are left in the quarantine of the scan folder.
+    """
+    scanned = csv_scans.write_scan(_SCANS[f"staged-{feed}"](read_lines(spark, [source])), scan)
+    rows = scanned.read([csv_scans.ACCEPTED]).withColumn("ingest_date", F.lit(ingest_date))
+    staging.import_history(rows, staging_dir, _FEEDS[feed], source)
+
+
+@command
+def scan_csv(
+    spark: SparkSession, layout: Literal[*_SCANS], inputs: Sequence[str], output: str
+) -> None:
+    """Check CSV files record by record, and quarantine the damaged records."""
+    scanned = csv_scans.write_scan(_SCANS[layout](read_lines(spark, list(inputs))), output)
+    scanned.read().groupBy("status").count().show()
+
+
+@command
+def compact(spark: SparkSession, feed: FeedName, staging_dir: str, rejects: str) -> None:
+    """Reduce staging to the latest row per id."""
+    maintenance.compact_staging(spark, staging_dir, rejects, _FEEDS[feed])
+
+
+@command
+def backfill(
+    spark: SparkSession,
+    landing: str,
+    staging_dir: str,
+    stop_words: str,
+    keywords: Sequence[str],
+    first_day: date,
+    last_day: date,
+) -> None:
+    """Flag the reviews of past days again and replace those days in staging."""
+    delivered = Landing(spark, landing, REVIEWS.raw)
+    raw = delivered.read([day for day in delivered.days if first_day <= day <= last_day])
+    maintenance.backfill_reviews(raw, staging_dir, read_stop_words(spark, stop_words), keywords)
+
+
+@command
+def merge_facts(
+    spark: SparkSession, reviews: str, logs: str, store: str, since: date = date.min
+) -> None:
+    """Merge the rows staged since a day into a fact store, instead of rebuilding it."""
+    recent = F.col("ingest_date") >= since.isoformat()
+    changes = FactStore(spark, store).merge(
+        read_folder(spark, reviews, REVIEWS.staged).where(recent),
+        read_folder(spark, logs, LOGS.staged).where(recent),
+    )
+    changes.groupBy("action").count().show()
+
+
+@command
+def merge_locations(spark: SparkSession, logs: str, dimension: str) -> None:
+    """Add new locations from log staging to a stored dimension, keeping existing keys."""
+    star.merge_members(read_folder(spark, logs, LOGS.staged), star.DIM_LOCATION, dimension)
+
+
+@command
+def create_tables(
+    spark: SparkSession,
+    declarations_dir: str,
+    root: str,
+    datasets: str = "datasets/*.json",
+    schemas: str = "schemas/*.json",
+    prefix: str = "",
+) -> None:
+    """Create the datasets and empty tables that JSON files declare."""
+    read = partial(declarations.read_json_files, spark, declarations_dir)
+    provision.create_tables(read(datasets), read(schemas), root, prefix)
+
+
+@command
+def write_table(spark: SparkSession, source: str, namespace: str, table: str) -> None:
+    """Replace a declared table's rows from Parquet, partitioned and clustered as declared."""
+    DeclaredTable(spark, namespace, table).overwrite(read_folder(spark, source))
+
+
+@command
+def expire_partitions(
+    spark: SparkSession, namespace: str, table: str, now: datetime | None = None
+) -> None:
+    """Drop a declared table's partitions that are past their lifetime."""
+    expired = DeclaredTable(spark, namespace, table).expire(now or datetime.now(UTC))
+    logger.info("dropped %d partitions: %s", len(expired), " ".join(map(str, expired)))
+
+
+@command
+def unused_folders(spark: SparkSession, table: str) -> None:
+    """Print the folders of a stored table or warehouse that may be deleted."""
+    for path in Manifest(spark, table).unused_folders():
+        print(path)
+
+
+@command
+def stream(
+    spark: SparkSession,
+    job: Literal[*_STREAMS],
+    inputs: Sequence[str],
+    output: str,
+    checkpoint: str,
+    file_format: Literal["parquet", "csv"] = "parquet",
+    every: str | None = None,
+    stop_words: str | None = None,
+) -> None:
+    """Process the files that landed since the last run; with --every, keep doing so.
+
+    A job with two inputs takes the reviews first. stage-reviews needs --stop-words.
+    """
+    start, schemas = _STREAMS[job]
+    if len(inputs) != len(schemas):
+        raise ValueError(f"{job} takes {len(schemas)} input folders")
+    if job == "stage-reviews":
+        if not stop_words:
+            raise ValueError(f"{job} needs --stop-words")
+        start = partial(start, stop_words=read_stop_words(spark, stop_words))
+    streams = [read_stream(spark, *source, file_format) for source in zip(inputs, schemas)]
+    await_all(start(*streams, output, Run(checkpoint, every)))
+
+
+@command
+def train_sentiment(spark: SparkSession, data: str, model: str) -> None:
+    """Train a sentiment model on a data folder's hand labels and save it."""
+    sentiment.train_and_save(read_reviews(spark, data), read_table(spark, data, "review_labels"), model)
+
+
+@command
+def score_sentiment(spark: SparkSession, data: str, model: str, output: str | None = None) -> None:
+    """Score a data folder's reviews with a saved sentiment model."""
+    scores = sentiment.score(read_reviews(spark, data), sentiment.load(model))
+    _deliver(scores.select("id_review", "probability", "predicted"), output)
+
+
+@command
+def query(spark: SparkSession, name: Literal[*_QUERIES], data: str, output: str | None = None) -> None:
+    """Run a report, check or model on a data folder, and write or preview its result."""
+    _deliver(_QUERIES[name](spark, data), output)
+
+
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.printSchema()
+        rows.show()

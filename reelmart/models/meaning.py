@@ -7,12 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from reelmart.functions.measures import count_reviews
-from reelmart.functions.text import POSITIVE_KEYWORDS, word_pairs
+from reelmart.functions.measures import count_reviews, ratio
+from reelmart.functions.text import POSITIVE_KEYWORDS
 from reelmart.operators.groups import top_rows
 from reelmart.operators.joins import lookup
 from reelmart.operators.scratch import materialize
-from reelmart.operators.words import with_words
+from reelmart.operators.words import stop_list, with_words
 from reelmart.sources.schemas import DOUBLE, INT, LONG, STRING, no_rows, optional
 
 THEMES = optional(id_review=LONG, topic=INT, share=DOUBLE, leading_words=ArrayType(STRING))
@@ -81,74 +81,62 @@ def nearest_words(
     reviews: DataFrame,
     stop_words: DataFrame,
     keyword: str = POSITIVE_KEYWORDS[0],
-    places: int = 30,
+    places: int = 20,
     window: int = 2,
-    min_reviews: int = 5,
+    min_uses: int = 5,
 ) -> DataFrame:
-    """The words that are used most like ``keyword``, as candidates for the keyword list.
+    """The words closest in meaning to ``keyword``, as candidates for the keyword list.
 
-    A word's vector holds its positive mutual information with each word at each distance up to
-    ``window``; ``similarity`` is the cosine (Levy, Goldberg and Dagan, 2015). Opposites are used
-    alike too. ``lift`` tells them apart: it is above 1 for words that share reviews with the
-    keyword more often than chance would have it.
+    A word's vector holds the square roots of the shares of its contexts, a context being a word at
+    a distance of up to ``window`` (Hellinger embeddings; Lebret and Collobert, 2014).
+    ``similarity`` is the cosine with the keyword's vector. Opposites have similar contexts too,
+    but occur in other reviews: ``lift`` is the keyword's density in a word's reviews over its usual
+    density. Words with a lift below 1 are marked down by it in the ranking.
     """
-    tokenized = reviews.select(bare_words(F.col("review_str")).alias("tokens"))
-    texts = materialize(with_words(tokenized, stop_words, F.col("tokens")), "words")
-    vectors = _context_vectors(texts, window)
-    target = vectors.where(F.col("word") == keyword).select("context", F.col("weight").alias("target"))
-    target = materialize(target, "target")
-    target_length = target.agg(F.sqrt(F.sum(F.col("target") ** 2))).scalar()
-    cosine = F.sum(F.col("weight") * F.col("target")) / F.sqrt(F.sum(F.col("weight") ** 2))
-    similar = (
-        vectors.join(target, "context", "left")
+    texts = materialize(reviews.select(bare_words(F.col("review_str")).alias("words")), "words")
+    contexts = materialize(_context_counts(texts, window), "contexts")
+    own = contexts.where(F.col("word") == keyword)
+    shares = own.select("context", ratio("count", own.agg(F.sum("count")).scalar()).alias("share"))
+    cosine = F.sum(F.sqrt(F.col("count") * F.col("share"))) / F.sqrt(F.sum("count"))
+    candidates = (
+        lookup(contexts, shares, "context")
         .groupBy("word")
-        .agg(cosine.alias("similarity"))
-        .withColumn("similarity", F.round(F.col("similarity") / target_length, 9))
-        .join(_review_overlap(texts, keyword), "word")
-        .where((F.col("word") != keyword) & (F.col("reviews") >= min_reviews))
-        .dropna(subset="similarity")
+        .agg(F.round(cosine, 9).alias("similarity"))
+        .join(_keyword_lift(texts, keyword), "word")
+        .join(stop_list(stop_words), "word", "left_anti")
+        .where((F.col("word") != keyword) & (F.col("uses") >= min_uses))
+        .dropna()
     )
-    return top_rows(similar, [F.desc("similarity"), "word"], places)
+    closeness = F.col("similarity") * F.least("lift", F.lit(1.0))
+    return top_rows(candidates, [closeness.desc(), "word"], places)
 
 
-def _context_vectors(texts: DataFrame, window: int) -> DataFrame:
-    """The non-zero ``weight`` of each ``word`` and ``context``, a hash of distance and neighbour."""
+def _context_counts(texts: DataFrame, window: int) -> DataFrame:
+    """How often each ``word`` has each ``context``, a hash of a distance and the word there."""
+    words = F.col("words")
+    distances = [distance for distance in range(-window, window + 1) if distance]
 
-    def seen_from(distance: int, word: str, neighbour: str) -> Column:
-        side = F.lit(f"{neighbour} {distance}")
-        return F.transform(
-            word_pairs(F.col("tokens"), distance),
-            lambda pair: F.struct(
-                pair[word].alias("word"), F.xxhash64(side, pair[neighbour]).alias("context")
-            ),
-        )
+    def with_contexts(word: Column, index: Column) -> Column:
+        around = [F.xxhash64(F.lit(step), F.get(words, index + step)) for step in distances]
+        return F.struct(word.alias("word"), F.array(around).alias("contexts"))
 
-    sides = (("left", "right"), ("right", "left"))
-    views = [seen_from(distance, *side) for distance in range(1, window + 1) for side in sides]
-    together = materialize(
-        texts.select(F.inline(F.concat(*views))).groupBy("word", "context").count(), "contexts"
-    )
-    # The power damps the preference of mutual information for rare contexts.
-    contexts = materialize(together.groupBy("context").agg((F.sum("count") ** 0.75).alias("mass")))
-    all_mass = contexts.agg(F.sum("mass")).first()[0] or 1.0
-    words = together.groupBy("word").agg(F.sum("count").alias("uses"))
-    information = F.log(F.col("count") / F.col("uses") / (F.col("mass") / all_mass))
     return (
-        lookup(together, words, "word")
-        .join(contexts, "context", "left")
-        .select("word", "context", information.alias("weight"))
-        .where(F.col("weight") > 0)
+        texts.select(F.inline(F.transform(words, with_contexts)))
+        .select("word", F.explode("contexts").alias("context"))
+        .groupBy("word", "context")
+        .count()
     )
 
 
-def _review_overlap(texts: DataFrame, keyword: str) -> DataFrame:
-    """Per word other than stop words: its ``reviews``, and the ``lift`` of the keyword in them."""
-    has_keyword = F.array_contains("tokens", keyword).cast("int")
-    usual_share = texts.agg(F.avg(has_keyword)).scalar()
+def _keyword_lift(texts: DataFrame, keyword: str) -> DataFrame:
+    """Per word: its ``uses``, and the keyword's mean density around them over the usual one."""
+    length = F.size("words")
+    hits = length - F.size(F.array_remove("words", keyword))
+    usual = texts.agg(ratio(F.sum(hits), F.sum(length))).scalar()
     return (
-        texts.select("words", has_keyword.alias("has_keyword"))
-        .select(F.explode(F.array_distinct("words")).alias("word"), "has_keyword")
+        texts.withColumn("density", ratio(hits, length - 1))
+        .select(F.explode("words").alias("word"), "density")
         .groupBy("word")
-        .agg(count_reviews(), F.avg("has_keyword").alias("lift"))
-        .withColumn("lift", F.try_divide("lift", usual_share))
+        .agg(F.count("*").alias("uses"), F.avg("density").alias("lift"))
+        .withColumn("lift", F.round(ratio("lift", usual), 9))
     )

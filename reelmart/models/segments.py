@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.measures import count_positives
+from reelmart.operators.groups import top_rows
 from reelmart.operators.parallel import run_together
 from reelmart.operators.scratch import materialize
 
@@ -33,8 +34,11 @@ def segment_accounts(pairs: DataFrame, segments: int = 5, attempts: int = 3) ->
     )
     assembler = VectorAssembler(inputCols=TRAITS, outputCol="features")
     points = assembler.transform(materialize(accounts.groupBy(TRAITS).count(), "points"))
-    if points.isEmpty():
-        return accounts.withColumn("segment", F.lit(0))
+    if points.count() <= segments:
+        own = top_rows(points.select(TRAITS), TRAITS, segments)
+        return accounts.join(F.broadcast(own), TRAITS).select(
+            *accounts.columns, (F.col("place") - 1).alias("segment")
+        )
 
     def fit(seed: int) -> KMeansModel:
         return KMeans(

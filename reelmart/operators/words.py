@@ -12,6 +12,11 @@ from reelmart.operators.joins import lookup
 MAX_INLINE_STOP_WORDS = 10_000
 
 
+def stop_list(stop_words: DataFrame) -> DataFrame:
+    """The distinct stop words in lower case."""
+    return stop_words.select(F.lower("word").alias("word")).dropna().distinct()
+
+
 def active_keywords(keywords: Collection[str], stop_words: DataFrame) -> list[str]:
     """The lower-cased keywords that are not stop words.
 
@@ -19,7 +24,7 @@ def active_keywords(keywords: Collection[str], stop_words: DataFrame) -> list[st
     left after removing stop words, and saves filtering every text.
     """
     wanted = {keyword.lower() for keyword in keywords}
-    stopped = _stop_list(stop_words).where(F.col("word").isin(sorted(wanted))).collect()
+    stopped = stop_list(stop_words).where(F.col("word").isin(sorted(wanted))).collect()
     return sorted(wanted - {row.word for row in stopped})
 
 
@@ -35,11 +40,10 @@ def with_words(
     """
     if tokens is None:
         tokens = text.tokens(F.col("review_str"))
-    stop_list = _stop_list(stop_words)
-    inline = stop_list.limit(max_inline + 1).collect()
+    inline = stop_list(stop_words).limit(max_inline + 1).collect()
     if len(inline) <= max_inline:
         return rows.withColumn("words", text.without(tokens, [row.word for row in inline]))
-    return _subtract_by_join(rows, tokens, stop_list)
+    return _subtract_by_join(rows, tokens, stop_words)
 
 
 def explode_word_uses(rows: DataFrame, *keep: str) -> DataFrame:
@@ -64,15 +68,11 @@ def explode_word_uses(rows: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def _stop_list(stop_words: DataFrame) -> DataFrame:
-    return stop_words.select(F.lower("word").alias("word")).dropna().distinct()
-
-
-def _subtract_by_join(rows: DataFrame, tokens: Column, stop_list: DataFrame) -> DataFrame:
+def _subtract_by_join(rows: DataFrame, tokens: Column, stop_words: DataFrame) -> DataFrame:
     keyed = rows.withColumn("_tokens", tokens).withColumn("_text", F.sha2(F.to_json("_tokens"), 256))
     stopped_per_text = (
         keyed.select("_text", F.explode(F.array_distinct("_tokens")).alias("word"))
-        .join(stop_list, "word", "left_semi")
+        .join(stop_list(stop_words), "word", "left_semi")
         .groupBy("_text")
         .agg(F.collect_set("word").alias("_stopped"))
     )

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from reelmart.functions.text import POSITIVE_KEYWORDS
 from reelmart.operators.groups import calendar
 from reelmart.operators.parallel import run_together
-from reelmart.plans.staging import LOGS, REVIEWS, stage_logs, stage_reviews
+from reelmart.plans.staging import LOGS, REVIEWS, Feed, stage_logs, stage_reviews
 from reelmart.plans.warehouse import StepHook, Warehouse, log_step
 from reelmart.sources import files
 from reelmart.sources.landing import Landing
+from reelmart.sources.schemas import no_rows
 from reelmart.sources.stored import read_folder
 
 POLL_SECONDS = 60
@@ -81,8 +82,8 @@ def run_daily_refresh(
     run_together(spark, review_job, log_job)
     warehouse = Warehouse(spark, folders.warehouse)
     warehouse.load(
-        read_folder(spark, folders.review_staging, REVIEWS.staged),
-        read_folder(spark, folders.log_staging, LOGS.staged),
+        _staged_so_far(spark, folders.review_staging, REVIEWS),
+        _staged_so_far(spark, folders.log_staging, LOGS),
         on_step,
     )
     return warehouse
@@ -116,6 +117,12 @@ def gate_times(
     )
 
 
+def _staged_so_far(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+    if not files.exists(spark, folder):
+        return no_rows(spark, feed.staged)
+    return read_folder(spark, folder, feed.staged)
+
+
 def _await_feeds(
     spark: SparkSession, folders: Folders, ingest_date: date | None, wait_seconds: float
 ) -> list[Landing]:

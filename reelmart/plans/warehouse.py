@@ -16,7 +16,7 @@ from reelmart.plans import star
 from reelmart.plans.audit import WarehouseError, audit_tables
 from reelmart.plans.pairs import FACT_VALUES, join_latest
 from reelmart.sources import files
-from reelmart.sources.schemas import conform
+from reelmart.sources.schemas import conform, quote_name
 from reelmart.sources.stored import Manifest
 
 StepHook = Callable[[str], None]
@@ -80,6 +80,16 @@ class Warehouse:
         self.manifest.publish(self.manifest.parts | parts)
         return stored
 
+    def register(self, namespace: str) -> None:
+        """Point views in a catalog namespace at the published tables, for use from SQL."""
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote_name(namespace)}")
+        for table in self.manifest.parts:
+            path = files.qualify(self.spark, self.path(table))
+            self.spark.sql(
+                f"CREATE OR REPLACE VIEW {quote_name(namespace)}.{table} "
+                f"AS SELECT * FROM parquet.{quote_name(path)}"
+            )
+
     def _write_dimensions(
         self, folder: str, dimensions: Mapping[star.Dimension, DataFrame], on_step: StepHook
     ) -> dict[star.Dimension, DataFrame]:

@@ -87,3 +87,8 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 def quote_name(name: str) -> str:
     """A column, table or namespace name as a quoted identifier."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def quote_text(value: str) -> str:
+    """A SQL string literal. The escaped dollar keeps Spark from substituting variables in it."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"

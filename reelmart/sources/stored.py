@@ -90,7 +90,7 @@ class StoredTable:
     ):
         self.spark = spark
         self.schema = schema
-        self.part = part
+        self.part = None if part is None else F.coalesce(part.cast("string"), F.lit("null"))
         self.manifest = Manifest(spark, root)
 
     @property
@@ -112,7 +112,7 @@ class StoredTable:
         """The existing parts that ``rows`` fall into."""
         if self.part is None or not self.parts:
             return self.parts
-        names = rows.select(self.part.cast("string").alias(_PART)).distinct()
+        names = rows.select(self.part.alias(_PART)).distinct()
         return [row[_PART] for row in names.where(F.col(_PART).isin(self.parts)).collect()]
 
     def append(self, rows: DataFrame, marks: Mapping[str, str] | None = None) -> None:

@@ -23,3 +23,10 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if rows.rdd.getNumPartitions() <= cores and len(rows.inputFiles()) <= cores // 2:
         return rows.repartition(cores)
     return rows
+
+
+def read_stop_words(spark: SparkSession, path: str) -> DataFrame:
+    """Read a stop list: a ``.txt`` file with a word per line, or Parquet with a column ``word``."""
+    if path.endswith(".txt"):
+        return spark.read.text(path).toDF("word")
+    return read_folder(spark, path, INPUT_TABLES["stop_words"])

@@ -44,7 +44,8 @@ def join_within(
 
     Watermarks let Spark forget a row once the slower stream has passed its last possible partner.
     """
-    reach = F.expr(f"INTERVAL {days * 24} HOURS")
+    # Spark adds intervals in local time. Half a day of slack absorbs daylight saving shifts.
+    reach = F.expr(f"INTERVAL {days * 24 + 12} HOURS")
     near = F.col("log_time").between(F.col("review_time") - reach, F.col("review_time") + reach)
     joined = _distinct_events(reviews, "review").join(
         _distinct_events(logs, "log"), (F.col("review_id") == F.col("log_id")) & near

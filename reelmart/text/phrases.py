@@ -28,6 +28,8 @@ def frequent_phrases(reviews: DataFrame, one_in: int = 5_000) -> DataFrame:
             F.call_function("approx_top_k_accumulate", "phrase", tracked).alias("sketch"),
             F.count("*").alias("total"),
         )
+        # Without a grouping key, Spark 4.1 fails on the blank sketch of a task that has no rows.
+        .groupBy(F.lit("all"))
         .agg(
             F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"),
             F.sum("total").alias("total"),
