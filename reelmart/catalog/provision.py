@@ -35,11 +35,13 @@ def create_tables(
     skipped = [Skipped(row.file_path, "not a JSON list") for row in unreadable.toLocalIterator()]
 
     named = declarations.datasets(dataset_files).dropna(subset="dataset_id").drop("tables")
-    for row in top_per_group(named, ["dataset_id"], ["file_path", "dataset_no"], 1).toLocalIterator():
+    first_declared = top_per_group(named, ["dataset_id"], ["file_path", "dataset_no"], 1)
+    for row in first_declared.toLocalIterator():
         properties = {key: row[key] for key in ("dataset_region", "friendly_name") if row[key]}
         with _skipping(row.dataset_id, skipped):
             folder = _folder(root, row.dataset_id)
-            create_namespace(spark, prefix + row.dataset_id, folder, row.description or "", properties)
+            comment = row.description or ""
+            create_namespace(spark, prefix + row.dataset_id, folder, comment, properties)
 
     for row in declarations.resolve_tables(dataset_files, schema_files).toLocalIterator():
         with _skipping(f"{row.dataset_id}.{row.table_id}", skipped):

@@ -21,12 +21,20 @@ YEAR_MS = 365 * 24 * 60 * 60 * 1000
 
 
 def catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every declared table with its partitioning, expiry, filter and clustering settings."""
+    """Every declared table with its partitioning, expiry, filter and clustering settings.
+
+    One row per table entry of each readable dataset file. Absent settings are null. A table with
+    more than one of ``declarations`` is declared twice and needs a look.
+    """
     return declarations.list_tables(read_table(spark, data_dir, "dataset_files"))
 
 
 def create_declared_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the declared datasets and empty tables, and list their columns."""
+    """Create the declared datasets and empty tables, and list their columns.
+
+    One row per column, with its Spark type and whether it may be null. Of several declarations of a
+    table the first counts. Tables with a missing or faulty schema file are logged and skipped.
+    """
     dataset_files = read_table(spark, data_dir, "dataset_files")
     schema_files = read_table(spark, data_dir, "schema_files")
     create_tables(dataset_files, schema_files, scratch_folder(spark, "catalog"), f"{_run_name()}_")
@@ -36,8 +44,13 @@ def create_declared_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def partitioned_table_write(
     spark: SparkSession, data_dir: str, field: str = "log_date", unit: str = "month"
 ) -> DataFrame:
-    """Write the joined reviews as a partitioned table and report what each partition holds."""
-    table = _write(read_pairs(spark, data_dir).select(*BASE_COLUMNS), "reviews", Layout(field, unit))
+    """Write the joined reviews as a partitioned table and report what each partition holds.
+
+    One row per ``unit`` (day, month or year) of ``field`` that has pairs, with its rows, positives
+    and first and last day. Pairs without a day share a partition of their own.
+    """
+    pairs = read_pairs(spark, data_dir).select(*BASE_COLUMNS)
+    table = _write(pairs, "reviews", Layout(field, unit))
     return (
         table.read()
         .groupBy(table.layout.partition_column)
@@ -51,7 +64,11 @@ def partitioned_table_write(
 
 
 def partition_expiry(spark: SparkSession, data_dir: str, lifetime_ms: int = YEAR_MS) -> DataFrame:
-    """Store log staging by month, expire it as of its last day, and report what went and stayed."""
+    """Store log staging by month, expire it as of its last day, and report what went and stayed.
+
+    One row per month, with its rows before and after. A month goes whole once it has been over for
+    the lifetime.
+    """
     logs = read_table(spark, data_dir, "staged_logs")
     table = _write(logs, "logs", Layout("ingest_date", "month", expiration_ms=lifetime_ms))
     before = materialize(
@@ -76,7 +93,11 @@ def partition_range_read(
     first_day: date = date(2022, 3, 15),
     last_day: date = date(2022, 6, 14),
 ) -> DataFrame:
-    """Store log staging by month of the visit, requiring a filter, and read one date range."""
+    """Store log staging by month of the visit, requiring a filter, and read one date range.
+
+    One row per staged log whose visit lies in the range, both ends included. Only the months that
+    overlap the range are opened.
+    """
     logs = read_table(spark, data_dir, "staged_logs")
     layout = Layout("log_date", "month", require_partition_filter=True)
     table = _write(logs.withColumn("log_date", parse_date(F.col("log_date"))), "visits", layout)
@@ -86,7 +107,11 @@ def partition_range_read(
 def clustered_table_write(
     spark: SparkSession, data_dir: str, columns: Sequence[str] = ("location", "os")
 ) -> DataFrame:
-    """Write the joined reviews clustered by some columns and summarize each cluster as stored."""
+    """Write the joined reviews clustered by some columns and summarize each cluster as stored.
+
+    One row per combination of the columns, with its rows, positives and range of review ids.
+    Clustering lets a lookup by the first column skip most files.
+    """
     pairs = read_pairs(spark, data_dir).select(*BASE_COLUMNS)
     return (
         _write(pairs, "reviews", Layout(clustering=tuple(columns)))
@@ -105,7 +130,8 @@ def _write(rows: DataFrame, name: str, layout: Layout) -> DeclaredTable:
     spark, namespace = rows.sparkSession, _run_name()
     folder = scratch_folder(spark, "catalog")
     create_namespace(spark, namespace, folder)
-    table = DeclaredTable.create(spark, namespace, name, files.join(folder, name), rows.schema, layout)
+    location = files.join(folder, name)
+    table = DeclaredTable.create(spark, namespace, name, location, rows.schema, layout)
     table.overwrite(rows)
     return table
 

@@ -48,8 +48,8 @@ class Layout:
         """Raise ``ValueError`` if the layout cannot apply to these columns."""
         if self.partition_unit not in (None, *PARTITION_UNITS):
             raise ValueError(f"the partition unit must be one of {PARTITION_UNITS}")
-        needs_partitions = self.partition_field or self.expiration_ms or self.require_partition_filter
-        if needs_partitions and not self.partition_unit:
+        partition_settings = self.partition_field, self.expiration_ms, self.require_partition_filter
+        if any(partition_settings) and not self.partition_unit:
             raise ValueError("a partition field, expiry or required filter needs a partition unit")
         if unknown := {self.partition_field, *self.clustering} - {None, *schema.names}:
             raise ValueError(f"the layout names unknown columns {sorted(unknown)}")
@@ -63,7 +63,9 @@ def create_namespace(
     properties: Mapping[str, str] | None = None,
 ) -> None:
     """Create a namespace unless it exists."""
-    settings = ", ".join(f"{quote_text(key)} = {quote_text(value)}" for key, value in (properties or {}).items())
+    settings = ", ".join(
+        f"{quote_text(key)} = {quote_text(value)}" for key, value in (properties or {}).items()
+    )
     spark.sql(
         f"CREATE NAMESPACE IF NOT EXISTS {quote_name(name)} COMMENT {quote_text(comment)} "
         f"LOCATION {quote_text(folder)}" + (f" WITH PROPERTIES ({settings})" if settings else "")
@@ -174,7 +176,8 @@ class DeclaredTable:
         if partitioning:
             # Without a field, a table is partitioned by the day of the load.
             day = F.col(layout.partition_field) if layout.partition_field else F.current_date()
-            rows = rows.withColumn(layout.partition_column, period_start(day, layout.partition_unit))
+            start = period_start(day, layout.partition_unit)
+            rows = rows.withColumn(layout.partition_column, start)
         if not layout.clustering:
             return rows.hint("rebalance", *partitioning)
         # Each file covers a narrow range of the clustering columns, so its statistics let lookups
@@ -186,6 +189,7 @@ class DeclaredTable:
 
     def _drop_partitions(self, starts: Collection[date | None]) -> None:
         values = ["NULL" if start is None else quote_text(start.isoformat()) for start in starts]
-        specs = ", ".join(f"PARTITION ({self.layout.partition_column} = {value})" for value in values)
+        column = self.layout.partition_column
+        specs = ", ".join(f"PARTITION ({column} = {value})" for value in values)
         if specs:
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {specs}")

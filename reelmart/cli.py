@@ -1,4 +1,4 @@
-"""The command line. Each function in ``reelmart.commands`` is a subcommand."""
+"""The command line. Each public function in ``reelmart.commands`` is a subcommand."""
 
 import argparse
 import inspect
@@ -7,9 +7,57 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from typing import Literal, get_args, get_origin
 
-from reelmart.commands import COMMANDS
+from reelmart.commands import analysis, loading, streams, tables, upkeep
+from reelmart.queries import public_functions
 from reelmart.session import build_session
 
+COMMANDS = public_functions(loading, upkeep, tables, streams, analysis)
+
+# An option means the same in every command that has it.
+OPTION_HELP = {
+    "checkpoint": "folder in which the stream keeps its progress; one per output",
+    "connector": "Spark data source that takes a table option, such as bigquery",
+    "data": "data folder, or the root of the daily run",
+    "dataset": "dataset or schema that receives the tables",
+    "datasets": "glob pattern of the dataset files",
+    "declarations_dir": "folder that the patterns and the declared schema paths start from",
+    "dimension": "folder of the stored dimension",
+    "every": "keep running with this interval, such as '5 minutes'",
+    "fact_name": "name that the fact table has there",
+    "feed": "which of the two feeds",
+    "file_format": "format of the input files",
+    "files_per_batch": "work off a backlog in batches of this many files",
+    "first_day": "first day to flag again, as yyyy-mm-dd",
+    "ingest_date": "day of delivery, for files that are not in ingest_date= folders",
+    "inputs": "input files or folders",
+    "job": "which streaming job",
+    "keywords": "words that make a review positive",
+    "landing": "folder of the delivered CSV files",
+    "last_day": "last day to flag again, included",
+    "layout": "what the files are meant to hold",
+    "logs": "folder of log staging",
+    "model": "folder of the saved model",
+    "name": "name of the query",
+    "namespace": "namespace in Spark's catalog",
+    "now": "time to judge lifetimes at, in UTC",
+    "options": "options of the connector, as key=value",
+    "output": "folder to write the result to",
+    "prefix": "text to put before each namespace, such as test_",
+    "rejects": "folder of the reject table",
+    "reviews": "folder of review staging",
+    "root": "folder below which the data is kept",
+    "scan": "folder for the checked and the quarantined lines",
+    "schemas": "glob pattern of the schema files",
+    "since": "first ingest date to merge",
+    "source": "file or folder to read the rows from",
+    "staging_dir": "folder of the staging table",
+    "stop_words": "a .txt file with a word per line, Parquet with a column word, or 'english'",
+    "store": "folder of the fact store",
+    "table": "name or folder of the table",
+    "wait_seconds": "how long to wait for a feed that has delivered nothing",
+    "warehouse": "folder of the warehouse",
+}
+
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
@@ -21,7 +69,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logger = logging.getLogger("reelmart")
     logger.setLevel(logging.INFO)
     try:
-        command(build_session(f"reelmart {name}"), **options)
+        if "spark" in inspect.signature(command).parameters:
+            options["spark"] = build_session(f"reelmart {name}")
+        command(**options)
     except Exception:
         logger.exception("%s failed", name)
         return 1
@@ -31,12 +81,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reelmart", description="Jobs on film reviews and logs.")
     subparsers = parser.add_subparsers(dest="command_name", required=True, metavar="command")
-    for command in COMMANDS:
+    for name, command in COMMANDS.items():
         description = inspect.getdoc(command)
         subparser = subparsers.add_parser(
-            command.__name__.replace("_", "-"),
-            help=description.splitlines()[0],
-            description=description,
+            name.replace("_", "-"), help=description.splitlines()[0], description=description
         )
         subparser.set_defaults(command=command)
         _add_options(subparser, command)
@@ -44,14 +92,21 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
-    """One option per parameter after the session; those without a default are required."""
-    for parameter in list(inspect.signature(command).parameters.values())[1:]:
-        origin, inner = get_origin(parameter.annotation), get_args(parameter.annotation)
-        if origin is Literal:
-            accepted = {"choices": inner}
-        else:
-            kind = inner[0] if inner else parameter.annotation
-            accepted = {"type": _PARSERS.get(kind, kind), "nargs": "+" if origin is Sequence else None}
-        required = parameter.default is parameter.empty
-        option = "--" + parameter.name.replace("_", "-")
-        parser.add_argument(option, required=required, default=parameter.default, **accepted)
+    """One option per parameter other than the session; those without a default are required."""
+    for name, parameter in inspect.signature(command).parameters.items():
+        if name != "spark":
+            parser.add_argument(
+                "--" + name.replace("_", "-"),
+                required=parameter.default is parameter.empty,
+                default=parameter.default,
+                help=OPTION_HELP[name],
+                **_accepted_values(parameter.annotation),
+            )
+
+
+def _accepted_values(annotation: object) -> dict:
+    origin, inner = get_origin(annotation), get_args(annotation)
+    if origin is Literal:
+        return {"choices": inner}
+    kind = inner[0] if inner else annotation
+    return {"type": _PARSERS.get(kind, kind), "nargs": "+" if origin is Sequence else None}

@@ -5,6 +5,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelmart.functions.text import trim_space
+
 # The layout in which the access logs write the day of a visit.
 LOG_DATE_PATTERN = "MM-dd-yyyy"
 
@@ -16,9 +18,30 @@ SECONDS_PER_DAY = 86_400
 
 
 def parse_date(text: Column, pattern: str = LOG_DATE_PATTERN) -> Column:
-    """The date if the text is a real date written exactly in the numeric ``pattern``, else null."""
+    """The date if the text is a real date written exactly in ``pattern``, else null.
+
+    The pattern consists of ``yyyy``, ``MM``, ``dd`` and separators.
+    """
     shape = re.sub("[yMd]", "[0-9]", re.escape(pattern).replace("yyyy", "(?!0000)yyyy"))
-    return F.when(text.rlike(rf"\A{shape}\z"), F.try_to_date(text, pattern))
+    # Casting the reordered parts takes a fraction of the time that a date formatter does.
+    parts = [F.substring(text, pattern.index(part) + 1, len(part)) for part in ("yyyy", "MM", "dd")]
+    return F.when(text.rlike(rf"\A{shape}\z"), F.concat_ws("-", *parts).try_cast("date"))
+
+
+def guess_date(text: Column) -> Column:
+    """The date that text in one of the usual wrong layouts most likely means, else null.
+
+    These are yyyy-MM-dd, and month, day and year with dashes or slashes, without leading zeros or
+    with a time. The day is taken to come first only where the month cannot.
+    """
+    text = trim_space(text)
+    year_last = r"\A([0-9][0-9]?)[-/]([0-9][0-9]?)[-/]((?!0000)[0-9]{4})(?: [0-9:]+)?\z"
+    month_first, day_first = (
+        F.regexp_replace(text, year_last, iso).try_cast("date") for iso in ("$3-$1-$2", "$3-$2-$1")
+    )
+    return F.when(text.rlike(year_last), F.coalesce(month_first, day_first)).otherwise(
+        parse_date(text, "yyyy-MM-dd")
+    )
 
 
 def season(day: Column) -> Column:

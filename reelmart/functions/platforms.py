@@ -1,10 +1,12 @@
 """Operating systems and their browsers."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelmart.functions.text import fold_spelling
+
 # The logs do not name a browser; each operating system stands for its usual one.
 BROWSER_BY_OS = {
     "Google Android": "Google Chrome",
@@ -18,3 +20,9 @@ BROWSER_BY_OS = {
 def browser(system: Column, browsers: Mapping[str, str] = BROWSER_BY_OS) -> Column:
     """The browser of an exactly spelled operating system, else null."""
     return F.coalesce(*(F.when(system == known, name) for known, name in browsers.items()))
+
+
+def known_spelling(system: Column, systems: Iterable[str] = BROWSER_BY_OS) -> Column:
+    """The known operating system that differs from ``system`` at most in case and spacing."""
+    folded = fold_spelling(system)
+    return F.coalesce(*(F.when(folded == known.lower(), known) for known in systems))

@@ -1,6 +1,6 @@
 """Tokens and words of free text.
 
-Text is lower-cased and split at ASCII white space, which is what ``\\s`` means to Spark.
+Text is lower-cased and split at ASCII white space, which is also what ``\\s`` means to Spark.
 Punctuation and no-break spaces stay inside tokens, so ``good.`` is not ``good``.
 """
 
@@ -26,6 +26,11 @@ def fold_spelling(text: Column) -> Column:
     return F.regexp_replace(trim_space(F.lower(text)), r"\s+", " ")
 
 
+def digest(*columns: str) -> Column:
+    """32 bytes that stand for the columns' values, so that long texts need not be compared."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
+
+
 def split_at_spaces(text: Column) -> Column:
     """Split at every single white-space character, like Spark ML's ``Tokenizer``.
 
@@ -34,12 +39,19 @@ def split_at_spaces(text: Column) -> Column:
     """
     body = F.rtrim(text, F.lit(WHITE_SPACE))
     only_space = (body == "") & (text != "")
-    return F.when(only_space, F.array()).otherwise(F.split(F.lower(body), r"\s"))
+    return F.when(only_space, F.array()).otherwise(_pieces(body))
 
 
 def tokens(text: Column) -> Column:
     """The non-empty tokens in text order. Null text has none."""
-    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s"), "")
+    return F.array_remove(_pieces(F.coalesce(text, F.lit(""))), "")
+
+
+def _pieces(text: Column) -> Column:
+    # Splitting at one literal character bypasses the regular expression engine.
+    for character in WHITE_SPACE.replace(" ", ""):
+        text = F.replace(text, F.lit(character), F.lit(" "))
+    return F.split(F.lower(text), " ")
 
 
 def without(words: Column, unwanted: Collection[str]) -> Column:
@@ -65,6 +77,14 @@ def keyword_flag(text: Column, keywords: Collection[str] = POSITIVE_KEYWORDS) ->
     return F.when(F.lower(text).rlike(token_pattern(keywords)), 1).otherwise(0)
 
 
+def keyword_hits(text: Column, keywords: Collection[str]) -> Column:
+    """The tokens that are ``keywords``, in text order and with repeats. Null text has none."""
+    if not keywords:
+        return F.array().cast("array<string>")
+    lowered = F.lower(F.coalesce(text, F.lit("")))
+    return F.regexp_extract_all(lowered, F.lit(token_pattern(keywords)), 0)
+
+
 def word_pairs(words: Column, distance: int = 1) -> Column:
     """Each word (``left``) with the one ``distance`` places after it (``right``)."""
     length = F.greatest(F.size(words) - distance, F.lit(0))

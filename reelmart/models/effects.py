@@ -33,7 +33,8 @@ def adjusted_shares(pairs: DataFrame, iterations: int = 10, shrinkage: float = 5
     account = Window.partitionBy("user_id")
     reviews = F.col("reviews")
     # Kept by account, so that an iteration only shuffles partial sums per location.
-    with cached(materialize(counts).repartition("user_id").sortWithinPartitions("user_id")) as cells:
+    by_account = materialize(counts).repartition("user_id").sortWithinPartitions("user_id")
+    with cached(by_account) as cells:
         mean = cells.agg(ratio(F.sum("positives"), F.sum(reviews))).first()[0] or 0.0
         surplus = F.col("positives") - reviews * mean
         unexplained = F.sum(surplus - reviews * F.col("effect")).over(account)
@@ -85,7 +86,10 @@ def odds_ratios(
     fitted = members.append_column("odds_ratio", pa.array(np.exp(coefficients)))
     factor_and_member = F.split("term", "=", 2)
     return pairs.sparkSession.createDataFrame(fitted).select(
-        factor_and_member[0].alias("factor"), factor_and_member[1].alias("member"), "reviews", "odds_ratio"
+        factor_and_member[0].alias("factor"),
+        factor_and_member[1].alias("member"),
+        "reviews",
+        "odds_ratio",
     )
 
 
@@ -120,7 +124,7 @@ def _fit_distributed(cells: DataFrame, names: list[str], penalty: float) -> np.n
     """The same fit with Spark ML, each cell being a positive and a negative weighted example."""
     outcomes = F.array(
         F.struct(F.lit(1.0).alias("label"), F.col("positives").alias("weight")),
-        F.struct(F.lit(0.0).alias("label"), (F.col("reviews") - F.col("positives")).alias("weight")),
+        F.struct(F.lit(0.0).alias("label"), F.expr("reviews - positives").alias("weight")),
     )
     encoder = CountVectorizerModel.from_vocabulary(names, inputCol="terms", outputCol="features")
     regression = LogisticRegression(

@@ -46,7 +46,9 @@ def predict_systems(training: DataFrame, targets: DataFrame) -> DataFrame:
     rows = targets.withColumns({"kind": devices[0], "chances": F.lit(prior)})
     for level, (evidence, keys, weight) in levels.items():
         counts = [F.sum(F.when(F.col("os") == name, weight).otherwise(0)) for name in KNOWN_SYSTEMS]
-        seen = evidence.groupBy(keys).agg(F.array(counts).alias("seen"), F.sum(weight).alias("total"))
+        seen = evidence.groupBy(keys).agg(
+            F.array(counts).alias("seen"), F.sum(weight).alias("total")
+        )
         rows = lookup(rows, seen, keys).withColumn("chances", _refined(PRIOR_WEIGHTS[level]))
         rows = rows.drop("seen", "total")
     likeliest = F.array_position("chances", F.array_max("chances")).cast("int")

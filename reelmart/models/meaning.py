@@ -7,59 +7,58 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from reelmart.functions.measures import count_reviews, ratio
-from reelmart.functions.text import POSITIVE_KEYWORDS
-from reelmart.operators.groups import top_rows
+from reelmart.functions.measures import ratio
+from reelmart.functions.text import POSITIVE_KEYWORDS, word_pairs
+from reelmart.operators.groups import top_rows, union_all
 from reelmart.operators.joins import lookup
 from reelmart.operators.scratch import materialize
-from reelmart.operators.words import stop_list, with_words
+from reelmart.operators.words import reviews_per_word, stop_list, with_words
 from reelmart.sources.schemas import DOUBLE, INT, LONG, STRING, no_rows, optional
 
+# Smaller batches than this make the updates of the topics too noisy.
+MIN_BATCH_REVIEWS = 2_000
+
 THEMES = optional(id_review=LONG, topic=INT, share=DOUBLE, leading_words=ArrayType(STRING))
 
 
 def bare_words(text: Column) -> Column:
     """Lower-cased runs of letters, without markup: here "plot," and "plot" are the same word."""
     plain = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), "</?[a-z][^<>]*>", " ")
-    return F.regexp_extract_all(plain, F.lit(r"\p{L}[\p{L}\p{M}]*+(?:['‘’]\p{L}++)*+"), 0)
+    return F.regexp_extract_all(plain, F.lit(r"\p{L}+(?:\p{M}+\p{L}*|['‘’]\p{L}+)*+"), 0)
 
 
 def themes(
     reviews: DataFrame,
     stop_words: DataFrame,
     topics: int = 10,
-    vocabulary_size: int = 5_000,
+    min_review_share: float = 0.0002,
     max_review_share: float = 0.12,
     iterations: int = 30,
-    batch_reviews: int = 2_000,
+    passes: float = 1.5,
 ) -> DataFrame:
     """One row per review and topic: the topic's ``share`` of the review and its ``leading_words``.
 
-    This is latent Dirichlet allocation, trained online on random batches of all reviews. Words in
-    more than ``max_review_share`` of the reviews belong to no theme in particular and are left out.
-    A review's shares add up to 1; one without any modelled word gets equal shares.
+    This is latent Dirichlet allocation, trained online on random batches that add up to at least
+    ``passes`` times the reviews. A word in more than ``max_review_share`` of the reviews belongs to
+    no theme in particular, and one in less than ``min_review_share`` is too rare to tell. A
+    review's shares add up to 1; one without any modelled word gets equal shares.
     """
     spark = reviews.sparkSession
     worded = with_words(reviews, stop_words, bare_words(F.col("review_str")))
     texts = materialize(worded.select("id_review", "words"), "words")
     total = texts.count()
-    candidates = (
-        texts.select(F.explode(F.array_distinct("words")).alias("word"))
-        .groupBy("word")
-        .agg(count_reviews())
-        .where(F.col("reviews").between(2, max(2, total * max_review_share)))
-    )
-    commonest = candidates.orderBy(F.desc("reviews"), "word").limit(vocabulary_size)
-    vocabulary = [row.word for row in commonest.collect()]
+    fewest, most = (max(2, total * share) for share in (min_review_share, max_review_share))
+    modelled = reviews_per_word(texts).where(F.col("reviews").between(fewest, most))
+    # At most the mean words per review over min_review_share, for any number of reviews.
+    vocabulary = sorted(row.word for row in modelled.collect())
     if not vocabulary:
         return no_rows(spark, THEMES)
 
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-    counts = encoder.transform(texts)
+    counts = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(texts)
     model = LDA(
         k=topics,
         maxIter=iterations,
-        subsamplingRate=min(1.0, batch_reviews / total),
+        subsamplingRate=min(1.0, max(passes / iterations, MIN_BATCH_REVIEWS / total)),
         learningOffset=1.0,
         seed=0,
     ).fit(counts)
@@ -113,19 +112,21 @@ def nearest_words(
 
 def _context_counts(texts: DataFrame, window: int) -> DataFrame:
     """How often each ``word`` has each ``context``, a hash of a distance and the word there."""
-    words = F.col("words")
-    distances = [distance for distance in range(-window, window + 1) if distance]
-
-    def with_contexts(word: Column, index: Column) -> Column:
-        around = [F.xxhash64(F.lit(step), F.get(words, index + step)) for step in distances]
-        return F.struct(word.alias("word"), F.array(around).alias("contexts"))
-
-    return (
-        texts.select(F.inline(F.transform(words, with_contexts)))
-        .select("word", F.explode("contexts").alias("context"))
-        .groupBy("word", "context")
-        .count()
+    # Empty words stand for the start and the end of a text, which are contexts too.
+    edge = F.lit([""] * window)
+    padded = texts.select(F.concat(edge, "words", edge).alias("words"))
+    pairs = union_all(
+        padded.select(F.lit(step).alias("distance"), F.inline(word_pairs(F.col("words"), step)))
+        for step in range(1, window + 1)
+    )
+    # Each pair is counted once, and only then seen from both of its ends.
+    distance = F.col("distance")
+    both_ends = F.array(
+        F.struct(F.col("left").alias("word"), F.xxhash64(distance, "right").alias("context")),
+        F.struct(F.col("right").alias("word"), F.xxhash64(-distance, "left").alias("context")),
     )
+    counts = pairs.groupBy("distance", "left", "right").count()
+    return counts.select(F.inline(both_ends), "count").where(F.col("word") != "")
 
 
 def _keyword_lift(texts: DataFrame, keyword: str) -> DataFrame:

@@ -13,36 +13,62 @@ from reelmart.text.corpus import read_reviews, read_words
 
 
 def sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save a sentiment model, and score every review with the saved model."""
-    reviews = materialize(read_reviews(spark, data_dir).select("id_review", "review_str"), "reviews")
+    """Train and save a sentiment model, and score every review with the saved model.
+
+    One row per review, with its probability of being positive and the predicted flag. The held-out
+    accuracy is logged and saved beside that of the keyword rule.
+    """
+    reviews = materialize(read_reviews(spark, data_dir).select("id_review", "review_str"))
     folder = scratch_folder(spark, "sentiment")
     sentiment.train_and_save(reviews, read_table(spark, data_dir, "review_labels"), folder)
     return sentiment.score(reviews, sentiment.load(folder)).drop("review_str")
 
 
 def sentiment_word_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which words speak for or against a film, by the training labels."""
+    """Which words speak for or against a film, by the training labels.
+
+    One row per word of at least five training reviews. ``weight`` is how much likelier it is in a
+    liked review than in another, so heavy words are candidates for the keyword list.
+    """
     labels = read_table(spark, data_dir, "review_labels")
     return sentiment.word_weights(read_words(spark, data_dir), labels)
 
 
 def adjusted_location_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Positive shares of locations, corrected for the leniency of their reviewers."""
+    """Positive shares of locations, corrected for the leniency of their reviewers.
+
+    One row per location, with the raw and the adjusted share. Where they differ, a few busy
+    accounts decide the raw one.
+    """
     return effects.adjusted_shares(read_pairs(spark, data_dir))
 
 
 def score_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Odds ratios of a positive review for each device, system and season."""
+    """Odds ratios of a positive review for each device, system and season.
+
+    One row per factor and member, from a logistic regression that holds the other two factors
+    equal. A ratio above 1 raises the odds.
+    """
     return effects.odds_ratios(read_pairs(spark, data_dir))
 
 
 def reviewer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account in one of five behavioural segments."""
+    """Each account in one of five behavioural segments.
+
+    One row per account, with the three values that are clustered: the base-10 logarithm of its
+    reviews, its positive share and its share of reviews from a phone.
+    """
     return segments.segment_accounts(read_pairs(spark, data_dir))
 
 
-def os_imputation(spark: SparkSession, data_dir: str, cutoff: date = date(2022, 10, 1)) -> DataFrame:
-    """The predicted system of each review logged from ``cutoff`` on, learned from earlier ones."""
+def os_imputation(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2022, 10, 1)
+) -> DataFrame:
+    """The predicted system of each review logged from ``cutoff`` on, learned from earlier ones.
+
+    One row per such pair, with the stored and the predicted system. The prediction uses only the
+    account, device and location, so it also serves logs whose system is missing or unknown.
+    """
     earlier = (F.col("log_ingest_date") < cutoff).alias("earlier")
     columns = ["review_id", "user_id", "device", "location", "os", earlier]
     pairs = materialize(read_pairs(spark, data_dir).select(columns), "pairs")
@@ -51,11 +77,18 @@ def os_imputation(spark: SparkSession, data_dir: str, cutoff: date = date(2022,
 
 
 def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each review's mix of themes, with each theme's leading words."""
+    """Each review's mix of themes, with each theme's leading words.
+
+    One row per review and each of ten topics. A review's shares add up to 1.
+    """
     return meaning.themes(read_reviews(spark, data_dir), read_table(spark, data_dir, "stop_words"))
 
 
 def keyword_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that are used most like "good"."""
+    """The words that are used most like "good".
+
+    The twenty closest, by ``place``, as candidates for the keyword list. Opposites are used alike
+    too; they are marked down because they occur in other reviews than "good" does.
+    """
     stop_words = read_table(spark, data_dir, "stop_words")
     return meaning.nearest_words(read_reviews(spark, data_dir), stop_words)

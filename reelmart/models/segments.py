@@ -41,9 +41,8 @@ def segment_accounts(pairs: DataFrame, segments: int = 5, attempts: int = 3) ->
         )
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(
-            k=segments, weightCol="count", predictionCol="segment", initSteps=5, maxIter=100, seed=seed
-        ).fit(points)
+        means = KMeans(k=segments, weightCol="count", initSteps=5, maxIter=100, seed=seed)
+        return means.setPredictionCol("segment").fit(points)
 
     models = run_together(pairs.sparkSession, *(partial(fit, seed) for seed in range(attempts)))
     best = min(

@@ -38,7 +38,8 @@ def train(
     ]
     # One textless example per class smooths the prior, and keeps both classes in the model.
     priors = reviews.sparkSession.range(2, numPartitions=1).toDF("label")
-    return Pipeline(stages=stages).fit(union_all([_labelled(reviews, labels, held_out=False), priors]))
+    examples = union_all([_labelled(reviews, labels, held_out=False), priors])
+    return Pipeline(stages=stages).fit(examples)
 
 
 def train_and_save(reviews: DataFrame, labels: DataFrame, folder: str) -> dict[str, float]:
@@ -46,7 +47,8 @@ def train_and_save(reviews: DataFrame, labels: DataFrame, folder: str) -> dict[s
     model = train(reviews, labels)
     model.save(files.join(folder, "model"))
     accuracy = evaluate(reviews, labels, model).first().asDict()
-    files.create_once(reviews.sparkSession, files.join(folder, "accuracy.json"), json.dumps(accuracy))
+    report = files.join(folder, "accuracy.json")
+    files.create_once(reviews.sparkSession, report, json.dumps(accuracy))
     logging.getLogger(__name__).info("held-out accuracy: %s", accuracy)
     return accuracy
 

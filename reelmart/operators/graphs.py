@@ -56,13 +56,15 @@ def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataF
         outflows = ranks.select(
             F.col("node").alias("neighbor"), (F.col("score") / F.col("strength")).alias("outflow")
         )
-        ranks = lookup(edges, outflows, "neighbor").groupBy("node").agg(*degrees, score.alias("score"))
+        inflows = lookup(edges, outflows, "neighbor")
+        ranks = inflows.groupBy("node").agg(*degrees, score.alias("score"))
     return ranks
 
 
 def _both_ways(edges: DataFrame, *keep: str) -> DataFrame:
     directions = [
-        F.struct(F.col(start).alias("node"), F.col(end).alias("neighbor")) for start, end in ("ab", "ba")
+        F.struct(F.col(start).alias("node"), F.col(end).alias("neighbor"))
+        for start, end in (("a", "b"), ("b", "a"))
     ]
     return edges.select(F.inline(F.array(*directions)), *keep)
 
@@ -77,9 +79,8 @@ def _pick_targets(edges: DataFrame, seed: int) -> DataFrame:
     def priority(name: str) -> Column:
         return F.xxhash64(F.lit(seed), name)
 
-    best = (
-        _both_ways(edges).groupBy("node").agg(F.min_by("neighbor", priority("neighbor")).alias("best"))
-    )
+    best_neighbor = F.min_by("neighbor", priority("neighbor"))
+    best = _both_ways(edges).groupBy("node").agg(best_neighbor.alias("best"))
     target = F.when(priority("node") < priority("best"), F.col("node")).otherwise(F.col("best"))
     return materialize(best.select("node", target.alias("target")), "merges")
 

@@ -7,6 +7,8 @@ on its own and corrected by a summary of the slices before it.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -19,24 +21,35 @@ _CARRY = "_carry"
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 0
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    name: str,
+    start: int = 0,
+    series: str | None = None,
 ) -> DataFrame:
-    """Number all rows from ``start`` without gaps. ``order`` must not have ties.
+    """Number the rows from ``start`` without gaps. ``order`` must not have ties.
 
-    The result is materialized, so it is cheap to read more than once.
+    With ``series``, a column of a few fixed labels, the rows of each label are numbered on their
+    own. The result is materialized, so it is cheap to read more than once.
     """
+    label, order = (F.col(series), [series, *order]) if series else (F.lit(""), order)
     placed = materialize(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumns({_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}),
         "numbered",
     )
-    slices = placed.groupBy(_SLICE).agg(F.min(name), F.count("*")).collect()
-    shifts = [0] * (max((index for index, _, _ in slices), default=0) + 1)
-    for index, first, count in sorted(slices):
-        shifts[index] = start - first
-        start += count
-    return placed.withColumn(name, F.col(name) + F.lit(shifts)[F.col(_SLICE)]).drop(_SLICE)
+    # Within a slice the ids are consecutive already. One row per slice tells how to shift them.
+    runs = sorted(placed.groupBy(label, _SLICE).agg(F.min(name), F.count("*")).collect())
+    shift = F.lit(0)
+    for value, slices in groupby(runs, key=itemgetter(0)):
+        shifts, next_number = {}, start
+        for _, index, first_id, count in slices:
+            shifts[index] = next_number - first_id
+            next_number += count
+        by_slice = ", ".join(f"{shifts.get(index, 0)}L" for index in range(max(shifts) + 1))
+        shift = F.when(label == value, F.expr(f"array({by_slice})[{_SLICE}]")).otherwise(shift)
+    return placed.withColumn(name, F.col(name) + shift).drop(_SLICE)
 
 
 @dataclass(frozen=True)
@@ -61,7 +74,7 @@ class OrderedGroups:
         )
         # Only the last group of a slice can go on in the next, so at most one per slice is split.
         ends = sorted(sliced.groupBy(_SLICE).agg(F.min(group), F.max(group)).collect())
-        split = {last for (_, _, last), (_, first, _) in zip(ends, ends[1:]) if last == first}
+        split = {last for (_, _, last), (_, first, _) in pairwise(ends) if last == first}
         return cls(sliced, group, order, sorted(split))
 
     @property
@@ -92,9 +105,8 @@ class OrderedGroups:
         """The rows with the combined ``summary`` of their group's earlier slices."""
         if not self.split_groups:
             return self.sliced.withColumn(_CARRY, F.lit(None))
-        earlier = (
-            Window.partitionBy(self.group).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        )
+        by_slice = Window.partitionBy(self.group).orderBy(_SLICE)
+        earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
         carries = (
             self.sliced.where(F.col(self.group).isin(self.split_groups))
             .groupBy(self.group, _SLICE)

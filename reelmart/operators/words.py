@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions import text
+from reelmart.functions.measures import count_reviews
 from reelmart.operators.joins import lookup
 
 # A stop list up to this length is compiled into the plan as a hash set.
@@ -46,6 +47,12 @@ def with_words(
     return _subtract_by_join(rows, tokens, stop_words)
 
 
+def reviews_per_word(rows: DataFrame) -> DataFrame:
+    """Each ``word`` with the number of ``reviews`` that have it among their ``words``."""
+    words = rows.select(F.explode(F.array_distinct("words")).alias("word"))
+    return words.groupBy("word").agg(count_reviews())
+
+
 def explode_word_uses(rows: DataFrame, *keep: str) -> DataFrame:
     """One row per distinct ``word`` of each row's ``words``, with its number of ``uses``.
 
@@ -69,7 +76,7 @@ def explode_word_uses(rows: DataFrame, *keep: str) -> DataFrame:
 
 
 def _subtract_by_join(rows: DataFrame, tokens: Column, stop_words: DataFrame) -> DataFrame:
-    keyed = rows.withColumn("_tokens", tokens).withColumn("_text", F.sha2(F.to_json("_tokens"), 256))
+    keyed = rows.withColumn("_tokens", tokens).withColumn("_text", text.digest("_tokens"))
     stopped_per_text = (
         keyed.select("_text", F.explode(F.array_distinct("_tokens")).alias("word"))
         .join(stop_list(stop_words), "word", "left_semi")

@@ -5,24 +5,24 @@ is all text inside its element, decoded, without comments and without outer whit
 
 Spark's ``xpath_string`` fails the task on a malformed document, and ``from_xml`` neither checks
 the root nor reads to the end, so neither can tell a good log from a damaged one. Plain documents,
-which are nearly all, are recognized and read by regular expressions inside the JVM. Only the rest
-go to a real XML parser, in Arrow batches.
+which are nearly all, are recognized by a regular expression inside the JVM. Only the rest go to a
+real XML parser, in Arrow batches, which either names their fault or rewrites them as flat text.
+Values are then read from both kinds by the same Spark expressions.
 """
 
 import re
+import string
 import sys
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Mapping
 from xml.etree import ElementTree
+from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, DataType
 
-from reelmart.functions.text import WHITE_SPACE, trim_space
-from reelmart.sources.schemas import INT, STRING, optional
+from reelmart.functions.text import trim_space
 
 # Executors can then run the parser without having this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -36,16 +36,23 @@ STAGED_FIELDS = {
     "phone_number": "phoneNumber",
 }
 
-# A plain document is well-formed by construction: it has entries, but no attributes, comments,
-# CDATA, deeper nesting, carriage returns, forbidden characters or entities other than &amp;.
-_GAP = r"[ \t\n]*+"
-_TEXT = r"(?:[^<&\]\x00-\x08\x0B-\x1F\x{FFFD}-\x{FFFF}]++|&amp;)*+"
-_VALUE = rf"<([A-Za-z]++)(?:/>|>{_TEXT}</\1>){_GAP}"
+# A plain document is well-formed by construction: its entries hold values, and it has no
+# attributes, comments, CDATA, deeper nesting, carriage returns, forbidden characters or entities
+# other than &amp; and &lt;. Characters are listed one by one, because Java matches such a class
+# seven times faster than one made of ranges.
+_CONTROLS = "".join(rf"\x{code:02X}" for code in range(32) if chr(code) not in "\t\n")
+_CHARACTERS = rf"[^<&\]{_CONTROLS}\x{{FFFD}}-\x{{FFFF}}]*"
+_TEXT = rf"{_CHARACTERS}(?:&(?:amp|lt);{_CHARACTERS})*+"
+_GAP = r"[ \t\n]*"
+_ELEMENT = rf"<(?!log>)([{string.ascii_letters}]+)(?:>{_TEXT}</\1>|/>){_GAP}"
 _PLAIN_DOCUMENT = (
     r'\A(?:<\?xml version="1\.0" encoding="UTF-8"\?>)?'
-    rf"{_GAP}<reviewlog>{_GAP}(?:<log>{_GAP}(?:{_VALUE})*+</log>{_GAP})++</reviewlog>{_GAP}\z"
+    rf"{_GAP}<reviewlog>{_GAP}(?:<log>{_GAP}(?:{_ELEMENT})++</log>{_GAP})++</reviewlog>{_GAP}\z"
 )
 
+# What follows an element's name in flat text. The group is its value as written.
+_AFTER_NAME = "(?:>([^<]*)</|/>)"
+
 
 def with_log_fields(rows: DataFrame, fields: Mapping[str, str] = STAGED_FIELDS) -> DataFrame:
     """Add one column per field, and ``xml_fault``.
@@ -54,88 +61,98 @@ def with_log_fields(rows: DataFrame, fields: Mapping[str, str] = STAGED_FIELDS)
     absent or blank. ``xml_fault`` is null for a log with entries, and otherwise ``no_log``,
     ``malformed``, ``wrong_root`` or ``no_entry``.
     """
+    return _with_flat_text(rows).withColumns(_first_values("_flat", fields)).drop("_flat")
 
-    def read_fields(document: bytes) -> dict:
-        fault, entries = _parse(document)
-        return {"xml_fault": fault, **_first_values(entries, fields)}
 
-    log, plain, parsed = F.col("log"), F.col("_plain"), F.col("_parsed")
-    result_type = optional(xml_fault=STRING, **dict.fromkeys(fields, STRING))
-    values = {
-        name: F.when(plain, _plain_value(log, element)).otherwise(parsed[name])
-        for name, element in fields.items()
-    }
+def explode_entries(rows: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+    """One row per entry in place of ``log``: its ``entry_no`` from 1 and its own ``fields``."""
+    entries = F.regexp_extract_all("_flat", F.lit(r"(?s)\G(.*?)</log>"), 1)
     return (
-        rows.withColumn("_plain", log.rlike(_PLAIN_DOCUMENT))
-        .withColumn("_parsed", _apply(read_fields, F.when(~plain, log), result_type))
-        .withColumns(values)
-        .withColumns({name: F.nullif(name, F.lit("")) for name in fields})
-        .withColumn("xml_fault", F.when(log.isNull(), "no_log").otherwise(parsed["xml_fault"]))
-        .drop("_plain", "_parsed")
+        _with_flat_text(rows)
+        .select(*rows.drop("log").columns, F.posexplode(entries).alias("entry_no", "_entry"))
+        .withColumns({"entry_no": F.col("entry_no") + 1} | _first_values("_entry", fields))
+        .drop("_entry")
     )
 
 
-def entry_values(log: Column, fields: Mapping[str, str]) -> Column:
-    """One struct of ``fields`` per entry, in document order. Blank and absent values are null."""
-
-    def read_entries(document: bytes) -> list[dict]:
-        return [_first_values([entry], fields) for entry in _parse(document)[1]]
-
-    return _apply(read_entries, log, ArrayType(optional(**dict.fromkeys(fields, STRING))))
+def explode_elements(rows: DataFrame) -> DataFrame:
+    """One row per ``element`` of any entry in place of ``log``, with its ``value``.
 
+    Each name comes once more per document with a null value, so that documents can be counted
+    without numbering them.
+    """
+    names, values = (
+        F.regexp_extract_all("_flat", F.lit(f"<([^<>/]+){_AFTER_NAME}"), group) for group in (1, 2)
+    )
+    with_extra_names = F.concat("_names", F.array_distinct("_names")).alias("element")
+    return (
+        _with_flat_text(rows)
+        .withColumns({"_names": names, "value": values})
+        .select(*rows.drop("log").columns, F.inline(F.arrays_zip(with_extra_names, "value")))
+        .withColumn("value", _decoded(F.col("value")))
+    )
 
-def element_summaries(log: Column) -> Column:
-    """Per ``element`` name in the entries: its ``occurrences``, ``blanks`` and ``max_length``."""
 
-    def summarize(document: bytes) -> list[tuple]:
-        lengths: dict[str, list[int]] = {}
-        for entry in _parse(document)[1]:
-            for element in entry:
-                lengths.setdefault(element.tag, []).append(len(_value(element)))
-        return [(name, len(found), found.count(0), max(found)) for name, found in lengths.items()]
+def _first_values(flat: str, fields: Mapping[str, str]) -> dict[str, Column]:
+    def first_value(element: str) -> Column:
+        written = F.regexp_extract(flat, f"<{re.escape(element)}{_AFTER_NAME}", 1)
+        return F.nullif(_decoded(written), F.lit(""))
 
-    summary = optional(element=STRING, occurrences=INT, blanks=INT, max_length=INT)
-    return _apply(summarize, log, ArrayType(summary))
+    return {name: first_value(element) for name, element in fields.items()}
 
 
-def _plain_value(log: Column, element: str) -> Column:
-    written = F.regexp_extract(log, f"<{re.escape(element)}(?:/>|>([^<]*))", 1)
-    return F.replace(trim_space(written), F.lit("&amp;"), F.lit("&"))
+def _decoded(written: Column) -> Column:
+    value = F.replace(trim_space(written), F.lit("&lt;"), F.lit("<"))
+    return F.replace(value, F.lit("&amp;"), F.lit("&"))
 
 
-def _apply(read: Callable[[bytes], object], log: Column, result_type: DataType) -> Column:
-    arrow_type = to_arrow_type(result_type)
+def _with_flat_text(rows: DataFrame) -> DataFrame:
+    """Add ``xml_fault`` and, where there is none, the entries as ``_flat`` text."""
+    # The parser is deterministic. Saying otherwise keeps Spark from copying it into later filters.
+    parse = F.arrow_udf(_flatten_all, "fault string, flat string").asNondeterministic()
+    log, plain, parsed = F.col("log"), F.col("_plain"), F.col("_parsed")
+    return (
+        rows.withColumn("_plain", log.rlike(_PLAIN_DOCUMENT))
+        .withColumn("_parsed", parse(F.when(~plain, log).cast("binary")))
+        .select(
+            *rows.columns,
+            F.when(log.isNull(), "no_log").otherwise(parsed["fault"]).alias("xml_fault"),
+            F.when(plain, log).otherwise(parsed["flat"]).alias("_flat"),
+        )
+    )
 
-    def read_documents(documents: pa.Array) -> pa.Array:
-        results = [None if item is None else read(item) for item in documents.to_pylist()]
-        return pa.array(results, arrow_type)
 
-    # The parser is deterministic. Saying otherwise keeps Spark from copying it into later filters.
-    return F.arrow_udf(read_documents, result_type).asNondeterministic()(log.cast("binary"))
+def _flatten_all(documents: pa.Array) -> pa.Array:
+    results = [None if each is None else _flatten(each) for each in documents.to_pylist()]
+    return pa.array(results, pa.struct({"fault": pa.string(), "flat": pa.string()}))
 
 
-def _parse(document: bytes) -> tuple[str | None, list[ElementTree.Element]]:
-    """The document's fault, if any, and its entries."""
+def _flatten(document: bytes) -> dict[str, str]:
+    """The document's ``fault``, or its entries as ``<name>value</>...</log>`` each."""
     if not document.strip():
-        return "no_log", []
+        return {"fault": "no_log"}
     try:
-        root = ElementTree.fromstring(document.decode())
-    except (ElementTree.ParseError, UnicodeDecodeError):
-        return "malformed", []
+        root = _parse(document)
+    except expat.ExpatError:
+        return {"fault": "malformed"}
     if root.tag != "reviewlog":
-        return "wrong_root", []
-    entries = root.findall("log")
-    return (None if entries else "no_entry"), entries
-
-
-def _first_values(entries: Iterable[ElementTree.Element], fields: Mapping[str, str]) -> dict:
-    first: dict[str, ElementTree.Element] = {}
-    for entry in entries:
+        return {"fault": "wrong_root"}
+    flat = []
+    for entry in root.iterfind("log"):
         for element in entry:
-            first.setdefault(element.tag, element)
-    return {name: _value(first[tag]) or None for name, tag in fields.items() if tag in first}
-
-
-def _value(element: ElementTree.Element) -> str:
-    text = "".join(element.itertext()) if len(element) else element.text or ""
-    return text.strip(WHITE_SPACE)
+            value = "".join(element.itertext()).replace("&", "&amp;").replace("<", "&lt;")
+            flat.append(f"<{element.tag}>{value}</>")
+        flat.append("</log>")
+    return {"flat": "".join(flat)} if flat else {"fault": "no_entry"}
+
+
+def _parse(document: bytes) -> ElementTree.Element:
+    """The root element. Names are taken as written, without namespaces, as Spark's XPath does."""
+    tree, parser = ElementTree.TreeBuilder(), expat.ParserCreate("UTF-8")
+    parser.StartElementHandler = tree.start
+    parser.EndElementHandler = tree.end
+    parser.CharacterDataHandler = tree.data
+    # Returning 0 refuses the entity, which makes the document malformed.
+    parser.ExternalEntityRefHandler = lambda *_: 0
+    parser.Parse(document, True)
+    return tree.close()

@@ -1,13 +1,13 @@
 """Checks of the stored warehouse tables against their declarations."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.groups import union_all, value_counts
-from reelmart.plans.star import DECLARED_TABLES, FACT_DIMENSIONS, FACT_TABLE
+from reelmart.operators.groups import union_all
+from reelmart.plans.star import DECLARED_TABLES, DIMENSIONS, FACT_DIMENSIONS, FACT_TABLE
 from reelmart.sources.schemas import BOOLEAN, INT, LONG, STRING, optional
 
 REPORT = optional(
@@ -36,48 +36,78 @@ def audit_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     table's own id is null or repeated, or a fact key is missing from its dimension.
     """
     _fail_on(_schema_problems(tables))
-    measured = {(row.table_name, row.column_name): row.asDict() for row in _measure(tables).collect()}
+    report = _examine(tables, {table: schema.names for table, schema in DECLARED_TABLES.items()})
+    return tables[FACT_TABLE].sparkSession.createDataFrame(pa.Table.from_pylist(report), REPORT)
+
+
+def check_keys(tables: Mapping[str, DataFrame]) -> None:
+    """Raise ``WarehouseError`` unless every fact key matches exactly one dimension row.
+
+    Unlike the full audit, this shuffles only distinct keys, so every load can afford it.
+    """
+    keys = {dimension.table: [dimension.key] for dimension in DIMENSIONS}
+    _examine(tables, {FACT_TABLE: _FOREIGN_KEYS} | keys)
+
+
+def _examine(tables: Mapping[str, DataFrame], columns: Mapping[str, Sequence[str]]) -> list[dict]:
+    """The report's lines for some columns of each table. Raises if one shows a problem."""
+    counts = _measure(tables, columns).collect()
+    measured = {(row.table_name, row.column_name): row.asDict() for row in counts}
     report = []
-    for table, schema in DECLARED_TABLES.items():
-        for column_no, field in enumerate(schema, 1):
-            line = dict.fromkeys(REPORT.names, 0) | measured.get((table, field.name), {})
-            line.update(table_name=table, column_name=field.name, column_no=column_no)
-            line.update(data_type=field.dataType.simpleString(), required=not field.nullable)
-            if table != FACT_TABLE or field.name not in _FOREIGN_KEYS:
+    for table, names in columns.items():
+        schema = DECLARED_TABLES[table]
+        for name in names:
+            line = dict.fromkeys(REPORT.names, 0) | measured.get((table, name), {})
+            line.update(
+                table_name=table,
+                column_name=name,
+                column_no=schema.names.index(name) + 1,
+                data_type=schema[name].dataType.simpleString(),
+                required=not schema[name].nullable,
+            )
+            if table != FACT_TABLE or name not in _FOREIGN_KEYS:
                 line["orphans"] = None
             report.append(line)
     _fail_on(problem for line in report for problem in _value_problems(line))
-    return tables[FACT_TABLE].sparkSession.createDataFrame(pa.Table.from_pylist(report), REPORT)
+    return report
 
 
-def _measure(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Counts per column. Each table is scanned once, and keys are looked up once per value."""
-    values = union_all(
-        value_counts(rows, rows.columns).withColumn("table_name", F.lit(name))
-        for name, rows in tables.items()
-    )
-    known_keys = union_all(
-        tables[dimension.table].select(
-            F.lit(dimension.fact_key).alias("column_name"),
-            F.col(dimension.key).cast("string").alias("value"),
+def _measure(tables: Mapping[str, DataFrame], columns: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Counts per column, from one scan of the fact.
+
+    Each dimension's keys are added to the values of the fact's key column, counting as no row. A
+    value that does not meet such a key in its group is an orphan, so no join is needed.
+    """
+
+    def cells(rows: DataFrame, table: str, sources: Mapping[str, str], is_key: bool) -> DataFrame:
+        named = ", ".join(f"'{name}', string({source})" for name, source in sources.items())
+        return rows.selectExpr(
+            f"'{table}' AS table_name",
+            f"stack({len(sources)}, {named}) AS (column_name, value)",
+            f"{is_key} AS is_key",
         )
-        for dimension in FACT_DIMENSIONS
-    )
-    orphans = (
-        value_counts(tables[FACT_TABLE], _FOREIGN_KEYS)
-        .join(known_keys, ["column_name", "value"], "left_anti")
-        .select(F.lit(FACT_TABLE).alias("table_name"), "column_name", F.col("row_count").alias("lost"))
-    )
+
+    stored = [
+        cells(tables[table], table, {name: name for name in names}, is_key=False)
+        for table, names in columns.items()
+    ]
+    keys = [
+        cells(tables[each.table], FACT_TABLE, {each.fact_key: each.key}, is_key=True)
+        for each in FACT_DIMENSIONS
+    ]
+    rows = F.col("rows")
     return (
-        union_all([values, orphans])
+        union_all(stored + keys)
+        .groupBy("table_name", "column_name", "value")
+        .agg(F.count_if(~F.col("is_key")).alias("rows"), F.bool_or("is_key").alias("matched"))
+        .where(rows > 0)
         .groupBy("table_name", "column_name")
         .agg(
-            F.sum("row_count").alias("row_count"),
-            F.sum(F.when(F.col("value").isNull(), F.col("row_count"))).alias("null_count"),
+            F.sum(rows).alias("row_count"),
+            F.sum(F.when(F.isnull("value"), rows).otherwise(0)).alias("null_count"),
             F.count("value").alias("distinct_count"),
-            F.sum("lost").alias("orphans"),
+            F.sum(F.when(F.col("matched"), 0).otherwise(rows)).alias("orphans"),
         )
-        .fillna(0)
     )
 
 
@@ -99,6 +129,6 @@ def _value_problems(line: dict) -> Iterator[str]:
         yield f"{column} matches no dimension row in {line['orphans']} rows"
 
 
-def _fail_on(problems: Iterator[str]) -> None:
+def _fail_on(problems: Iterable[str]) -> None:
     if message := "; ".join(problems):
         raise WarehouseError(message)

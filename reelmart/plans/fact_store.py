@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelmart.operators.groups import union_all
-from reelmart.operators.parallel import run_together
-from reelmart.operators.scratch import cached
 from reelmart.plans.pairs import is_fact, with_visit
 from reelmart.plans.staging import LOGS, REVIEWS, Feed
 from reelmart.sources import files
@@ -38,8 +36,8 @@ LATEST = optional(review_id=LONG, review=_version_type(REVIEWS), log=_version_ty
 class IdBlocks:
     """Divides a table into at most ``parts`` parts, by blocks of ``width`` consecutive review ids.
 
-    Ids grow with time, so a delivery falls into few parts, and only those are read and rewritten.
-    Hashing the ids would touch them all. Choose ``width`` near the span of ids that one day uses.
+    Ids grow with time, so a delivery falls into few parts, and only those are read. Hashing the
+    ids would touch them all. Choose ``width`` near the span of ids that one day uses.
     """
 
     width: int = 1 << 20
@@ -56,7 +54,11 @@ class IdBlocks:
 
 
 class FactStore:
-    """Three tables under one folder: ``facts``, the ``latest`` staged rows, and all ``changes``."""
+    """Three tables under one folder: ``facts``, the ``latest`` staged rows, and all ``changes``.
+
+    A merge only appends to ``latest``; the rows that this supersedes go when a part is compacted.
+    New facts are appended too, so only the parts with an updated or deleted fact are rewritten.
+    """
 
     def __init__(self, spark: SparkSession, root: str, blocks: IdBlocks = IdBlocks()):
         self.spark = spark
@@ -67,7 +69,7 @@ class FactStore:
     def rebuild(self, reviews: DataFrame, logs: DataFrame) -> None:
         """Replace the store's content from all of staging."""
         self.latest.replace(_newest(versions(reviews, logs)))
-        self.facts.replace(_facts_of(self.latest.read()))
+        self.facts.replace(_facts_of(self.latest.read()), regroup=False)
 
     def merge(self, reviews: DataFrame, logs: DataFrame) -> DataFrame:
         """Apply newly staged rows; see ``merge_versions``."""
@@ -77,29 +79,31 @@ class FactStore:
         """Insert, update and delete the facts of the ids in ``arrived``, and return the changes.
 
         The outcome does not depend on the order of arrival, and rows that were applied before
-        change nothing. After a stop, the same rows are simply applied again.
+        change no fact. After a stop, the same rows are simply applied again.
         """
-        with cached(_newest(arrived)) as news:
-            parts = self.latest.parts_of(news)
-            known = self.latest.read(parts).join(news, "review_id", "left_semi")
-            with cached(_newest(known.unionByName(news))) as current:
-                changes, _ = run_together(
-                    self.spark,
-                    lambda: self._merge_facts(current),
-                    lambda: self.latest.upsert(current, ["review_id"]),
-                )
+        written = self.latest.append(_newest(arrived))
+        ids = self.latest.read_written(written.values()).select("review_id")
+        before, known = (
+            table.read(written.keys()).join(ids, "review_id", "left_semi")
+            for table in (self.facts, self.latest)
+        )
+        changes = self._apply(_differences(before, _facts_of(_newest(known))))
+        self.facts.compact()
+        self.latest.compact(_newest)
         return changes
 
-    def _merge_facts(self, current: DataFrame) -> DataFrame:
-        stored = self.facts.read(self.facts.parts_of(current)).join(current, "review_id", "left_semi")
+    def _apply(self, changes: DataFrame) -> DataFrame:
+        """Record the changes, make them to the facts, and return them as recorded."""
         # Named for the state that they apply to, so a repeated attempt replaces its own changes.
         step = str(max(self.facts.manifest.number, 0))
         history = StoredTable(self.spark, files.join(self.root, "changes"), CHANGES, F.lit(step))
-        history.replace(_differences(stored, _facts_of(current)), parts=[step])
-        changes = history.read([step])
-        if step in history.parts:
-            self.facts.upsert(changes, ["review_id"], delete=F.col("action") == "delete")
-        return changes
+        any_change = history.replace(changes, parts=[step], regroup=False)
+        recorded, action = history.read([step]), F.col("action")
+        if any_change:
+            self.facts.upsert(
+                recorded, ["review_id"], delete=action == "delete", insert=action == "insert"
+            )
+        return recorded
 
 
 def versions(reviews: DataFrame, logs: DataFrame) -> DataFrame:
@@ -119,7 +123,8 @@ def _newest(rows: DataFrame) -> DataFrame:
 
 def _facts_of(latest: DataFrame) -> DataFrame:
     pairs = with_visit(latest.select("review_id", "review.positive_review", "log.*"))
-    return conform(pairs.where(is_fact()).withColumnRenamed("positive_review", "review_score"), FACTS)
+    facts = pairs.where(is_fact()).withColumnRenamed("positive_review", "review_score")
+    return conform(facts, FACTS)
 
 
 def _differences(before: DataFrame, after: DataFrame) -> DataFrame:

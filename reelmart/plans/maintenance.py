@@ -1,6 +1,6 @@
 """Upkeep of staging: compacting it, and flagging past days again."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,10 +49,12 @@ def backfill_reviews(
     keywords: Collection[str],
     first_day: date = date.min,
     last_day: date = date.max,
+    marks: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Flag the reviews of a range of days again, replace those days, and return all of staging.
 
-    A day of which ``raw`` has no rows keeps what it has: its source files may be long gone.
+    A day of which ``raw`` has no rows keeps what it has: its source files may be long gone. The
+    ``marks`` of a landing folder keep the daily run from staging the same days once more.
     """
     table = staging.open_staging(raw.sparkSession, staging_dir, staging.REVIEWS.staged)
     rerun = raw.where(F.col("ingest_date").between(first_day.isoformat(), last_day.isoformat()))
@@ -60,5 +62,6 @@ def backfill_reviews(
     if days:
         parts = staging.parts_holding(table, days)
         other_days = table.read(parts).where(~F.col("ingest_date").isin(days))
-        table.replace(other_days.union(staging.flag_reviews(rerun, stop_words, keywords)), parts)
+        flagged = staging.flag_reviews(rerun, stop_words, keywords)
+        table.replace(other_days.union(flagged), parts, marks)
     return table.read()

@@ -1,5 +1,8 @@
 """Pairs: each review joined to its log. The star schema and most reports start from them."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +24,8 @@ BASE_COLUMNS = (
 )
 
 # A pair becomes a fact only if it has all of these.
-FACT_VALUES = ("log_date", "device", "location", "os", "browser", "positive_review")
+VISIT_VALUES = ("log_date", "device", "location", "os", "browser")
+FACT_VALUES = (*VISIT_VALUES, "positive_review")
 
 
 def join_latest(reviews: DataFrame, logs: DataFrame, phones: bool = False) -> DataFrame:
@@ -76,9 +80,11 @@ def with_visit(rows: DataFrame) -> DataFrame:
     )
 
 
+def is_complete_visit() -> Column:
+    """Whether a log has everything that the fact table needs from it."""
+    return reduce(and_, map(F.isnotnull, VISIT_VALUES))
+
+
 def is_fact() -> Column:
     """Whether a pair has everything that the fact table needs."""
-    complete = F.lit(True)
-    for name in FACT_VALUES:
-        complete &= F.col(name).isNotNull()
-    return complete
+    return is_complete_visit() & F.isnotnull("positive_review")

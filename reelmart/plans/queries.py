@@ -12,33 +12,50 @@ from reelmart.operators.groups import union_all
 from reelmart.operators.scratch import scratch_folder
 from reelmart.plans import star
 from reelmart.plans.fact_store import FactStore
-from reelmart.plans.maintenance import backfill_reviews
+from reelmart.plans.maintenance import backfill_reviews, compact_staging
 from reelmart.plans.pairs import BASE_COLUMNS, join_all, read_pairs, read_staging
 from reelmart.plans.refresh import gate_times
-from reelmart.plans.staging import extract_logs, flag_reviews
+from reelmart.plans.staging import LOGS, extract_logs, flag_reviews, link_history
 from reelmart.plans.warehouse import Warehouse
-from reelmart.sources.tables import read_spread, read_table
+from reelmart.sources.tables import read_spread, read_table, table_path
 
 
 def joined_base(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each review with its log, parsed date and browser: the wide table behind the star."""
+    """Each review with its log, parsed date and browser: the wide table behind the star.
+
+    One row per pair. ``log_date`` is null unless the log has a real date written MM-dd-yyyy, and
+    ``browser`` is null for an unknown system. No pair is dropped for a missing value.
+    """
     return read_pairs(spark, data_dir).select(*BASE_COLUMNS)
 
 
 def plain_review_log_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staging joined without removing repeats, which explains inflated counts of old loads."""
+    """Staging joined without removing repeats, which explains inflated counts of old loads.
+
+    Every review row meets every log row of its id, so two copies on each side give four rows. The
+    columns are those of ``joined_base``. ``load_inflation`` gives the totals without the rows.
+    """
     return join_all(*read_staging(spark, data_dir))
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The date dimension, written with its declared columns and read back."""
+    """The date dimension, written with its declared columns and read back.
+
+    One row per distinct day of the pairs, with its day, month and year as text and its season.
+    Pairs without a valid day share one row, whose season is Fall.
+    """
     pairs = read_pairs(spark, data_dir)
     return _new_warehouse(spark).load_dimensions(pairs, [star.DIM_DATE])[star.DIM_DATE]
 
 
 def dim_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Members and keys of the written device, location, system and browser dimensions."""
-    stored = _new_warehouse(spark).load_dimensions(read_pairs(spark, data_dir), star.TEXT_DIMENSIONS)
+    """Members and keys of the written device, location, system and browser dimensions.
+
+    One row per dimension and distinct value of the pairs, null included. Values are compared
+    exactly, so another spelling is another member.
+    """
+    pairs = read_pairs(spark, data_dir)
+    stored = _new_warehouse(spark).load_dimensions(pairs, star.TEXT_DIMENSIONS)
     return union_all(
         rows.select(
             F.lit(dimension.member).alias("dimension"),
@@ -50,27 +67,56 @@ def dim_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact with gap-free ids and all five dimension keys."""
+    """The fact with gap-free ids and all five dimension keys.
+
+    One row per pair that has a day, device, location, known system and flag. Rows are numbered from
+    0 by review id, and each dimension's members from 0 in ascending order, null first.
+    """
     return star.numbered_fact(read_pairs(spark, data_dir))
 
 
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the six warehouse tables and resolve the written fact through the written dimensions."""
+    """Load the six warehouse tables and resolve the written fact through the written dimensions.
+
+    One row per fact, with its day, location, system and browser in place of their keys. A fact's id
+    is the id of its review.
+    """
     warehouse = _new_warehouse(spark)
     warehouse.load(*read_staging(spark, data_dir))
     return warehouse.resolved_facts()
 
 
 def warehouse_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the six warehouse tables and report on each stored column."""
-    return _new_warehouse(spark).load(*read_staging(spark, data_dir))
+    """Load the six warehouse tables and report on each stored column.
+
+    One row per declared column, with its table's rows, its nulls and distinct values and, for a key
+    of the fact, the rows that match no dimension row. Fails if a table breaks its declaration.
+    """
+    warehouse = _new_warehouse(spark)
+    warehouse.load(*read_staging(spark, data_dir))
+    return warehouse.audit()
 
 
 def arrival_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each day, whether both files came and from when the daily run could start."""
+    """For each day, whether both files came and from when the daily run could start.
+
+    One row per calendar day from the first to the last upload notice. Only that day's first uploads
+    named exactly reviews.csv and logs.csv count, whatever their size.
+    """
     return gate_times(read_table(spark, data_dir, "uploads"))
 
 
+def staging_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log staging compacted to the latest row per id.
+
+    One row per log id, with the number of ``copies`` that it stands for and the day on which the
+    first of them came. Rows without an id move to a reject table.
+    """
+    folder = scratch_folder(spark, "staging")
+    link_history(spark, table_path(data_dir, "staged_logs"), folder, LOGS)
+    return compact_staging(spark, folder, scratch_folder(spark, "rejects"), LOGS)
+
+
 def staging_backfill(
     spark: SparkSession,
     data_dir: str,
@@ -78,7 +124,11 @@ def staging_backfill(
     last_day: date = date(2023, 2, 14),
     keywords: Collection[str] = ("good", "great"),
 ) -> DataFrame:
-    """Stage all reviews, flag some days again with other keywords, and compare day by day."""
+    """Stage all reviews, flag some days again with other keywords, and compare day by day.
+
+    One row per ingest date, with its rows and its positives before and after. Only the days from
+    ``first_day`` to ``last_day`` are rewritten.
+    """
     raw = read_table(spark, data_dir, "raw_reviews")
     stop_words = read_table(spark, data_dir, "stop_words")
     folder = scratch_folder(spark, "staging")
@@ -94,18 +144,27 @@ def staging_backfill(
 
 
 def dim_location_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge delivered locations into the staged ones, with each key before and after."""
+    """Merge delivered locations into the staged ones, with each key before and after.
+
+    One row per location of staging or of a delivered log. Existing locations keep their keys, so
+    facts that use them stay right; new ones are numbered on from there.
+    """
     folder = scratch_folder(spark, "dimension")
-    before = star.merge_members(read_table(spark, data_dir, "staged_logs"), star.DIM_LOCATION, folder)
+    staged = read_table(spark, data_dir, "staged_logs")
+    before = star.merge_members(staged, star.DIM_LOCATION, folder)
     delivered = extract_logs(read_spread(spark, data_dir, "raw_logs"))
     after = star.merge_members(delivered, star.DIM_LOCATION, folder)
-    return after.join(before.withColumnRenamed("id_location", "id_before"), "location", "left").select(
+    return after.join(before.toDF("id_before", "location"), "location", "left").select(
         "location", F.col("id_before").isNull().alias("is_new"), "id_before", "id_location"
     )
 
 
 def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the staged facts, merge the waiting deliveries into them, and list what changed."""
+    """Store the staged facts, merge the waiting deliveries into them, and list what changed.
+
+    One row per review whose fact was inserted, updated or deleted, with the new values or, for a
+    delete, the old ones. A fact that is delivered again unchanged gives no row.
+    """
     store = FactStore(spark, scratch_folder(spark, "facts"))
     store.rebuild(*read_staging(spark, data_dir))
     stop_words = read_table(spark, data_dir, "stop_words")

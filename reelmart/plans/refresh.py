@@ -4,6 +4,7 @@ Each step publishes its output atomically and knows from that output what it has
 stopped anywhere is therefore simply started again.
 """
 
+import hashlib
 import time
 from collections.abc import Collection
 from dataclasses import dataclass
@@ -13,6 +14,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.functions.measures import count_reviews
 from reelmart.functions.text import POSITIVE_KEYWORDS
 from reelmart.operators.groups import calendar
 from reelmart.operators.parallel import run_together
@@ -21,7 +23,8 @@ from reelmart.plans.warehouse import StepHook, Warehouse, log_step
 from reelmart.sources import files
 from reelmart.sources.landing import Landing
 from reelmart.sources.schemas import no_rows
-from reelmart.sources.stored import read_folder
+from reelmart.sources.stored import Manifest, read_folder
+from reelmart.sources.tables import LANDING_FOLDERS, STAGING_FOLDERS
 
 POLL_SECONDS = 60
 
@@ -45,10 +48,10 @@ class Folders:
     def under(cls, root: str) -> Self:
         """The usual layout below one root."""
         return cls(
-            review_landing=files.join(root, "landing", "reviews"),
-            log_landing=files.join(root, "landing", "logs"),
-            review_staging=files.join(root, "staging", "reviews"),
-            log_staging=files.join(root, "staging", "logs"),
+            review_landing=files.join(root, LANDING_FOLDERS["raw_reviews"]),
+            log_landing=files.join(root, LANDING_FOLDERS["raw_logs"]),
+            review_staging=files.join(root, STAGING_FOLDERS["staged_reviews"]),
+            log_staging=files.join(root, STAGING_FOLDERS["staged_logs"]),
             log_rejects=files.join(root, "rejects", "logs"),
             warehouse=files.join(root, "warehouse"),
         )
@@ -65,7 +68,8 @@ def run_daily_refresh(
 ) -> Warehouse:
     """Stage both feeds up to the last day that both have delivered, and reload the warehouse.
 
-    Later files of one feed wait for the other. ``ingest_date`` is for undated landing files.
+    Later files of one feed wait for the other. A warehouse that was built from staging as it is
+    now stays as it is. ``ingest_date`` is for undated landing files.
     """
     on_step("wait for both feeds")
     reviews, logs = _await_feeds(spark, folders, ingest_date, wait_seconds)
@@ -81,11 +85,14 @@ def run_daily_refresh(
 
     run_together(spark, review_job, log_job)
     warehouse = Warehouse(spark, folders.warehouse)
-    warehouse.load(
-        _staged_so_far(spark, folders.review_staging, REVIEWS),
-        _staged_so_far(spark, folders.log_staging, LOGS),
-        on_step,
-    )
+    version = _staging_version(spark, folders)
+    if version != warehouse.source_version:
+        warehouse.load(
+            _staged_so_far(spark, folders.review_staging, REVIEWS),
+            _staged_so_far(spark, folders.log_staging, LOGS),
+            on_step,
+            version,
+        )
     return warehouse
 
 
@@ -94,7 +101,7 @@ def daily_totals(warehouse: Warehouse) -> DataFrame:
     return (
         warehouse.resolved_facts()
         .groupBy("log_date", "location", "os", "browser")
-        .agg(F.count("*").alias("reviews"), F.count_if(F.col("review_score") == 1).alias("positives"))
+        .agg(count_reviews(), F.count_if(F.col("review_score") == 1).alias("positives"))
     )
 
 
@@ -113,10 +120,19 @@ def gate_times(
     return (
         calendar(uploads, day, "run_date")
         .join(arrivals, "run_date", "left")
-        .withColumns({"ready": ready, "start_at": F.when(ready, F.greatest("reviews_at", "logs_at"))})
+        .withColumn("ready", ready)
+        .withColumn("start_at", F.when(ready, F.greatest("reviews_at", "logs_at")))
     )
 
 
+def _staging_version(spark: SparkSession, folders: Folders) -> str:
+    """A value that changes with every write to staging. Empty if there is no way to tell."""
+    manifests = [Manifest(spark, path) for path in (folders.review_staging, folders.log_staging)]
+    if not all(manifest.exists for manifest in manifests):
+        return ""
+    return hashlib.sha256(repr([manifest.parts for manifest in manifests]).encode()).hexdigest()
+
+
 def _staged_so_far(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     if not files.exists(spark, folder):
         return no_rows(spark, feed.staged)

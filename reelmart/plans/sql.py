@@ -28,7 +28,8 @@ latest_reviews AS (
         device, location, os, {BROWSER} AS browser, phone_number, l.ingest_date AS log_ingest_date
     FROM latest_reviews JOIN latest_logs l ON review_id = log_id
 ), facts AS (
-    SELECT review_id, log_date, device, location, os, browser, positive_review::BIGINT AS review_score
+    SELECT review_id, log_date, device, location, os, browser,
+        positive_review::BIGINT AS review_score
     FROM pairs
     WHERE log_date IS NOT NULL AND device IS NOT NULL AND location IS NOT NULL
         AND browser IS NOT NULL AND positive_review IS NOT NULL
@@ -139,3 +140,11 @@ SELECT ingest_date, count(*) AS row_count,
         AND ingest_date BETWEEN '2023-02-01' AND '2023-02-14') AS positives_after
 FROM row_words GROUP BY ingest_date
 """
+
+COMPACTED_LOGS = f"""
+WITH {PAIRS}
+SELECT * FROM latest_logs JOIN (
+    SELECT log_id, count(*) AS copies, min(ingest_date) AS first_ingest_date
+    FROM staged_logs GROUP BY log_id
+) USING (log_id)
+"""

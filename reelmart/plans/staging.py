@@ -2,7 +2,8 @@
 
 Staging keeps every delivered row, repeats and edits included, but each only once however often a
 job runs. Its parts are named for the period of ``ingest_date`` that they hold: a day for fresh
-deliveries (``2023-01-31``), a month for imported or compacted history (``2021-05``).
+deliveries (``2023-01-31``), a month for imported or compacted history (``2021-05``). History that
+was linked in place may hold any day, and is the part ``linked`` until it is compacted.
 """
 
 from collections.abc import Collection
@@ -17,12 +18,13 @@ from reelmart.functions.text import POSITIVE_KEYWORDS, keyword_flag
 from reelmart.operators.scratch import cached
 from reelmart.operators.words import active_keywords
 from reelmart.operators.xml_logs import with_log_fields
-from reelmart.sources import schemas
+from reelmart.sources import files, schemas
 from reelmart.sources.landing import Landing
-from reelmart.sources.stored import StoredTable
+from reelmart.sources.stored import Manifest, StoredTable
 
 BY_DAY = "yyyy-MM-dd"
 BY_MONTH = "yyyy-MM"
+LINKED = "linked"
 
 LOG_REJECTS = schemas.optional(
     id_review=schemas.LONG, ingest_date=schemas.DATE, log=schemas.STRING, reason=schemas.STRING
@@ -102,7 +104,20 @@ def import_history(rows: DataFrame, staging_dir: str, feed: Feed, source: str) -
     staging = open_staging(rows.sparkSession, staging_dir, feed.staged, BY_MONTH)
     mark = f"imported {source}"
     if mark not in staging.marks:
-        staging.replace(rows, parts=(), marks={mark: "done"})
+        staging.append(rows, {mark: "done"})
+
+
+def link_history(spark: SparkSession, source: str, staging_dir: str, feed: Feed) -> None:
+    """Like ``import_history`` for a Parquet file or folder, but without copying it.
+
+    The source is only ever read, and must stay as it is until staging has been compacted.
+    """
+    if not files.exists(spark, source) or Manifest(spark, source).exists:
+        raise ValueError(f"{source} is not a plain Parquet file or folder")
+    staging = open_staging(spark, staging_dir, feed.staged)
+    mark = f"imported {source}"
+    if mark not in staging.marks:
+        staging.link(LINKED, source, {mark: "done"})
 
 
 def open_staging(
@@ -113,11 +128,16 @@ def open_staging(
 
 
 def parts_holding(staging: StoredTable, days: Collection[date]) -> set[str]:
-    """The day and month parts that can hold rows of these days."""
-    names = {name for day in days for name in (day.isoformat(), f"{day:%Y-%m}")}
+    """The parts that can hold rows of these days."""
+    names = {name for day in days for name in (day.isoformat(), day.isoformat()[:7], LINKED)}
     return names.intersection(staging.parts)
 
 
+def day_marks(landing: Landing, days: Collection[date]) -> dict[str, str]:
+    """The marks by which a table knows that it holds the current files of these days."""
+    return {day.isoformat(): landing.fingerprint(day) for day in days}
+
+
 def _with_staged_columns(raw_logs: DataFrame) -> DataFrame:
     return with_log_fields(raw_logs).withColumn("log_id", F.col("id_review"))
 
@@ -137,4 +157,5 @@ def _append_days(table: StoredTable, rows: DataFrame, landing: Landing, days: li
     if changed:
         stored = table.read(parts_holding(table, changed))
         rows = rows.exceptAll(stored.where(F.col("ingest_date").isin(changed)))
-    table.append(rows, {day.isoformat(): landing.fingerprint(day) for day in days})
+    # A file holds one day, so the rows come grouped by part already.
+    table.append(rows, day_marks(landing, days), regroup=False)

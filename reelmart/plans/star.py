@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from reelmart.functions.dates import season
 from reelmart.operators.groups import value_counts
-from reelmart.operators.ordered import OrderedGroups, number_rows
+from reelmart.operators.ordered import number_rows
 from reelmart.plans.pairs import FACT_VALUES, is_fact
 from reelmart.sources.schemas import DATE, LONG, STRING, conform, optional, required
 from reelmart.sources.stored import StoredTable
@@ -69,14 +69,14 @@ FACT_DIMENSIONS = tuple(each for each in DIMENSIONS if each.fact_key in FACT.nam
 def build_dimensions(
     pairs: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS
 ) -> dict[Dimension, DataFrame]:
-    """The dimensions as declared, from one pass over the pairs. Null is a member where it occurs."""
+    """The dimensions as declared, from one pass over the pairs. Null is a member if it occurs."""
     # Dates written as yyyy-MM-dd sort like dates, so all members can be ordered as text.
     members = value_counts(pairs, [each.member for each in dimensions]).drop("row_count")
-    numbered = OrderedGroups.of(members, "column_name", ["value"]).with_row_number("number").rows
+    numbered = number_rows(members, ["value"], "number", series="column_name")
 
     def build(dimension: Dimension) -> DataFrame:
         rows = numbered.where(F.col("column_name") == dimension.member).select(
-            (F.col("number") - 1).alias(dimension.key), F.col("value").alias(dimension.member)
+            F.col("number").alias(dimension.key), F.col("value").alias(dimension.member)
         )
         return conform(with_date_parts(rows) if dimension == DIM_DATE else rows, dimension.schema)
 

@@ -1,6 +1,6 @@
 """The warehouse job: from staging to the six star-schema tables.
 
-All tables of a load are written to a new folder, audited there and then published in one step.
+All tables of a load are written to a new folder, checked there and then published in one step.
 Readers therefore never meet the fact of one load with the dimensions of another.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmart.operators.parallel import run_together
 from reelmart.operators.scratch import materialize
 from reelmart.plans import star
-from reelmart.plans.audit import WarehouseError, audit_tables
+from reelmart.plans.audit import WarehouseError, audit_tables, check_keys
 from reelmart.plans.pairs import FACT_VALUES, join_latest
 from reelmart.sources import files
 from reelmart.sources.schemas import conform, quote_name
@@ -51,27 +51,44 @@ class Warehouse:
 
     def audit(self) -> DataFrame:
         """Examine the published tables as they are stored; see ``audit_tables``."""
-        return self._audit(self.manifest.parts)
-
-    def load(self, reviews: DataFrame, logs: DataFrame, on_step: StepHook = log_step) -> DataFrame:
-        """Replace all six tables from staged reviews and logs, and return their audit report."""
+        # No schema is given here, so that the audit sees the one in the files.
+        tables = list(self.manifest.parts)
+        reads = [partial(self.spark.read.parquet, self.path(table)) for table in tables]
+        return audit_tables(dict(zip(tables, run_together(self.spark, *reads), strict=True)))
+
+    @property
+    def source_version(self) -> str | None:
+        """The version of staging that the published tables were built from, if it was given."""
+        return self.manifest.marks.get("source version") or None
+
+    def load(
+        self,
+        reviews: DataFrame,
+        logs: DataFrame,
+        on_step: StepHook = log_step,
+        source_version: str = "",
+    ) -> None:
+        """Replace all six tables from staged reviews and logs.
+
+        Nothing is published if a required value is null or a fact key matches no dimension row.
+        """
         on_step("join reviews and logs")
         pairs = materialize(join_latest(reviews, logs).select("review_id", *FACT_VALUES), "pairs")
         folder = self.manifest.new_folder()
         stored = self._write_dimensions(folder, star.build_dimensions(pairs), on_step)
         fact = star.build_fact(pairs, {each: stored[each] for each in star.FACT_DIMENSIONS})
-        self._write(folder, star.FACT_TABLE, fact, on_step)
+        tables = {dimension.table: rows for dimension, rows in stored.items()}
+        tables[star.FACT_TABLE] = self._write(folder, star.FACT_TABLE, fact, on_step)
 
         on_step("audit and publish")
-        parts = {table: [files.join(folder, table)] for table in star.DECLARED_TABLES}
-        report = self._audit(parts)
-        self.manifest.publish(parts)
-        return report
+        check_keys(tables)
+        parts = {table: [files.join(folder, table)] for table in tables}
+        self.manifest.publish(parts, {"source version": source_version})
 
     def load_dimensions(
         self, pairs: DataFrame, dimensions: Sequence[star.Dimension]
     ) -> dict[star.Dimension, DataFrame]:
-        """Replace some dimension tables where no fact uses their keys, and return them as stored."""
+        """Replace some dimension tables while there is no fact, and return them as stored."""
         if star.FACT_TABLE in self.manifest.parts:
             raise WarehouseError("new dimension keys would break the fact; load all tables instead")
         folder = self.manifest.new_folder()
@@ -90,6 +107,26 @@ class Warehouse:
                 f"AS SELECT * FROM parquet.{quote_name(path)}"
             )
 
+    def export(
+        self,
+        connector: str,
+        dataset: str,
+        options: Mapping[str, str],
+        fact_name: str = star.FACT_TABLE,
+    ) -> None:
+        """Replace the tables ``<dataset>.<name>`` of an external warehouse with the published ones.
+
+        ``connector`` is a Spark data source that takes a ``table`` option, such as ``bigquery``.
+        The tables change one by one there, the fact last. After a stop, export again.
+        """
+        if "path" in map(str.lower, options):
+            raise ValueError("an export replaces tables by name and takes no path")
+        names = {each.table: each.table for each in star.DIMENSIONS} | {star.FACT_TABLE: fact_name}
+        for table, name in names.items():
+            log_step(f"export {table}")
+            writer = self.read(table).write.format(connector).options(**options)
+            writer.option("table", f"{dataset}.{name}").mode("overwrite").save()
+
     def _write_dimensions(
         self, folder: str, dimensions: Mapping[star.Dimension, DataFrame], on_step: StepHook
     ) -> dict[star.Dimension, DataFrame]:
@@ -104,11 +141,3 @@ class Warehouse:
         schema, path = star.DECLARED_TABLES[table], files.join(self.manifest.root, folder, table)
         conform(rows, schema).write.parquet(path)
         return self.spark.read.schema(schema).parquet(path)
-
-    def _audit(self, parts: Mapping[str, list[str]]) -> DataFrame:
-        # No schema is given here, so that the audit sees the one in the files.
-        reads = [
-            partial(self.spark.read.parquet, files.join(self.manifest.root, folder))
-            for [folder] in parts.values()
-        ]
-        return audit_tables(dict(zip(parts, run_together(self.spark, *reads), strict=True)))

@@ -91,7 +91,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         (F.col("index") + 1).alias("column_no"),
         "column_name",
         F.zeroifnull("filled").alias("filled"),
-        F.coalesce(F.get(F.lit(list(INFERRED_TYPES)), "type_no"), F.lit("string")).alias("data_type"),
+        F.nvl(F.get(F.lit(list(INFERRED_TYPES)), "type_no"), F.lit("string")).alias("data_type"),
     )
 
 

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.functions.dates import guess_date
+from reelmart.functions.platforms import browser, known_spelling
 from reelmart.operators.groups import top_rows, union_all
-from reelmart.plans.pairs import is_fact, latest_logs, latest_reviews, with_visit
+from reelmart.plans.pairs import FACT_VALUES, is_fact, latest_logs, latest_reviews, with_visit
 
 
 def rejected_pairs(pairs: DataFrame) -> DataFrame:
@@ -29,12 +31,35 @@ def rejected_pairs(pairs: DataFrame) -> DataFrame:
     )
 
 
+def recoverable_pairs(pairs: DataFrame) -> DataFrame:
+    """The rejected pairs that become facts once dates and systems are read leniently.
+
+    ``repairs`` names what was changed. A guessed day after the log's arrival is not believed.
+    """
+    guess = guess_date(F.col("date_text"))
+    repairs = F.array(
+        F.when(F.isnull("log_date"), "date_layout"), F.when(F.isnull("browser"), "os_spelling")
+    )
+    repaired = {
+        "repairs": F.array_compact(repairs),
+        "log_date": F.coalesce("log_date", F.when(guess <= F.col("log_ingest_date"), guess)),
+        "os": known_spelling(F.col("os")),
+    }
+    return (
+        pairs.where(~is_fact())
+        .withColumns(repaired)
+        .withColumn("browser", browser(F.col("os")))
+        .where(is_fact())
+        .select("review_id", "repairs", *FACT_VALUES)
+    )
+
+
 def reconcile_ids(reviews: DataFrame, logs: DataFrame) -> DataFrame:
-    """The ids that do not have exactly one row on each side, and what a plain join makes of them."""
+    """The ids without exactly one row on each side, and what a plain join makes of them."""
     sides = union_all(
         [
-            reviews.select("review_id", "ingest_date", F.lit(True).alias("is_review")),
-            logs.select(F.col("log_id").alias("review_id"), "ingest_date", F.lit(True).alias("is_log")),
+            reviews.selectExpr("review_id", "ingest_date", "true AS is_review"),
+            logs.selectExpr("log_id AS review_id", "ingest_date", "true AS is_log"),
         ]
     )
     review_rows, log_rows = F.count("is_review"), F.count("is_log")

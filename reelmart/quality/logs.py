@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import parse_date
-from reelmart.functions.measures import totals
 from reelmart.operators import xml_logs
 
 # Column and element names of all values that an entry normally has.
@@ -37,25 +36,20 @@ def faulty_logs(raw_logs: DataFrame) -> DataFrame:
 
 def all_entries(raw_logs: DataFrame) -> DataFrame:
     """Every entry of every distinct delivered log; staging keeps only a log's first values."""
-    entries = xml_logs.entry_values(F.col("log"), ENTRY_FIELDS)
-    return (
-        raw_logs.distinct()
-        .withColumn("entries", entries)
-        .select("id_review", "ingest_date", F.posexplode("entries").alias("index", "entry"))
-        .select("id_review", "ingest_date", (F.col("index") + 1).alias("entry_no"), "entry.*")
-    )
+    return xml_logs.explode_entries(raw_logs.distinct(), ENTRY_FIELDS)
 
 
 def element_profile(raw_logs: DataFrame) -> DataFrame:
     """How often and since when each element occurs, and whether staging extracts it."""
+    value = F.col("value")
     return (
-        raw_logs.select("ingest_date", xml_logs.element_summaries(F.col("log")).alias("elements"))
-        .select("ingest_date", F.inline("elements"))
+        xml_logs.explode_elements(raw_logs)
         .groupBy("element")
         .agg(
-            F.count("*").alias("documents"),
-            *totals("occurrences", "blanks"),
-            F.max("max_length").alias("max_length"),
+            F.count_if(value.isNull()).alias("documents"),
+            F.count(value).alias("occurrences"),
+            F.count_if(value == "").alias("blanks"),
+            F.max(F.length(value)).alias("max_length"),
             F.min("ingest_date").alias("first_seen"),
             F.max("ingest_date").alias("last_seen"),
         )

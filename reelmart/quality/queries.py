@@ -3,21 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.operators.groups import union_all
 from reelmart.operators.scratch import scratch_folder
 from reelmart.plans.pairs import read_pairs, read_staging
-from reelmart.quality import csv_scans, loads, logs, profiles
+from reelmart.quality import csv_scans, loads, logs, profiles, repeats
 from reelmart.sources.stored import StoredTable, store
 from reelmart.sources.tables import read_spread, read_table
 
 
 def scan_reviews_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line of the review files with its status. Damaged lines are quarantined."""
+    """Every line of the review files with its status. Damaged lines are quarantined.
+
+    One row per non-empty line below a header. ``status`` is the first of bad_header, bad_quotes,
+    bad_width and bad_number that applies, or ok. Only a line that is ok has values.
+    """
     scan = _stored(csv_scans.scan_reviews(_lines(spark, data_dir, "reviews")))
     return scan.read().select("file_id", "line_no", "status", "cid", "review_str", "id_review")
 
 
 def scan_logs_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of the log files, which may span lines. Invalid records are quarantined."""
+    """Every record of the log files, which may span lines. Invalid records are quarantined.
+
+    One row per non-empty record below a header, with its first line and number of lines. A record
+    is valid if its quoting, width and id fit its file's header. The XML is not checked here.
+    """
     scan = _stored(csv_scans.scan_logs(_lines(spark, data_dir, "logs")))
     return (
         scan.read()
@@ -34,65 +43,145 @@ def scan_logs_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_staged_logs_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headerless staged logs moved into named columns. Other lines are quarantined."""
+    """Headerless staged logs moved into named columns. Other lines are quarantined.
+
+    One row per well-quoted line of six fields, or of seven with an address before the phone number.
+    """
     scan = _stored(csv_scans.scan_staged_logs(_lines(spark, data_dir, "staged_logs")))
     return scan.read([csv_scans.ACCEPTED]).drop("status", "text")
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The column types of each delivered file, to see where layouts and types drift."""
+    """The column types of each delivered file, to see where layouts and types drift.
+
+    One row per file and header field, with its number of values and the narrowest of int, bigint,
+    double and string that fits them all. Damaged lines are ignored.
+    """
     return csv_scans.infer_column_types(_lines(spark, data_dir, "reviews", "logs"))
 
 
 def log_xml_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the delivered logs that cannot supply a fact, each with its reason."""
+    """Quarantine the delivered logs that cannot supply a fact, each with its reason.
+
+    One row per faulty delivered row. ``reason`` is the first of no_log, malformed, wrong_root,
+    no_entry, missing_field, bad_date and no_id that applies.
+    """
     faulty = logs.faulty_logs(read_spread(spark, data_dir, "raw_logs"))
     return store(faulty, scratch_folder(spark, "quarantine"))
 
 
 def log_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every entry of each log, with the address that staging leaves out."""
+    """Every entry of each log, with the address that staging leaves out.
+
+    One row per entry of each distinct delivered row, numbered in document order. Unlike in staging,
+    no value is taken from another entry.
+    """
     return logs.all_entries(read_table(spark, data_dir, "raw_logs"))
 
 
 def log_element_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The elements that the logs carry, to catch new or renamed fields."""
+    """The elements that the logs carry, to catch new or renamed fields.
+
+    One row per element name: in how many documents and how often it occurs, its blank values, its
+    longest value, when it was first and last seen, and whether staging extracts it.
+    """
     return logs.element_profile(read_spread(spark, data_dir, "raw_logs"))
 
 
 def fact_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the joined reviews that are no facts to a reject table, with all reasons."""
-    return store(loads.rejected_pairs(read_pairs(spark, data_dir)), scratch_folder(spark, "rejects"))
+    """Write the joined reviews that are no facts to a reject table, with all reasons.
+
+    One row per such pair. The reasons are no_date, bad_date, no_device, no_location, no_os,
+    unknown_os and no_score. Rejects and facts together are all pairs.
+    """
+    rejected = loads.rejected_pairs(read_pairs(spark, data_dir))
+    return store(rejected, scratch_folder(spark, "rejects"))
 
 
 def review_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reviews without logs, logs without reviews, and ids that a plain join would multiply."""
+    """Reviews without logs, logs without reviews, and ids that a plain join would multiply.
+
+    One row per id that does not have exactly one row on each side, with both row counts and their
+    product.
+    """
     return loads.reconcile_ids(*read_staging(spark, data_dir))
 
 
 def load_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fate of every staged review row, by day."""
+    """The fate of every staged review row, by day.
+
+    One row per ingest date. Each staged row counts once: it has no id, is superseded by a later
+    row, has no log, is rejected or is loaded.
+    """
     return loads.funnel(*read_staging(spark, data_dir))
 
 
+def fact_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected reviews that a lenient reading of dates and systems would win back.
+
+    One row per such pair, with its repaired values and the ``repairs`` made: date_layout,
+    os_spelling or both. The warehouse itself stays strict.
+    """
+    return loads.recoverable_pairs(read_pairs(spark, data_dir))
+
+
+def load_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much a load that keeps repeats overstates each month.
+
+    One row per month of the visit: the facts and positives that the warehouse holds, those that a
+    plain join of staging gives, and the ratio of the facts.
+    """
+    return repeats.inflation(*read_staging(spark, data_dir))
+
+
+def resent_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each day's delivery was sent before, to spot whole days sent again.
+
+    One row per feed and ingest date. Its rows are new, resent from an earlier day, or further
+    copies within the day. ``source_day`` is the day that most of the resent ones come from.
+    """
+    return union_all(
+        repeats.resent_rows(read_table(spark, data_dir, f"raw_{feed}")).select(
+            F.lit(feed).alias("feed"), "*"
+        )
+        for feed in ("reviews", "logs")
+    )
+
+
 def preview_newest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty newest joined reviews."""
+    """The twenty newest joined reviews.
+
+    Pairs are ordered by day and then by review id, both descending, so the preview is the same on
+    every run and two loads can be compared.
+    """
     return loads.newest_pairs(read_pairs(spark, data_dir))
 
 
 def staged_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, distinct values and the most frequent value of every staging column."""
+    """Nulls, distinct values and the most frequent value of every staging column.
+
+    One row per table and column, with exact counts over all rows. A large ``top_count`` shows a hot
+    key before a job meets it.
+    """
     names = ("staged_reviews", "staged_logs")
     return profiles.column_profile({name: read_table(spark, data_dir, name) for name in names})
 
 
 def log_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late logs arrive, which tells how long past days must stay open."""
+    """How late logs arrive, which tells how long past days must stay open.
+
+    One row per month of arrival, with the exact 50th, 90th and 99th percentile and the maximum of
+    the days from a visit to its first log. Visits dated after their arrival are counted apart.
+    """
     return profiles.delay_percentiles(read_table(spark, data_dir, "staged_logs"))
 
 
 def member_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spellings that split a dimension member, each with the usual one."""
+    """Spellings that split a dimension member, each with the usual one.
+
+    One row per device, location or system that differs from a more frequent value only in case or
+    spacing, with the number of staged rows of both.
+    """
     return profiles.unusual_spellings(read_table(spark, data_dir, "staged_logs"))
 
 

@@ -1,6 +1,6 @@
 """The results of the quality queries, stated in DuckDB SQL. The tests compare the two."""
 
-from reelmart.plans.sql import PAIRS, VISIT_DAY
+from reelmart.plans.sql import BROWSER, PAIRS, PLAIN_REVIEW_LOG_JOIN, VISIT_DAY
 
 _FIELD = '("([^"]|"")*"|[^",]*)'
 
@@ -114,7 +114,9 @@ FROM pairs ANTI JOIN facts USING (review_id)
 
 REVIEW_LOG_RECONCILIATION = """
 WITH r AS (SELECT review_id, count(*) AS n, min(ingest_date) AS day FROM staged_reviews GROUP BY 1),
-l AS (SELECT log_id AS review_id, count(*) AS n, min(ingest_date) AS day FROM staged_logs GROUP BY 1)
+l AS (
+    SELECT log_id AS review_id, count(*) AS n, min(ingest_date) AS day FROM staged_logs GROUP BY 1
+)
 SELECT review_id,
     CASE WHEN l.n IS NULL THEN 'no_log' WHEN r.n IS NULL THEN 'no_review' ELSE 'multiplied' END
         AS status,
@@ -135,7 +137,8 @@ WITH {PAIRS}, fates AS (
     FROM staged_reviews
 )
 SELECT ingest_date, count(*) AS staged, count(*) FILTER (fate = 'no_id') AS no_id,
-    count(*) FILTER (fate = 'superseded') AS superseded, count(*) FILTER (fate = 'no_log') AS no_log,
+    count(*) FILTER (fate = 'superseded') AS superseded,
+    count(*) FILTER (fate = 'no_log') AS no_log,
     count(*) FILTER (fate = 'rejected') AS rejected, count(*) FILTER (fate = 'loaded') AS loaded
 FROM fates GROUP BY ingest_date
 """
@@ -193,3 +196,64 @@ WINDOW alike AS (
 )
 QUALIFY spelling <> usual_spelling
 """
+
+RECOVERABLE_PAIRS = rf"""
+WITH {PAIRS}, guessed AS (
+    SELECT *, regexp_replace(date_text, '^[ \t-\r]+|[ \t-\r]+$', '', 'g') AS written,
+        CASE WHEN regexp_full_match(written, '\d\d?[-/]\d\d?[-/]\d\d\d\d( [\d:]+)?')
+            THEN try_strptime(replace(split(written, ' ')[1], '/', '-'), ['%m-%d-%Y', '%d-%m-%Y'])
+            WHEN regexp_full_match(written, '\d\d\d\d-\d\d-\d\d')
+            THEN try_strptime(written, '%Y-%m-%d') END::DATE AS guess,
+        trim(regexp_replace(lower(os), '[ \t-\r]+', ' ', 'g')) AS folded
+    FROM pairs ANTI JOIN facts USING (review_id)
+), repaired AS (
+    SELECT review_id,
+        if(log_date IS NULL, ['date_layout'], []) || if(browser IS NULL, ['os_spelling'], [])
+            AS repairs,
+        coalesce(log_date, if(guess BETWEEN '0001-01-01' AND log_ingest_date, guess, NULL))
+            AS log_date,
+        device, location, known AS os, positive_review
+    FROM guessed JOIN unnest(
+        ['Google Android', 'Apple iOS', 'Apple MacOS', 'Linux', 'Microsoft Windows']
+    ) AS systems(known) ON folded = lower(known)
+)
+SELECT review_id, repairs, log_date, device, location, os, {BROWSER} AS browser, positive_review
+FROM repaired WHERE COLUMNS(*) IS NOT NULL
+"""
+
+LOAD_INFLATION = f"""
+WITH {PAIRS}, loaded AS (
+    SELECT log_date, review_score, true AS is_true FROM facts
+    UNION ALL
+    SELECT log_date, positive_review, false FROM ({PLAIN_REVIEW_LOG_JOIN})
+    WHERE COLUMNS(* EXCLUDE user_id) IS NOT NULL
+)
+SELECT date_trunc('month', log_date)::DATE AS month_start,
+    count(*) FILTER (is_true) AS facts,
+    count(*) FILTER (is_true AND review_score = 1) AS positives,
+    count(*) FILTER (NOT is_true)::DECIMAL(38, 0) AS plain_facts,
+    count(*) FILTER (NOT is_true AND review_score = 1)::DECIMAL(38, 0) AS plain_positives,
+    plain_facts::DOUBLE / nullif(facts, 0) AS inflation
+FROM loaded GROUP BY month_start
+"""
+
+RESENT_DELIVERIES = """
+WITH delivered AS (
+    SELECT 'reviews' AS feed, id_review, cid, review_str AS body, ingest_date FROM raw_reviews
+    UNION ALL
+    SELECT 'logs', id_review, NULL, log, ingest_date FROM raw_logs
+), traced AS (
+    SELECT *, min(ingest_date) OVER (PARTITION BY feed, id_review, cid, body) AS first_day
+    FROM (SELECT *, count(*) AS times FROM delivered GROUP BY ALL)
+), sources AS (
+    SELECT DISTINCT ON (feed, ingest_date) feed, ingest_date, first_day AS source_day,
+        count(*) AS source_rows
+    FROM traced WHERE first_day < ingest_date
+    GROUP BY feed, ingest_date, first_day ORDER BY source_rows DESC, source_day
+)
+SELECT feed, ingest_date, sum(times)::BIGINT AS row_count,
+    count(*) FILTER (first_day = ingest_date) AS new_rows,
+    count(*) FILTER (first_day < ingest_date) AS resent_rows, sum(times - 1)::BIGINT AS copies,
+    any_value(source_day) AS source_day, coalesce(any_value(source_rows), 0) AS source_rows
+FROM traced LEFT JOIN sources USING (feed, ingest_date) GROUP BY feed, ingest_date
+"""

@@ -25,7 +25,10 @@ def store_monthly_sketches(reviews: DataFrame, folder: str) -> DataFrame:
     months = (
         reviews.dropna(subset="user_id")
         .groupBy(period_start(F.col("ingest_date"), "month").alias("month"))
-        .agg(F.count("*").alias("row_count"), F.hll_sketch_agg("user_id", SKETCH_BITS).alias("accounts"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.hll_sketch_agg("user_id", SKETCH_BITS).alias("accounts"),
+        )
     )
     table = StoredTable(reviews.sparkSession, folder, MONTHLY_SKETCHES)
     with cached(months) as sketches:
@@ -36,7 +39,9 @@ def store_monthly_sketches(reviews: DataFrame, folder: str) -> DataFrame:
 def estimate_reviewers(sketches: DataFrame) -> DataFrame:
     """Distinct accounts per month, per year and in total, from the monthly sketches alone."""
     grain = (
-        F.when(F.grouping("year") == 1, "total").when(F.grouping("month") == 1, "year").otherwise("month")
+        F.when(F.grouping("year") == 1, "total")
+        .when(F.grouping("month") == 1, "year")
+        .otherwise("month")
     )
     return (
         sketches.withColumn("year", period_start(F.col("month"), "year"))
@@ -46,7 +51,8 @@ def estimate_reviewers(sketches: DataFrame) -> DataFrame:
             *totals("row_count"),
             F.hll_sketch_estimate(F.hll_union_agg("accounts")).alias("reviewers"),
         )
-        .select("grain", F.coalesce("month", "year").alias("period_start"), "row_count", "reviewers")
+        .withColumn("period_start", F.coalesce("month", "year"))
+        .select("grain", "period_start", "row_count", "reviewers")
     )
 
 
@@ -56,9 +62,8 @@ def link_by_phone(pairs: DataFrame) -> DataFrame:
     Numbers are compared by their digits. Placeholders without a digit other than 0 link nobody.
     """
     digits = F.regexp_replace("phone_number", "[^0-9]+", "")
-    uses = materialize(
-        pairs.dropna(subset="user_id").groupBy("user_id", digits.alias("phone")).agg(count_reviews())
-    )
+    known = pairs.dropna(subset="user_id")
+    uses = materialize(known.groupBy("user_id", digits.alias("phone")).agg(count_reviews()))
     # Linking every user of a phone to its first user connects them all with one edge each.
     real = uses.where(F.col("phone").rlike("[1-9]"))
     shared = (

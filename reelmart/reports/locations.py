@@ -1,4 +1,4 @@
-"""Reviews by location. Everything is counted per location first, and nothing assumes few of them."""
+"""Reviews by location. All is counted per location first, and nothing assumes few of them."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,9 +19,8 @@ from reelmart.operators.scratch import materialize
 
 def rank_by_volume(pairs: DataFrame) -> DataFrame:
     """Each location's reviews, reviewers and shares. Equal volumes share a ``volume_rank``."""
-    locations = materialize(
-        _located(pairs).groupBy("location").agg(count_reviews(), count_reviewers(), count_positives())
-    )
+    counts = [count_reviews(), count_reviewers(), count_positives()]
+    locations = materialize(_located(pairs).groupBy("location").agg(*counts))
     # Only the distinct volumes are sorted: n reviews allow fewer than sqrt(2n) of them.
     descending = Window.orderBy(F.desc("reviews"))
     larger = descending.rowsBetween(Window.unboundedPreceding, -1)
@@ -31,7 +30,7 @@ def rank_by_volume(pairs: DataFrame) -> DataFrame:
         .count()
         .select(
             "reviews",
-            ratio("reviews", F.sum(F.col("reviews") * F.col("count")).over(every)).alias("review_share"),
+            ratio("reviews", F.sum(F.expr("reviews * count")).over(every)).alias("review_share"),
             (F.zeroifnull(F.sum("count").over(larger)) + 1).cast("int").alias("volume_rank"),
         )
     )
@@ -70,7 +69,8 @@ def monthly_leaders(pairs: DataFrame, places: int = 5) -> DataFrame:
 
 def leading_devices(pairs: DataFrame) -> DataFrame:
     """Each location's most used device, with its share there and that share's ``lift``."""
-    cells = materialize(_located(pairs, "device").groupBy("location", "device").agg(count_reviews()))
+    known = _located(pairs, "device")
+    cells = materialize(known.groupBy("location", "device").agg(count_reviews()))
     everywhere = cells.groupBy("device").agg(*totals("reviews"))
     all_reviews = cells.agg(F.sum("reviews")).scalar()
     overall = everywhere.select("device", ratio("reviews", all_reviews).alias("overall_share"))
@@ -106,9 +106,8 @@ def volume_spikes(
     pairs: DataFrame, prior_days: int = 28, factor: int = 4, min_reviews: int = 5
 ) -> DataFrame:
     """Days on which a location has over ``factor`` times its mean of the ``prior_days`` before."""
-    before = (
-        Window.partitionBy("location").orderBy(F.unix_date("log_date")).rangeBetween(-prior_days, -1)
-    )
+    by_day = Window.partitionBy("location").orderBy(F.unix_date("log_date"))
+    before = by_day.rangeBetween(-prior_days, -1)
     return (
         _located(pairs, "log_date")
         .groupBy("location", "log_date")

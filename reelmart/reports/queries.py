@@ -9,78 +9,137 @@ from reelmart.sources.tables import read_table
 
 
 def calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reviews and positive share by year, season and month, with subtotals."""
+    """Reviews and positive share by year, season and month, with subtotals.
+
+    One row per period with dated pairs; ``grain`` is month, season, year or total. December belongs
+    to the winter of its own year.
+    """
     return periods.rollup_by_calendar(read_pairs(spark, data_dir))
 
 
 def daily_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gap-free daily series with a seven-day positive share and a running total."""
+    """The gap-free daily series with a seven-day positive share and a running total.
+
+    One row per calendar day that review staging spans. Pairs count on the day of their visit, and
+    nowhere if that lies outside the span.
+    """
     reviews = read_table(spark, data_dir, "staged_reviews")
     return periods.daily_trend(read_pairs(spark, data_dir), reviews)
 
 
 def platform_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reviews, reviewers and positives for every mix of device, system and browser."""
+    """Reviews, reviewers and positives for every mix of device, system and browser.
+
+    One row per combination in each of the eight groupings. ``rolled_up`` adds 4, 2 and 1 where
+    device, system and browser are summed over, which tells a subtotal from a missing value.
+    """
     return platforms.cube_by_platform(read_pairs(spark, data_dir))
 
 
 def browser_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reviews by month and device against the browser."""
+    """Reviews by month and device against the browser.
+
+    One row per month and device of the dated pairs, with a count for each browser and for none.
+    """
     return platforms.browser_mix(read_pairs(spark, data_dir))
 
 
 def location_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Locations ranked by their number of reviews."""
+    """Locations ranked by their number of reviews.
+
+    One row per location, with its reviews, reviewers, positive share and share of all reviews.
+    Equal volumes share a rank.
+    """
     return locations.rank_by_volume(read_pairs(spark, data_dir))
 
 
 def top_locations_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's five locations with the most positives, and their earlier places."""
+    """Each month's five locations with the most positives, and their earlier places.
+
+    Ties go to more reviews and then to the name. ``previous_place`` is the place in the month
+    before, however low, or null if the location had no reviews then.
+    """
     return locations.monthly_leaders(read_pairs(spark, data_dir))
 
 
 def leading_device_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most used device of each location."""
+    """The most used device of each location.
+
+    One row per location, with the device's share there and its ``lift``: that share over the
+    device's share everywhere.
+    """
     return locations.leading_devices(read_pairs(spark, data_dir))
 
 
 def location_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each location's seasons against the same season a year before."""
+    """Each location's seasons against the same season a year before.
+
+    One row per location, year and season with pairs. ``growth`` is the ratio of the reviews, or
+    null if there were none a year earlier.
+    """
     return locations.year_over_year(read_pairs(spark, data_dir))
 
 
 def location_volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days on which a location sends far more reviews than usual, as in a campaign."""
+    """Days on which a location sends far more reviews than usual, as in a campaign.
+
+    One row per location and day with at least five reviews and more than four times the daily mean
+    of the 28 days before. Few ``reviewers`` behind a spike make it suspicious.
+    """
     return locations.volume_spikes(read_pairs(spark, data_dir))
 
 
 def reviewer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A summary of each account's behaviour."""
+    """A summary of each account's behaviour.
+
+    One row per account with pairs: its reviews, positives, first and last day, active days, number
+    of devices and most frequent location.
+    """
     return accounts.profiles(read_pairs(spark, data_dir))
 
 
 def reviewer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many accounts of each starting month come back later."""
+    """How many accounts of each starting month come back later.
+
+    One row per starting month and number of months since, with the accounts that were active then
+    and their share of the cohort.
+    """
     return accounts.cohorts(read_pairs(spark, data_dir))
 
 
 def reviewer_location_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's locations as periods of validity."""
+    """Each account's locations as periods of validity.
+
+    One row per unbroken run of an account's reviews from one location, in the order of day and
+    review id. A period ends where the next starts; the last has no end.
+    """
     return accounts.location_history(read_pairs(spark, data_dir))
 
 
 def os_switches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How accounts move between operating systems from one review to the next."""
+    """How accounts move between operating systems from one review to the next.
+
+    One row per two systems, staying with one included: the moves, the accounts that made them, and
+    their share of all moves from the first system.
+    """
     return accounts.system_switches(read_pairs(spark, data_dir))
 
 
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of accounts that are connected through shared phone numbers."""
+    """Groups of accounts that are connected through shared phone numbers.
+
+    One row per account, with the least account of its group and the group's accounts and reviews.
+    Chains of any length connect, so large groups point to rings of reviewers.
+    """
     return audience.link_by_phone(read_pairs(spark, data_dir, phones=True))
 
 
 def approx_reviewers_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct accounts per month, year and overall, from stored monthly sketches."""
+    """Estimated distinct accounts per month, year and overall, from stored monthly sketches.
+
+    One row per period of ingest dates. ``row_count`` is exact; ``reviewers`` has a standard error
+    below one percent.
+    """
     reviews = read_table(spark, data_dir, "staged_reviews")
     sketches = audience.store_monthly_sketches(reviews, scratch_folder(spark, "sketches"))
     return audience.estimate_reviewers(sketches)

@@ -39,7 +39,8 @@ BROWSER_MIX_BY_MONTH = f"""
 WITH {PAIRS}
 SELECT date_trunc('month', log_date)::DATE AS month_start, device,
     count(*) FILTER (browser = 'Google Chrome') AS chrome,
-    count(*) FILTER (browser = 'Safari') AS safari, count(*) FILTER (browser = 'Firefox') AS firefox,
+    count(*) FILTER (browser = 'Safari') AS safari,
+    count(*) FILTER (browser = 'Firefox') AS firefox,
     count(*) FILTER (browser = 'Edge') AS edge, count(*) - count(browser) AS no_browser,
     count(*) AS reviews
 FROM pairs WHERE log_date IS NOT NULL GROUP BY ALL
@@ -65,7 +66,8 @@ WITH {PAIRS}, placed AS (
 SELECT this.month_start, this.place, this.location, this.positives, this.reviews,
     earlier.place AS previous_place
 FROM placed this LEFT JOIN placed earlier
-    ON earlier.location = this.location AND earlier.month_start = this.month_start - INTERVAL 1 MONTH
+    ON earlier.location = this.location
+        AND earlier.month_start = this.month_start - INTERVAL 1 MONTH
 WHERE this.place <= 5
 """
 
@@ -78,7 +80,8 @@ WITH {PAIRS}, cells AS (
 )
 SELECT location, device, device_reviews, reviews, device_reviews / reviews AS share,
     share / overall AS lift
-FROM cells QUALIFY row_number() OVER (PARTITION BY location ORDER BY device_reviews DESC, device) = 1
+FROM cells
+QUALIFY row_number() OVER (PARTITION BY location ORDER BY device_reviews DESC, device) = 1
 """
 
 LOCATION_YEAR_OVER_YEAR = f"""
@@ -110,7 +113,8 @@ REVIEWER_PROFILES = f"""
 WITH {PAIRS}
 SELECT user_id, count(*) AS reviews, {POSITIVES} AS positives, min(log_date) AS first_day,
     max(log_date) AS last_day, count(DISTINCT log_date) AS active_days,
-    count(DISTINCT device) AS devices, first(location ORDER BY stays DESC, location) AS usual_location
+    count(DISTINCT device) AS devices,
+    first(location ORDER BY stays DESC, location) AS usual_location
 FROM (SELECT *, count(location) OVER (PARTITION BY user_id, location) AS stays FROM pairs)
 WHERE user_id IS NOT NULL GROUP BY user_id
 """

@@ -22,4 +22,5 @@ SETTINGS = {
 
 def build_session(name: str, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Master, memory and partition counts are left to ``spark-submit``."""
-    return SparkSession.builder.appName(name).config(map=SETTINGS | dict(overrides or {})).getOrCreate()
+    settings = SETTINGS | dict(overrides or {})
+    return SparkSession.builder.appName(name).config(map=settings).getOrCreate()

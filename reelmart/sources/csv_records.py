@@ -36,9 +36,9 @@ def read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 def line_records(lines: DataFrame) -> DataFrame:
     """Take each line as a record. ``fields`` is null if its quoting is broken."""
-    return lines.select(
-        "file_id", "line_no", F.col("line").alias("text"), split_fields(F.col("line")).alias("fields")
-    )
+    line = F.col("line")
+    fields = split_fields(line)
+    return lines.select("file_id", "line_no", line.alias("text"), fields.alias("fields"))
 
 
 def quoted_records(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
@@ -79,7 +79,8 @@ def below_header(records: DataFrame, layouts: DataFrame) -> DataFrame:
 
 
 def _sum_before(value: str, order: str) -> Column:
-    earlier = Window.partitionBy("file_id").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    in_file = Window.partitionBy("file_id").orderBy(order)
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
     return F.zeroifnull(F.sum(value).over(earlier))
 
 

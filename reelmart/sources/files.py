@@ -2,12 +2,16 @@
 
 import posixpath
 import uuid
+from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from typing import NamedTuple
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+MAX_OPEN_FILES = 64
+
 join = posixpath.join
 
 
@@ -23,12 +27,12 @@ class Entry(NamedTuple):
         return posixpath.basename(self.path)
 
 
-def _new(spark: SparkSession, java_class: str, *arguments: object) -> JavaObject:
-    return getattr(spark._jvm, java_class)(*arguments)
+def _java(spark: SparkSession, class_name: str) -> JavaClass:
+    return getattr(spark._jvm, class_name)
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = _new(spark, "org.apache.hadoop.fs.Path", path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -47,13 +51,13 @@ def qualify(spark: SparkSession, path: str) -> str:
 def list_entries(spark: SparkSession, path: str) -> list[Entry]:
     """The entries of a folder that Spark would read, or the file itself. Empty if missing."""
     system, location = _resolve(spark, path)
-    if not system.exists(location):
-        return []
-    entries = (
-        Entry(status.getPath().toString(), status.getLen(), status.getModificationTime())
-        for status in system.listStatus(location)
-    )
-    return sorted(entry for entry in entries if not entry.name.startswith(("_", ".")))
+    return _visible(system.listStatus(location)) if system.exists(location) else []
+
+
+def list_matches(spark: SparkSession, pattern: str) -> list[Entry]:
+    """The entries that match a glob pattern and that Spark would read."""
+    system, location = _resolve(spark, pattern)
+    return _visible(system.globStatus(location) or [])
 
 
 def last_match(spark: SparkSession, pattern: str) -> str | None:
@@ -63,6 +67,14 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[-1].getPath().toString() if matches else None
 
 
+def _visible(statuses: Iterable[JavaObject]) -> list[Entry]:
+    entries = (
+        Entry(status.getPath().toString(), status.getLen(), status.getModificationTime())
+        for status in statuses
+    )
+    return sorted(entry for entry in entries if not entry.name.startswith(("_", ".")))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _resolve(spark, path)
@@ -70,18 +82,28 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def read_first_line(spark: SparkSession, path: str) -> str:
-    """The first non-blank line of a UTF-8 file, which may be compressed. Empty if it has none."""
-    system, location = _resolve(spark, path)
-    codecs = _new(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory", system.getConf())
-    codec = codecs.getCodec(location)
-    stream = system.open(location)
-    if codec is not None:
-        stream = codec.createInputStream(stream)
-    decoded = _new(spark, "java.io.InputStreamReader", stream, "UTF-8")
-    with closing(_new(spark, "java.io.BufferedReader", decoded)) as reader:
-        filled = (line for line in iter(reader.readLine, None) if line.strip())
-        return next(filled, "").removeprefix("\N{BYTE ORDER MARK}")
+def read_first_lines(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """The first non-blank line of each UTF-8 file, or an empty one. Files may be compressed."""
+    if not paths:
+        return []
+    system, _ = _resolve(spark, paths[0])
+    codecs = _java(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")(system.getConf())
+    to_location = _java(spark, "org.apache.hadoop.fs.Path")
+    decode = _java(spark, "java.io.InputStreamReader")
+    by_line = _java(spark, "java.io.BufferedReader")
+
+    def first_line(path: str) -> str:
+        location = to_location(path)
+        codec, stream = codecs.getCodec(location), system.open(location)
+        if codec is not None:
+            stream = codec.createInputStream(stream)
+        with closing(by_line(decode(stream, "UTF-8"))) as reader:
+            filled = (line for line in iter(reader.readLine, None) if line.strip())
+            return next(filled, "").removeprefix("\N{BYTE ORDER MARK}")
+
+    # On an object store, opening a file is mostly waiting.
+    with ThreadPoolExecutor(min(MAX_OPEN_FILES, 1 + len(paths) // MAX_OPEN_FILES)) as pool:
+        return list(pool.map(first_line, paths))
 
 
 def create_once(spark: SparkSession, path: str, text: str) -> None:

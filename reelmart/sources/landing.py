@@ -21,8 +21,10 @@ from reelmart.sources.schemas import STRING, no_rows
 
 CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "enforceSchema": "false"}
 
-# Below this size a file is never worth the extra passes that reading it in parallel takes.
+# Reading one file in parallel takes extra passes. They pay only for a file that is this large, and
+# this many times larger than a core's even share of the delivery.
 MIN_SPLIT_BYTES = 1 << 30
+SPLIT_COST_FACTOR = 8
 
 _DAY_PREFIX = "ingest_date="
 
@@ -41,9 +43,7 @@ class Landing:
         self.spark = spark
         self.schema = schema
         self.ingest_date = ingest_date
-        folders = {ingest_date: path} if ingest_date else _day_folders(spark, path)
-        listings = {day: files.list_entries(spark, folder) for day, folder in folders.items()}
-        self.files = {day: entries for day, entries in listings.items() if entries}
+        self.files = _files_by_day(spark, path, ingest_date)
 
     @property
     def days(self) -> list[date]:
@@ -62,13 +62,16 @@ class Landing:
         ``split_above`` bytes are read in parallel instead; by default these are the large files
         that would take several times longer than an even share of the delivery.
         """
-        entries = [entry for day in (self.days if days is None else days) for entry in self.files[day]]
+        days = self.days if days is None else days
+        entries = [entry for day in days for entry in self.files[day]]
         if split_above is None:
-            share = sum(entry.size for entry in entries) / self.spark.sparkContext.defaultParallelism
-            split_above = max(MIN_SPLIT_BYTES, int(8 * share))
+            cores = self.spark.sparkContext.defaultParallelism
+            even_share = sum(entry.size for entry in entries) // cores
+            split_above = max(MIN_SPLIT_BYTES, SPLIT_COST_FACTOR * even_share)
+        headers = files.read_first_lines(self.spark, [entry.path for entry in entries])
         alike = defaultdict(list)
-        for entry in entries:
-            if header := files.read_first_line(self.spark, entry.path):
+        for entry, header in zip(entries, headers, strict=True):
+            if header:
                 alike[header, entry.size > split_above].append(entry.path)
         frames = [
             (self._read_split if large else self._read_whole)(paths, self._file_schema(header))
@@ -97,7 +100,8 @@ class Landing:
         parsed = csv_records.below_header(sound, csv_records.headers(sound)).select(
             "file_id", F.from_csv("text", schema.toDDL(), {"escape": '"'}).alias("record")
         )
-        rows = self._dated(parsed.select(F.col("file_id").alias("_file"), "record.*"), F.col("_file"))
+        values = parsed.select(F.col("file_id").alias("_file"), "record.*")
+        rows = self._dated(values, F.col("_file"))
         if damaged:
             return rows.union(self._read_whole([unquote(uri) for uri in damaged], schema))
         return rows
@@ -111,13 +115,18 @@ class Landing:
         return rows.withColumn("ingest_date", day).select(self.schema.names)
 
 
-def _day_folders(spark: SparkSession, path: str) -> dict[date, str]:
-    entries = files.list_entries(spark, path)
-    undated = [entry.name for entry in entries if not entry.name.startswith(_DAY_PREFIX)]
-    if undated and len(undated) == len(entries):
-        raise ValueError(f"{path} has no {_DAY_PREFIX}... folders; give the day of the delivery")
-    return {
-        date.fromisoformat(entry.name.removeprefix(_DAY_PREFIX)): entry.path
-        for entry in entries
-        if entry.name not in undated
-    }
+def _files_by_day(
+    spark: SparkSession, path: str, ingest_date: date | None
+) -> dict[date, list[files.Entry]]:
+    if ingest_date:
+        entries = files.list_entries(spark, path)
+        return {ingest_date: entries} if entries else {}
+    by_day = defaultdict(list)
+    for entry in files.list_matches(spark, files.join(path, f"{_DAY_PREFIX}*", "*")):
+        folder = entry.path.split("/")[-2]
+        by_day[date.fromisoformat(folder.removeprefix(_DAY_PREFIX))].append(entry)
+    if not by_day:
+        names = [entry.name for entry in files.list_entries(spark, path)]
+        if names and not any(name.startswith(_DAY_PREFIX) for name in names):
+            raise ValueError(f"{path} has no {_DAY_PREFIX} folders; give the day of the delivery")
+    return dict(by_day)

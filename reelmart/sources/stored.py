@@ -13,15 +13,20 @@ the table that it is reading. Nothing is deleted; ``unused_folders`` names what
 
 import json
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelmart.operators.groups import union_all
 from reelmart.sources import files
 from reelmart.sources.schemas import conform, no_rows
 
+# Every append adds a folder to a part. ``compact`` merges them once there are more than this.
+MAX_FOLDERS_PER_PART = 32
+
+_COLUMNS = "columns"
 _PART = "part"
 _ONLY_PART = "all"
 
@@ -61,14 +66,32 @@ class Manifest:
         )
         self.exists, self.number, self.parts, self.marks = True, number, parts, all_marks
 
+    def folders(self, parts: Collection[str] | None = None) -> list[str]:
+        """The folders of the named parts, or of all: relative to the root, or URIs if linked."""
+        names = [name for name in self.parts if parts is None or name in parts]
+        return [folder for name in names for folder in self.parts[name]]
+
     def paths(self, parts: Collection[str] | None = None) -> list[str]:
-        """The folders of the named parts, or of all."""
-        return [
-            files.join(self.root, folder)
-            for name, folders in self.parts.items()
-            if parts is None or name in parts
-            for folder in folders
-        ]
+        """The full paths of ``folders``."""
+        return [self.locate(folder) for folder in self.folders(parts)]
+
+    def locate(self, folder: str) -> str:
+        """The full path of one folder."""
+        return folder if _is_linked(folder) else files.join(self.root, folder)
+
+    def read(self, folders: Collection[str], schema: StructType | None = None) -> DataFrame:
+        """The rows in some folders, by default with the columns of the last write."""
+        if schema is None:
+            if _COLUMNS not in self.marks:
+                raise FileNotFoundError(f"no table is published in {self.root}")
+            schema = StructType.fromDDL(self.marks[_COLUMNS])
+        if not folders:
+            return no_rows(self.spark, schema)
+        own = [self.locate(folder) for folder in folders if not _is_linked(folder)]
+        # Spark finds the partition columns of a linked folder only if that is read on its own.
+        groups = [own, *([folder] for folder in folders if _is_linked(folder))]
+        reader = self.spark.read.schema(schema)
+        return union_all(reader.parquet(*paths) for paths in groups if paths)
 
     def unused_folders(self) -> list[str]:
         """Output of replaced and failed writes. A write still in progress is not listed."""
@@ -103,10 +126,11 @@ class StoredTable:
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The rows of the named parts, or of all. Later writes do not change the result."""
-        paths = self.manifest.paths(parts)
-        if not paths:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.manifest.read(self.manifest.folders(parts), self.schema)
+
+    def read_written(self, folders: Collection[str]) -> DataFrame:
+        """The rows in folders that a write returned."""
+        return self.manifest.read(folders, self.schema)
 
     def parts_of(self, rows: DataFrame) -> list[str]:
         """The existing parts that ``rows`` fall into."""
@@ -115,9 +139,11 @@ class StoredTable:
         names = rows.select(self.part.alias(_PART)).distinct()
         return [row[_PART] for row in names.where(F.col(_PART).isin(self.parts)).collect()]
 
-    def append(self, rows: DataFrame, marks: Mapping[str, str] | None = None) -> None:
-        """Add rows, written as they are partitioned."""
-        self._write(self._with_part(rows), (), marks)
+    def append(
+        self, rows: DataFrame, marks: Mapping[str, str] | None = None, regroup: bool = True
+    ) -> dict[str, str]:
+        """Add rows; see ``replace``."""
+        return self.replace(rows, (), marks, regroup)
 
     def replace(
         self,
@@ -125,53 +151,69 @@ class StoredTable:
         parts: Collection[str] | None = None,
         marks: Mapping[str, str] | None = None,
         regroup: bool = True,
-    ) -> None:
+    ) -> dict[str, str]:
         """Drop the named parts, or all, and add ``rows`` in the same step.
 
         ``regroup`` shuffles the rows by part into files of even size, a large part being written
         by many tasks. It is not needed where each task already holds rows of only a few parts.
+        Returns the new folder of each part that got rows.
         """
-        rows = self._with_part(rows)
-        if regroup and self.part is not None:
-            rows = rows.hint("rebalance", _PART)
-        self._write(rows, self.parts if parts is None else parts, marks)
+        written = self._write(conform(rows, self.schema), regroup)
+        self._publish(written, self.parts if parts is None else parts, marks)
+        return written
+
+    def link(self, part: str, path: str, marks: Mapping[str, str] | None = None) -> None:
+        """Add the Parquet data at ``path`` without copying it. It must not change afterwards."""
+        self._publish({part: files.qualify(self.spark, path)}, (), marks)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], delete: Column | None = None) -> None:
+    def upsert(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        delete: Column | None = None,
+        insert: Column | None = None,
+    ) -> None:
         """Put ``rows`` in place of the stored rows with the same keys, nulls being equal.
 
-        A row for which ``delete`` holds only removes its key. The keys must determine the part;
-        parts without any of them are neither read nor written. ``rows`` is read more than once,
-        so it should be stored or cached.
+        A row for which ``delete`` holds only removes its key. One for which ``insert`` holds is
+        known to have a new key. The keys must determine the part, and only the parts of the other
+        rows are read and rewritten. ``rows`` is read more than once, so it should be stored.
         """
-        parts = self.parts_of(rows)
+        existing = rows if insert is None else rows.where(~insert)
+        parts = self.parts_of(existing)
         stored = self.read(parts).alias("stored")
         same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"new.{key}")) for key in keys]
-        kept = stored.join(rows.select(*keys).alias("new"), same_key, "left_anti")
+        kept = stored.join(existing.select(*keys).alias("new"), same_key, "left_anti")
         added = rows if delete is None else rows.where(~delete)
         self.replace(kept.unionByName(added.select(self.schema.names)), parts)
 
-    def _with_part(self, rows: DataFrame) -> DataFrame:
-        rows = conform(rows, self.schema)
-        return rows if self.part is None else rows.withColumn(_PART, self.part)
+    def compact(self, reduce: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Rewrite the parts that many appends have scattered, optionally reducing their rows."""
+        parts = self.manifest.parts
+        if crowded := [name for name in parts if len(parts[name]) > MAX_FOLDERS_PER_PART]:
+            rows = self.read(crowded)
+            self.replace(reduce(rows) if reduce else rows, crowded)
 
-    def _write(
-        self, rows: DataFrame, dropped: Collection[str], marks: Mapping[str, str] | None
-    ) -> None:
+    def _write(self, rows: DataFrame, regroup: bool) -> dict[str, str]:
         folder = self.manifest.new_folder()
-        path = files.join(self.manifest.root, folder)
+        path = self.manifest.locate(folder)
         if self.part is None:
             rows.write.parquet(path)
-            written = {_ONLY_PART: folder}
-        else:
-            rows.write.partitionBy(_PART).parquet(path)
-            written = {
-                entry.name.removeprefix(f"{_PART}="): files.join(folder, entry.name)
-                for entry in files.list_entries(self.spark, path)
-            }
+            return {_ONLY_PART: folder}
+        rows = rows.withColumn(_PART, self.part)
+        (rows.hint("rebalance", _PART) if regroup else rows).write.partitionBy(_PART).parquet(path)
+        return {
+            entry.name.removeprefix(f"{_PART}="): files.join(folder, entry.name)
+            for entry in files.list_entries(self.spark, path)
+        }
+
+    def _publish(
+        self, added: Mapping[str, str], dropped: Collection[str], marks: Mapping[str, str] | None
+    ) -> None:
         parts = {name: old for name, old in self.manifest.parts.items() if name not in dropped}
-        for name, new in written.items():
-            parts[name] = [*parts.get(name, []), new]
-        self.manifest.publish(parts, marks)
+        for name, folder in added.items():
+            parts[name] = [*parts.get(name, []), folder]
+        self.manifest.publish(parts, {_COLUMNS: self.schema.toDDL(), **(marks or {})})
 
 
 def store(rows: DataFrame, root: str) -> DataFrame:
@@ -184,7 +226,10 @@ def store(rows: DataFrame, root: str) -> DataFrame:
 def read_folder(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a stored table or, where there is no manifest, a plain Parquet file or folder."""
     manifest = Manifest(spark, path)
-    paths = manifest.paths() if manifest.exists else [path]
-    if schema is None:
-        return spark.read.parquet(*paths)
-    return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
+    if manifest.exists:
+        return manifest.read(manifest.folders(), schema)
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+
+
+def _is_linked(folder: str) -> bool:
+    return ":/" in folder

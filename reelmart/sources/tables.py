@@ -1,15 +1,38 @@
-"""The input tables of a data folder, each stored as ``<name>.parquet``."""
+"""The input tables of a data folder.
 
+A table is the Parquet file or folder ``<name>.parquet``. The root of the daily run is a data folder
+too: its landing folders are the raw tables, and its staging tables are the staged ones.
+"""
+
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelmart.sources import files
+from reelmart.sources.landing import Landing
 from reelmart.sources.schemas import INPUT_TABLES
 from reelmart.sources.stored import read_folder
 
+# Where the daily run keeps the tables, below its root.
+LANDING_FOLDERS = {"raw_reviews": "landing/reviews", "raw_logs": "landing/logs"}
+STAGING_FOLDERS = {"staged_reviews": "staging/reviews", "staged_logs": "staging/logs"}
+
+
+def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps a table as Parquet."""
+    return files.join(data_dir, f"{name}.parquet")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
-    return read_folder(spark, files.join(data_dir, f"{name}.parquet"), INPUT_TABLES[name])
+    path, schema = table_path(data_dir, name), INPUT_TABLES[name]
+    if files.exists(spark, path):
+        return read_folder(spark, path, schema)
+    if name in LANDING_FOLDERS:
+        return Landing(spark, files.join(data_dir, LANDING_FOLDERS[name]), schema).read()
+    if name in STAGING_FOLDERS:
+        return read_folder(spark, files.join(data_dir, STAGING_FOLDERS[name]), schema)
+    raise FileNotFoundError(f"no table at {path}")
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,8 +48,14 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return rows
 
 
-def read_stop_words(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stop list: a ``.txt`` file with a word per line, or Parquet with a column ``word``."""
-    if path.endswith(".txt"):
-        return spark.read.text(path).toDF("word")
-    return read_folder(spark, path, INPUT_TABLES["stop_words"])
+def read_stop_words(spark: SparkSession, source: str) -> DataFrame:
+    """Read a stop list: a ``.txt`` file with a word per line, or Parquet with a column ``word``.
+
+    The source ``english`` is the list that comes with Spark.
+    """
+    if source == "english":
+        words = F.lit(StopWordsRemover.loadDefaultStopWords(source))
+        return spark.range(1, numPartitions=1).select(F.explode(words).alias("word"))
+    if source.endswith(".txt"):
+        return spark.read.text(source).toDF("word")
+    return read_folder(spark, source, INPUT_TABLES["stop_words"])

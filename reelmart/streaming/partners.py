@@ -13,7 +13,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelmart.functions.dates import event_time
 from reelmart.operators.groups import union_all
-from reelmart.operators.scratch import cached
 from reelmart.plans.fact_store import IdBlocks
 from reelmart.sources import files
 from reelmart.sources.schemas import DATE, LONG, optional
@@ -34,7 +33,7 @@ JOINED_COLUMNS = (
 )
 ALERTS = optional(review_id=LONG, first_seen=DATE, deadline=DATE)
 
-_FIRST_ARRIVALS = optional(review_id=LONG, first_seen=DATE, first_log=DATE)
+_ARRIVALS = optional(review_id=LONG, first_seen=DATE, first_log=DATE, last_log=DATE)
 
 
 def join_within(
@@ -67,51 +66,48 @@ def alert_missing_logs(
     id's first arrivals are therefore kept for good, in a table beside the checkpoint.
     """
     deadline = F.date_add("first_seen", grace_days)
+    arrivals_dir = files.join(run.checkpoint_dir, "first-arrivals")
 
     def check(batch: DataFrame, _batch_id: int) -> None:
         spark = batch.sparkSession
-        seen = blocks.open(spark, files.join(run.checkpoint_dir, "first-arrivals"), _FIRST_ARRIVALS)
-        oldest_review, newest_log = _remember_arrivals(seen, batch)
+        seen = blocks.open(spark, arrivals_dir, _ARRIVALS)
+        arrived = seen.read_written(seen.append(_per_id(batch)).values())
+        oldest_review, newest_log = arrived.agg(F.min("first_seen"), F.max("last_log")).first()
 
         # The clock is the newest day of the log stream; deadlines before it have passed.
-        alerts = StoredTable(spark, alerts_dir, ALERTS)
+        alerts = StoredTable(spark, alerts_dir, ALERTS, F.date_format("first_seen", "yyyy-MM"))
         was = date.fromisoformat(alerts.marks.get("clock", date.min.isoformat()))
-        clock = max(was, newest_log or was)
+        clock = max(was, newest_log or was).isoformat()
         undecided = F.least(F.date_sub(F.lit(was.isoformat()), grace_days), F.lit(oldest_review))
+        is_due = (F.col("first_seen") >= undecided) & (deadline < clock)
+        due = seen.read().where(is_due).select("review_id").dropna()
         overdue = (
-            seen.read()
-            .where(F.col("first_seen") >= undecided)
-            .where(deadline < clock.isoformat())
-            .where(F.isnull("first_log") | (F.col("first_log") > deadline))
+            _per_id(seen.read(seen.parts_of(due)).join(due, "review_id", "left_semi"))
+            .where(is_due & (F.isnull("first_log") | (F.col("first_log") > deadline)))
+            .join(alerts.read().where(is_due), "review_id", "left_anti")
         )
-        raised = alerts.read().where(F.col("first_seen") >= undecided)
-        fresh = overdue.join(raised, "review_id", "left_anti").withColumn("deadline", deadline)
-        alerts.append(fresh.hint("rebalance"), {"clock": clock.isoformat()})
-
-    arrivals = union_all(
-        [
-            reviews.select("review_id", F.col("ingest_date").alias("first_seen")),
-            logs.select(F.col("log_id").alias("review_id"), F.col("ingest_date").alias("first_log")),
-        ]
-    )
-    return run.for_each_batch(arrivals, "missing-logs", check)
+        alerts.append(overdue.withColumn("deadline", deadline), {"clock": clock})
+        alerts.compact()
+        seen.compact(_per_id)
+
+    day = F.col("ingest_date")
+    log_days = [F.col("log_id").alias("review_id"), day.alias("first_log"), day.alias("last_log")]
+    both = union_all([reviews.select("review_id", day.alias("first_seen")), logs.select(log_days)])
+    return run.for_each_batch(both, "missing-logs", check)
 
 
-def _remember_arrivals(seen: StoredTable, batch: DataFrame) -> tuple[date | None, date | None]:
-    """Merge a batch into the first arrivals. Returns its oldest review day and newest log day."""
-    firsts = [F.min(name).alias(name) for name in ("first_seen", "first_log")]
-    with cached(batch.groupBy("review_id").agg(*firsts, F.max("first_log").alias("last_log"))) as ids:
-        span = ids.agg(F.min("first_seen"), F.max("last_log")).first()
-        arrived = ids.drop("last_log").dropna(subset="review_id")
-        parts = seen.parts_of(arrived)
-        seen.replace(seen.read(parts).union(arrived).groupBy("review_id").agg(*firsts), parts)
-    return tuple(span)
+def _per_id(arrivals: DataFrame) -> DataFrame:
+    return arrivals.groupBy("review_id").agg(
+        F.min("first_seen").alias("first_seen"),
+        F.min("first_log").alias("first_log"),
+        F.max("last_log").alias("last_log"),
+    )
 
 
 def _distinct_events(rows: DataFrame, side: str) -> DataFrame:
     """Rows with an id, each only once, with an event time that Spark tracks."""
 
-    # Streaming dropDuplicates does nothing before its shuffle, so masses of copies are thinned here.
+    # Streaming dropDuplicates does nothing before its shuffle, so copies are thinned out here.
     def thin_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from reelmart.operators.scratch import cached
 from reelmart.sources import files
 from reelmart.sources.landing import CSV_OPTIONS
-from reelmart.sources.stored import StoredTable
+from reelmart.sources.stored import Manifest, StoredTable
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -26,6 +26,8 @@ def read_stream(
 
     CSV files must have their columns in the declared order; another header stops the stream.
     """
+    if Manifest(spark, folder).exists:
+        raise ValueError(f"{folder} is a stored table: a stream would read its replaced files too")
     options = dict(CSV_OPTIONS) if file_format == "csv" else {}
     if files_per_batch:
         options["maxFilesPerTrigger"] = str(files_per_batch)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BinaryType
 
-from reelmart.functions.text import POSITIVE_KEYWORDS
+from reelmart.functions.text import POSITIVE_KEYWORDS, digest
 from reelmart.operators.scratch import cached
 from reelmart.plans.fact_store import FactStore, IdBlocks, versions
 from reelmart.plans.staging import extract_logs, flag_reviews
@@ -37,8 +37,8 @@ def stage_distinct_reviews(
     A row may be sent again after any time, so no watermark could bound a state store. Staging
     itself is the memory: it keeps a digest per row, and a batch reads only the parts of its ids.
     """
-    digest = F.unhex(F.sha2(F.to_json(F.struct("cid", "review_str")), 256))
-    identified = raw_reviews.dropna(subset="id_review").withColumn("digest", digest)
+    content = digest("cid", "review_str")
+    identified = raw_reviews.dropna(subset="id_review").withColumn("digest", content)
 
     def append_unknown(batch: DataFrame, _batch_id: int) -> None:
         staging = blocks.open(batch.sparkSession, staging_dir, DISTINCT_REVIEWS)
@@ -47,7 +47,8 @@ def stage_distinct_reviews(
         )
         with cached(first_copies) as arrived:
             known = staging.read(staging.parts_of(arrived))
-            staging.replace(arrived.join(known, ["review_id", "digest"], "left_anti"), parts=())
+            staging.append(arrived.join(known, ["review_id", "digest"], "left_anti"))
+        staging.compact()
 
     flagged = flag_reviews(identified, stop_words, keywords)
     return run.for_each_batch(flagged, "stage-reviews", append_unknown)

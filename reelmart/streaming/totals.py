@@ -23,7 +23,9 @@ LOG_TIMELINESS = optional(log_date=DATE, device=STRING, on_time=LONG, late=LONG,
 SESSIONS = optional(user_id=LONG, first_day=DATE, last_day=DATE, row_count=LONG, positives=LONG)
 
 
-def score_windows(raw_reviews: DataFrame, output_dir: str, run: Run, days: int = 7) -> StreamingQuery:
+def score_windows(
+    raw_reviews: DataFrame, output_dir: str, run: Run, days: int = 7
+) -> StreamingQuery:
     """The positive share in windows of ``days`` that start on every day, open windows included.
 
     Reviews must arrive in ``ingest_date`` order; a window is forgotten a week after its end.
@@ -93,10 +95,13 @@ def account_sessions(
         sessions = StoredTable(batch.sparkSession, output_dir, SESSIONS, part)
         if int(sessions.marks.get(run.checkpoint_dir, -1)) >= batch_id:
             return
-        active_days = batch.dropna(subset="user_id").groupBy(
-            "user_id", F.col("ingest_date").alias("first_day"), F.col("ingest_date").alias("last_day")
+        day = F.col("ingest_date")
+        active_days = (
+            batch.dropna(subset="user_id")
+            .groupBy("user_id", day.alias("first_day"), day.alias("last_day"))
+            .agg(F.count("*").alias("row_count"), count_positives())
         )
-        with cached(active_days.agg(F.count("*").alias("row_count"), count_positives())) as arrived:
+        with cached(active_days) as arrived:
             if oldest := arrived.agg(F.min("first_day")).first()[0]:
                 first_month = f"{oldest - timedelta(quiet_days):%Y-%m}"
                 reopened = [month for month in sessions.parts if month >= first_month]

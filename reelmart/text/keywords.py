@@ -16,10 +16,11 @@ from reelmart.operators.words import active_keywords
 NEGATIONS = ("not", "no", "never")
 
 
-def match_keywords(reviews: DataFrame, stop_words: DataFrame, keywords: Collection[str]) -> DataFrame:
+def match_keywords(
+    reviews: DataFrame, stop_words: DataFrame, keywords: Collection[str]
+) -> DataFrame:
     """Per review: the distinct keywords that it has, their ``hits``, and the resulting ``flag``."""
-    active = active_keywords(keywords, stop_words)
-    found = F.filter(text.tokens(F.col("review_str")), lambda token: token.isin(active))
+    found = text.keyword_hits(F.col("review_str"), active_keywords(keywords, stop_words))
     return reviews.withColumn("found", found).select(
         "id_review",
         F.sort_array(F.array_distinct("found")).alias("matched"),
@@ -72,7 +73,7 @@ def blind_spots(reviews: DataFrame, keyword: str = text.POSITIVE_KEYWORDS[0]) ->
     )
     return (
         reviews.where(lowered.contains(keyword.lower()))
-        .withColumns({name: F.regexp_count(lowered, F.lit(regex)) for name, regex in patterns.items()})
+        .withColumns({name: F.regexp_count(lowered, F.lit(patterns[name])) for name in patterns})
         .select("id_review", kind.alias("kind"), *patterns)
         .where(F.col("kind").isNotNull())
     )
@@ -123,7 +124,8 @@ def audit_sample(reviews: DataFrame, size: int = 50, seed: int = 0) -> DataFrame
         "review_str",
     )
     sizes = flagged.groupBy(*stratum).agg(F.count("*").alias("stratum_size"))
-    drawn = top_per_group(flagged, stratum, [F.xxhash64(F.lit(seed), "id_review"), "id_review"], size)
+    at_random = [F.xxhash64(F.lit(seed), "id_review"), "id_review"]
+    drawn = top_per_group(flagged, stratum, at_random, size)
     return drawn.join(sizes, stratum).select("id_review", *stratum, "stratum_size", "review_str")
 
 
@@ -132,7 +134,8 @@ def length_quantiles(
 ) -> DataFrame:
     """Quantiles of the number of tokens per flag, off in rank by at most 1 in ``accuracy``."""
     review = F.col("review_str")
-    quantiles = F.percentile_approx(F.size(text.tokens(review)), [p / 100 for p in percents], accuracy)
+    shares = [percent / 100 for percent in percents]
+    quantiles = F.percentile_approx(F.size(text.tokens(review)), shares, accuracy)
     by_percent = F.arrays_zip(F.lit(list(percents)).alias("pct"), "token_count")
     return (
         reviews.groupBy(text.keyword_flag(review).alias("positive_review"))

@@ -14,7 +14,11 @@ from reelmart.text.corpus import read_reviews, read_words
 
 
 def review_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivered row's tokens, and its words once stop words are removed."""
+    """Each delivered row's tokens, and its words once stop words are removed.
+
+    The text is lower-cased and split at every single white-space character, so repeated spaces give
+    empty tokens and punctuation stays. Null text gives null lists.
+    """
     reviews = read_spread(spark, data_dir, "raw_reviews").select(
         "id_review", "ingest_date", split_at_spaces(F.col("review_str")).alias("tokens")
     )
@@ -26,7 +30,11 @@ def keyword_flags(
     data_dir: str,
     keywords: Sequence[str] = ("good", "great", "superb", "loved", "well"),
 ) -> DataFrame:
-    """Reviews flagged against several keywords, with those that matched."""
+    """Reviews flagged against several keywords, with those that matched.
+
+    One row per review. ``hits`` counts repeats too. A keyword that is a stop word never matches,
+    and neither does one with punctuation attached.
+    """
     stop_words = read_table(spark, data_dir, "stop_words")
     return rule.match_keywords(read_reviews(spark, data_dir), stop_words, keywords)
 
@@ -36,58 +44,103 @@ def keyword_rule_accuracy(
     data_dir: str,
     keywords: Sequence[str] = ("good", "great", "fine", "loved", "enjoyed"),
 ) -> DataFrame:
-    """Candidate keywords measured against the hand labels."""
+    """Candidate keywords measured against the hand labels.
+
+    One row per keyword, taken as the only one: its confusion counts, precision, recall and accuracy
+    over all labelled reviews.
+    """
     labels = read_table(spark, data_dir, "review_labels")
     return rule.rule_accuracy(read_reviews(spark, data_dir), labels, keywords)
 
 
 def keyword_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reviews that the keyword rule probably misjudges."""
+    """Reviews that the keyword rule probably misjudges.
+
+    One row per review in which "good" is only ever hidden by punctuation, as in "good.", or only
+    ever follows "not", "no" or "never".
+    """
     return rule.blind_spots(read_reviews(spark, data_dir))
 
 
 def review_edits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reviews delivered again with another text, and what that did to their flag."""
+    """Reviews delivered again with another text, and what that did to their flag.
+
+    One row per change of a review's text, numbered in the order of delivery. A text sent again
+    unchanged is no edit; a return to an older text is.
+    """
     return rule.edits(read_table(spark, data_dir, "raw_reviews"))
 
 
 def review_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable sample of fifty flagged and fifty unflagged reviews per month."""
+    """A repeatable sample of fifty flagged and fifty unflagged reviews per month.
+
+    The drawn reviews come with their full text and the size of their stratum, for checking the flag
+    by hand. Every review of a stratum is equally likely.
+    """
     return rule.audit_sample(read_reviews(spark, data_dir))
 
 
 def approx_review_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated quantiles of the length of flagged and unflagged reviews."""
+    """Estimated quantiles of the length of flagged and unflagged reviews.
+
+    One row per flag and percentage, with a length in tokens that is off in rank by at most 1 in
+    2,000.
+    """
     return rule.length_quantiles(read_reviews(spark, data_dir))
 
 
 def top_words_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty most used words per device, straight from delivered texts and logs."""
+    """The twenty most used words per device, straight from delivered texts and logs.
+
+    A review's device is the one in its latest log. Words are ranked by all their uses; ``reviews``
+    tells how many reviews those come from.
+    """
     raw_logs = read_table(spark, data_dir, "raw_logs")
     return vocabulary.top_words_per_device(read_words(spark, data_dir), raw_logs)
 
 
 def review_key_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each review's three most characteristic words."""
+    """Each review's three most characteristic words.
+
+    A word's weight is its uses in the review times ln((N + 1) / (n + 1)), where N counts all
+    reviews and n those that have the word.
+    """
     return vocabulary.key_terms(read_words(spark, data_dir))
 
 
 def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten words that gained the most reviews each week."""
+    """The ten words that gained the most reviews each week.
+
+    Weeks start on Monday and go by ingest date. A week is listed only if the one before it has
+    reviews. New film titles show up here first.
+    """
     return vocabulary.weekly_risers(read_words(spark, data_dir))
 
 
 def central_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vocabulary scored by centrality in the graph of neighbouring words."""
+    """The vocabulary scored by centrality in the graph of neighbouring words.
+
+    One row per word with a neighbour. ``score`` is its PageRank after ten iterations, links being
+    weighted by how often two words follow each other. The scores add up to 1.
+    """
     return vocabulary.centrality(read_words(spark, data_dir))
 
 
 def frequent_word_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sets of two or three words that one review in twenty contains."""
+    """Sets of two or three words that one review in twenty contains.
+
+    One row per set, with its share of the reviews and its ``lift``: how much more often it occurs
+    than if its words were independent.
+    """
     return word_sets.frequent_sets(read_words(spark, data_dir))
 
 
 def approx_frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most frequent two-word phrases of all delivered text, with estimated counts."""
+    """The most frequent two-word phrases of all delivered text, with estimated counts.
+
+    One row per phrase that makes up about one in 5,000 of all phrases or more, stop words being
+    left out. No phrase above that share is missed.
+    """
     raw_reviews = read_spread(spark, data_dir, "raw_reviews")
-    return phrases.frequent_phrases(with_words(raw_reviews, read_table(spark, data_dir, "stop_words")))
+    stop_words = read_table(spark, data_dir, "stop_words")
+    return phrases.frequent_phrases(with_words(raw_reviews, stop_words))

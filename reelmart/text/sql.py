@@ -14,7 +14,8 @@ REVIEWS = f"""{ROW_WORDS}, reviews AS (
 REVIEW_TOKENS = r"""
 SELECT id_review, ingest_date,
     CASE WHEN regexp_full_match(review_str, '[ \t\n\v\f\r]+') THEN []
-        ELSE string_split(rtrim(regexp_replace(lower(review_str), '[\t\n\v\f\r]', ' ', 'g'), ' '), ' ')
+        ELSE string_split(
+            rtrim(regexp_replace(lower(review_str), '[\t\n\v\f\r]', ' ', 'g'), ' '), ' ')
     END AS tokens,
     list_filter(tokens, lambda token: NOT list_contains(stopped, token)) AS words
 FROM raw_reviews, (SELECT coalesce(list(lower(word)), []) AS stopped FROM stop_words)
@@ -31,7 +32,8 @@ FROM reviews LEFT JOIN found USING (id_review)
 """
 
 KEYWORD_RULE_ACCURACY = f"""
-WITH {REVIEWS}, keywords AS (SELECT unnest(['good', 'great', 'fine', 'loved', 'enjoyed']) AS keyword),
+WITH {REVIEWS},
+keywords AS (SELECT unnest(['good', 'great', 'fine', 'loved', 'enjoyed']) AS keyword),
 verdicts AS (
     SELECT keyword, list_contains(tokens, keyword) AS said, liked = 1 AS truth
     FROM reviews JOIN review_labels USING (id_review), keywords
@@ -54,7 +56,8 @@ WITH {REVIEWS}, hits AS (
             lambda letters: letters = 'good'))::INT AS word_hits
     FROM reviews
 )
-SELECT id_review, if(token_hits = 0, 'hidden', 'negated') AS kind, token_hits, negated_hits, word_hits
+SELECT id_review, if(token_hits = 0, 'hidden', 'negated') AS kind,
+    token_hits, negated_hits, word_hits
 FROM hits WHERE word_hits > 0 AND token_hits = negated_hits
 """
 
@@ -80,7 +83,8 @@ WITH {REVIEWS}, weighted AS (
         uses * ln((SELECT count(*) + 1 FROM reviews) / (reviews_with_word + 1)) AS weight
     FROM terms
 )
-SELECT id_review, row_number() OVER (PARTITION BY id_review ORDER BY weight DESC, word)::INT AS place,
+SELECT id_review,
+    row_number() OVER (PARTITION BY id_review ORDER BY weight DESC, word)::INT AS place,
     word, uses, reviews_with_word, weight
 FROM weighted QUALIFY place <= 3
 """
@@ -96,7 +100,8 @@ WITH {REVIEWS}, weeks AS (
     WHERE this.week_start - 7 IN (SELECT date_trunc('week', ingest_date)::DATE FROM reviews)
 )
 SELECT week_start,
-    row_number() OVER (PARTITION BY week_start ORDER BY prior_reviews - reviews, word)::INT AS place,
+    row_number() OVER (PARTITION BY week_start ORDER BY prior_reviews - reviews, word)::INT
+        AS place,
     word, reviews, prior_reviews
 FROM compared WHERE reviews > prior_reviews QUALIFY place <= 10
 """
@@ -105,7 +110,8 @@ CENTRAL_WORDS = f"""
 WITH RECURSIVE {REVIEWS}, follows AS (
     SELECT unnest(words[:-2]) AS a, unnest(words[2:]) AS b FROM reviews
 ), links AS MATERIALIZED (
-    SELECT a, b, count(*) AS weight FROM (SELECT a, b FROM follows UNION ALL SELECT b, a FROM follows)
+    SELECT a, b, count(*) AS weight
+    FROM (SELECT a, b FROM follows UNION ALL SELECT b, a FROM follows)
     WHERE a <> b GROUP BY a, b
 ), nodes AS MATERIALIZED (
     SELECT a AS word, count(*) AS neighbors, sum(weight)::BIGINT AS strength,

@@ -14,7 +14,7 @@ from reelmart.operators.graphs import page_rank
 from reelmart.operators.groups import latest, top_per_group
 from reelmart.operators.joins import lookup
 from reelmart.operators.scratch import materialize
-from reelmart.operators.words import explode_word_uses
+from reelmart.operators.words import explode_word_uses, reviews_per_word
 from reelmart.operators.xml_logs import with_log_fields
 
 
@@ -22,10 +22,14 @@ def top_words_per_device(reviews: DataFrame, raw_logs: DataFrame, places: int =
     """The most used words in the reviews from each device, as named by their latest logs."""
     devices = with_log_fields(latest(raw_logs, "id_review"), {"device": "device"})
     placed = reviews.join(devices.select("id_review", "device").dropna(), "id_review")
+    # A review's distinct words follow its words, so that one aggregation counts uses and reviews.
+    listed = F.posexplode(F.concat("words", F.array_distinct("words"))).alias("index", "word")
+    is_use = F.col("index") < F.col("length")
     counts = (
-        explode_word_uses(placed, "device")
+        placed.withColumn("length", F.size("words"))
+        .select("device", "length", listed)
         .groupBy("device", "word")
-        .agg(F.sum("uses").alias("occurrences"), count_reviews())
+        .agg(F.count_if(is_use).alias("occurrences"), F.count_if(~is_use).alias("reviews"))
     )
     return top_per_group(counts, ["device"], [F.desc("occurrences"), "word"], places).select(
         "device", "place", "word", "occurrences", "reviews"
@@ -35,11 +39,7 @@ def top_words_per_device(reviews: DataFrame, raw_logs: DataFrame, places: int =
 def key_terms(reviews: DataFrame, places: int = 3) -> DataFrame:
     """Each review's words of the greatest term frequency times inverse document frequency."""
     texts = materialize(reviews.select("id_review", "words"), "words")
-    frequencies = (
-        texts.select(F.explode(F.array_distinct("words")).alias("word"))
-        .groupBy("word")
-        .agg(F.count("*").alias("reviews_with_word"))
-    )
+    frequencies = reviews_per_word(texts).toDF("word", "reviews_with_word")
     rarity = F.log((texts.count() + 1) / (F.col("reviews_with_word") + 1))
     terms = lookup(explode_word_uses(texts, "id_review"), frequencies, "word").withColumn(
         "weight", F.col("uses") * rarity

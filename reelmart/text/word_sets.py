@@ -17,8 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.measures import count_reviews, totals
+from reelmart.functions.measures import totals
 from reelmart.operators.scratch import materialize
+from reelmart.operators.words import reviews_per_word
 
 
 def frequent_sets(reviews: DataFrame, min_percent: float = 5) -> DataFrame:
@@ -27,9 +28,9 @@ def frequent_sets(reviews: DataFrame, min_percent: float = 5) -> DataFrame:
     total = baskets.count()
     frequent = F.col("reviews") * 100 >= total * min_percent
 
-    # At most 100 / min_percent times the mean number of words per review, for any number of reviews.
-    singles = baskets.select(F.explode("words").alias("word")).groupBy("word").agg(count_reviews())
-    supports = {word: count / total for word, count in sorted(singles.where(frequent).collect())}
+    # At most 100 / min_percent times the mean words per review, for any number of reviews.
+    singles = sorted(reviews_per_word(baskets).where(frequent).collect())
+    supports = {word: count / total for word, count in singles}
     vocabulary = list(supports)
 
     pairs = materialize(_count_sets(baskets, vocabulary, None).where(frequent), "pairs")
@@ -39,11 +40,10 @@ def frequent_sets(reviews: DataFrame, min_percent: float = 5) -> DataFrame:
     triples = _count_sets(baskets, vocabulary, dict(partners)).where(frequent)
 
     support = F.col("reviews") / max(total, 1)
-    by_chance = F.aggregate(
-        "members", F.lit(1.0), lambda product, index: product * F.lit(list(supports.values()))[index]
-    )
+    words, chances = F.lit(vocabulary), F.lit(list(supports.values()))
+    by_chance = F.aggregate("members", F.lit(1.0), lambda product, index: product * chances[index])
     return pairs.union(triples).select(
-        F.transform("members", lambda index: F.lit(vocabulary)[index].cast("string")).alias("words"),
+        F.transform("members", lambda index: words[index].cast("string")).alias("words"),
         "reviews",
         support.alias("support"),
         (support / by_chance).alias("lift"),

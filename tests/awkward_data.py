@@ -18,7 +18,8 @@ EXTREME_IDS = [None, 0, -5, -(2**63), 2**63 - 1]
 ODD_DATES = [None, "", "1-3-2021", "2021-01-31", "02-30-2022", "01-01-0000", "01-01-2022\n"]
 ODD_DATES += [" 01-01-2022", "٠١-٠١-٢٠٢٢", "02-29-2020", "10-10-1582", "12-31-2037", "01-01-+2022"]
 DEVICES = ["Mobile"] * 5 + ["Computer"] * 3 + ["Tablet", "mobile", " Mobile", "a=b", "", None]
-LOCATIONS = ["Oslo"] * 6 + ["OSLO", "Öv", "Öv", "A, \"B\" & C", "A  b", "a b", "a\tB", "ｚ", "𝐀", "", None]
+LOCATIONS = ["Oslo"] * 6 + ["OSLO", "Öv", "Öv", "A, \"B\" & C"]
+LOCATIONS += ["A  b", "a b", "a\tB", "ｚ", "𝐀", "", None]
 SYSTEMS = ["Linux", "Apple iOS", "Apple MacOS", "Google Android", "Microsoft Windows"] * 3
 SYSTEMS += ["linux", "Plan 9", "", None]
 WORDS = ["good"] * 4 + "GOOD good. goods feel-good égood 𝐀good 🍿good great well loved fine".split()
@@ -27,13 +28,15 @@ WORDS += ["not\N{NO-BREAK SPACE}good"]
 GAPS = [" "] * 8 + ["  ", "\t", "\n", "\r\n", "\v", "\f"]
 STOP_WORDS = ["The", "the", "not", "no", "never", "well", "n't", "n't"]
 
-XML_VALUES = ["Oslo", " Mobile\n", "A &amp; B", "&amp;amp;", "&#214;v", "<![CDATA[<a> & b]]>", "a>b"]
+XML_VALUES = ["Oslo", " Mobile\n", "A &amp; B", "&amp;amp;", "&#214;v"]
+XML_VALUES += ["<![CDATA[<a> & b]]>", "a>b"]
 XML_VALUES += ["", " ", "x<!-- y -->z", "a<b>c</b>d", "🍿", "a\r\nb", "\N{NO-BREAK SPACE}", "a]b"]
 XML_DAMAGE = ["a & b", "&nbsp;", "]]>", "\x01", "<", "</log>"]
 ELEMENTS = ["logDate", "device", "location", "os", "ipAddress", "phoneNumber"]
 
 CSV_CELLS = ["1", "2", "-7", "007", "", '""', '"3"', "x", '"a,b"', '"say ""hi"""', "a\\", "1.5"] * 2
-CSV_CELLS += ["+1", " 1", "1.", "2147483648", str(2**63), str(-(2**63)), '"open', 'end"', '"a"b', "é"]
+CSV_CELLS += ["+1", " 1", "1.", "2147483648", str(2**63), str(-(2**63))]
+CSV_CELLS += ['"open', 'end"', '"a"b', "é"]
 
 
 def write_tables(folder: Path, seed: int = 0) -> None:
@@ -44,13 +47,17 @@ def write_tables(folder: Path, seed: int = 0) -> None:
             (_review_id(draw), _account(draw), review_text(draw), _day(draw, 2023, 70))
             for _ in range(400)
         ],
-        "raw_logs": [(_review_id(draw), log_document(draw), _day(draw, 2023, 60)) for _ in range(500)],
+        "raw_logs": [
+            (_review_id(draw), log_document(draw), _day(draw, 2023, 60)) for _ in range(500)
+        ],
         "staged_reviews": [
             (_account(draw), draw.choice([0, 0, 1, 1, 1, 2, None]), _review_id(draw), _day(draw))
             for _ in range(900)
         ],
         "staged_logs": [_staged_log(draw) for _ in range(900)],
-        "review_labels": [(key, draw.choice([0, 1, 1, 2]), key % 5 == 0) for key in range(0, 450, 2)],
+        "review_labels": [
+            (key, draw.choice([0, 1, 1, 2]), key % 5 == 0) for key in range(0, 450, 2)
+        ],
         "csv_lines": _csv_lines(draw),
         "uploads": [_upload(draw, number) for number in range(40)],
         "stop_words": [(word,) for word in STOP_WORDS],
@@ -78,7 +85,8 @@ def log_document(draw: Random) -> str | None:
     entries = gap.join(_log_entry(draw, gap) for _ in range(draw.choice([1, 1, 1, 1, 2, 3, 0])))
     root = draw.choice(["reviewlog"] * 20 + ["auditlog", "ReviewLog"])
     declaration = '<?xml version="1.0" encoding="UTF-8"?>'
-    before = draw.choice([""] * 20 + [declaration, declaration, " " + declaration, "\n", "<!-- -->"])
+    prologues = [declaration, declaration, " " + declaration, "\n", "<!-- -->"]
+    before = draw.choice([""] * 20 + prologues)
     after = draw.choice([""] * 20 + ["\n", "x", "<reviewlog/>"])
     document = f"{before}<{root}>{gap}{entries}</{root}>{after}"
     return document[: draw.randrange(len(document))] if draw.random() < 0.04 else document
@@ -128,15 +136,22 @@ def _upload(draw: Random, number: int) -> tuple:
 
 def _csv_lines(draw: Random) -> list[tuple]:
     headers = {
-        "reviews": ["cid,review_str,id_review", '"id_review",x,cid,review_str', "CID,review_str,id_review"],
+        "reviews": [
+            "cid,review_str,id_review",
+            '"id_review",x,cid,review_str',
+            "CID,review_str,id_review",
+        ],
         "logs": ["id_review,log", '"log",id_review,', "id_review,log", "log,log,id_review"],
         "staged_logs": [",,,,,", "1,,,,,,"],
     }
     rows = []
-    files = [(feed, header) for feed in headers for header in [*headers[feed], "", 'id_review,log,"a']]
+    damaged = ["", 'id_review,log,"a']
+    files = [(feed, header) for feed in headers for header in headers[feed] + damaged]
     for file_id, (feed, header) in enumerate(files * 2):
         widths = [header.count(",") + 1] * 8 + [0, 1, 8]
-        body = [",".join(draw.choices(CSV_CELLS, k=draw.choice(widths))) for _ in range(file_id * 3)]
+        body = [
+            ",".join(draw.choices(CSV_CELLS, k=draw.choice(widths))) for _ in range(file_id * 3)
+        ]
         first = draw.choice([1, 1, 5])
         rows += [(file_id, no, feed, line) for no, line in enumerate([header, *body], first)]
     return rows
@@ -146,7 +161,8 @@ def _dataset_files() -> list[tuple]:
     def table(name: str | None, schema: str, **settings: object) -> dict:
         return {"tableId": name, "tableSchemaPath": schema, **settings}
 
-    monthly = table("visits", "ok", partitionType="MONTH", partitionField="day", expirationMs=10**10)
+    by_month = {"partitionType": "MONTH", "partitionField": "day", "expirationMs": 10**10}
+    monthly = table("visits", "ok", **by_month)
     faulty = [table(name, name) for name in ("lost", "cut", "empty", "twice", "nameless", "exotic")]
     mart = {"datasetId": "mart", "datasetRegion": "EU", "tables": [monthly, table("visits", "cut")]}
     others = [

@@ -59,11 +59,15 @@ def first_values(entries: list[list[tuple[str, str]]], names: list[str]) -> list
 
 
 def staged_logs(raw_logs: Iterable[tuple]) -> list[tuple]:
-    return [(key, *first_values(log_entries(log), STAGED_ELEMENTS), day) for key, log, day in raw_logs]
+    return [
+        (key, *first_values(log_entries(log), STAGED_ELEMENTS), day) for key, log, day in raw_logs
+    ]
 
 
 def staged_reviews(raw_reviews: Iterable[tuple], stopped: set[str]) -> list[tuple]:
-    return [(cid, int("good" in words(text, stopped)), key, day) for key, cid, text, day in raw_reviews]
+    return [
+        (cid, int("good" in words(text, stopped)), key, day) for key, cid, text, day in raw_reviews
+    ]
 
 
 def duckdb_after_staging(data_dir: str, through: date = date.max) -> duckdb.DuckDBPyConnection:

@@ -36,7 +36,8 @@ def days(spark):
 
 def test_tables_are_created_with_their_layout_and_faults_reported(spark, awkward_dir, tmp_path):
     def create():
-        declared = (read_table(spark, awkward_dir, name) for name in ("dataset_files", "schema_files"))
+        names = "dataset_files", "schema_files"
+        declared = (read_table(spark, awkward_dir, name) for name in names)
         return dict(create_tables(*declared, str(tmp_path), prefix="made_"))
 
     skipped = create()
@@ -67,7 +68,8 @@ def test_a_declaration_that_cannot_be_followed_stops_no_other(spark, tmp_path):
     dataset = {"datasetId": "partly", "datasetDescription": "it's \\ ${env:HOME}", "tables": tables}
     (tmp_path / "datasets.json").write_text(json.dumps([dataset]))
     declared = (
-        declarations.read_json_files(spark, str(tmp_path), pattern) for pattern in ("*.json", "schemas")
+        declarations.read_json_files(spark, str(tmp_path), pattern)
+        for pattern in ("*.json", "schemas")
     )
     skipped = dict(create_tables(*declared, str(tmp_path / "tables")))
     assert set(skipped) == {"partly.../outside", "partly.unknown_column"}

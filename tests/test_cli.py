@@ -7,6 +7,7 @@ from datetime import date
 import pytest
 
 from reelmart.cli import main
+from reelmart.queries import QUERIES
 from reelmart.sources.stored import read_folder
 from tests.support import assert_rows, deliver, log_xml
 
@@ -24,7 +25,8 @@ def run(spark, tmp_path):
 def delivered(tmp_path):
     reviews = [("id_review", "cid", "review_str"), (1, 7, "good"), (2, 7, "great")]
     deliver(tmp_path / "landing" / "reviews", MONDAY, reviews)
-    deliver(tmp_path / "landing" / "logs", MONDAY, [("id_review", "log"), (1, log_xml()), (2, log_xml())])
+    logs = [("id_review", "log"), (1, log_xml()), (2, log_xml())]
+    deliver(tmp_path / "landing" / "logs", MONDAY, logs)
 
 
 def test_a_failed_job_exits_with_an_error(run, caplog):
@@ -47,6 +49,9 @@ def test_old_csv_staging_is_imported_and_refreshed(spark, run, tmp_path, deliver
         spark.sql("SELECT location, review_score FROM site.fact NATURAL JOIN site.dim_location"),
         [("Oslo", 1), ("Oslo", 0), ("Alta, North", 1)],
     )
+    for name, rows in {"location_ranking": 2, "log_entries": 2}.items():
+        assert run(f"query --name {name} --data ~ --output ~/{name}") == 0
+        assert spark.read.parquet(str(tmp_path / name)).count() == rows
 
 
 def test_the_jobs_run_one_by_one(spark, run, tmp_path, delivered, capsys):
@@ -78,6 +83,28 @@ def test_a_stream_reads_the_same_landing_folder(spark, run, tmp_path, delivered)
     assert_rows(staged, [(7, 1, 1, MONDAY), (7, 0, 2, MONDAY)])
 
 
+def test_facts_stream_straight_from_the_landing_folders(spark, run, tmp_path, delivered):
+    line = "stream --job upsert-facts --inputs ~/landing/reviews ~/landing/logs --file-format csv"
+    assert run(f"{line} --stop-words english --output ~/store --checkpoint ~/checkpoints") == 0
+    facts = read_folder(spark, str(tmp_path / "store" / "facts"))
+    assert_rows(facts.select("review_id", "review_score"), [(1, 1), (2, 0)])
+
+
+def test_a_day_that_was_backfilled_first_is_not_staged_twice(spark, run, tmp_path, delivered):
+    reviews = "--landing ~/landing/reviews --staging-dir ~/reviews --stop-words ~/stop.txt"
+    assert run(f"backfill {reviews} --keywords great --first-day {MONDAY} --last-day {MONDAY}") == 0
+    assert run(f"stage-reviews {reviews}") == 0
+    assert_rows(read_folder(spark, f"{tmp_path}/reviews"), [(7, 0, 1, MONDAY), (7, 1, 2, MONDAY)])
+    assert run("stream --job sessions --inputs ~/reviews --output ~/out --checkpoint ~/state") == 1
+
+
+def test_every_query_is_described(run, capsys):
+    assert run("describe") == 0
+    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
+    assert run("describe --name fact_reviews") == 0
+    assert "One row per" in capsys.readouterr().out
+
+
 def test_a_query_result_fills_a_declared_table_that_expires(spark, run, tmp_path, awkward_dir):
     table = {"tableId": "gates", "tableSchemaPath": "schemas/gates.json", "expirationMs": 1}
     table |= {"partitionType": "DAY", "partitionField": "run_date"}

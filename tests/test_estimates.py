@@ -57,11 +57,13 @@ def test_reviewer_estimates_are_close_at_every_grain(spark, any_data_dir):
         assert abs(reviewers - exact) <= max(2, 0.05 * exact)
 
 
-def test_months_sketched_separately_combine_like_months_sketched_together(spark, awkward_dir, tmp_path):
+def test_months_sketched_apart_combine_like_months_sketched_together(spark, awkward_dir, tmp_path):
     reviews = read_table(spark, awkward_dir, "staged_reviews")
     audience.store_monthly_sketches(reviews.where("ingest_date < '2022-06-10'"), str(tmp_path))
-    stored = audience.store_monthly_sketches(reviews.where("ingest_date >= '2022-06-01'"), str(tmp_path))
-    assert_rows(audience.estimate_reviewers(stored), tuples(approx_reviewers_rollup(spark, awkward_dir)))
+    later = reviews.where("ingest_date >= '2022-06-01'")
+    stored = audience.store_monthly_sketches(later, str(tmp_path))
+    together = approx_reviewers_rollup(spark, awkward_dir)
+    assert_rows(audience.estimate_reviewers(stored), tuples(together))
 
 
 def test_length_quantiles_are_close_in_rank(spark, any_data_dir):

@@ -14,8 +14,9 @@ from reelmart.functions import csv_fields, dates, platforms, text
 from tests import brute_force
 from tests.support import frame, tuples
 
-PIECES = ["good", "GOOD", "c++", "The", "İ", "ΟΣ", "𝐀", ".", "\N{NO-BREAK SPACE}", *text.WHITE_SPACE]
-TEXTS = st.lists(st.lists(st.sampled_from(PIECES), max_size=7).map("".join), min_size=100, max_size=100)
+PIECES = ["good", "GOOD", "c++", "The", "İ", "ΟΣ", "𝐀", ".", "\N{NO-BREAK SPACE}"]
+TEXT = st.lists(st.sampled_from([*PIECES, *text.WHITE_SPACE]), max_size=7).map("".join)
+TEXTS = st.lists(TEXT, min_size=100, max_size=100)
 in_few_large_examples = settings(max_examples=6, deadline=None, derandomize=True)
 
 
@@ -80,7 +81,8 @@ def test_seasons_follow_months_and_an_unknown_day_is_fall(spark):
 
 
 def test_only_exactly_spelled_systems_have_a_browser(spark):
-    expected = {"Linux": "Firefox", "Apple iOS": "Safari", "linux": None, "Plan 9": None, None: None}
+    unknown = dict.fromkeys(["linux", "Plan 9", None])
+    expected = {"Linux": "Firefox", "Apple iOS": "Safari"} | unknown
     assert_maps(spark, platforms.browser, expected)
 
 
@@ -92,13 +94,27 @@ def test_written_csv_records_split_back_into_their_values(spark, records):
         csv.writer(out).writerow(values)
         return out.getvalue().removesuffix("\r\n")
 
-    assert evaluate(spark, csv_fields.split_fields, map(written, records)) == list(map(tuple, records))
+    fields = evaluate(spark, csv_fields.split_fields, map(written, records))
+    assert fields == list(map(tuple, records))
 
 
 def test_broken_quoting_gives_no_fields(spark):
-    assert_maps(spark, csv_fields.split_fields, dict.fromkeys(['a"b', '"a"b', '"a', ' "a"', '"a""']))
+    broken = ['a"b', '"a"b', '"a', ' "a"', '"a""']
+    assert_maps(spark, csv_fields.split_fields, dict.fromkeys(broken))
 
 
 def test_a_huge_record_does_not_overflow_the_stack(spark):
     record = '"' + 'x""' * 200_000 + '"' + ',"y"' * 50_000
-    assert evaluate(spark, lambda value: F.size(csv_fields.split_fields(value)), [record]) == [50_001]
+    sizes = evaluate(spark, lambda value: F.size(csv_fields.split_fields(value)), [record])
+    assert sizes == [50_001]
+
+
+def test_a_guessed_date_puts_the_day_first_only_where_the_month_cannot_be(spark):
+    readable = ["1-3-2021", "01/03/2021", " 2021-01-03", "01-03-2021 08:15"]
+    expected = dict.fromkeys(readable, date(2021, 1, 3)) | {"13-01-2021": date(2021, 1, 13)}
+    refused = dict.fromkeys(["02-30-2021", "2021", "1-3-21", "unknown", "", None])
+    assert_maps(spark, dates.guess_date, expected | refused)
+
+
+def test_without_keywords_there_are_no_hits(spark):
+    assert_maps(spark, lambda value: text.keyword_hits(value, []), {"good": (), None: ()})

@@ -96,7 +96,8 @@ def test_a_runaway_record_is_quarantined_whole_but_in_pieces(spark, tmp_path):
     rows = [(file, no, "logs", line) for file in files for no, line in enumerate(files[file], 1)]
     scan = csv_scans.scan_logs(frame(spark, "csv_lines", rows), lines_per_block=10)
     stored = csv_scans.write_scan(scan, str(tmp_path))
-    assert_rows(stored.read([csv_scans.ACCEPTED]).select("id_review", "log"), [(1, "a\nb"), (5, "c")])
+    accepted = stored.read([csv_scans.ACCEPTED])
+    assert_rows(accepted.select("id_review", "log"), [(1, "a\nb"), (5, "c")])
     pieces = [row.text for row in stored.read([csv_scans.QUARANTINED]).orderBy("piece").collect()]
     assert len(pieces) == 10
     assert "\n".join(pieces) == "\n".join(runaway)

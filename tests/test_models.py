@@ -31,23 +31,26 @@ def test_the_classifier_beats_the_keyword_rule_on_held_out_reviews(spark, data_d
     rows = tuples(queries.sentiment_classifier(spark, data_dir))
     assert sorted(key for key, _, _ in rows) == sorted(reviews)
     assert all(0 <= chance <= 1 and flag == (chance > 0.5) for _, chance, flag in rows)
-    labels = {key: liked == 1 for key, liked, held in brute_force.table(data_dir, "review_labels") if held}
+    judged = brute_force.table(data_dir, "review_labels")
+    labels = {key: liked == 1 for key, liked, held in judged if held}
     tested = [(key, flag) for key, _, flag in rows if key in labels]
     by_model = np.mean([flag == labels[key] for key, flag in tested])
-    by_rule = np.mean([("good" in brute_force.words(reviews[key][2])) == labels[key] for key, _ in tested])
+    flagged = {key: "good" in brute_force.words(reviews[key][2]) for key, _ in tested}
+    by_rule = np.mean([flag == labels[key] for key, flag in flagged.items()])
     assert by_model > by_rule + 0.15
 
 
 def test_held_out_labels_change_the_report_but_not_the_model(spark, awkward_dir, tmp_path):
-    reviews, labels = read_reviews(spark, awkward_dir), read_table(spark, awkward_dir, "review_labels")
-    opposite = F.when(F.col("held_out"), (F.col("liked") != 1).cast("int")).otherwise(F.col("liked"))
+    reviews = read_reviews(spark, awkward_dir)
+    labels = read_table(spark, awkward_dir, "review_labels")
+    opposite = F.expr("if(held_out, int(liked != 1), liked)")
     first = sentiment.train_and_save(reviews, labels, str(tmp_path / "first"))
     second = sentiment.train_and_save(
         reviews.repartition(5), labels.withColumn("liked", opposite), str(tmp_path / "second")
     )
     assert first["model_accuracy"] + second["model_accuracy"] == pytest.approx(1)
     assert json.loads((tmp_path / "first" / "accuracy.json").read_text()) == first
-    scored = [sentiment.score(reviews, sentiment.load(str(folder))) for folder in tmp_path.iterdir()]
+    scored = [sentiment.score(reviews, sentiment.load(str(path))) for path in tmp_path.iterdir()]
     assert_rows(scored[0], tuples(scored[1]))
 
 
@@ -59,7 +62,7 @@ def test_the_classifier_copes_with_one_class_or_none(spark, labels, predicted):
 
 
 def test_odds_ratios_leave_no_gradient(spark, any_data_dir):
-    fitted = {(row[0], row[1]): row[2:] for row in tuples(queries.score_drivers(spark, any_data_dir))}
+    fitted = {row[:2]: row[2:] for row in tuples(queries.score_drivers(spark, any_data_dir))}
     query = f"""WITH {sql.PAIRS} SELECT device, os, {sql.SEASON}, positive_review = 1 FROM pairs
         WHERE COLUMNS('^(log_date|device|os|positive_review)$') IS NOT NULL"""
     rows = open_duckdb(any_data_dir).sql(query).fetchall()
@@ -92,7 +95,8 @@ def test_odds_ratios_are_one_if_all_outcomes_agree(spark, awkward_dir):
 def test_segments_are_tight_and_stable(spark, any_data_dir):
     result = queries.reviewer_segments(spark, any_data_dir)
     query = f"""WITH {sql.PAIRS} SELECT user_id, log10(count(*)), {sql.POSITIVES} / count(*),
-        count(*) FILTER (device = 'Mobile') / count(*) FROM pairs WHERE user_id IS NOT NULL GROUP BY 1"""
+        count(*) FILTER (device = 'Mobile') / count(*)
+        FROM pairs WHERE user_id IS NOT NULL GROUP BY 1"""
     assert_rows(result.drop("segment"), open_duckdb(any_data_dir).sql(query).fetchall())
     rows = tuples(result)
     points, assigned = np.array([row[1:4] for row in rows]), np.array([row[4] for row in rows])
@@ -100,21 +104,25 @@ def test_segments_are_tight_and_stable(spark, any_data_dir):
     means = np.array([points[assigned == segment].mean(axis=0) for segment in range(5)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == assigned).mean() >= 0.97
-    assert ((points - means[assigned]) ** 2).sum() <= ((points - points.mean(axis=0)) ** 2).sum() / 2
+    spread = ((points - points.mean(axis=0)) ** 2).sum()
+    assert ((points - means[assigned]) ** 2).sum() <= spread / 2
 
 
 @pytest.mark.parametrize("distinct_points", [0, 1, 5])
 def test_few_distinct_points_each_get_a_segment(spark, distinct_points):
     rows = [(user, "Mobile", 1) for user in range(distinct_points) for _ in range(user + 1)]
-    result = segments.segment_accounts(frame(spark, "user_id long, device string, positive_review int", rows))
+    pairs = frame(spark, "user_id long, device string, positive_review int", rows)
+    result = segments.segment_accounts(pairs)
     assert result.select("segment").distinct().count() == distinct_points
 
 
 def test_imputed_systems_beat_the_commonest_per_device(spark, data_dir):
-    query = f"WITH {sql.PAIRS} SELECT review_id, device, os, log_ingest_date < '2022-10-01' FROM pairs"
+    query = f"""WITH {sql.PAIRS}
+        SELECT review_id, device, os, log_ingest_date < '2022-10-01' FROM pairs"""
     pairs = open_duckdb(data_dir).sql(query).fetchall()
     result = queries.os_imputation(spark, data_dir)
-    assert_rows(result.drop("predicted_os"), [(key, os) for key, _, os, early in pairs if not early])
+    targets = [(key, os) for key, _, os, early in pairs if not early]
+    assert_rows(result.drop("predicted_os"), targets)
 
     known = [pair for pair in pairs if pair[2] in imputation.KNOWN_SYSTEMS]
     usual = Counter((device, os) for _, device, os, early in known if early)
@@ -136,7 +144,8 @@ def test_imputation_falls_back_from_account_to_device_to_everyone(spark):
         (None, "Watch", None, "Google Android"),
     ]
     rows = frame(spark, VISITS, targets)
-    assert_rows(imputation.predict_systems(frame(spark, VISITS, training), rows.drop("os")), targets)
+    predicted = imputation.predict_systems(frame(spark, VISITS, training), rows.drop("os"))
+    assert_rows(predicted, targets)
     untrained = imputation.predict_systems(frame(spark, VISITS, [(1, None, None, "Plan 9")]), rows)
     assert_rows(untrained.select("predicted_os"), [(None,)] * 4)
 
@@ -145,7 +154,8 @@ def test_planted_themes_are_recovered(spark, stop_words):
     draw = Random(0)
     genres = [[genre + letter for letter in "abcdefghijkl"] for genre in ("space", "west", "crime")]
     texts = [", the ".join(draw.choices(genres[key % 3], k=12)) for key in range(300)] + [None]
-    rows = tuples(meaning.themes(reviews_of(spark, texts), stop_words, topics=3, max_review_share=1))
+    reviews = reviews_of(spark, texts)
+    rows = tuples(meaning.themes(reviews, stop_words, topics=3, max_review_share=1))
     mixes = defaultdict(list)
     for key, _, share, leading_words in rows:
         mixes[key].append((share, leading_words))

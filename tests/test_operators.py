@@ -64,7 +64,8 @@ def test_sliced_windows_equal_plain_windows_and_split_a_hot_group(spark, scatter
     )
     assert_rows(sliced.rows, tuples(plain))
     assert 50 in ordered.split_groups
-    assert largest_task(sliced.rows.where("place > 0")) < 1_700 < largest_task(plain.where("place > 0"))
+    assert largest_task(sliced.rows.where("place > 0")) < 1_700
+    assert largest_task(plain.where("place > 0")) > 1_700
 
 
 def test_lookup_broadcasts_only_a_table_that_is_small(spark):

@@ -44,7 +44,9 @@ def test_each_delivered_review_is_staged_once(spark, tmp_path, staging_dir, stop
     )
 
 
-def test_unreadable_logs_are_staged_as_nulls_and_kept_once(spark, tmp_path, staging_dir, rejects_dir):
+def test_unreadable_logs_are_staged_as_nulls_and_kept_once(
+    spark, tmp_path, staging_dir, rejects_dir
+):
     deliver(tmp_path / "in", MONDAY, [("id_review", "log"), (1, log_xml()), (2, "<reviewlog>")])
     landing = Landing(spark, str(tmp_path / "in"), LOGS.raw)
     with stop_before_publishing(staging_dir), pytest.raises(Stop):
@@ -57,7 +59,8 @@ def test_unreadable_logs_are_staged_as_nulls_and_kept_once(spark, tmp_path, stag
         read_folder(spark, staging_dir, LOGS.staged),
         [(1, "01-15-2023", "Mobile", "Oslo", "Linux", None, MONDAY), (2, *[None] * 5, MONDAY)],
     )
-    assert_rows(read_folder(spark, rejects_dir, LOG_REJECTS), [(2, MONDAY, "<reviewlog>", "malformed")])
+    rejects = read_folder(spark, rejects_dir, LOG_REJECTS)
+    assert_rows(rejects, [(2, MONDAY, "<reviewlog>", "malformed")])
 
 
 def test_compaction_survives_a_stop_and_counts_across_runs(spark, staging_dir, rejects_dir):
@@ -79,7 +82,8 @@ def test_compaction_survives_a_stop_and_counts_across_runs(spark, staging_dir, r
     compacted = maintenance.compact_staging(spark, staging_dir, rejects_dir, LOGS)
     assert_rows(compacted, [(*log(1, "Console", WEDNESDAY), 3, MONDAY)])
     assert_rows(
-        read_folder(spark, rejects_dir), [log(None, "Tablet", MONDAY), log(None, "Console", WEDNESDAY)]
+        read_folder(spark, rejects_dir),
+        [log(None, "Tablet", MONDAY), log(None, "Console", WEDNESDAY)],
     )
 
 
@@ -87,9 +91,30 @@ def test_backfill_replaces_only_days_that_it_has_sources_for(spark, staging_dir,
     march = date(2023, 3, 1)
     history = [(7, 0, 1, MONDAY), (7, 0, 2, TUESDAY), (7, 0, 3, WEDNESDAY), (7, 0, 4, march)]
     staging.import_history(frame(spark, "staged_reviews", history), staging_dir, REVIEWS, "history")
-    march_files = [path for path in read_folder(spark, staging_dir).inputFiles() if "2023-03" in path]
+    all_files = read_folder(spark, staging_dir).inputFiles()
+    march_files = [path for path in all_files if "2023-03" in path]
     raw = frame(spark, "raw_reviews", [(1, 7, "great", MONDAY), (2, 7, "great", TUESDAY)])
     for _ in range(2):
-        after = maintenance.backfill_reviews(raw, staging_dir, stop_words, ["great"], TUESDAY, march)
+        after = maintenance.backfill_reviews(
+            raw, staging_dir, stop_words, ["great"], TUESDAY, march
+        )
         assert_rows(after, [history[0], (7, 1, 2, TUESDAY), *history[2:]])
         assert set(march_files) < set(after.inputFiles())
+
+
+def test_linked_history_is_read_in_place_and_not_changed(spark, tmp_path, staging_dir, stop_words):
+    history, source = [(7, 0, 1, MONDAY), (7, 0, 2, TUESDAY)], str(tmp_path / "history")
+    frame(spark, "staged_reviews", history).write.partitionBy("ingest_date").parquet(source)
+    for _ in range(2):
+        staging.link_history(spark, source, staging_dir, REVIEWS)
+    assert not list((tmp_path / "staging").rglob("*.parquet"))
+
+    deliver(tmp_path / "in", WEDNESDAY, [REVIEW_HEADER, (7, "good", 3)])
+    landing = Landing(spark, str(tmp_path / "in"), REVIEWS.raw)
+    staging.stage_reviews(landing, staging_dir, stop_words)
+    assert_rows(read_folder(spark, staging_dir, REVIEWS.staged), [*history, (7, 1, 3, WEDNESDAY)])
+
+    raw = frame(spark, "raw_reviews", [(2, 7, "great", TUESDAY)])
+    after = maintenance.backfill_reviews(raw, staging_dir, stop_words, ["great"])
+    assert_rows(after, [history[0], (7, 1, 2, TUESDAY), (7, 1, 3, WEDNESDAY)])
+    assert_rows(spark.read.parquet(source), history)

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from reelmart.sources import stored
 from reelmart.sources.schemas import LONG, STRING, optional, required
 from reelmart.sources.stored import StoredTable, read_folder
 from tests.support import assert_rows, frame
@@ -77,3 +78,21 @@ def test_replaced_output_is_kept_and_named_as_unused(table, rows):
     table().replace(rows((1, "new")))
     assert table().manifest.unused_folders() == [f"file:{Path(old).parent}"]
     assert Path(old).exists()
+
+
+def test_rows_known_to_be_new_make_no_part_be_rewritten(table, rows):
+    table().append(rows((1, "a"), (2, "b")))
+    untouched = table().read(["0"]).inputFiles()
+    table().upsert(rows((1, "changed"), (4, "new")), ["key"], insert=F.col("value") == "new")
+    assert_rows(table().read(), [(1, "changed"), (2, "b"), (4, "new")])
+    assert set(untouched) < set(table().read(["0"]).inputFiles())
+
+
+def test_only_parts_with_many_folders_are_compacted(table, rows, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_FOLDERS_PER_PART", 2)
+    table().append(rows((1, "a"), (2, "b"), (2, "b")))
+    for value in ("a", "c"):
+        table().append(rows((1, value)))
+    table().compact(lambda crowded: crowded.distinct())
+    assert len(table().manifest.paths()) == 2
+    assert_rows(table().read(), [(1, "a"), (1, "c"), (2, "b"), (2, "b")])

@@ -50,7 +50,8 @@ class Site:
             path = self.root / name / f"{uuid.uuid4()}.parquet"
             pq.write_table(arrow_table(INPUT_TABLES[name], rows), path)
         streams = [
-            read_stream(self.spark, str(self.root / name), INPUT_TABLES[name]) for name in self.tables
+            read_stream(self.spark, str(self.root / name), INPUT_TABLES[name])
+            for name in self.tables
         ]
         query = self.job(*streams, self.output, Run(str(self.root / "checkpoints")))
         await_all(query)
@@ -70,15 +71,16 @@ class Site:
 
 @pytest.fixture
 def site(spark, tmp_path):
-    few_tasks = {"spark.sql.shuffle.partitions": "2", "spark.sql.session.timeZone": "America/Denver"}
-    with settings(spark, few_tasks):
+    zone = {"spark.sql.session.timeZone": "America/Denver"}
+    with settings(spark, zone | {"spark.sql.shuffle.partitions": "2"}):
         yield partial(Site, spark, tmp_path)
 
 
 def test_each_csv_log_file_is_staged_once(spark, tmp_path):
     def run():
         logs = read_stream(spark, str(tmp_path / "in"), RAW_LOGS, "csv")
-        await_all(staging.stage_logs(logs, str(tmp_path / "out"), Run(str(tmp_path / "checkpoints"))))
+        resumed = Run(str(tmp_path / "checkpoints"))
+        await_all(staging.stage_logs(logs, str(tmp_path / "out"), resumed))
 
     header = ("id_review", "log")
     deliver(tmp_path / "in", day(0), [header, (1, log_xml(device="\nMobile\n")), (None, "<cut")])
@@ -99,13 +101,15 @@ def test_a_review_sent_again_is_recognized_after_any_time(site, stop_words):
     reviews.land([(*row, day(0)) for row in first])
     reviews.land([(*row, day(900)) for row in [*first, (1, 7, "Good"), (2, None, "")]])
     reviews.repeat_last_batch()
-    assert_rows(reviews.read("user_id", "positive_review", "review_id"), [(7, 1, 1), (None, 0, 2)] * 2)
+    staged = reviews.read("user_id", "positive_review", "review_id")
+    assert_rows(staged, [(7, 1, 1), (None, 0, 2)] * 2)
 
 
 def test_facts_follow_late_partners_edits_and_removals(spark, site):
     facts = site(staging.upsert_facts, "staged_reviews", "staged_logs")
-    facts.land([review(1, 5), review(2, 5), review(3, 5), review(4, 5)], [log(key, 5) for key in (2, 3, 4)])
-    facts.land([review(2, 6, flag=0), review(3, 0, flag=0)], [log(1, 900), log(4, 6, system="Plan 9")])
+    facts.land([review(key, 5) for key in (1, 2, 3, 4)], [log(key, 5) for key in (2, 3, 4)])
+    edits = [review(2, 6, flag=0), review(3, 0, flag=0)]
+    facts.land(edits, [log(1, 900), log(4, 6, system="Plan 9")])
     facts.repeat_last_batch()
     stored = FactStore(spark, facts.output).facts.read()
     assert_rows(stored.select("review_id", "review_score"), [(1, 1), (2, 0), (3, 1)])
@@ -117,7 +121,7 @@ def test_facts_follow_late_partners_edits_and_removals(spark, site):
 
 def test_the_join_pairs_rows_within_a_week_and_then_forgets_them(site):
     joined = site(partners.join_within, "staged_reviews", "staged_logs")
-    joined.land([review(1, 0), review(1, 0), review(2, 0), review(None, 0)], [log(3, 0), log(None, 0)])
+    joined.land([review(key, 0) for key in (1, 1, 2, None)], [log(3, 0), log(None, 0)])
     joined.land([review(1, 0), review(3, 7)], [log(9, 7)])
     joined.land([review(3, 7), review(3, 8)], [log(1, 7), log(2, 8)])
     query = joined.land([review(5, 40)], [log(6, 40)])
@@ -158,7 +162,8 @@ def test_a_far_off_date_makes_no_other_log_late(site):
     counts.land([log(1, 0), log(2, 0, visit="12-31-2037"), log(3, 0, visit="soon")])
     counts.land([log(None, 3), log(5, 4)])
     counts.repeat_last_batch()
-    assert_rows(counts.read(), [(day(0), "Mobile", 2, 1, 0), (date(2037, 12, 31), "Mobile", 0, 0, 1)])
+    far_off = date(2037, 12, 31)
+    assert_rows(counts.read(), [(day(0), "Mobile", 2, 1, 0), (far_off, "Mobile", 0, 0, 1)])
 
 
 def test_late_logs_are_set_aside_with_their_delay(site):

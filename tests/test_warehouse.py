@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
 from reelmart.plans import queries, refresh, sql, star
 from reelmart.plans.audit import WarehouseError, audit_tables
@@ -49,7 +50,8 @@ def deliver_reviews(folders, day, *rows):
 
 
 def deliver_logs(folders, day, *ids):
-    deliver(Path(folders.log_landing), day, [("id_review", "log"), *((key, log_xml()) for key in ids)])
+    rows = [(key, log_xml()) for key in ids]
+    deliver(Path(folders.log_landing), day, [("id_review", "log"), *rows])
 
 
 def scores(spark, folders):
@@ -57,7 +59,9 @@ def scores(spark, folders):
     return dict(tuples(facts.dropna().select(star.FACT_ID, "review_score")))
 
 
-def test_tables_do_not_depend_on_order_repeats_or_partitioning(spark, warehouse, awkward_dir, tmp_path):
+def test_tables_do_not_depend_on_order_repeats_or_partitioning(
+    spark, warehouse, awkward_dir, tmp_path
+):
     other = Warehouse(spark, str(tmp_path))
     with settings(spark, SCATTERED):
         other.load(*(rows.union(rows).repartition(5) for rows in read_staging(spark, awkward_dir)))
@@ -76,7 +80,11 @@ def test_pairs_need_one_shuffle_per_side_and_skip_unused_columns(spark, data_dir
     ("table", "damage", "message"),
     [
         ("dim_os", lambda rows: rows.where("os <> 'Linux'"), "fact.id_os matches no dimension row"),
-        ("dim_device", lambda rows: rows.union(rows), "dim_device.id_device has null or repeated ids"),
+        (
+            "dim_device",
+            lambda rows: rows.union(rows),
+            "dim_device.id_device has null or repeated ids",
+        ),
         ("dim_date", lambda rows: rows.withColumn("day", F.lit(1)), "dim_date is stored as"),
         (
             "fact",
@@ -91,6 +99,42 @@ def test_the_audit_reports_damage(warehouse, table, damage, message):
         audit_tables(tables | {table: damage(tables[table])})
 
 
+def test_a_load_with_an_ambiguous_key_is_not_published(spark, awkward_dir, tmp_path, monkeypatch):
+    build = star.build_dimensions
+
+    def build_with_one_key(pairs):
+        dimensions = build(pairs)
+        return dimensions | {star.DIM_OS: dimensions[star.DIM_OS].withColumn("id_os", F.lit(0))}
+
+    monkeypatch.setattr(star, "build_dimensions", build_with_one_key)
+    with pytest.raises(WarehouseError, match="dim_os.id_os has null or repeated ids"):
+        Warehouse(spark, str(tmp_path)).load(*read_staging(spark, awkward_dir))
+    assert not Warehouse(spark, str(tmp_path)).manifest.parts
+
+
+def test_an_export_replaces_every_table_through_the_connector(spark, warehouse, tmp_path):
+    class Connector(DataSource, DataSourceWriter):
+        """Stands for an external warehouse, and notes how many rows each table receives."""
+
+        def writer(self, schema, overwrite):
+            assert overwrite
+            return self
+
+        def write(self, rows):
+            with open(Path(self.options["notes"], self.options["table"]), "a") as notes:
+                print(len(list(rows)), file=notes)
+            return WriterCommitMessage()
+
+    spark.dataSource.register(Connector)
+    warehouse.export("Connector", "films", {"notes": str(tmp_path)}, fact_name="scores")
+    received = {path.name: sum(map(int, path.read_text().split())) for path in tmp_path.iterdir()}
+    sizes = {f"films.{name}": warehouse.read(name).count() for name in star.DECLARED_TABLES}
+    sizes["films.scores"] = sizes.pop("films.fact")
+    assert received == sizes
+    with pytest.raises(ValueError, match="takes no path"):
+        warehouse.export("parquet", "films", {"Path": str(tmp_path)})
+
+
 def test_dimensions_cannot_be_replaced_under_a_fact(spark, warehouse, awkward_dir):
     with pytest.raises(WarehouseError, match="break the fact"):
         warehouse.load_dimensions(read_pairs(spark, awkward_dir), [star.DIM_OS])
@@ -146,14 +190,17 @@ def test_a_stopped_run_leaves_the_warehouse_and_a_restart_finishes_it(spark, fol
     for _ in range(2):
         run()
         assert scores(spark, folders) == {1: 0, 2: 1}
+    # With nothing new in staging, a run does not come to this step.
+    run(stop_at="join reviews and logs")
     assert read_folder(spark, folders.review_staging, REVIEWS.staged).count() == 3
     assert read_folder(spark, folders.log_staging, LOGS.staged).count() == 2
 
 
 def test_upsert_reports_the_difference_between_two_rebuilds(spark, any_data_dir):
+    connections = open_duckdb(any_data_dir), brute_force.duckdb_after_staging(any_data_dir)
     before, after = (
         {key: values for key, *values in connection.sql(FACTS).fetchall()}
-        for connection in (open_duckdb(any_data_dir), brute_force.duckdb_after_staging(any_data_dir))
+        for connection in connections
     )
     expected = [(key, "delete", *before[key]) for key in before.keys() - after.keys()]
     expected += [
@@ -165,7 +212,9 @@ def test_upsert_reports_the_difference_between_two_rebuilds(spark, any_data_dir)
 
 
 @pytest.mark.parametrize("stopped_table", ["facts", "latest"])
-def test_merged_facts_equal_a_rebuild_even_after_a_stop(spark, awkward_dir, tmp_path, stopped_table):
+def test_merged_facts_equal_a_rebuild_even_after_a_stop(
+    spark, awkward_dir, tmp_path, stopped_table
+):
     def store():
         return FactStore(spark, str(tmp_path), IdBlocks(width=100, parts=3))
 

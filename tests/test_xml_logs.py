@@ -29,8 +29,10 @@ def test_fields_equal_those_of_a_dom_parser(spark):
 
 
 def test_fields_of_well_formed_logs_equal_those_of_xpath(spark):
-    logs = frame(spark, "raw_logs", [row for row in random_logs(500) if brute_force.xml_root(row[1])])
-    found = (F.xpath_string("log", F.lit(f"reviewlog/log/{name}")) for name in STAGED_FIELDS.values())
+    well_formed = [row for row in random_logs(500) if brute_force.xml_root(row[1])]
+    logs = frame(spark, "raw_logs", well_formed)
+    paths = (F.lit(f"reviewlog/log/{name}") for name in STAGED_FIELDS.values())
+    found = (F.xpath_string("log", path) for path in paths)
     by_xpath = [F.nullif(F.btrim(value, F.lit(" \t\n\r")), F.lit("")) for value in found]
     assert_rows(extract_logs(logs), tuples(logs.select("id_review", *by_xpath, "ingest_date")))
 
@@ -39,9 +41,10 @@ def test_hostile_documents_neither_fail_the_job_nor_read_files(spark, tmp_path):
     # Deliberately hostile documents, made up for the test.
     (tmp_path / "private.txt").write_text("private")
     levels = "".join(f'<!ENTITY e{n + 1} "{f"&e{n};" * 10}">' for n in range(12))
+    external = f'<!ENTITY e SYSTEM "{tmp_path}/private.txt">'
     documents = [
         f'<!DOCTYPE reviewlog [<!ENTITY e0 "ha">{levels}]>{log_xml(device="&e12;")}'.encode(),
-        f'<!DOCTYPE r [<!ENTITY e SYSTEM "{tmp_path}/private.txt">]>{log_xml(device="&e;")}'.encode(),
+        f'<!DOCTYPE r [{external}]>{log_xml(device="&e;")}'.encode(),
         log_xml(device="\xff").encode("latin-1"),
         log_xml(device="<a>" * 50_000 + "deep" + "</a>" * 50_000).encode(),
         ("<reviewlog>" + "<log><device>many</device></log>" * 50_000 + "</reviewlog>").encode(),
@@ -113,7 +116,8 @@ def test_top_words_follow_the_device_of_the_latest_log(spark, any_data_dir):
     devices = {key: device for key, _, device, *_ in brute_force.staged_logs(logs) if device}
     stopped = brute_force.stop_set(any_data_dir)
     uses, reviews = defaultdict(Counter), defaultdict(Counter)
-    for key, _, review, _ in brute_force.latest(brute_force.table(any_data_dir, "raw_reviews")).values():
+    delivered = brute_force.table(any_data_dir, "raw_reviews")
+    for key, _, review, _ in brute_force.latest(delivered).values():
         if key in devices:
             uses[devices[key]].update(brute_force.words(review, stopped))
             reviews[devices[key]].update(set(brute_force.words(review, stopped)))
@@ -134,3 +138,18 @@ def test_delivered_locations_are_numbered_after_the_staged_ones(spark, any_data_
         for key, name in enumerate(sorted(old) + sorted(new))
     ]
     assert_rows(plans.dim_location_merge(spark, any_data_dir), expected)
+
+
+def test_unusual_markup_is_read_as_xpath_reads_it(spark):
+    documents = [
+        log_xml().replace("<reviewlog>", '<reviewlog xmlns="urn:logs">'),
+        log_xml().replace("<os>", "<app:build>7</app:build><os>"),
+        log_xml(device="&lt;/log> &amp;lt;"),
+        log_xml(device="<![CDATA[</log><os>x</os> &lt;]]>"),
+        log_xml().replace("<log>", "<log></log><log><log>inner</log>"),
+        '<?xml version="1.0" encoding="ISO-8859-1"?>' + log_xml(location="Öv"),
+    ]
+    logs = frame(spark, "log string", zip(documents))
+    fields = {name: name for name in ("device", "location", "os")}
+    by_xpath = [F.xpath_string("log", F.lit(f"reviewlog/log/{name}")) for name in fields]
+    assert_rows(with_log_fields(logs, fields).select(*fields), tuples(logs.select(by_xpath)))
