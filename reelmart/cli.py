@@ -28,6 +28,7 @@ OPTION_HELP = {
     "file_format": "format of the input files",
     "files_per_batch": "work off a backlog in batches of this many files",
     "first_day": "first day to flag again, as yyyy-mm-dd",
+    "hot_ids": "review ids with so many rows that the join should spread them over tasks",
     "ingest_date": "day of delivery, for files that are not in ingest_date= folders",
     "inputs": "input files or folders",
     "job": "which streaming job",

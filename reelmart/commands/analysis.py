@@ -7,8 +7,10 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.models import sentiment
+from reelmart.plans.pairs import read_staging
 from reelmart.quality.csv_scans import infer_column_types
 from reelmart.queries import QUERIES
+from reelmart.reports.bundle import write_reports
 from reelmart.sources.csv_records import read_lines
 from reelmart.sources.tables import read_table
 from reelmart.text.corpus import read_reviews
@@ -21,6 +23,11 @@ def query(
     _deliver(QUERIES[name](spark, data), output)
 
 
+def reports(spark: SparkSession, data: str, output: str) -> None:
+    """Write all reports on time, place, platform and account, joining staging only once."""
+    write_reports(*read_staging(spark, data), output)
+
+
 def describe(name: str | None = None) -> None:
     """List the queries, or tell in full what one of them returns."""
     if name:

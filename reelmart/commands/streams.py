@@ -36,6 +36,7 @@ def stream(
     every: str | None = None,
     files_per_batch: int | None = None,
     stop_words: str | None = None,
+    hot_ids: Sequence[int] = (),
 ) -> None:
     """Process the files that landed since the last run; with --every, keep doing so.
 
@@ -60,4 +61,6 @@ def stream(
 
     if job == "stage-reviews":
         start = partial(start, stop_words=stop_list())
+    elif job == "join":
+        start = partial(start, hot_ids=hot_ids)
     await_all(start(*map(read, inputs, schemas), output, Run(checkpoint, every)))

@@ -19,10 +19,14 @@ BROWSER_BY_OS = {
 
 def browser(system: Column, browsers: Mapping[str, str] = BROWSER_BY_OS) -> Column:
     """The browser of an exactly spelled operating system, else null."""
-    return F.coalesce(*(F.when(system == known, name) for known, name in browsers.items()))
+    return _mapped(system, browsers)
 
 
 def known_spelling(system: Column, systems: Iterable[str] = BROWSER_BY_OS) -> Column:
     """The known operating system that differs from ``system`` at most in case and spacing."""
-    folded = fold_spelling(system)
-    return F.coalesce(*(F.when(folded == known.lower(), known) for known in systems))
+    return _mapped(fold_spelling(system), {known.lower(): known for known in systems})
+
+
+def _mapped(key: Column, values: Mapping[str, str]) -> Column:
+    table = F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))
+    return F.try_element_at(table, key)

@@ -11,6 +11,7 @@ from reelmart.functions.measures import ratio
 from reelmart.functions.text import POSITIVE_KEYWORDS, word_pairs
 from reelmart.operators.groups import top_rows, union_all
 from reelmart.operators.joins import lookup
+from reelmart.operators.parallel import spread
 from reelmart.operators.scratch import materialize
 from reelmart.operators.words import reviews_per_word, stop_list, with_words
 from reelmart.sources.schemas import DOUBLE, INT, LONG, STRING, no_rows, optional
@@ -54,7 +55,8 @@ def themes(
     if not vocabulary:
         return no_rows(spark, THEMES)
 
-    counts = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(texts)
+    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
+    counts = encoder.transform(spread(texts))
     model = LDA(
         k=topics,
         maxIter=iterations,

@@ -1,8 +1,9 @@
 """Joins whose keys may be heavily skewed."""
 
 from collections.abc import Sequence
+from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.scratch import materialize
@@ -32,44 +33,56 @@ def multiplying_join(
     that coming from the small input. The heaviest keys of a sample therefore take a route that
     spreads them over many tasks. The result is the same whichever keys the sample finds.
     """
-    hot_keys = _hot_keys(left.select(key).union(right.select(key)), key, hot_key_rows)
-    if not hot_keys:
+    heavy = hot_keys(left.select(key).union(right.select(key)), hot_key_rows)
+    if not heavy:
         return left.join(right, key)
-    hot = F.col(key).isin(hot_keys)
+    hot = F.col(key).isin(heavy)
     ordinary = left.where(~hot).join(right.where(~hot), key)
     return ordinary.unionByName(_grid_join(left.where(hot), right.where(hot), key))
 
 
-def _hot_keys(keys: DataFrame, key: str, min_rows: int) -> list:
+def hot_keys(keys: DataFrame, min_rows: int = HOT_KEY_ROWS) -> list:
+    """The heaviest values of a single column that, by a sample, have at least ``min_rows`` rows."""
     min_sampled = min(20, min_rows)
     heaviest = (
-        keys.dropna()
+        keys.toDF("key")
+        .dropna()
         .sample(min_sampled / min_rows, seed=0)
-        .groupBy(key)
+        .groupBy("key")
         .count()
         .where(F.col("count") >= min_sampled)
         .orderBy(F.desc("count"))
         .limit(MAX_HOT_KEYS)
     )
-    return [row[key] for row in heaviest.collect()]
+    return [row.key for row in heaviest.collect()]
+
+
+def grid_cells(rows: DataFrame, side: Literal["left", "right"]) -> Column:
+    """The cells of a square grid in which each row is to be joined, as an array.
+
+    A left row gets one line of the grid and a right row one column, chosen by a hash of the row.
+    Any two rows thus meet in exactly one cell, and no cell gets more than a fraction of a side.
+    """
+    lane = F.pmod(F.hash(*rows.columns), F.lit(LANES))
+    first, step = (lane * LANES, 1) if side == "left" else (lane, LANES)
+    return F.sequence(first, first + (LANES - 1) * step, F.lit(step))
 
 
 def _grid_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Join distinct rows on a grid of lanes, then repeat each match once per pair of copies."""
+    """Join distinct rows on the grid, then repeat each match once per pair of copies."""
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cell = [key, "_left_lane", "_right_lane"]
+    cell = [key, "_cell"]
 
-    def deal(rows: DataFrame, own: str, other: str) -> DataFrame:
+    def deal(rows: DataFrame, side: Literal["left", "right"]) -> DataFrame:
         return (
             rows.groupBy(*rows.columns)
-            .agg(F.count("*").alias(f"_{own}_copies"))
-            .withColumn(f"_{own}_lane", F.pmod(F.hash(*rows.columns), F.lit(LANES)))
-            .withColumn(f"_{other}_lane", F.explode(F.lit(list(range(LANES)))))
+            .agg(F.count("*").alias(f"_{side}_copies"))
+            .withColumn("_cell", F.explode(grid_cells(rows, side)))
             .repartition(tasks, *cell)
         )
 
     copies = F.col("_left_copies") * F.col("_right_copies")
-    matches = deal(left, "left", "right").join(deal(right, "right", "left"), cell)
+    matches = deal(left, "left").join(deal(right, "right"), cell)
     chunks = matches.withColumn(
         "_first", F.explode(F.sequence(F.lit(1), copies, F.lit(COPIES_PER_CHUNK)))
     )

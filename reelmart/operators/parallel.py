@@ -1,11 +1,11 @@
-"""Independent Spark jobs side by side."""
+"""Keeping all cores busy."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
@@ -15,3 +15,15 @@ def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Resu
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]
+
+
+def spread(stored: DataFrame) -> DataFrame:
+    """Prepare rows that are read from files for work that is heavy per row, such as parsing.
+
+    A few small files would keep only a few cores busy, so their rows are dealt out to all of them.
+    Input with more splits than there are cores is never shuffled.
+    """
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    if stored.rdd.getNumPartitions() <= cores and len(stored.inputFiles()) <= cores // 2:
+        return stored.repartition(cores)
+    return stored

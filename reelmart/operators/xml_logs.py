@@ -52,6 +52,8 @@ _PLAIN_DOCUMENT = (
 
 # What follows an element's name in flat text. The group is its value as written.
 _AFTER_NAME = "(?:>([^<]*)</|/>)"
+# Flat text up to the end of the next entry.
+_ENTRY = r"\G(?:[^<]*<(?!/log>))*+[^<]*</log>"
 
 
 def with_log_fields(rows: DataFrame, fields: Mapping[str, str] = STAGED_FIELDS) -> DataFrame:
@@ -66,7 +68,7 @@ def with_log_fields(rows: DataFrame, fields: Mapping[str, str] = STAGED_FIELDS)
 
 def explode_entries(rows: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """One row per entry in place of ``log``: its ``entry_no`` from 1 and its own ``fields``."""
-    entries = F.regexp_extract_all("_flat", F.lit(r"(?s)\G(.*?)</log>"), 1)
+    entries = F.regexp_extract_all("_flat", F.lit(_ENTRY), 0)
     return (
         _with_flat_text(rows)
         .select(*rows.drop("log").columns, F.posexplode(entries).alias("entry_no", "_entry"))

@@ -28,7 +28,7 @@ def scan_reviews(lines: DataFrame) -> DataFrame:
 
 def scan_logs(lines: DataFrame, lines_per_block: int = csv_records.LINES_PER_BLOCK) -> DataFrame:
     """Log files with a header, whose records may span lines; see ``csv_records.quoted_records``."""
-    records = csv_records.quoted_records(lines, lines_per_block)
+    records = csv_records.quoted_records(lines, lines_per_block).drop("sound")
     return _scan_by_header(records, ["id_review", "log"], ["id_review"])
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.dates import guess_date
 from reelmart.functions.platforms import browser, known_spelling
 from reelmart.operators.groups import top_rows, union_all
+from reelmart.operators.scratch import materialize
 from reelmart.plans.pairs import FACT_VALUES, is_fact, latest_logs, latest_reviews, with_visit
 
 
@@ -45,8 +46,9 @@ def recoverable_pairs(pairs: DataFrame) -> DataFrame:
         "log_date": F.coalesce("log_date", F.when(guess <= F.col("log_ingest_date"), guess)),
         "os": known_spelling(F.col("os")),
     }
+    # Storing the few rejects keeps Spark from moving the repairs ahead of the join, onto all logs.
     return (
-        pairs.where(~is_fact())
+        materialize(pairs.where(~is_fact()), "rejects")
         .withColumns(repaired)
         .withColumn("browser", browser(F.col("os")))
         .where(is_fact())

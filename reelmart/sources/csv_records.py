@@ -4,6 +4,10 @@
 ``line_no`` of their first line and ``text``.
 """
 
+from collections.abc import Iterator, Mapping
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,24 +18,23 @@ from reelmart.operators.scratch import materialize
 LINES_PER_BLOCK = 50_000
 
 
-def read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Read text files as lines numbered from 1. ``file_id`` is the file's URI."""
-    placed = materialize(
-        spark.read.text(paths, recursiveFileLookup=True).select(
-            F.col("_metadata.file_path").alias("file_id"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line"),
-        ),
-        "lines",
-    )
-    splits = placed.groupBy("file_id", "split").agg(
-        F.count("*").alias("lines"), F.min("position").alias("first")
-    )
-    shift = _sum_before("lines", "split") + 1 - F.col("first")
-    return lookup(placed, splits.withColumn("shift", shift), ["file_id", "split"]).select(
-        "file_id", (F.col("position") + F.col("shift")).alias("line_no"), "line"
+def read_lines(spark: SparkSession, paths: list[str], count_turns: bool = False) -> DataFrame:
+    """Read text files as lines numbered from 1. ``file_id`` is the file's URI.
+
+    With ``count_turns``, the lines also carry the running count that ``quoted_records`` needs. It
+    is taken while they are still in file order, which saves sorting them again.
+    """
+    lines = spark.read.text(paths, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.col("value").alias("line"),
     )
+    steps = {"line_no": F.lit(1)}
+    if count_turns:
+        lines = lines.withColumn("turns", _turns()).withColumn("so_far", _sum_in_task("turns"))
+        steps["so_far"] = F.col("turns")
+    return _continue_across_splits(materialize(lines, "lines"), steps)
 
 
 def line_records(lines: DataFrame) -> DataFrame:
@@ -44,16 +47,21 @@ def line_records(lines: DataFrame) -> DataFrame:
 def quoted_records(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
     """Join lines into records that end where they hold an even number of quotes, or with the file.
 
-    Adds ``line_count``, and ``fields``, which is null if the quoting is broken. One stray quote
+    Adds ``line_count``, whether the quoting is ``sound``, and ``fields`` if it is. One stray quote
     can make a broken record of the whole rest of a file. Its text therefore comes in several rows,
     with ``piece`` counting from 0; a sound record is always one piece.
     """
-    marked = materialize(_mark_open_quotes(lines, lines_per_block), "quotes")
-    in_span = F.col("span").isNotNull()
-    single = line_records(marked.where(~in_span)).withColumns(
-        {"line_count": F.lit(1), "piece": F.lit(0)}
+    if "so_far" not in lines.columns:
+        lines = materialize(_count_turns(lines, lines_per_block), "quotes")
+    so_far = F.col("so_far")
+    starts_open, ends_open = (so_far - F.col("turns")) % 2 == 1, so_far % 2 == 1
+    single = line_records(lines.where(~starts_open & ~ends_open)).withColumns(
+        {"line_count": F.lit(1), "piece": F.lit(0), "sound": well_quoted(F.col("text"))}
+    )
+    spanning = lines.where(starts_open | ends_open).withColumns(
+        {"starts_open": starts_open, "ends_open": ends_open, "span": F.ceil(so_far / 2)}
     )
-    return single.unionByName(_join_spans(marked.where(in_span), lines_per_block))
+    return single.unionByName(_join_spans(spanning, lines_per_block))
 
 
 def headers(records: DataFrame) -> DataFrame:
@@ -84,39 +92,59 @@ def _sum_before(value: str, order: str) -> Column:
     return F.zeroifnull(F.sum(value).over(earlier))
 
 
-def _mark_open_quotes(lines: DataFrame, lines_per_block: int) -> DataFrame:
-    """Tell for each line whether it starts and ends inside quotes, and number those stretches.
+def _turns() -> Column:
+    """1 for a line with an odd number of quotes: only such a line opens or closes a long value."""
+    return (F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))) % 2
 
-    Only a line with an odd number of quotes changes that state, so a running count of such lines
-    decides it. The count runs within blocks of lines and starts from the earlier blocks' total.
-    """
-    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
-    blocked = lines.select(
-        "file_id",
-        "line_no",
-        "line",
-        (quotes % 2).alias("turns"),
-        F.floor(F.col("line_no") / lines_per_block).alias("block"),
+
+def _sum_in_task(name: str) -> Column:
+    """The running sum of a column over the rows of a task, in the order in which it reads them."""
+
+    def running_sums(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        total = 0
+        for values in batches:
+            yield pc.cumulative_sum(values.cast(pa.int64()), start=total)
+            total += pc.sum(values, min_count=0).as_py()
+
+    return F.arrow_udf(running_sums, "long").asNondeterministic()(name)
+
+
+def _continue_across_splits(lines: DataFrame, steps: Mapping[str, Column]) -> DataFrame:
+    """Make counters that run per task run per file. ``steps`` tells what a line adds to each."""
+    split = ["file_id", "split"]
+    summaries = [
+        F.struct(F.min(F.col(name) - step).alias("start"), F.sum(step).alias("total")).alias(name)
+        for name, step in steps.items()
+    ]
+    shifts = [
+        (_sum_before(f"{name}.total", "split") - F.col(f"{name}.start")).alias(name)
+        for name in steps
+    ]
+    by_split = lines.groupBy(split).agg(*summaries).select(*split, F.struct(shifts).alias("shift"))
+    return (
+        lookup(lines, by_split, split)
+        .withColumns({name: F.col(name) + F.col("shift")[name] for name in steps})
+        .drop("split", "shift")
     )
+
+
+def _count_turns(lines: DataFrame, lines_per_block: int) -> DataFrame:
+    """Add each line's ``turns`` and their sum ``so_far`` in its file, for lines in any order.
+
+    The sum runs within blocks of lines and starts from the earlier blocks' total.
+    """
+    block = F.floor(F.col("line_no") / lines_per_block).alias("block")
+    blocked = lines.select("file_id", "line_no", "line", _turns().alias("turns"), block)
     starts = (
         blocked.groupBy("file_id", "block")
         .agg(F.sum("turns").alias("turns"))
         .select("file_id", "block", _sum_before("turns", "block").alias("start"))
     )
     in_block = Window.partitionBy("file_id", "block").orderBy("line_no")
-    turns, so_far = F.col("turns"), F.col("so_far")
-    starts_open, ends_open = (so_far - turns) % 2 == 1, so_far % 2 == 1
     return (
         blocked.join(starts, ["file_id", "block"], "left")
-        .withColumn("so_far", F.col("start") + F.sum(turns).over(in_block))
-        .select(
-            "file_id",
-            "line_no",
-            "line",
-            starts_open.alias("starts_open"),
-            ends_open.alias("ends_open"),
-            F.when(starts_open | ends_open, F.ceil(so_far / 2)).alias("span"),
-        )
+        .withColumn("so_far", F.col("start") + F.sum("turns").over(in_block))
+        .drop("block", "start")
     )
 
 
@@ -138,5 +166,4 @@ def _join_spans(lines: DataFrame, lines_per_piece: int) -> DataFrame:
         .agg(F.array_join(in_order, "\n").alias("text"))
         .withColumn("fields", F.when(F.col("sound"), split_fields(F.col("text"))))
         .withColumnRenamed("first_line", "line_no")
-        .drop("sound")
     )

@@ -6,6 +6,7 @@ comma-separated and have a header; quoted values may span lines and double their
 
 import csv
 import hashlib
+import logging
 from collections import defaultdict
 from collections.abc import Collection
 from datetime import date
@@ -93,16 +94,18 @@ class Landing:
 
     def _read_split(self, paths: list[str], schema: StructType) -> DataFrame:
         """Find record ends by counting quotes. That is exact only in files with sound quoting."""
-        records = csv_records.quoted_records(csv_records.read_lines(self.spark, paths))
-        broken = records.where(F.col("fields").isNull()).select("file_id").distinct()
-        damaged = [row.file_id for row in broken.collect()]
-        sound = records.where(~F.col("file_id").isin(damaged))
-        parsed = csv_records.below_header(sound, csv_records.headers(sound)).select(
+        lines = csv_records.read_lines(self.spark, paths, count_turns=True)
+        records = csv_records.quoted_records(lines)
+        is_header, is_empty = F.col("line_no") == 1, F.col("text") == ""
+        broken = records.where(~F.col("sound") | (is_header & is_empty))
+        damaged = [row.file_id for row in broken.select("file_id").distinct().collect()]
+        parsed = records.where(~is_header & ~is_empty & ~F.col("file_id").isin(damaged)).select(
             "file_id", F.from_csv("text", schema.toDDL(), {"escape": '"'}).alias("record")
         )
         values = parsed.select(F.col("file_id").alias("_file"), "record.*")
         rows = self._dated(values, F.col("_file"))
         if damaged:
+            logging.getLogger(__name__).warning("damaged files are read in one task: %s", damaged)
             return rows.union(self._read_whole([unquote(uri) for uri in damaged], schema))
         return rows
 

@@ -8,6 +8,7 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.operators.parallel import spread
 from reelmart.sources import files
 from reelmart.sources.landing import Landing
 from reelmart.sources.schemas import INPUT_TABLES
@@ -36,16 +37,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table for work that is heavy per row, such as parsing.
-
-    A table of a few small files would keep only a few cores busy, so it is dealt out to all of
-    them. A table with more splits than there are cores is not shuffled.
-    """
-    rows = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() <= cores and len(rows.inputFiles()) <= cores // 2:
-        return rows.repartition(cores)
-    return rows
+    """Read a table for work that is heavy per row; see ``spread``."""
+    return spread(read_table(spark, data_dir, name))
 
 
 def read_stop_words(spark: SparkSession, source: str) -> DataFrame:

@@ -3,8 +3,9 @@
 Both jobs take streams of staged reviews and logs that each arrive in ``ingest_date`` order.
 """
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from datetime import date
+from typing import Literal
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelmart.functions.dates import event_time
 from reelmart.operators.groups import union_all
+from reelmart.operators.joins import grid_cells
 from reelmart.plans.fact_store import IdBlocks
 from reelmart.sources import files
 from reelmart.sources.schemas import DATE, LONG, optional
@@ -37,18 +39,31 @@ _ARRIVALS = optional(review_id=LONG, first_seen=DATE, first_log=DATE, last_log=D
 
 
 def join_within(
-    reviews: DataFrame, logs: DataFrame, output_dir: str, run: Run, days: int = 7
+    reviews: DataFrame,
+    logs: DataFrame,
+    output_dir: str,
+    run: Run,
+    days: int = 7,
+    hot_ids: Collection[int] = (),
 ) -> StreamingQuery:
     """Append each distinct review row with each distinct log row of its id at most ``days`` away.
 
     Watermarks let Spark forget a row once the slower stream has passed its last possible partner.
+    The rows of ``hot_ids``, such as those that ``joins.hot_keys`` finds in staging, are spread over
+    many tasks. Waiting rows cannot move, so the ids of the first run hold for all later ones.
     """
+    hot_ids = run.fix_setting(reviews.sparkSession, "hot-ids", sorted(hot_ids))
+
+    def events(rows: DataFrame, feed: str, side: Literal["left", "right"]) -> DataFrame:
+        distinct = _distinct_events(rows, feed)
+        cells = F.when(F.col(f"{feed}_id").isin(hot_ids), grid_cells(distinct, side))
+        return distinct.withColumn(f"{feed}_cell", F.explode(cells.otherwise(F.lit([0]))))
+
     # Spark adds intervals in local time. Half a day of slack absorbs daylight saving shifts.
     reach = F.expr(f"INTERVAL {days * 24 + 12} HOURS")
     near = F.col("log_time").between(F.col("review_time") - reach, F.col("review_time") + reach)
-    joined = _distinct_events(reviews, "review").join(
-        _distinct_events(logs, "log"), (F.col("review_id") == F.col("log_id")) & near
-    )
+    partners = F.expr("review_id = log_id AND review_cell = log_cell") & near
+    joined = events(reviews, "review", "left").join(events(logs, "log", "right"), partners)
     return run.append_to(joined.select(*JOINED_COLUMNS), "join", output_dir)
 
 
@@ -104,7 +119,7 @@ def _per_id(arrivals: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_events(rows: DataFrame, side: str) -> DataFrame:
+def _distinct_events(rows: DataFrame, feed: str) -> DataFrame:
     """Rows with an id, each only once, with an event time that Spark tracks."""
 
     # Streaming dropDuplicates does nothing before its shuffle, so copies are thinned out here.
@@ -114,11 +129,11 @@ def _distinct_events(rows: DataFrame, side: str) -> DataFrame:
             yield from groups.aggregate([]).to_batches()
 
     return (
-        rows.dropna(subset=f"{side}_id")
+        rows.dropna(subset=f"{feed}_id")
         .mapInArrow(thin_copies, rows.schema)
-        .withColumn(f"{side}_time", event_time(F.col("ingest_date")))
+        .withColumn(f"{feed}_time", event_time(F.col("ingest_date")))
         # One day's rows may be spread over several batches.
-        .withWatermark(f"{side}_time", "1 day")
+        .withWatermark(f"{feed}_time", "1 day")
         .dropDuplicates()
-        .withColumnRenamed("ingest_date", f"{side}_ingest_date")
+        .withColumnRenamed("ingest_date", f"{feed}_ingest_date")
     )

@@ -1,7 +1,9 @@
 """Reading landing folders as streams, and starting the queries that consume them."""
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -13,6 +15,7 @@ from reelmart.sources.landing import CSV_OPTIONS
 from reelmart.sources.stored import Manifest, StoredTable
 
 BatchHandler = Callable[[DataFrame, int], None]
+Setting = TypeVar("Setting")
 
 
 def read_stream(
@@ -65,6 +68,13 @@ class Run:
 
         return self.for_each_batch(totals, name, upsert)
 
+    def fix_setting(self, spark: SparkSession, name: str, value: Setting) -> Setting:
+        """The value that a setting had in the first run. It is kept as JSON with the progress."""
+        path = files.join(self.checkpoint_dir, f"{name}.json")
+        if not files.exists(spark, path):
+            files.create_once(spark, path, json.dumps(value))
+        return json.loads(files.read_text(spark, path))
+
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         checkpoint = files.join(self.checkpoint_dir, name)

@@ -1,7 +1,5 @@
 """Running totals over arriving reviews and logs, kept current in stored tables."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -102,11 +100,11 @@ def account_sessions(
             .agg(F.count("*").alias("row_count"), count_positives())
         )
         with cached(active_days) as arrived:
-            if oldest := arrived.agg(F.min("first_day")).first()[0]:
-                first_month = f"{oldest - timedelta(quiet_days):%Y-%m}"
-                reopened = [month for month in sessions.parts if month >= first_month]
-                merged = merge_sessions(sessions.read(reopened).unionByName(arrived), quiet_days)
-                sessions.replace(merged, reopened, {run.checkpoint_dir: str(batch_id)})
+            reach = F.date_format(F.date_sub(F.min("first_day"), quiet_days), "yyyy-MM")
+            first_month = arrived.agg(reach).first()[0]
+            reopened = [month for month in sessions.parts if first_month and month >= first_month]
+            merged = merge_sessions(sessions.read(reopened).unionByName(arrived), quiet_days)
+            sessions.replace(merged, reopened, {run.checkpoint_dir: str(batch_id)})
 
     return run.for_each_batch(reviews, "sessions", extend)
 

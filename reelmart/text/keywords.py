@@ -67,13 +67,16 @@ def blind_spots(reviews: DataFrame, keyword: str = text.POSITIVE_KEYWORDS[0]) ->
         "negated_hits": rf"{text.token_pattern(NEGATIONS)}\s+{token}",
         "word_hits": rf"(?:\A|\P{{L}}){keyword.lower()}(?!\p{{L}})",
     }
-    lowered, token_hits = F.lower("review_str"), F.col("token_hits")
+    token_hits = F.col("token_hits")
     kind = F.when((token_hits == 0) & (F.col("word_hits") > 0), "hidden").when(
         (token_hits > 0) & (token_hits == F.col("negated_hits")), "negated"
     )
+    hits = [F.regexp_count("lowered", F.lit(regex)).alias(name) for name, regex in patterns.items()]
+    # Behind a generator, the counts are not computed again for each use in the filter.
+    if_present = F.when(F.col("lowered").contains(keyword.lower()), F.array(F.struct(hits)))
     return (
-        reviews.where(lowered.contains(keyword.lower()))
-        .withColumns({name: F.regexp_count(lowered, F.lit(patterns[name])) for name in patterns})
+        reviews.withColumn("lowered", F.lower("review_str"))
+        .select("id_review", F.inline(if_present))
         .select("id_review", kind.alias("kind"), *patterns)
         .where(F.col("kind").isNotNull())
     )

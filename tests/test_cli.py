@@ -9,7 +9,8 @@ import pytest
 from reelmart.cli import main
 from reelmart.queries import QUERIES
 from reelmart.sources.stored import read_folder
-from tests.support import assert_rows, deliver, log_xml
+from tests.support import assert_matches_sql, assert_rows, deliver, log_xml, open_duckdb, tuples
+from tests.test_queries_match_sql import CASES
 
 MONDAY = date(2023, 1, 2)
 
@@ -98,6 +99,16 @@ def test_a_day_that_was_backfilled_first_is_not_staged_twice(spark, run, tmp_pat
     assert run("stream --job sessions --inputs ~/reviews --output ~/out --checkpoint ~/state") == 1
 
 
+def test_reports_on_one_join_equal_their_sql(spark, run, tmp_path, awkward_dir):
+    assert run(f"reports --data {awkward_dir} --output ~/reports") == 0
+    written = {path.name: read_folder(spark, str(path)) for path in tmp_path.glob("reports/*")}
+    linked = QUERIES["linked_accounts"](spark, awkward_dir)
+    assert_rows(written.pop("linked_accounts"), tuples(linked))
+    assert len(written) == 13
+    for name, rows in written.items():
+        assert_matches_sql(rows, open_duckdb(awkward_dir), CASES[QUERIES[name]])
+
+
 def test_every_query_is_described(run, capsys):
     assert run("describe") == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)

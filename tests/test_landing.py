@@ -18,7 +18,11 @@ from tests.support import assert_rows, deliver, frame, open_duckdb, settings, tu
 
 MONDAY, TUESDAY = date(2023, 1, 2), date(2023, 1, 3)
 HEADER = ("id_review", "cid", "review_str")
-SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "0"}
+SMALL_SPLITS = {
+    "spark.sql.files.maxPartitionBytes": "2000",
+    "spark.sql.files.openCostInBytes": "0",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+}
 
 
 def without_line_end_style(rows):
@@ -46,6 +50,17 @@ def test_a_large_file_with_a_stray_quote_reads_like_a_small_one(spark, tmp_path)
     assert_rows(landing.read(split_above=0), tuples(landing.read()))
 
 
+def test_a_value_may_span_many_splits_and_a_header_may_follow_empty_lines(spark, tmp_path):
+    long_text = "1,2,looks like a record\n" * 500
+    deliver(tmp_path, MONDAY, [HEADER, (1, 7, long_text), (2, 7, "short")])
+    deliver(tmp_path, TUESDAY, [(), HEADER, (3, 7, "a")])
+    with settings(spark, SMALL_SPLITS):
+        assert_rows(
+            Landing(spark, str(tmp_path), RAW_REVIEWS).read(split_above=0),
+            [(1, 7, long_text, MONDAY), (2, 7, "short", MONDAY), (3, 7, "a", TUESDAY)],
+        )
+
+
 def test_columns_are_found_by_name_in_each_file(spark, tmp_path):
     deliver(tmp_path, MONDAY, [("\N{BYTE ORDER MARK}cid", "review_str", "id_review"), (7, "a", 1)])
     deliver(tmp_path, TUESDAY, [("ID_REVIEW", "stars", "CID", "REVIEW_STR"), (2, 5, 8, "b")])

@@ -1,8 +1,10 @@
 """The streaming jobs, stopped and restarted after every delivery."""
 
 import uuid
+from collections import Counter
 from datetime import date, timedelta
 from functools import partial
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
@@ -132,6 +134,18 @@ def test_the_join_pairs_rows_within_a_week_and_then_forgets_them(site):
     assert sorted(state.numRowsTotal for state in query.lastProgress.stateOperators) == [1, 1, 2]
 
 
+def test_a_hot_id_is_joined_by_all_tasks_and_stays_hot_after_a_restart(site):
+    joined = site(partial(partners.join_within, hot_ids=[1]), "staged_reviews", "staged_logs")
+    users, systems = range(60), [f"system {number}" for number in range(40)]
+    joined.land([review(2, 0), *(review(1, 0, user=user) for user in users)], [])
+    joined.job = partners.join_within
+    joined.land([], [log(2, 1), *(log(1, 1, system=system) for system in systems)])
+    expected = [(2, 7, "Linux"), *product([1], users, systems)]
+    assert_rows(joined.read("review_id", "user_id", "os"), expected)
+    rows_per_task = Counter(joined.read("_metadata.file_name").collect())
+    assert max(rows_per_task.values()) < 0.7 * len(expected)
+
+
 def test_a_missing_log_raises_one_alert_once_its_deadline_has_passed(site):
     alerts = site(partners.alert_missing_logs, "staged_reviews", "staged_logs")
     alerts.land([review(1, 0), review(2, 0), review(None, 0)], [log(3, -900), log(9, 3)])
@@ -175,6 +189,8 @@ def test_late_logs_are_set_aside_with_their_delay(site):
 
 def test_sessions_grow_across_restarts_and_merge_around_a_late_row(site):
     sessions = site(totals.account_sessions, "staged_reviews")
+    sessions.land([review(9, 18, user=None)])
+    assert_rows(sessions.read(), [])
     sessions.land([review(1, 18), review(None, 21, flag=None), review(2, 21, user=None)])
     sessions.land([review(3, 24), review(4, 28), review(4, 28), review(5, 90)])
     sessions.repeat_last_batch()
