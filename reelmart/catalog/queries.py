@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelmart.catalog import declarations
 from reelmart.catalog.provision import create_tables
 from reelmart.catalog.tables import DeclaredTable, Layout, create_namespace
-from reelmart.functions.dates import parse_date
+from reelmart.functions.dates import is_one_of, parse_date
 from reelmart.functions.measures import count_positives
 from reelmart.operators.scratch import materialize, scratch_folder
 from reelmart.plans.pairs import BASE_COLUMNS, read_pairs
@@ -81,7 +81,7 @@ def partition_expiry(spark: SparkSession, data_dir: str, lifetime_ms: int = YEAR
     after = table.read().groupBy("partition_month").count()
     return before.join(after, "partition_month", "left").select(
         "partition_month",
-        F.col("partition_month").isin(expired).alias("expired"),
+        is_one_of("partition_month", expired).alias("expired"),
         "rows_before",
         F.zeroifnull("count").alias("rows_after"),
     )

@@ -23,6 +23,7 @@ OPTION_HELP = {
     "declarations_dir": "folder that the patterns and the declared schema paths start from",
     "dimension": "folder of the stored dimension",
     "every": "keep running with this interval, such as '5 minutes'",
+    "expected_day": "day for which both feeds must have delivered, usually today",
     "fact_name": "name that the fact table has there",
     "feed": "which of the two feeds",
     "file_format": "format of the input files",
@@ -55,7 +56,7 @@ OPTION_HELP = {
     "stop_words": "a .txt file with a word per line, Parquet with a column word, or 'english'",
     "store": "folder of the fact store",
     "table": "name or folder of the table",
-    "wait_seconds": "how long to wait for a feed that has delivered nothing",
+    "wait_seconds": "how long to wait for a missing delivery before failing",
     "warehouse": "folder of the warehouse",
 }
 

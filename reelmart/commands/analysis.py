@@ -32,9 +32,9 @@ def describe(name: str | None = None) -> None:
     """List the queries, or tell in full what one of them returns."""
     if name:
         print(inspect.getdoc(QUERIES[name]))
-        return
-    for each, function in QUERIES.items():
-        print(f"{each:28}{inspect.getdoc(function).splitlines()[0]}")
+    else:
+        summaries = {each: inspect.getdoc(QUERIES[each]).splitlines()[0] for each in QUERIES}
+        print("\n".join(f"{each:28}{summary}" for each, summary in summaries.items()))
 
 
 def infer_csv(spark: SparkSession, inputs: Sequence[str], output: str | None = None) -> None:

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from reelmart.functions.text import POSITIVE_KEYWORDS
 from reelmart.plans import staging, star
@@ -27,6 +26,7 @@ def refresh(
     keywords: Sequence[str] = POSITIVE_KEYWORDS,
     ingest_date: date | None = None,
     wait_seconds: float = 0,
+    expected_day: date | None = None,
     namespace: str | None = None,
 ) -> None:
     """Run the day: wait for both feeds, stage them and reload the warehouse.
@@ -36,7 +36,7 @@ def refresh(
     """
     stop_list = read_stop_words(spark, stop_words)
     warehouse = run_daily_refresh(
-        spark, Folders.under(root), stop_list, keywords, ingest_date, wait_seconds
+        spark, Folders.under(root), stop_list, keywords, ingest_date, wait_seconds, expected_day
     )
     if namespace:
         warehouse.register(namespace)
@@ -101,10 +101,9 @@ def merge_facts(
     spark: SparkSession, reviews: str, logs: str, store: str, since: date = date.min
 ) -> None:
     """Merge the rows staged since a day into a fact store, instead of rebuilding it."""
-    recent = F.col("ingest_date") >= since.isoformat()
     changes = FactStore(spark, store).merge(
-        read_folder(spark, reviews, REVIEWS.staged).where(recent),
-        read_folder(spark, logs, LOGS.staged).where(recent),
+        staging.read_since(spark, reviews, REVIEWS, since),
+        staging.read_since(spark, logs, LOGS, since),
     )
     changes.groupBy("action").count().show()
 

@@ -1,6 +1,8 @@
 """Visit dates and calendar periods."""
 
 import re
+from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -58,6 +60,11 @@ def period_start(day: Column, unit: str) -> Column:
     return day if unit == "day" else F.trunc(day, unit)
 
 
+def is_one_of(day: str, days: Iterable[date]) -> Column:
+    """Whether a date column holds one of the days. As text, they pass through no time zone."""
+    return F.col(day).isin([F.lit(each.isoformat()).cast("date") for each in days])
+
+
 def event_time(day: Column) -> Column:
     """Midnight UTC of the day, so that days are equally long in every session time zone."""
     return F.timestamp_seconds(F.unix_date(day).cast("long") * SECONDS_PER_DAY)

@@ -9,7 +9,7 @@ from reelmart.models import effects, imputation, meaning, segments, sentiment
 from reelmart.operators.scratch import materialize, scratch_folder
 from reelmart.plans.pairs import read_pairs
 from reelmart.sources.tables import read_table
-from reelmart.text.corpus import read_reviews, read_words
+from reelmart.text.corpus import read_reviews
 
 
 def sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,8 @@ def sentiment_word_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     liked review than in another, so heavy words are candidates for the keyword list.
     """
     labels = read_table(spark, data_dir, "review_labels")
-    return sentiment.word_weights(read_words(spark, data_dir), labels)
+    stop_words = read_table(spark, data_dir, "stop_words")
+    return sentiment.word_weights(read_reviews(spark, data_dir), labels, stop_words)
 
 
 def adjusted_location_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from reelmart.functions.measures import count_reviews
 from reelmart.functions.text import keyword_flag
 from reelmart.operators.groups import union_all
 from reelmart.operators.scratch import materialize
+from reelmart.operators.words import with_words
 from reelmart.sources import files
 
 
@@ -79,12 +80,14 @@ def evaluate(reviews: DataFrame, labels: DataFrame, model: PipelineModel) -> Dat
     )
 
 
-def word_weights(reviews: DataFrame, labels: DataFrame, min_reviews: int = 5) -> DataFrame:
+def word_weights(
+    reviews: DataFrame, labels: DataFrame, stop_words: DataFrame, min_reviews: int = 5
+) -> DataFrame:
     """How much likelier each word is in a liked review than in another, with add-one smoothing."""
     # Every review also counts under a null word, which gives the class sizes in the same pass.
     words = F.array_append(F.array_distinct("words"), F.lit(None).cast("string"))
     counts = materialize(
-        _labelled(reviews, labels, held_out=False)
+        with_words(_labelled(reviews, labels, held_out=False), stop_words)
         .select(F.explode(words).alias("word"), "label")
         .groupBy("word")
         .agg(

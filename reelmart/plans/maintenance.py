@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelmart.functions.dates import is_one_of
 from reelmart.operators.groups import latest
 from reelmart.plans import staging
 from reelmart.sources.schemas import DATE, LONG, optional
@@ -61,7 +62,7 @@ def backfill_reviews(
     days = [row.ingest_date for row in rerun.select("ingest_date").distinct().collect()]
     if days:
         parts = staging.parts_holding(table, days)
-        other_days = table.read(parts).where(~F.col("ingest_date").isin(days))
+        other_days = table.read(parts).where(~is_one_of("ingest_date", days))
         flagged = staging.flag_reviews(rerun, stop_words, keywords)
         table.replace(other_days.union(flagged), parts, marks)
     return table.read()

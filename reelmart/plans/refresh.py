@@ -30,7 +30,7 @@ POLL_SECONDS = 60
 
 
 class DeliveryMissing(FileNotFoundError):
-    """A feed has not delivered any file."""
+    """A feed has not delivered the file that the run waits for."""
 
 
 @dataclass(frozen=True)
@@ -64,15 +64,17 @@ def run_daily_refresh(
     keywords: Collection[str] = POSITIVE_KEYWORDS,
     ingest_date: date | None = None,
     wait_seconds: float = 0,
+    expected_day: date | None = None,
     on_step: StepHook = log_step,
 ) -> Warehouse:
     """Stage both feeds up to the last day that both have delivered, and reload the warehouse.
 
-    Later files of one feed wait for the other. A warehouse that was built from staging as it is
-    now stays as it is. ``ingest_date`` is for undated landing files.
+    Raises ``DeliveryMissing`` if, after ``wait_seconds``, a feed has no file for ``expected_day``
+    or none at all. Later files of one feed wait for the other. A warehouse that was built from
+    staging as it is now stays as it is. ``ingest_date`` is for undated landing files.
     """
     on_step("wait for both feeds")
-    reviews, logs = _await_feeds(spark, folders, ingest_date, wait_seconds)
+    reviews, logs = _await_feeds(spark, folders, ingest_date, expected_day, wait_seconds)
     run_day = max(set(reviews.days) & set(logs.days), default=date.min)
 
     def review_job() -> None:
@@ -140,17 +142,28 @@ def _staged_so_far(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
 
 
 def _await_feeds(
-    spark: SparkSession, folders: Folders, ingest_date: date | None, wait_seconds: float
+    spark: SparkSession,
+    folders: Folders,
+    ingest_date: date | None,
+    expected_day: date | None,
+    wait_seconds: float,
 ) -> list[Landing]:
     deadline = time.monotonic() + wait_seconds
     feeds = {folders.review_landing: REVIEWS, folders.log_landing: LOGS}
+
+    def if_delivered(path: str) -> Landing | None:
+        if not files.exists(spark, path):
+            return None
+        landing = Landing(spark, path, feeds[path].raw, ingest_date)
+        return landing if landing.days and expected_day in (None, *landing.days) else None
+
     while True:
-        present = [path for path in feeds if files.exists(spark, path)]
-        landings = {path: Landing(spark, path, feeds[path].raw, ingest_date) for path in present}
-        missing = [path for path in feeds if path not in landings or not landings[path].days]
+        landings = {path: if_delivered(path) for path in feeds}
+        missing = [path for path, landing in landings.items() if landing is None]
         if not missing:
             return list(landings.values())
         remaining = deadline - time.monotonic()
         if remaining <= 0:
-            raise DeliveryMissing(f"nothing was delivered to {' and '.join(missing)}")
+            day = f" for {expected_day}" if expected_day else ""
+            raise DeliveryMissing(f"nothing was delivered{day} to {' and '.join(missing)}")
         time.sleep(min(POLL_SECONDS, remaining))

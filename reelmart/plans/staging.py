@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelmart.functions.dates import is_one_of
 from reelmart.functions.text import POSITIVE_KEYWORDS, keyword_flag
 from reelmart.operators.scratch import cached
 from reelmart.operators.words import active_keywords
@@ -127,6 +128,15 @@ def open_staging(
     return StoredTable(spark, folder, schema, F.date_format("ingest_date", period))
 
 
+def read_since(spark: SparkSession, staging_dir: str, feed: Feed, first_day: date) -> DataFrame:
+    """The rows staged from a day on. Parts of earlier months are not opened."""
+    staging, day = open_staging(spark, staging_dir, feed.staged), first_day.isoformat()
+    if not staging.manifest.exists:
+        raise FileNotFoundError(f"no staging table at {staging_dir}")
+    recent = [part for part in staging.parts if part == LINKED or part >= day[:7]]
+    return staging.read(recent).where(F.col("ingest_date") >= day)
+
+
 def parts_holding(staging: StoredTable, days: Collection[date]) -> set[str]:
     """The parts that can hold rows of these days."""
     names = {name for day in days for name in (day.isoformat(), day.isoformat()[:7], LINKED)}
@@ -156,6 +166,6 @@ def _append_days(table: StoredTable, rows: DataFrame, landing: Landing, days: li
     changed = [day for day in days if day.isoformat() in table.marks]
     if changed:
         stored = table.read(parts_holding(table, changed))
-        rows = rows.exceptAll(stored.where(F.col("ingest_date").isin(changed)))
+        rows = rows.exceptAll(stored.where(is_one_of("ingest_date", changed)))
     # A file holds one day, so the rows come grouped by part already.
     table.append(rows, day_marks(landing, days), regroup=False)

@@ -40,8 +40,8 @@ def resent_rows(delivered: DataFrame) -> DataFrame:
 def inflation(reviews: DataFrame, logs: DataFrame) -> DataFrame:
     """Per month of the visit, the true facts beside those of a join that keeps all repeats.
 
-    That join is never carried out: an id adds the product of its row counts. Such products can
-    outgrow 64 bits, so the inflated counts are decimals.
+    That join is never carried out: an id adds the product of its row counts. Where these outgrow
+    64 bits, the inflated count is null but the ``inflation`` is still right.
     """
     month = period_start(F.col("log_date"), "month").alias("month_start")
     scored = reviews.groupBy("review_id").agg(
@@ -72,4 +72,5 @@ def inflation(reviews: DataFrame, logs: DataFrame) -> DataFrame:
         true.join(plain, "month_start", "right")
         .fillna(0, ["facts", "positives"])
         .withColumn("inflation", ratio(F.col("plain_facts").cast("double"), "facts"))
+        .withColumns({name: F.col(name).try_cast("long") for name in plain.columns[1:]})
     )

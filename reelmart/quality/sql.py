@@ -231,9 +231,9 @@ WITH {PAIRS}, loaded AS (
 SELECT date_trunc('month', log_date)::DATE AS month_start,
     count(*) FILTER (is_true) AS facts,
     count(*) FILTER (is_true AND review_score = 1) AS positives,
-    count(*) FILTER (NOT is_true)::DECIMAL(38, 0) AS plain_facts,
-    count(*) FILTER (NOT is_true AND review_score = 1)::DECIMAL(38, 0) AS plain_positives,
-    plain_facts::DOUBLE / nullif(facts, 0) AS inflation
+    count(*) FILTER (NOT is_true) AS plain_facts,
+    count(*) FILTER (NOT is_true AND review_score = 1) AS plain_positives,
+    plain_facts / nullif(facts, 0) AS inflation
 FROM loaded GROUP BY month_start
 """
 

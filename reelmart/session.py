@@ -4,23 +4,26 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# Used unless spark-submit or the caller says otherwise.
+DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Lookups against tables too large to broadcast rely on hot partitions being split.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A week of join state does not fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
+_AT_START = {"spark.python.sql.dataFrameDebugging.enabled": "false", "spark.ui.enabled": "false"}
+
 
 def build_session(name: str, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Master, memory and partition counts are left to ``spark-submit``."""
-    settings = SETTINGS | dict(overrides or {})
-    return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+    settings = _AT_START | dict(overrides or {})
+    spark = SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+    for key, value in DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

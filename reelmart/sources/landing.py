@@ -8,7 +8,7 @@ import csv
 import hashlib
 import logging
 from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date
 from urllib.parse import unquote
 
@@ -20,7 +20,9 @@ from reelmart.operators.groups import union_all
 from reelmart.sources import csv_records, files
 from reelmart.sources.schemas import STRING, no_rows
 
-CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "enforceSchema": "false"}
+# Without the second option, Spark takes NUL for an escape character and drops it.
+_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+CSV_OPTIONS = {"header": "true", "multiLine": "true", "enforceSchema": "false", **_QUOTING}
 
 # Reading one file in parallel takes extra passes. They pay only for a file that is this large, and
 # this many times larger than a core's even share of the delivery.
@@ -42,6 +44,7 @@ class Landing:
         if not files.exists(spark, path):
             raise FileNotFoundError(f"no delivery at {path}")
         self.spark = spark
+        self.path = path
         self.schema = schema
         self.ingest_date = ingest_date
         self.files = _files_by_day(spark, path, ingest_date)
@@ -80,6 +83,19 @@ class Landing:
         ]
         return union_all(frames) if frames else no_rows(self.spark, self.schema)
 
+    def read_stream(self, options: Mapping[str, str]) -> DataFrame:
+        """The rows of all files, present and future, as a stream.
+
+        A stream has one layout: that of the newest file, or the declared one if there is none yet.
+        A file with another header stops the stream rather than being misread.
+        """
+        newest = [entry.path for day in self.days[-1:] for entry in self.files[day] if entry.size]
+        declared = ",".join(name for name in self.schema.names if name != "ingest_date")
+        header = "".join(files.read_first_lines(self.spark, newest[-1:])) or declared
+        reader = self.spark.readStream.options(recursiveFileLookup="true", **CSV_OPTIONS, **options)
+        rows = reader.csv(self.path, self._file_schema(header))
+        return self._dated(rows, F.col("_metadata.file_path"))
+
     def _file_schema(self, header: str) -> StructType:
         """The declared columns where this header has them, and any others as text."""
         names = next(csv.reader([header.lower()]))
@@ -100,7 +116,7 @@ class Landing:
         broken = records.where(~F.col("sound") | (is_header & is_empty))
         damaged = [row.file_id for row in broken.select("file_id").distinct().collect()]
         parsed = records.where(~is_header & ~is_empty & ~F.col("file_id").isin(damaged)).select(
-            "file_id", F.from_csv("text", schema.toDDL(), {"escape": '"'}).alias("record")
+            "file_id", F.from_csv("text", schema.toDDL(), _QUOTING).alias("record")
         )
         values = parsed.select(F.col("file_id").alias("_file"), "record.*")
         rows = self._dated(values, F.col("_file"))

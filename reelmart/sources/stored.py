@@ -26,7 +26,6 @@ from reelmart.sources.schemas import conform, no_rows
 # Every append adds a folder to a part. ``compact`` merges them once there are more than this.
 MAX_FOLDERS_PER_PART = 32
 
-_COLUMNS = "columns"
 _PART = "part"
 _ONLY_PART = "all"
 
@@ -47,6 +46,7 @@ class Manifest:
         self.number: int = state.get("number", -1)
         self.parts: dict[str, list[str]] = state.get("parts", {})
         self.marks: dict[str, str] = state.get("marks", {})
+        self.columns: str | None = state.get("columns")
 
     def new_folder(self) -> str:
         """A name, relative to the root, for the output of the next write."""
@@ -60,10 +60,9 @@ class Manifest:
     def publish(self, parts: dict[str, list[str]], marks: Mapping[str, str] | None = None) -> None:
         """Switch readers to ``parts``. Raises ``FileExistsError`` if another job came first."""
         number, all_marks = self.number + 1, self.marks | dict(marks or {})
-        state = json.dumps({"number": number, "parts": parts, "marks": all_marks}, sort_keys=True)
-        files.create_once(
-            self.spark, files.join(self.root, "_manifests", f"{number:010d}.json"), state
-        )
+        state = {"number": number, "columns": self.columns, "parts": parts, "marks": all_marks}
+        path = files.join(self.root, "_manifests", f"{number:010d}.json")
+        files.create_once(self.spark, path, json.dumps(state, sort_keys=True))
         self.exists, self.number, self.parts, self.marks = True, number, parts, all_marks
 
     def folders(self, parts: Collection[str] | None = None) -> list[str]:
@@ -82,9 +81,9 @@ class Manifest:
     def read(self, folders: Collection[str], schema: StructType | None = None) -> DataFrame:
         """The rows in some folders, by default with the columns of the last write."""
         if schema is None:
-            if _COLUMNS not in self.marks:
+            if self.columns is None:
                 raise FileNotFoundError(f"no table is published in {self.root}")
-            schema = StructType.fromDDL(self.marks[_COLUMNS])
+            schema = StructType.fromDDL(self.columns)
         if not folders:
             return no_rows(self.spark, schema)
         own = [self.locate(folder) for folder in folders if not _is_linked(folder)]
@@ -213,7 +212,8 @@ class StoredTable:
         parts = {name: old for name, old in self.manifest.parts.items() if name not in dropped}
         for name, folder in added.items():
             parts[name] = [*parts.get(name, []), folder]
-        self.manifest.publish(parts, {_COLUMNS: self.schema.toDDL(), **(marks or {})})
+        self.manifest.columns = self.schema.toDDL()
+        self.manifest.publish(parts, marks)
 
 
 def store(rows: DataFrame, root: str) -> DataFrame:

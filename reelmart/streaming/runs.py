@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +11,14 @@ from pyspark.sql.types import StructType
 
 from reelmart.operators.scratch import cached
 from reelmart.sources import files
-from reelmart.sources.landing import CSV_OPTIONS
+from reelmart.sources.landing import Landing
 from reelmart.sources.stored import Manifest, StoredTable
 
+# Totals per day grow with the calendar and not with the rows, so few tasks can hold them.
+DAILY_TOTALS_PARTITIONS = 16
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 BatchHandler = Callable[[DataFrame, int], None]
 Setting = TypeVar("Setting")
 
@@ -25,15 +30,12 @@ def read_stream(
     file_format: str = "parquet",
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """New files of a folder. ``ingest_date`` may be a column or come from day folders.
-
-    CSV files must have their columns in the declared order; another header stops the stream.
-    """
+    """New files of a folder: a landing folder of CSV files, or one of files with named columns."""
     if Manifest(spark, folder).exists:
         raise ValueError(f"{folder} is a stored table: a stream would read its replaced files too")
-    options = dict(CSV_OPTIONS) if file_format == "csv" else {}
-    if files_per_batch:
-        options["maxFilesPerTrigger"] = str(files_per_batch)
+    options = {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {}
+    if file_format == "csv":
+        return Landing(spark, folder, schema).read_stream(options)
     return spark.readStream.load(folder, file_format, schema, **options)
 
 
@@ -42,31 +44,36 @@ class Run:
     """Where a streaming job keeps its progress, and how long it runs.
 
     A job resumes from ``checkpoint_dir``. It processes what has landed and ends, unless ``every``
-    gives an interval such as ``"5 minutes"``.
+    gives an interval such as ``"5 minutes"``. Every partition of a job's state is written in every
+    batch; ``max_state_partitions`` keeps their number below the session's shuffle partitions.
     """
 
     checkpoint_dir: str
     every: str | None = None
+    max_state_partitions: int | None = None
 
     def append_to(self, rows: DataFrame, name: str, folder: str) -> StreamingQuery:
         """Append rows to a Parquet folder. Spark's log in it shows each batch exactly once."""
-        return self._start(rows.writeStream.format("parquet").option("path", folder), name)
+        writer = rows.writeStream.format("parquet").option("path", folder)
+        return self._start(rows.sparkSession, writer, name)
 
     def for_each_batch(self, rows: DataFrame, name: str, handle: BatchHandler) -> StreamingQuery:
         """Pass each batch to ``handle``, which gets the last one again after a stop."""
-        return self._start(rows.writeStream.outputMode("update").foreachBatch(handle), name)
+        writer = rows.writeStream.outputMode("update").foreachBatch(handle)
+        return self._start(rows.sparkSession, writer, name)
 
     def keep_current(
         self, totals: DataFrame, name: str, folder: str, keys: Sequence[str]
     ) -> StreamingQuery:
-        """Keep a stored table equal to a streaming aggregation by upserting the changed groups."""
+        """Keep a stored table equal to streaming totals per day by upserting the changed ones."""
 
         def upsert(changed: DataFrame, _batch_id: int) -> None:
             table = StoredTable(changed.sparkSession, folder, changed.schema.toNullable())
             with cached(changed):
                 table.upsert(changed, keys)
 
-        return self.for_each_batch(totals, name, upsert)
+        partitions = self.max_state_partitions or DAILY_TOTALS_PARTITIONS
+        return replace(self, max_state_partitions=partitions).for_each_batch(totals, name, upsert)
 
     def fix_setting(self, spark: SparkSession, name: str, value: Setting) -> Setting:
         """The value that a setting had in the first run. It is kept as JSON with the progress."""
@@ -75,10 +82,16 @@ class Run:
             files.create_once(spark, path, json.dumps(value))
         return json.loads(files.read_text(spark, path))
 
-    def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
+    def _start(self, spark: SparkSession, writer: DataStreamWriter, name: str) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         checkpoint = files.join(self.checkpoint_dir, name)
-        return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
+        # A query takes a copy of the session's settings as it starts.
+        usual = int(spark.conf.get(_PARTITIONS))
+        spark.conf.set(_PARTITIONS, min(usual, self.max_state_partitions or usual))
+        try:
+            return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
+        finally:
+            spark.conf.set(_PARTITIONS, usual)
 
 
 def await_all(*queries: StreamingQuery) -> None:

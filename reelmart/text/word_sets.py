@@ -70,20 +70,22 @@ def _count_sets(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = pa.array(vocabulary, pa.string())
+        tallies = [(prefix, lasts, np.zeros(len(lasts), int)) for prefix, lasts in candidates()]
         for batch in batches:
             positions = pc.index_in(batch["words"].flatten(), known)
             rows = pc.list_parent_indices(batch["words"]).filter(positions.is_valid())
             has_word = np.zeros((len(vocabulary), batch.num_rows), dtype=bool)
             has_word[positions.drop_null().to_numpy(), rows.to_numpy()] = True
             bitmaps = np.packbits(has_word, axis=1)
-            members, counts = [], []
-            for prefix, lasts in candidates():
+            for prefix, lasts, tally in tallies:
                 shared = np.bitwise_and.reduce(bitmaps[prefix]) & bitmaps[lasts]
-                found = np.bitwise_count(shared).sum(axis=1)
-                members += [[*prefix, last] for last in lasts[found > 0].tolist()]
-                counts += found[found > 0].tolist()
-            if members:
-                yield pa.record_batch({"members": members, "reviews": counts})
+                tally += np.bitwise_count(shared).sum(axis=1, dtype=int)
+        members, counts = [], []
+        for prefix, lasts, tally in tallies:
+            members += [[*prefix, last] for last in lasts[tally > 0].tolist()]
+            counts += tally[tally > 0].tolist()
+        if members:
+            yield pa.record_batch({"members": members, "reviews": counts})
 
     return (
         baskets.mapInArrow(count, "members array<long>, reviews long")

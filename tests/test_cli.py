@@ -24,7 +24,7 @@ def run(spark, tmp_path):
 
 @pytest.fixture
 def delivered(tmp_path):
-    reviews = [("id_review", "cid", "review_str"), (1, 7, "good"), (2, 7, "great")]
+    reviews = [("cid", "review_str", "id_review"), (7, "good", 1), (7, "great", 2)]
     deliver(tmp_path / "landing" / "reviews", MONDAY, reviews)
     logs = [("id_review", "log"), (1, log_xml()), (2, log_xml())]
     deliver(tmp_path / "landing" / "logs", MONDAY, logs)

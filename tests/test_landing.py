@@ -33,6 +33,7 @@ def without_line_end_style(rows):
 def test_awkward_texts_survive_the_trip_through_csv(spark, tmp_path, split_above):
     draw = Random(0)
     rows = [(key, key % 3 or None, awkward_data.review_text(draw) or None) for key in range(600)]
+    rows += [(600, 1, 'good\0, "quoted"'), (601, 1, '"'), (602, 1, '""\\"\r')]
     deliver(tmp_path / "a b", MONDAY, [HEADER, *rows])
     expected = frame(spark, "raw_reviews", [(*row, MONDAY) for row in rows])
     with settings(spark, SMALL_SPLITS):

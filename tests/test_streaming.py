@@ -171,6 +171,13 @@ def test_open_score_windows_are_kept_current(site):
     )
 
 
+def test_totals_use_few_state_stores_in_a_session_with_many_partitions(spark, site):
+    with settings(spark, {"spark.sql.shuffle.partitions": "500"}):
+        query = site(totals.log_timeliness, "staged_logs").land([log(1, 0)])
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 16
+
+
 def test_a_far_off_date_makes_no_other_log_late(site):
     counts = site(totals.log_timeliness, "staged_logs")
     counts.land([log(1, 0), log(2, 0, visit="12-31-2037"), log(3, 0, visit="soon")])

@@ -168,6 +168,14 @@ def test_the_run_starts_only_once_both_feeds_have_files(spark, folders, stop_wor
     assert scores(spark, folders) == {}, "no day has both files yet"
 
 
+def test_files_of_earlier_days_do_not_open_the_gate_of_an_expected_day(spark, folders, stop_words):
+    deliver_logs(folders, MONDAY, 1)
+    for day in (MONDAY, TUESDAY):
+        deliver_reviews(folders, day, (1, 7, "good"))
+    with pytest.raises(refresh.DeliveryMissing, match=f"for {TUESDAY} to {folders.log_landing}"):
+        refresh.run_daily_refresh(spark, folders, stop_words, expected_day=TUESDAY)
+
+
 def test_a_stopped_run_leaves_the_warehouse_and_a_restart_finishes_it(spark, folders, stop_words):
     def run(stop_at=None):
         def on_step(step):

@@ -28,6 +28,16 @@ def test_fields_equal_those_of_a_dom_parser(spark):
     assert_rows(extract_logs(frame(spark, "raw_logs", logs)), brute_force.staged_logs(logs))
 
 
+def test_no_inserted_snippet_misleads_the_check_for_plain_documents(spark):
+    # Deliberate damage, made up for the test.
+    snippets = ["<", ">", "&", "&lt;", "&#13;", "&#0;", "]]>", "<log>", "</log>", "<log/>", "<os/>"]
+    snippets += ["<?pi?>", "<!---->", "<log>x</log>", "\r", "\0", "\v", "\ufffe", "\ufffd", " "]
+    plain = log_xml()
+    places = range(len(plain) + 1)
+    logs = [(at, plain[:at] + snippet + plain[at:], DAY) for at in places for snippet in snippets]
+    assert_rows(extract_logs(frame(spark, "raw_logs", logs)), brute_force.staged_logs(logs))
+
+
 def test_fields_of_well_formed_logs_equal_those_of_xpath(spark):
     well_formed = [row for row in random_logs(500) if brute_force.xml_root(row[1])]
     logs = frame(spark, "raw_logs", well_formed)
