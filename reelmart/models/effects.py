@@ -73,6 +73,7 @@ def odds_ratios(
         .agg(count_reviews(), count_positives())
         .select(terms.alias("terms"), "reviews", "positives")
     )
+    # One row per coefficient: the model itself, which any fit holds in memory.
     members = cells.select(F.explode("terms").alias("term"), "reviews").groupBy("term")
     members = members.agg(*totals("reviews")).toArrow().sort_by("term")
     names = members["term"].to_pylist()

@@ -59,6 +59,7 @@ def backfill_reviews(
     """
     table = staging.open_staging(raw.sparkSession, staging_dir, staging.REVIEWS.staged)
     rerun = raw.where(F.col("ingest_date").between(first_day.isoformat(), last_day.isoformat()))
+    # One value per calendar day, however many reviews there are.
     days = [row.ingest_date for row in rerun.select("ingest_date").distinct().collect()]
     if days:
         parts = staging.parts_holding(table, days)

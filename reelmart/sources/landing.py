@@ -24,8 +24,10 @@ from reelmart.sources.schemas import STRING, no_rows
 _QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 CSV_OPTIONS = {"header": "true", "multiLine": "true", "enforceSchema": "false", **_QUOTING}
 
-# Reading one file in parallel takes extra passes. They pay only for a file that is this large, and
-# this many times larger than a core's even share of the delivery.
+# A file is large or not in relation to a core's even share of the delivery, which is at least this.
+MIN_SHARE_BYTES = 4 << 20
+# Reading one file in parallel takes extra passes. They pay only for a file that has this size, and
+# this many shares.
 MIN_SPLIT_BYTES = 1 << 30
 SPLIT_COST_FACTOR = 8
 
@@ -62,25 +64,30 @@ class Landing:
     ) -> DataFrame:
         """The rows of the given days, or of all. Columns are found by their names in the header.
 
-        Spark reads a file with multi-line values in a single task. Files of more than
-        ``split_above`` bytes are read in parallel instead; by default these are the large files
-        that would take several times longer than an even share of the delivery.
+        Spark reads a file with multi-line values in a single task. The rows of a large file are
+        therefore dealt out to more tasks for the work that follows, and a file of more than
+        ``split_above`` bytes is itself read in parallel.
         """
         days = self.days if days is None else days
         entries = [entry for day in days for entry in self.files[day]]
+        cores = self.spark.sparkContext.defaultParallelism
+        share = max(MIN_SHARE_BYTES, sum(entry.size for entry in entries) // cores)
         if split_above is None:
-            cores = self.spark.sparkContext.defaultParallelism
-            even_share = sum(entry.size for entry in entries) // cores
-            split_above = max(MIN_SPLIT_BYTES, SPLIT_COST_FACTOR * even_share)
-        headers = files.read_first_lines(self.spark, [entry.path for entry in entries])
+            split_above = max(MIN_SPLIT_BYTES, SPLIT_COST_FACTOR * share)
+
         alike = defaultdict(list)
+        headers = files.read_first_lines(self.spark, [entry.path for entry in entries])
         for entry, header in zip(entries, headers, strict=True):
             if header:
-                alike[header, entry.size > split_above].append(entry.path)
-        frames = [
-            (self._read_split if large else self._read_whole)(paths, self._file_schema(header))
-            for (header, large), paths in alike.items()
-        ]
+                alike[header, entry.size > 2 * share, entry.size > split_above].append(entry)
+
+        frames = []
+        for (header, large, huge), group in alike.items():
+            read = self._read_split if huge else self._read_whole
+            rows = read([entry.path for entry in group], self._file_schema(header))
+            if large and not huge:
+                rows = rows.repartition(sum(entry.size for entry in group) // share)
+            frames.append(rows)
         return union_all(frames) if frames else no_rows(self.spark, self.schema)
 
     def read_stream(self, options: Mapping[str, str]) -> DataFrame:

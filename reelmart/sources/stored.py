@@ -14,6 +14,7 @@ the table that it is reading. Nothing is deleted; ``unused_folders`` names what
 import json
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
+from operator import ne
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,21 +47,31 @@ class Manifest:
         self.number: int = state.get("number", -1)
         self.parts: dict[str, list[str]] = state.get("parts", {})
         self.marks: dict[str, str] = state.get("marks", {})
-        self.columns: str | None = state.get("columns")
+        self.columns = StructType.fromJson(state["columns"]) if state.get("columns") else None
 
-    def new_folder(self) -> str:
-        """A name, relative to the root, for the output of the next write."""
+    def claim(self) -> None:
+        """Start the manifests of a new location, unless that would hide other data."""
         if not self.exists:
             if files.list_entries(self.spark, self.root):
                 raise FileExistsError(f"{self.root} holds other data, which a write would hide")
             # An empty first manifest keeps a failed first write from passing for plain Parquet.
             self.publish({})
+
+    def new_folder(self) -> str:
+        """A name, relative to the root, for the output of the next write."""
+        self.claim()
         return f"write-{self.number + 1:010d}-{uuid.uuid4().hex[:8]}"
 
+    def check_columns(self, schema: StructType) -> None:
+        """Raise ``ValueError`` if this is another table. Columns may only be added at the end."""
+        if self.columns and any(map(ne, self.columns.names, schema.names)):
+            raise ValueError(f"{self.root} holds {self.columns.names}, not {schema.names}")
+
     def publish(self, parts: dict[str, list[str]], marks: Mapping[str, str] | None = None) -> None:
         """Switch readers to ``parts``. Raises ``FileExistsError`` if another job came first."""
         number, all_marks = self.number + 1, self.marks | dict(marks or {})
-        state = {"number": number, "columns": self.columns, "parts": parts, "marks": all_marks}
+        columns = self.columns and self.columns.jsonValue()
+        state = {"number": number, "columns": columns, "parts": parts, "marks": all_marks}
         path = files.join(self.root, "_manifests", f"{number:010d}.json")
         files.create_once(self.spark, path, json.dumps(state, sort_keys=True))
         self.exists, self.number, self.parts, self.marks = True, number, parts, all_marks
@@ -80,10 +91,10 @@ class Manifest:
 
     def read(self, folders: Collection[str], schema: StructType | None = None) -> DataFrame:
         """The rows in some folders, by default with the columns of the last write."""
+        schema = schema or self.columns
         if schema is None:
-            if self.columns is None:
-                raise FileNotFoundError(f"no table is published in {self.root}")
-            schema = StructType.fromDDL(self.columns)
+            raise FileNotFoundError(f"no table is published in {self.root}")
+        self.check_columns(schema)
         if not folders:
             return no_rows(self.spark, schema)
         own = [self.locate(folder) for folder in folders if not _is_linked(folder)]
@@ -94,14 +105,19 @@ class Manifest:
 
     def unused_folders(self) -> list[str]:
         """Output of replaced and failed writes. A write still in progress is not listed."""
-        used = {folder.split("/")[0] for folders in self.parts.values() for folder in folders}
+        used = set(self.folders())
+        partly_used = {folder.split("/")[0] for folder in used}
         in_progress = f"write-{self.number + 1:010d}"
-        return [
-            entry.path
-            for entry in files.list_entries(self.spark, self.root)
-            if entry.name.startswith("write-") and entry.name < in_progress
-            if entry.name not in used
-        ]
+        unused = []
+        for write in files.list_matches(self.spark, files.join(self.root, "write-*")):
+            if write.name in used or write.name >= in_progress:
+                continue
+            if write.name not in partly_used:
+                unused.append(write.path)
+                continue
+            parts = files.list_entries(self.spark, write.path)
+            unused += [part.path for part in parts if f"{write.name}/{part.name}" not in used]
+        return unused
 
 
 class StoredTable:
@@ -114,6 +130,7 @@ class StoredTable:
         self.schema = schema
         self.part = None if part is None else F.coalesce(part.cast("string"), F.lit("null"))
         self.manifest = Manifest(spark, root)
+        self.manifest.check_columns(schema)
 
     @property
     def parts(self) -> list[str]:
@@ -163,6 +180,7 @@ class StoredTable:
 
     def link(self, part: str, path: str, marks: Mapping[str, str] | None = None) -> None:
         """Add the Parquet data at ``path`` without copying it. It must not change afterwards."""
+        self.manifest.claim()
         self._publish({part: files.qualify(self.spark, path)}, (), marks)
 
     def upsert(
@@ -212,7 +230,7 @@ class StoredTable:
         parts = {name: old for name, old in self.manifest.parts.items() if name not in dropped}
         for name, folder in added.items():
             parts[name] = [*parts.get(name, []), folder]
-        self.manifest.columns = self.schema.toDDL()
+        self.manifest.columns = self.schema
         self.manifest.publish(parts, marks)
 
 

@@ -41,6 +41,17 @@ def test_awkward_texts_survive_the_trip_through_csv(spark, tmp_path, split_above
         assert_rows(without_line_end_style(delivered), tuples(without_line_end_style(expected)))
 
 
+def test_the_rows_of_a_file_that_dwarfs_the_others_are_dealt_out(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("reelmart.sources.landing.MIN_SHARE_BYTES", 1)
+    monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", 8)
+    deliver(tmp_path, MONDAY, [HEADER, *((key, 7, "fine") for key in range(1_000))])
+    deliver(tmp_path, TUESDAY, [HEADER, (1, 7, "fine")])
+    rows = Landing(spark, str(tmp_path), RAW_REVIEWS).read()
+    per_task = [count for _, count in tuples(rows.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 1_001
+    assert max(per_task) < 200
+
+
 def test_a_large_file_with_a_stray_quote_reads_like_a_small_one(spark, tmp_path):
     deliver(tmp_path / "a b", MONDAY, [HEADER, (4, 1, "sound\nfile")])
     damaged = deliver(tmp_path / "a b", TUESDAY, [])

@@ -69,6 +69,8 @@ def test_a_folder_with_other_data_can_be_read_but_not_written(spark, table, rows
     rows((1, "plain")).write.mode("append").parquet(str(tmp_path))
     with pytest.raises(FileExistsError, match="other data"):
         table().append(rows((2, "b")))
+    with pytest.raises(FileExistsError, match="other data"):
+        table().link("0", str(tmp_path))
     assert_rows(read_folder(spark, str(tmp_path), SCHEMA), [(1, "plain")])
 
 
@@ -96,3 +98,20 @@ def test_only_parts_with_many_folders_are_compacted(table, rows, monkeypatch):
     table().compact(lambda crowded: crowded.distinct())
     assert len(table().manifest.paths()) == 2
     assert_rows(table().read(), [(1, "a"), (1, "c"), (2, "b"), (2, "b")])
+
+
+def test_a_replaced_part_is_unused_although_the_rest_of_its_write_is_not(table, rows):
+    table().append(rows((1, "old"), (2, "kept")))
+    [old] = table().manifest.paths(["1"])
+    table().replace(rows((1, "new")), parts=["1"])
+    assert table().manifest.unused_folders() == [f"file:{old}"]
+
+
+def test_a_table_cannot_be_mistaken_for_one_with_other_columns(spark, table, rows, tmp_path):
+    table().append(rows((1, "a")))
+    assert_rows(table(optional(key=LONG, value=STRING, added=LONG)).read(), [(1, "a", None)])
+    other = optional(key=LONG, device=STRING)
+    with pytest.raises(ValueError, match="holds"):
+        table(other)
+    with pytest.raises(ValueError, match="holds"):
+        read_folder(spark, str(tmp_path), other)
