@@ -1,7 +1,7 @@
 """Catalog tables that keep their partitioning, expiry, filter and clustering rules with them.
 
 The tables are external. Replacing rows or expiring partitions changes what the catalog points to
-and deletes no files; that is left to the storage's own retention rules.
+and deletes no files; ``DeclaredTable.unused_folders`` names those that may then go.
 """
 
 import json
@@ -111,11 +111,11 @@ class DeclaredTable:
         if layout.partition_column:
             columns.add(layout.partition_column, DATE)
             partitioning = f"PARTITIONED BY ({layout.partition_column})"
-        empty = files.join(folder, "empty")
-        files.make_folder(spark, empty)
+        first = files.join(folder, "load-0")
+        files.make_folder(spark, first)
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {quote_name(namespace)}.{quote_name(table)} "
-            f"({columns.toDDL()}) USING parquet {partitioning} LOCATION {quote_text(empty)} "
+            f"({columns.toDDL()}) USING parquet {partitioning} LOCATION {quote_text(first)} "
             f"TBLPROPERTIES ({quote_text(_PROPERTY)} = {quote_text(declaration)})"
         )
         return cls(spark, namespace, table)
@@ -141,13 +141,21 @@ class DeclaredTable:
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the content. The catalog is only changed once all new files are written."""
         location = files.join(self.folder, f"load-{uuid.uuid4().hex}")
-        partitioning = [self.layout.partition_column] if self.layout.partition_column else []
-        self._arranged(rows, partitioning).write.partitionBy(partitioning).parquet(location)
+        self._arranged(rows).write.partitionBy(self._partitioning).parquet(location)
         self._drop_partitions(self.partitions())
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {quote_text(location)}")
-        if partitioning:
+        if self._partitioning:
             self.spark.catalog.recoverPartitions(self.name)
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, such as one more day. Unlike ``overwrite``, this must not be repeated.
+
+        The folders of expired partitions must be gone first, or a late row would bring them back.
+        """
+        if leftovers := self._expired_folders(self._location()):
+            raise FileExistsError(f"delete the expired partitions first: {leftovers}")
+        self._arranged(rows).write.insertInto(self.name)
+
     def partitions(self) -> list[date | None]:
         """The first day of each partition. Null stands for the rows without a date."""
         if not self.layout.partition_column:
@@ -170,9 +178,30 @@ class DeclaredTable:
         self._drop_partitions(expired)
         return expired
 
-    def _arranged(self, rows: DataFrame, partitioning: list[str]) -> DataFrame:
+    def unused_folders(self) -> list[str]:
+        """Folders of replaced loads and expired partitions. Ask only while no write is running."""
+        location = self._location()
+        loads = files.list_matches(self.spark, files.join(self.folder, "load-*"))
+        replaced = [load.path for load in loads if not location.endswith(f"/{load.name}")]
+        return replaced + self._expired_folders(location)
+
+    @property
+    def _partitioning(self) -> list[str]:
+        return [self.layout.partition_column] if self.layout.partition_column else []
+
+    def _location(self) -> str:
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0]
+        return json.loads(described)["location"].rstrip("/")
+
+    def _expired_folders(self, location: str) -> list[str]:
+        column = self.layout.partition_column
+        kept = {f"{column}={start or _NULL_PARTITION}" for start in self.partitions()}
+        folders = files.list_matches(self.spark, files.join(location, f"{column}=*"))
+        return [folder.path for folder in folders if folder.name not in kept]
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
         """The rows as declared, dealt to tasks so that each writes few files of even size."""
-        rows, layout = conform(rows, self.schema), self.layout
+        rows, layout, partitioning = conform(rows, self.schema), self.layout, self._partitioning
         if partitioning:
             # Without a field, a table is partitioned by the day of the load.
             day = F.col(layout.partition_field) if layout.partition_field else F.current_date()

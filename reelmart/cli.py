@@ -38,10 +38,12 @@ OPTION_HELP = {
     "last_day": "last day to flag again, included",
     "layout": "what the files are meant to hold",
     "logs": "folder of log staging",
+    "max_state_partitions": "divide the stream's state among at most this many tasks",
+    "mode": "whether to replace the rows or add to them",
     "model": "folder of the saved model",
     "name": "name of the query",
     "namespace": "namespace in Spark's catalog",
-    "now": "time to judge lifetimes at, in UTC",
+    "now": "time in UTC to take as the present",
     "options": "options of the connector, as key=value",
     "output": "folder to write the result to",
     "prefix": "text to put before each namespace, such as test_",

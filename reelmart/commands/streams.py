@@ -7,6 +7,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from reelmart.functions.text import POSITIVE_KEYWORDS
 from reelmart.plans.staging import LOGS, REVIEWS, extract_logs, flag_reviews
 from reelmart.sources.tables import read_stop_words
 from reelmart.streaming import partners, staging, totals
@@ -35,7 +36,9 @@ def stream(
     file_format: Literal["parquet", "csv"] = "parquet",
     every: str | None = None,
     files_per_batch: int | None = None,
+    max_state_partitions: int | None = None,
     stop_words: str | None = None,
+    keywords: Sequence[str] = POSITIVE_KEYWORDS,
     hot_ids: Sequence[int] = (),
 ) -> None:
     """Process the files that landed since the last run; with --every, keep doing so.
@@ -54,13 +57,16 @@ def stream(
 
     def read(folder: str, schema: StructType) -> DataFrame:
         if file_format == "csv" and schema == REVIEWS.staged:
-            return flag_reviews(read(folder, REVIEWS.raw), stop_list())
+            return flag_reviews(read(folder, REVIEWS.raw), stop_list(), keywords)
         if file_format == "csv" and schema == LOGS.staged:
             return extract_logs(read(folder, LOGS.raw))
         return read_stream(spark, folder, schema, file_format, files_per_batch)
 
     if job == "stage-reviews":
-        start = partial(start, stop_words=stop_list())
+        start = partial(start, stop_words=stop_list(), keywords=keywords)
+    elif job == "score-windows":
+        start = partial(start, keywords=keywords)
     elif job == "join":
         start = partial(start, hot_ids=hot_ids)
-    await_all(start(*map(read, inputs, schemas), output, Run(checkpoint, every)))
+    run = Run(checkpoint, every, max_state_partitions)
+    await_all(start(*map(read, inputs, schemas), output, run))

@@ -3,6 +3,7 @@
 import logging
 from datetime import UTC, datetime
 from functools import partial
+from typing import Literal
 
 from pyspark.sql import SparkSession
 
@@ -29,14 +30,25 @@ def create_tables(
     provision.create_tables(read(datasets), read(schemas), root, prefix)
 
 
-def write_table(spark: SparkSession, source: str, namespace: str, table: str) -> None:
-    """Replace a declared table's rows from Parquet, partitioned and clustered as declared."""
-    DeclaredTable(spark, namespace, table).overwrite(read_folder(spark, source))
+def write_table(
+    spark: SparkSession,
+    source: str,
+    namespace: str,
+    table: str,
+    mode: Literal["overwrite", "append"] = "overwrite",
+) -> None:
+    """Fill a declared table from Parquet, partitioned and clustered as declared."""
+    declared = DeclaredTable(spark, namespace, table)
+    write = declared.append if mode == "append" else declared.overwrite
+    write(read_folder(spark, source))
 
 
 def expire_partitions(
     spark: SparkSession, namespace: str, table: str, now: datetime | None = None
 ) -> None:
-    """Drop a declared table's partitions that are past their lifetime."""
-    expired = DeclaredTable(spark, namespace, table).expire(now or datetime.now(UTC))
+    """Drop a declared table's expired partitions, and print the folders that may be deleted."""
+    declared = DeclaredTable(spark, namespace, table)
+    expired = declared.expire(now or datetime.now(UTC))
     logger.info("dropped %d partitions: %s", len(expired), " ".join(map(str, expired)))
+    for path in declared.unused_folders():
+        print(path)

@@ -42,13 +42,13 @@ def scan_staged_logs(lines: DataFrame) -> DataFrame:
         "ip_address": F.when(width == 7, value_at(fields, 5)),
         "phone_number": value_at(fields, width - 1),
     }
-    return _judge(_filled_lines(lines), values, ["log_id"], width.isin(6, 7))
+    return _with_status(_filled_lines(lines), values, ["log_id"], width.isin(6, 7))
 
 
 def scan_staged_reviews(lines: DataFrame) -> DataFrame:
     """Headerless staged reviews of three integers."""
     values = _by_position("user_id", "positive_review", "review_id")
-    return _judge(_filled_lines(lines), values, list(values), F.size("fields") == 3)
+    return _with_status(_filled_lines(lines), values, list(values), F.size("fields") == 3)
 
 
 def write_scan(scan: DataFrame, folder: str) -> StoredTable:
@@ -111,7 +111,7 @@ def _scan_by_header(records: DataFrame, names: Sequence[str], integers: Sequence
         F.size("header").alias("width"),
         F.when(F.forall(indexes, F.isnotnull), indexes).alias("indexes"),
     )
-    return _judge(
+    return _with_status(
         csv_records.below_header(records, layouts),
         {name: value_at(F.col("fields"), F.col("indexes")[no]) for no, name in enumerate(names)},
         integers,
@@ -120,7 +120,7 @@ def _scan_by_header(records: DataFrame, names: Sequence[str], integers: Sequence
     ).drop("header_line", "width", "indexes")
 
 
-def _judge(
+def _with_status(
     records: DataFrame,
     values: dict[str, Column],
     integers: Sequence[str],

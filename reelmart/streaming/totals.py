@@ -1,12 +1,14 @@
 """Running totals over arriving reviews and logs, kept current in stored tables."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmart.functions.dates import event_day, event_time, parse_date
 from reelmart.functions.measures import count_positives, ratio, totals
-from reelmart.functions.text import keyword_flag
+from reelmart.functions.text import POSITIVE_KEYWORDS, keyword_flag
 from reelmart.operators.scratch import cached
 from reelmart.sources.schemas import DATE, DOUBLE, LONG, STRING, optional
 from reelmart.sources.stored import StoredTable
@@ -22,7 +24,11 @@ SESSIONS = optional(user_id=LONG, first_day=DATE, last_day=DATE, row_count=LONG,
 
 
 def score_windows(
-    raw_reviews: DataFrame, output_dir: str, run: Run, days: int = 7
+    raw_reviews: DataFrame,
+    output_dir: str,
+    run: Run,
+    days: int = 7,
+    keywords: Collection[str] = POSITIVE_KEYWORDS,
 ) -> StreamingQuery:
     """The positive share in windows of ``days`` that start on every day, open windows included.
 
@@ -31,7 +37,7 @@ def score_windows(
     return run.keep_current(
         raw_reviews.select(
             event_time(F.col("ingest_date")).alias("time"),
-            keyword_flag(F.col("review_str")).alias("positive_review"),
+            keyword_flag(F.col("review_str"), keywords).alias("positive_review"),
         )
         .withWatermark("time", "7 days")
         .groupBy(F.window("time", f"{days} days", "1 day"))

@@ -1,8 +1,10 @@
 """Declared tables in the catalog."""
 
 import json
+import shutil
 import uuid
 from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -104,6 +106,21 @@ def test_a_partition_expires_once_its_end_is_a_lifetime_ago(write, days):
     assert_rows(table.read().select("day"), zip(DAYS[3:]))
 
 
+def test_a_table_is_whole_without_its_unused_folders_and_then_takes_more_rows(write, days):
+    table = write(days, Layout("day", "month", expiration_ms=DAY_MS))
+    table.expire(datetime(2022, 1, 2))
+    with pytest.raises(FileExistsError, match="2021-12-01"):
+        table.append(days)
+
+    unused = [Path(folder.removeprefix("file:")) for folder in table.unused_folders()]
+    assert [folder.name for folder in unused] == ["load-0", "partition_month=2021-12-01"]
+    for folder in unused:
+        shutil.rmtree(folder)
+    table.append(days)
+    assert_rows(table.read().select("day"), zip(DAYS[1:] + DAYS))
+    assert table.unused_folders() == []
+
+
 def test_clustering_lets_a_lookup_skip_files_and_splits_a_hot_value(spark, write, tmp_path):
     place = F.when(F.col("id") % 2 == 0, 500).otherwise(F.col("id") % 1_000)
     write(spark.range(20_000).select(place.alias("place"), "id"), Layout(clustering=("place",)))
