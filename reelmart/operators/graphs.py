@@ -1,44 +1,38 @@
 """Graph algorithms as joins and aggregations. Each iteration starts from stored tables."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.joins import lookup
-from reelmart.operators.scratch import materialize
-
-# A graph that has been contracted to this many edges (a few megabytes) is finished in one task.
-MAX_LOCAL_EDGES = 250_000
+from reelmart.operators.scratch import Store, materialize, scratch_tables
 
 
-def connected_components(edges: DataFrame, max_local_edges: int = MAX_LOCAL_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that is linked to another, with the least node of its ``component``.
 
-    ``edges`` has two integer columns. In each pass every node merges into the neighbour, or itself,
-    with the least hash. That shrinks the graph by a constant factor whatever its shape, so a chain
-    of n nodes takes about log n passes (randomized contraction; Bögeholz, Brand and Todor, 2020).
+    ``edges`` has two integer columns. In each pass every node merges into the node with the least
+    hash that is at most two steps away, until no edge is left. A star takes one pass and a chain of
+    n nodes about log n (local contraction; Łącki, Mirrokni and Włodarczyk, 2018).
     """
-    edges = _simplified(edges.toDF("a", "b"))
-    merges: list[DataFrame] = []
-    while edges.count() > max_local_edges:
-        merges.append(_pick_targets(edges, seed=len(merges)))
-        for end in ("a", "b"):
-            targets = merges[-1].toDF(end, "target")
-            edges = edges.join(targets, end, "left").drop(end).withColumnRenamed("target", end)
-        edges = _simplified(edges)
-
-    labels = _finish_locally(edges)
-    if not merges:
-        return labels.toDF("node", "component")
-    for merge in reversed(merges):
-        labels = lookup(merge, labels.toDF("target", "label"), "target").select(
-            "node", F.coalesce("label", "target").alias("label")
-        )
-    labels = materialize(labels, "labels")
-    least = labels.groupBy("label").agg(F.min("node").alias("component"))
-    return lookup(labels, least, "label").select("node", "component")
+    spark = edges.sparkSession
+    with scratch_tables(spark, "graph") as store:
+        edges = store(_simplified(edges.toDF("a", "b")))
+        merges: list[DataFrame] = []
+        while not edges.isEmpty():
+            merges.append(_pick_targets(edges, store, seed=len(merges)))
+            for end in ("a", "b"):
+                targets = merges[-1].toDF(end, "target")
+                edges = edges.join(targets, end, "left").drop(end).withColumnRenamed("target", end)
+            edges = store(_simplified(edges))
+        if not merges:
+            return materialize(edges.toDF("node", "component"), "components")
+
+        labels = merges.pop().toDF("node", "label")
+        for merge in reversed(merges):
+            merged = merge.join(labels.toDF("target", "label"), "target", "left")
+            labels = store(merged.select("node", F.coalesce("label", "target").alias("label")))
+        least = store(labels.groupBy("label").agg(F.min("node").alias("component")))
+        return materialize(labels.join(least, "label").select("node", "component"), "components")
 
 
 def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
@@ -70,39 +64,18 @@ def _both_ways(edges: DataFrame, *keep: str) -> DataFrame:
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
-    """The edges stored without loops and repeats."""
+    """The edges without loops and repeats."""
     ends = [F.least("a", "b").cast("long").alias("a"), F.greatest("a", "b").cast("long").alias("b")]
-    return materialize(edges.where(F.col("a") != F.col("b")).select(ends).distinct(), "edges")
-
-
-def _pick_targets(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(name: str) -> Column:
-        return F.xxhash64(F.lit(seed), name)
-
-    best_neighbor = F.min_by("neighbor", priority("neighbor"))
-    best = _both_ways(edges).groupBy("node").agg(best_neighbor.alias("best"))
-    target = F.when(priority("node") < priority("best"), F.col("node")).otherwise(F.col("best"))
-    return materialize(best.select("node", target.alias("target")), "merges")
-
-
-def _finish_locally(edges: DataFrame) -> DataFrame:
-    """Union-find over a graph of checked size. Labels each node with its component's least node."""
+    return edges.where(F.col("a") != F.col("b")).select(ends).distinct()
 
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents: dict[int, int] = {}
 
-        def find(node: int) -> int:
-            while (parent := parents.setdefault(node, node)) != node:
-                parents[node] = parents[parent]
-                node = parents[node]
-            return node
+def _pick_targets(edges: DataFrame, store: Store, seed: int) -> DataFrame:
+    """Per ``node``, the ``target`` with the least hash within two steps of it."""
+    ends = F.explode(F.array("a", "b"))
 
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
-                low, high = sorted((find(a), find(b)))
-                parents[high] = low
-        nodes = list(parents)
-        if nodes:
-            yield pa.record_batch({"node": nodes, "label": [find(node) for node in nodes]})
+    def best_offer(offers: DataFrame) -> DataFrame:
+        best = F.min_by("target", F.xxhash64(F.lit(seed), "target"))
+        return store(offers.groupBy("node").agg(best.alias("target")))
 
-    return edges.coalesce(1).mapInArrow(union_find, "node long, label long")
+    nearby = best_offer(edges.withColumn("node", ends).withColumn("target", ends))
+    return best_offer(_both_ways(edges).join(nearby.toDF("neighbor", "target"), "neighbor"))

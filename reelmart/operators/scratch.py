@@ -1,24 +1,22 @@
 """Intermediate results that outlive the executors that computed them."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.sources import files
 
+Store = Callable[[DataFrame], DataFrame]
+
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="reelmart-"))
-        shared = context.getCheckpointDir()
-    return files.new_temporary_folder(spark, shared, label)
+    return files.new_temporary_folder(spark, _shared_folder(spark), label)
 
 
 def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
@@ -27,10 +25,25 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     This cuts the lineage like ``checkpoint``. In addition, readers of the result can skip columns
     and Spark learns its true size, which it checks before broadcasting it.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, label)
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, label: str) -> Iterator[Store]:
+    """A function like ``materialize`` for the steps of a long computation.
+
+    The shuffle files of a step are dropped once its table is written, and the tables when the block
+    ends, so the disk holds one step at a time. Materialize whatever is to leave the block.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(spark.conf.set, _DROP_SHUFFLE_FILES, spark.conf.get(_DROP_SHUFFLE_FILES))
+        spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+
+        def store(rows: DataFrame) -> DataFrame:
+            folder = files.temporary_folder(spark, _shared_folder(spark), label)
+            return _write_and_read(rows, cleanup.enter_context(folder))
+
+        yield store
 
 
 @contextmanager
@@ -40,3 +53,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if shared := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return shared
+    if context.master.partition("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return Path(tempfile.gettempdir()).as_uri()
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.mode("append").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

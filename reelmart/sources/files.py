@@ -2,9 +2,9 @@
 
 import posixpath
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import closing
+from contextlib import closing, contextmanager
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -129,3 +129,15 @@ def new_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     system.mkdirs(location)
     system.deleteOnExit(location)
     return path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Make a folder with a new random name, and remove it when the block ends."""
+    path = new_temporary_folder(spark, parent, label)
+    system, location = _resolve(spark, path)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)

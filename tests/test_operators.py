@@ -14,10 +14,11 @@ from reelmart.operators.graphs import connected_components
 from reelmart.operators.groups import top_per_group
 from reelmart.operators.ordered import OrderedGroups, number_rows
 from reelmart.operators.parallel import run_together
-from reelmart.operators.scratch import materialize, scratch_folder
+from reelmart.operators.scratch import materialize, scratch_folder, scratch_tables
 from reelmart.operators.words import active_keywords, explode_word_uses, with_words
 from reelmart.plans import sql
 from reelmart.reports.queries import linked_accounts
+from reelmart.sources import files
 from reelmart.sources.tables import read_table
 from tests.support import assert_rows, executed_plan, frame, open_duckdb, settings, tuples
 
@@ -100,14 +101,17 @@ def test_multiplying_join_spreads_the_copies_of_one_row(spark):
     assert largest_task(joins.multiplying_join(copies, copies, "key")) < 2_000**2 / 3
 
 
-@pytest.mark.parametrize("max_local_edges", [0, 100, 10_000])
-def test_components_of_a_chain_a_star_and_scattered_edges(spark, max_local_edges):
+def test_components_of_a_chain_a_star_and_scattered_edges(spark):
     draw = Random(0)
     edges = [(node, node + 1) for node in range(400)] + [(-1, -node) for node in range(2, 300)]
     edges += [tuple(draw.sample(range(1_000, 1_500), 2)) for _ in range(250)]
     rows = frame(spark, "a long, b long", edges * 2 + [(9_999, 9_999)])
     expected = [(node, min(group)) for node, group in components(edges).items()]
-    assert_rows(connected_components(rows, max_local_edges), expected)
+    assert_rows(connected_components(rows), expected)
+
+
+def test_a_graph_of_only_loops_has_no_components(spark):
+    assert_rows(connected_components(frame(spark, "a long, b long", [(1, 1), (2, None)])), [])
 
 
 def test_accounts_are_grouped_by_the_digits_of_shared_phones(spark, any_data_dir):
@@ -147,8 +151,17 @@ def test_word_uses_are_counted_per_row(spark):
 
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     [path] = materialize(spark.range(1, numPartitions=1)).inputFiles()
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert shared.removeprefix("file:") in path
+    assert spark.conf.get("spark.checkpoint.dir") in path
+
+
+def test_scratch_tables_go_with_their_block_and_materialized_ones_stay(spark):
+    with scratch_tables(spark, "steps") as store:
+        step = store(spark.range(3, numPartitions=1))
+        [path] = step.inputFiles()
+        result = materialize(step)
+        assert files.exists(spark, path)
+    assert not files.exists(spark, path)
+    assert result.count() == 3
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
