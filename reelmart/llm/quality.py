@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from reelmart.llm.learning import Adam, over_texts, sample_features, sigmoid
 from reelmart.llm.word_vectors import pooled
 
-TRAINING_STEPS = 3_000
+TRAINING_STEPS = 2_000
 BATCH_ROWS = 128
-WEIGHT_DECAY = 1e-3
+WEIGHT_DECAY = 1e-4
 # Noise on the standardised inputs keeps the network from leaning on any single dimension.
-INPUT_NOISE = 0.5
+INPUT_NOISE = 0.1
 # Every fifth example is kept from the network and sets the temperature.
 CALIBRATION_STRIDE = 5
 
@@ -51,7 +51,7 @@ class QualityModel:
 
     def probabilities(self, texts: pa.Array) -> pa.Array:
         """The probability that each text is of good quality."""
-        logits = self.network.logits(pooled(texts, self.vectors))
+        logits = self.network.logits(np.hstack(pooled(texts, self.vectors)))
         return pa.array(sigmoid(logits / self.temperature))
 
     def score(self, documents: DataFrame, text_col: str = "text", name: str = "score") -> DataFrame:
@@ -78,30 +78,37 @@ def fit_quality_model(
     """
 
     def features_of(texts: pa.Array) -> pa.Array:
-        return pa.array(list(pooled(texts, vectors)))
+        return pa.array(list(np.hstack(pooled(texts, vectors), dtype=np.float32)))
 
     label = F.col(label_col).cast("int").alias("label")
     labelled = examples.select(label, F.col(text_col).alias("text")).dropna(subset="label")
     sample = sample_features(labelled, max_examples, features_of, "array<float>")
-    width = pooled(pa.array([""]), vectors).size
-    features = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, width)
+    widths = [pooling.size for pooling in pooled(pa.array([""]), vectors)]
+    features = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, sum(widths))
     labels = sample["label"].to_numpy()
 
     calibrating = np.arange(1, len(labels) + 1) % CALIBRATION_STRIDE == 0
-    network = train_network(features[~calibrating], labels[~calibrating], hidden_units)
+    network = train_network(features[~calibrating], labels[~calibrating], widths, hidden_units)
     temperature = fit_temperature(network.logits(features[calibrating]), labels[calibrating])
     return QualityModel(vectors, network, temperature, len(labels))
 
 
-def train_network(features: np.ndarray, labels: np.ndarray, hidden_units: int) -> Network:
-    """Minimise the cross-entropy by stochastic gradient steps, from a fixed seed."""
+def train_network(
+    features: np.ndarray, labels: np.ndarray, widths: list[int], hidden_units: int
+) -> Network:
+    """Minimise the cross-entropy by stochastic gradient steps, from a fixed seed.
+
+    The features come in blocks of these ``widths``. Each block is scaled to the same total
+    variance, or the wide ones would drown the others where examples are few.
+    """
     draw, (count, width) = np.random.default_rng(0), features.shape
-    hidden_weights = draw.normal(0, width**-0.5, (width, hidden_units))
+    hidden_weights = draw.normal(0, (2 * len(widths)) ** -0.5, (width, hidden_units))
     parameters = [hidden_weights, np.zeros(hidden_units), np.zeros(hidden_units), np.zeros(1)]
     if not count:
         return Network(np.zeros(width), np.ones(width), *parameters)
-    network = Network(features.mean(axis=0), features.std(axis=0) + 1e-3, *parameters)
-    standardised, optimiser = (features - network.centre) / network.scale, Adam(parameters, 2e-3)
+    scale = (features.std(axis=0) + 1e-3) * np.repeat(np.sqrt(widths), widths)
+    network = Network(features.mean(axis=0), scale, *parameters)
+    standardised, optimiser = (features - network.centre) / network.scale, Adam(parameters, 5e-3)
     for _ in range(TRAINING_STEPS):
         batch = draw.integers(count, size=BATCH_ROWS)
         inputs = standardised[batch] + draw.normal(0, INPUT_NOISE, (BATCH_ROWS, width))

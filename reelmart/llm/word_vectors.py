@@ -70,10 +70,11 @@ def add_contexts(sums: np.ndarray, words: Words) -> None:
                 np.add.at(sums.reshape(-1), row + dimension[neighbour], sign[neighbour])
 
 
-def pooled(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
-    """Per text: the mean and spread of its word vectors, and how alike neighbouring ones are.
+def pooled(texts: pa.Array, vectors: np.ndarray) -> list[np.ndarray]:
+    """Each text's word vectors pooled in several ways, as one matrix per way.
 
-    A text without words gets zeros.
+    They are the mean, the spread, the length of the mean, and how alike the vectors are at each of
+    the context distances. A text without words gets zeros.
     """
     words, (slots, dimensions) = _SPLITTER.split(texts), vectors.shape
     word_slots = (words.vocabulary_hashes % slots).astype(np.intp)[words.codes]
@@ -92,7 +93,8 @@ def pooled(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     counts = np.maximum(words.counts, 1)[:, None]
     means = sums / counts
     spreads = np.sqrt(np.maximum(squares / counts - means**2, 0))
-    return np.hstack([means, spreads, alike.T / counts]).astype(np.float32)
+    lengths = np.linalg.norm(means, axis=1, keepdims=True)
+    return [means, spreads, lengths, *(alike[:, :, None] / counts)]
 
 
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:
