@@ -21,12 +21,15 @@ from reelmart.llm.learning import Adam, over_texts, sample_features, sigmoid
 from reelmart.llm.words import Splitter, Words, chunks, mix, offsets_of
 
 PREFIX_BYTES = (4, 5, 6, 7, 8)
-# A term must be used this often in confirmed texts, and this much more than chance explains, as a
-# log likelihood ratio.
+# A term must be used this often in confirmed texts, at this many times its rate in unlabelled ones,
+# and with this log likelihood ratio against chance.
 MIN_TERM_USES = 3
-MIN_TERM_EVIDENCE = 6.0
-TRAINING_STEPS = 500
-WEIGHT_PENALTY = 1e-4
+MIN_TERM_LIFT = 1.25
+MIN_TERM_EVIDENCE = 5.0
+# Unlabelled uses that are added to each term's, so that a rare term's lift is modest.
+LIFT_SMOOTHING = 10
+TRAINING_STEPS = 300
+DEVIATION_PENALTY = 0.01
 
 _SPLITTER = Splitter(r"[0-9a-z\x80-\xFF]")
 # The term that every word has. Its count is the total that the other counts are compared by.
@@ -75,7 +78,7 @@ def fit_toxicity_model(
     confirmed: DataFrame,
     unlabelled: DataFrame,
     prior: float,
-    max_examples: int = 50_000,
+    max_examples: int = 20_000,
     max_terms: int = 500_000,
     text_col: str = "text",
 ) -> ToxicityModel:
@@ -90,40 +93,48 @@ def fit_toxicity_model(
         raise ValueError("the prior must lie between 0 and 1")
     sides = [rows.select(F.col(text_col).alias("text")) for rows in (confirmed, unlabelled)]
     terms, toxic_uses = _common_terms(sides[0], max_terms)
-    terms = _telling_terms(terms, toxic_uses, _count_terms(sides[1], terms))
+    terms, lifts = _telling_terms(terms, toxic_uses, _count_terms(sides[1], terms))
     toxic, mixed = (_sample(side, terms, max_examples) for side in sides)
-    return ToxicityModel(terms, *minimise_risk(toxic, mixed, len(terms), prior))
+    # A term's lift times the prior estimates the share of its uses that are in toxic texts.
+    guesses = np.minimum(prior * lifts, 1) ** 2
+    return ToxicityModel(terms, *minimise_risk(toxic, mixed, prior, guesses))
 
 
 def minimise_risk(
-    toxic: Features, mixed: Features, width: int, prior: float
+    toxic: Features, mixed: Features, prior: float, guesses: np.ndarray
 ) -> tuple[np.ndarray, float]:
-    """The weights and bias that minimise the non-negative risk under the logistic loss.
+    """The weights and bias that minimise the non-negative risk
 
-    risk = prior * loss(toxic as 1) + max(0, loss(mixed as 0) - prior * loss(toxic as 0))
+        prior * loss(toxic as 1) + max(0, loss(mixed as 0) - prior * loss(toxic as 0)).
+
+    The loss for 1 is the logistic one. That for 0 is the sigmoid, which is bounded, so that no
+    single example can cancel the others. The weights are a common multiple of ``guesses`` plus
+    penalised deviations; else a term would get none if others happen to explain its examples.
     """
-    weights, bias = np.zeros(width), np.array([np.log(prior / (1 - prior))])
-    optimiser = Adam([weights, bias], rate=0.05)
-    for _ in range(TRAINING_STEPS if toxic.size and mixed.size else 0):
-        toxic_logits, mixed_logits = toxic.times(weights) + bias, mixed.times(weights) + bias
-        clean_risk = np.logaddexp(0, mixed_logits).mean()
-        clean_risk -= prior * np.logaddexp(0, toxic_logits).mean()
-        toxic_errors = -prior * sigmoid(toxic_logits) / toxic.size
-        mixed_errors = sigmoid(mixed_logits) / mixed.size
-        if clean_risk >= 0:
-            toxic_errors -= prior * sigmoid(-toxic_logits) / toxic.size
+    if not (toxic.size and mixed.size):
+        return np.zeros_like(guesses), float(np.log(prior / (1 - prior)))
+    deviations, multiple, bias = parameters = [np.zeros_like(guesses), np.zeros(1), np.zeros(1)]
+    optimiser = Adam(parameters, rate=0.05)
+    for _ in range(TRAINING_STEPS):
+        weights = multiple * guesses + deviations
+        toxic_scores = sigmoid(toxic.times(weights) + bias)
+        mixed_scores = sigmoid(mixed.times(weights) + bias)
+        toxic_slopes = -prior * toxic_scores * (1 - toxic_scores) / toxic.size
+        mixed_slopes = mixed_scores * (1 - mixed_scores) / mixed.size
+        if mixed_scores.mean() >= prior * toxic_scores.mean():
+            toxic_slopes -= prior * (1 - toxic_scores) / toxic.size
         else:
-            # The model has begun to memorise. Step back up the clean risk alone.
-            toxic_errors, mixed_errors = -toxic_errors, -mixed_errors
-        gradient = toxic.transposed_times(toxic_errors, width)
-        gradient = gradient + mixed.transposed_times(mixed_errors, width)
-        bias_gradient = toxic_errors.sum(keepdims=True) + mixed_errors.sum()
-        optimiser.step([gradient + WEIGHT_PENALTY * weights, bias_gradient])
-    return weights, float(bias[0])
+            # The clean risk is negative, so the model has begun to memorise. Step back up it.
+            toxic_slopes, mixed_slopes = -toxic_slopes, -mixed_slopes
+        gradient = toxic.transposed_times(toxic_slopes, len(guesses))
+        gradient = gradient + mixed.transposed_times(mixed_slopes, len(guesses))
+        total_slope = toxic_slopes.sum() + mixed_slopes.sum()
+        optimiser.step([gradient + DEVIATION_PENALTY * deviations, gradient @ guesses, total_slope])
+    return multiple * guesses + deviations, float(bias[0])
 
 
 def _distinct_uses(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
-    """The words, and for each distinct word of each text, that text's number and the word's code."""
+    """The words, and for each distinct word of each text, the text's number and its code."""
     words = _SPLITTER.split(texts)
     uses = np.sort(words.owners << 32 | words.codes)
     uses = uses[np.diff(uses, prepend=-1) > 0]
@@ -190,14 +201,19 @@ def _count_terms(texts: DataFrame, terms: np.ndarray) -> np.ndarray:
     return np.bincount(places, uses, len(terms))
 
 
-def _telling_terms(terms: np.ndarray, toxic_uses: np.ndarray, mixed_uses: np.ndarray) -> np.ndarray:
-    """The terms that confirmed texts use clearly more than unlabelled ones."""
-    is_total = terms == _ANY_WORD
-    uses, smoothed = toxic_uses + mixed_uses + 1, mixed_uses + 1
-    expected = uses * toxic_uses[is_total].sum() / max(uses[is_total].sum(), 1)
-    evidence = toxic_uses * np.log(toxic_uses / expected)
-    evidence += smoothed * np.log(smoothed / (uses - expected))
-    return terms[(toxic_uses > expected) & (evidence >= MIN_TERM_EVIDENCE)]
+def _telling_terms(
+    terms: np.ndarray, toxic_uses: np.ndarray, mixed_uses: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The terms that confirmed texts use clearly more than unlabelled ones, and by what factor."""
+    toxic_total, mixed_total = (
+        uses[terms == _ANY_WORD].sum() + 1 for uses in (toxic_uses, mixed_uses)
+    )
+    rate = (toxic_uses + mixed_uses + 1) / (toxic_total + mixed_total)
+    evidence = toxic_uses * np.log(toxic_uses / (rate * toxic_total))
+    evidence += (mixed_uses + 1) * np.log((mixed_uses + 1) / (rate * mixed_total))
+    lifts = (toxic_uses / toxic_total) / ((mixed_uses + LIFT_SMOOTHING) / mixed_total)
+    telling = (lifts >= MIN_TERM_LIFT) & (evidence >= MIN_TERM_EVIDENCE)
+    return terms[telling], lifts[telling]
 
 
 def _features(texts: pa.Array, terms: np.ndarray) -> Features:
@@ -221,7 +237,7 @@ def _sample(texts: DataFrame, terms: np.ndarray, max_rows: int) -> Features:
         entries = pa.StructArray.from_arrays([columns, values], ["column", "value"])
         return pa.ListArray.from_arrays(offsets_of(np.bincount(rows, minlength=size)), entries)
 
-    sample = sample_features(texts, max_rows, entries_of, "array<struct<column long, value double>>")
-    lists = sample["features"].combine_chunks()
+    entry_type = "array<struct<column long, value double>>"
+    lists = sample_features(texts, max_rows, entries_of, entry_type)["features"].combine_chunks()
     columns, values = (field.to_numpy() for field in lists.flatten().flatten())
     return Features(len(lists), lists.value_parent_indices().to_numpy(), columns, values)
