@@ -1,10 +1,9 @@
 """Removing lines that repeat across a corpus, exactly or nearly, with DataFrame functions only."""
 
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.llm.buckets import verified_groups
@@ -14,6 +13,11 @@ from reelmart.operators.scratch import Store, materialize, scratch_tables
 WORD = r"[\p{L}\p{M}\p{N}]+"
 TILE_SIDE_LINES = 512
 
+# A 64-bit number serves as four counters of 16 bits, each of which can take so many votes.
+_ONE_EACH = 0x0001_0001_0001_0001
+_COUNTER_BITS = 16
+_VOTE_BITS = 14
+
 
 @dataclass(frozen=True)
 class LineMatching:
@@ -73,36 +77,37 @@ def distinct_lines(docs: DataFrame) -> DataFrame:
     """Per normalised line of keyed documents: a hash as ``node``, ``fingerprint`` and ``first``.
 
     A bit of the fingerprint is set if it is set in the hashes of most of the line's distinct words.
-    Each sum below counts two bits, one in either half of a 64-bit number.
+    A line with more of them than a counter can take votes in parts, and the least result counts.
     """
     place = ["id", "text_hash", "line_no"]
     words = (
-        docs.select("doc.*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        docs.select("doc.*", "text")
+        .dropDuplicates(["id", "text_hash"])
+        .select("id", "text_hash", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .select(*place, _words(F.col("line")).alias("words"))
         .select(*place, F.xxhash64("words").alias("node"), F.array_distinct("words").alias("set"))
         # A plain explode would make Spark find the words once more, to filter out empty arrays.
-        .select(*place, "node", F.explode_outer("set").alias("word"))
-        .withColumn("hash", F.xxhash64("word"))
+        .select(*place, "node", F.posexplode_outer("set").alias("number", "word"))
+        .withColumns({"hash": F.xxhash64("word"), "part": F.shiftright("number", _VOTE_BITS)})
     )
     votes = [
-        F.sum(F.shiftright("hash", bit).bitwiseAND(1 << 32 | 1)).alias(f"votes_{bit}")
-        for bit in range(32)
-    ]
-    counted = words.groupBy(*place, "node").agg(F.count("word").alias("n_words"), *votes)
-
-    counts = [F.col(f"votes_{bit}").bitwiseAND(0xFFFFFFFF) for bit in range(32)]
-    counts += [F.shiftright(f"votes_{bit}", 32) for bit in range(32)]
-    bits = [
-        F.shiftleft((2 * count > F.col("n_words")).cast("long"), bit)
-        for bit, count in enumerate(counts)
+        F.sum(F.shiftright("hash", bit).bitwiseAND(_ONE_EACH)).alias(f"votes_{bit}")
+        for bit in range(_COUNTER_BITS)
     ]
-    fingerprint = reduce(lambda low, high: low.bitwiseOR(high), bits)
+    counted = words.groupBy(*place, "node", "part").agg(F.count("word").alias("voters"), *votes)
+
+    # With this head start, a counter carries into the bit above the votes if it has a majority.
+    head_start = ((1 << _VOTE_BITS) - 1 - F.shiftright("voters", 1)) * _ONE_EACH
+    fingerprint = F.lit(0)
+    for bit in range(_COUNTER_BITS):
+        carries = F.shiftright(F.col(f"votes_{bit}") + head_start, _VOTE_BITS).bitwiseAND(_ONE_EACH)
+        fingerprint = fingerprint.bitwiseOR(F.shiftleft(carries, bit))
     occurrence = F.struct(F.struct("id", "text_hash").alias("doc"), "line_no")
     return (
-        counted.where(F.col("n_words") > 0)
-        .select("node", fingerprint.alias("fingerprint"), occurrence.alias("at"))
-        .groupBy("node", "fingerprint")
-        .agg(F.min("at").alias("first"))
+        counted.where(F.col("voters") > 0)
+        .select("node", fingerprint.alias("fingerprint"), occurrence.alias("first"))
+        .groupBy("node")
+        .agg(*(F.min(name).alias(name) for name in ("fingerprint", "first")))
     )
 
 
@@ -119,7 +124,13 @@ def _bucket_members(lines: DataFrame, matching: LineMatching, store: Store) -> D
     fingerprint = F.col("fingerprint")
     prints = store(lines.groupBy("fingerprint").count())
     keys = F.array(*(fingerprint.bitwiseAND(mask) for mask in matching.masks()))
-    entries = prints.select(F.explode(keys).alias("bucket"), "fingerprint").dropna()
+    # Copies and most near copies share a fingerprint, so no crowd of them fills a bucket here.
+    entries = store(
+        prints.select(F.explode(keys).alias("bucket"), "fingerprint")
+        .withColumn("size", F.count("*").over(Window.partitionBy("bucket")))
+        .where(F.col("size") > 1)
+        .drop("size")
+    )
     close = _differing_bits("fingerprint", "other").between(1, matching.max_differing_bits)
     partnered = entries.join(
         entries.toDF("other_bucket", "other"),
