@@ -2,8 +2,6 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,8 +12,8 @@ from reelmart.operators.scratch import cached, materialize
 
 FACTORS = ("device", "os", "season")
 
-# Up to this many combinations of factors, the fit is a small dense problem.
-MAX_DENSE_CELLS = 2_000
+# A Newton step solves for all coefficients at once, so their number is checked before the fit.
+MAX_COEFFICIENTS = 5_000
 
 
 def adjusted_shares(pairs: DataFrame, iterations: int = 10, shrinkage: float = 5) -> DataFrame:
@@ -56,14 +54,13 @@ def adjusted_shares(pairs: DataFrame, iterations: int = 10, shrinkage: float = 5
         )
 
 
-def odds_ratios(
-    pairs: DataFrame, penalty: float = 0.0005, max_dense_cells: int = MAX_DENSE_CELLS
-) -> DataFrame:
+def odds_ratios(pairs: DataFrame, penalty: float = 0.0005) -> DataFrame:
     """How each device, system and season multiplies the odds of a positive review.
 
     This is a logistic regression that minimizes the mean loss plus ``penalty`` times the sum of
     squared coefficients. The loss depends only on the counts per combination of the factors, so
-    the pairs are read once, however many iterations the fit takes.
+    the pairs are read once, however many iterations the fit takes. Raises ``ValueError`` if the factors
+    have more than ``MAX_COEFFICIENTS`` members, which means that their spellings need cleaning.
     """
     terms = F.array(*(F.concat(F.lit(f"{factor}="), factor) for factor in FACTORS))
     cells = materialize(
@@ -73,17 +70,14 @@ def odds_ratios(
         .agg(count_reviews(), count_positives())
         .select(terms.alias("terms"), "reviews", "positives")
     )
-    # One row per coefficient: the model itself, which any fit holds in memory.
     members = cells.select(F.explode("terms").alias("term"), "reviews").groupBy("term")
-    members = members.agg(*totals("reviews")).toArrow().sort_by("term")
-    names = members["term"].to_pylist()
-    size, reviews, positives = cells.agg(F.count("*"), *totals("reviews", "positives")).first()
-    if not positives or positives == reviews:
-        coefficients = np.zeros(len(names))
-    elif size <= max_dense_cells:
-        coefficients = _fit_dense(cells, names, penalty)
-    else:
-        coefficients = _fit_distributed(cells, names, penalty)
+    members = members.agg(*totals("reviews")).limit(MAX_COEFFICIENTS + 1).toArrow().sort_by("term")
+    if len(members) > MAX_COEFFICIENTS:
+        raise ValueError(f"the factors have more than {MAX_COEFFICIENTS} members")
+    reviews, positives = cells.agg(*totals("reviews", "positives")).first()
+    coefficients = np.zeros(len(members))
+    if positives and positives < reviews:
+        coefficients = _fit(cells, members["term"].to_pylist(), penalty * reviews)
     fitted = members.append_column("odds_ratio", pa.array(np.exp(coefficients)))
     factor_and_member = F.split("term", "=", 2)
     return pairs.sparkSession.createDataFrame(fitted).select(
@@ -94,42 +88,47 @@ def odds_ratios(
     )
 
 
-def _fit_dense(cells: DataFrame, names: list[str], penalty: float) -> np.ndarray:
-    """Newton's method, which reaches full precision in a few steps."""
-    rows = sorted(cells.collect())
-    design = np.array([[True, *(name in row.terms for name in names)] for row in rows], dtype=float)
-    weights = np.array([row.reviews for row in rows], dtype=float)
-    shares = np.array([row.positives for row in rows]) / weights
-    weights /= weights.sum()
+def _fit(cells: DataFrame, names: list[str], penalty: float) -> np.ndarray:
+    """Newton's method on the summed loss, which reaches full precision in a few steps."""
+    # Place 0 is the intercept's.
+    places = F.transform("terms", lambda term: F.array_position(F.lit(names), term).cast("int"))
     ridge = np.array([0.0] + [2 * penalty] * len(names))
-
-    def loss(beta: np.ndarray) -> float:
-        margins = design @ beta
-        return weights @ (np.logaddexp(0, margins) - shares * margins) + ridge @ beta**2 / 2
-
-    beta = np.zeros(len(ridge))
-    for _ in range(100):
-        predicted = np.exp(-np.logaddexp(0, -design @ beta))
-        gradient = design.T @ (weights * (predicted - shares)) + ridge * beta
-        curvature = (design.T * (weights * predicted * (1 - predicted))) @ design + np.diag(ridge)
-        step = np.linalg.solve(curvature, gradient)
-        while loss(beta - step) > loss(beta) + 1e-14:
-            step /= 2
-        beta -= step
-        if np.abs(step).max() < 1e-10:
-            return beta[1:]
+    beta, step, best = np.zeros(len(ridge)), np.zeros(len(ridge)), np.inf
+    with cached(cells.withColumn("places", F.array_prepend(places, 0))) as design:
+        for _ in range(200):
+            trial = beta - step
+            loss, gradient, curvature = _loss_with_derivatives(design, trial)
+            loss += ridge @ trial**2 / 2
+            if loss > best * (1 + 1e-12):
+                step /= 2
+                continue
+            beta, best = trial, loss
+            step = np.linalg.solve(curvature + np.diag(ridge), gradient + ridge * beta)
+            if np.abs(step).max() < 1e-7:
+                return (beta - step)[1:]
     raise ArithmeticError("the logistic regression did not converge")
 
 
-def _fit_distributed(cells: DataFrame, names: list[str], penalty: float) -> np.ndarray:
-    """The same fit with Spark ML, each cell being a positive and a negative weighted example."""
-    outcomes = F.array(
-        F.struct(F.lit(1.0).alias("label"), F.col("positives").alias("weight")),
-        F.struct(F.lit(0.0).alias("label"), F.expr("reviews - positives").alias("weight")),
-    )
-    encoder = CountVectorizerModel.from_vocabulary(names, inputCol="terms", outputCol="features")
-    regression = LogisticRegression(
-        weightCol="weight", regParam=2 * penalty, standardization=False, tol=1e-12, maxIter=1_000
+def _loss_with_derivatives(
+    design: DataFrame, beta: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """The logistic loss, its gradient and its Hessian, summed over the cells by Spark."""
+    coefficients, margin = F.lit(beta.tolist()), F.col("margin")
+    margins = F.aggregate("places", F.lit(0.0), lambda total, place: total + coefficients[place])
+    reviews, positives, predicted = F.col("reviews"), F.col("positives"), 1 / (1 + F.exp(-margin))
+    soft_plus = F.greatest(margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin)))
+    sums = (
+        design.withColumn("margin", margins)
+        .withColumn("row", F.explode("places"))
+        .withColumn("column", F.explode("places"))
+        .groupBy("row", "column")
+        .agg(
+            F.sum(reviews * soft_plus - positives * margin),
+            F.sum(reviews * predicted - positives),
+            F.sum(reviews * predicted * (1 - predicted)),
+        )
     )
-    examples = encoder.transform(cells.select("terms", F.inline(outcomes)))
-    return regression.fit(examples).coefficients.toArray()
+    rows, columns, *values = (each.to_numpy() for each in sums.toArrow().columns)
+    losses, slopes, curvature = matrices = np.zeros((3, len(beta), len(beta)))
+    matrices[:, rows, columns] = values
+    return losses[0, 0], slopes[:, 0], curvature

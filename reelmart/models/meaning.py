@@ -1,25 +1,14 @@
-"""What reviews talk about and which words are used alike, learned without labels."""
+"""Which words are used alike, learned without labels."""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from reelmart.functions.measures import ratio
 from reelmart.functions.text import POSITIVE_KEYWORDS, word_pairs
 from reelmart.operators.groups import top_rows, union_all
 from reelmart.operators.joins import lookup
-from reelmart.operators.parallel import spread
 from reelmart.operators.scratch import materialize
-from reelmart.operators.words import reviews_per_word, stop_list, with_words
-from reelmart.sources.schemas import DOUBLE, INT, LONG, STRING, no_rows, optional
-
-# Smaller batches than this make the updates of the topics too noisy.
-MIN_BATCH_REVIEWS = 2_000
-
-THEMES = optional(id_review=LONG, topic=INT, share=DOUBLE, leading_words=ArrayType(STRING))
+from reelmart.operators.words import stop_list
 
 
 def bare_words(text: Column) -> Column:
@@ -28,56 +17,6 @@ def bare_words(text: Column) -> Column:
     return F.regexp_extract_all(plain, F.lit(r"\p{L}+(?:\p{M}+\p{L}*|['‘’]\p{L}+)*+"), 0)
 
 
-def themes(
-    reviews: DataFrame,
-    stop_words: DataFrame,
-    topics: int = 10,
-    min_review_share: float = 0.0002,
-    max_review_share: float = 0.12,
-    iterations: int = 30,
-    passes: float = 1.5,
-) -> DataFrame:
-    """One row per review and topic: the topic's ``share`` of the review and its ``leading_words``.
-
-    This is latent Dirichlet allocation, trained online on random batches that add up to at least
-    ``passes`` times the reviews. A word in more than ``max_review_share`` of the reviews belongs to
-    no theme in particular, and one in less than ``min_review_share`` is too rare to tell. A
-    review's shares add up to 1; one without any modelled word gets equal shares.
-    """
-    spark = reviews.sparkSession
-    worded = with_words(reviews, stop_words, bare_words(F.col("review_str")))
-    texts = materialize(worded.select("id_review", "words"), "words")
-    total = texts.count()
-    fewest, most = (max(2, total * share) for share in (min_review_share, max_review_share))
-    modelled = reviews_per_word(texts).where(F.col("reviews").between(fewest, most))
-    # At most the mean words per review over min_review_share, for any number of reviews.
-    vocabulary = sorted(row.word for row in modelled.collect())
-    if not vocabulary:
-        return no_rows(spark, THEMES)
-
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    counts = encoder.transform(spread(texts))
-    model = LDA(
-        k=topics,
-        maxIter=iterations,
-        subsamplingRate=min(1.0, max(passes / iterations, MIN_BATCH_REVIEWS / total)),
-        learningOffset=1.0,
-        seed=0,
-    ).fit(counts)
-    leading = [
-        [vocabulary[index] for index in row.termIndices]
-        for row in sorted(model.describeTopics(10).collect())
-    ]
-    mix = vector_to_array("topicDistribution")
-    shares = F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(F.lit([1 / topics] * topics))
-    return (
-        model.transform(counts)
-        .withColumn("mix", mix)
-        .select("id_review", F.posexplode(shares).alias("topic", "share"))
-        .withColumn("leading_words", F.lit(leading)[F.col("topic")])
-    )
-
-
 def nearest_words(
     reviews: DataFrame,
     stop_words: DataFrame,

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.models import effects, imputation, meaning, segments, sentiment
+from reelmart.models import effects, imputation, meaning, segments, sentiment, topics
 from reelmart.operators.scratch import materialize, scratch_folder
 from reelmart.plans.pairs import read_pairs
 from reelmart.sources.tables import read_table
@@ -82,7 +82,7 @@ def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per review and each of ten topics. A review's shares add up to 1.
     """
-    return meaning.themes(read_reviews(spark, data_dir), read_table(spark, data_dir, "stop_words"))
+    return topics.themes(read_reviews(spark, data_dir), read_table(spark, data_dir, "stop_words"))
 
 
 def keyword_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,12 @@ The search goes level by level (Apriori): only frequent words can form a frequen
 frequent pairs a frequent triple. Spark's ``FPGrowth`` cannot be told to stop at three words, so
 one often-copied text of forty words would make it list a trillion sets.
 
-No review is expanded into its word combinations. A task turns a batch of reviews into one bitmap
-per word, counts a candidate by intersecting bitmaps, and leaves the adding up to Spark.
+No review is expanded into its word combinations. Each block of reviews becomes one bitmap per
+frequent word, of which there are at most 100 / ``min_percent`` times a review's mean words. A task
+counts sets by intersecting the bitmaps of one block, and Spark adds the blocks up.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -21,74 +21,79 @@ from reelmart.functions.measures import totals
 from reelmart.operators.scratch import materialize
 from reelmart.operators.words import reviews_per_word
 
+# A task counts at most about so many candidate triples, in one block.
+TRIPLES_PER_LANE = 10_000
+
+_COUNTS = pa.schema({"words": pa.list_(pa.string()), "reviews": pa.int64()})
+_COUNT_COLUMNS = "words array<string>, reviews long"
+
 
 def frequent_sets(reviews: DataFrame, min_percent: float = 5) -> DataFrame:
     """The sets that at least ``min_percent`` of the reviews contain, with support and lift."""
-    baskets = materialize(reviews.select(F.array_distinct("words").alias("words")), "baskets")
+    number = (F.monotonically_increasing_id() + 1).alias("number")
+    baskets = materialize(reviews.select(number, F.array_distinct("words").alias("words")), "sets")
     total = baskets.count()
     frequent = F.col("reviews") * 100 >= total * min_percent
+    singles = materialize(reviews_per_word(baskets).where(frequent), "singles")
+    bitmaps = materialize(
+        baskets.select("number", F.explode("words").alias("word"))
+        .join(singles, "word", "left_semi")
+        .groupBy(F.bitmap_bucket_number("number").alias("block"), "word")
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("bitmap")),
+        "bitmaps",
+    )
 
-    # At most 100 / min_percent times the mean words per review, for any number of reviews.
-    singles = sorted(reviews_per_word(baskets).where(frequent).collect())
-    supports = {word: count / total for word, count in singles}
-    vocabulary = list(supports)
+    def added_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("words").agg(*totals("reviews")).where(frequent)
 
-    pairs = materialize(_count_sets(baskets, vocabulary, None).where(frequent), "pairs")
-    partners = defaultdict(list)
-    for first, second in sorted(row.members for row in pairs.toLocalIterator()):
-        partners[first].append(second)
-    triples = _count_sets(baskets, vocabulary, dict(partners)).where(frequent)
+    pair_counts = bitmaps.groupBy("block").applyInArrow(_count_pairs, _COUNT_COLUMNS)
+    pairs = materialize(added_up(pair_counts), "pairs")
+    sets = pairs.union(added_up(_triple_counts(bitmaps, pairs)))
 
     support = F.col("reviews") / max(total, 1)
-    words, chances = F.lit(vocabulary), F.lit(list(supports.values()))
-    by_chance = F.aggregate("members", F.lit(1.0), lambda product, index: product * chances[index])
-    return pairs.union(triples).select(
-        F.transform("members", lambda index: words[index].cast("string")).alias("words"),
-        "reviews",
-        support.alias("support"),
-        (support / by_chance).alias("lift"),
+    return (
+        sets.withColumn("word", F.explode("words"))
+        .join(singles.select("word", support.alias("chance")), "word")
+        .groupBy("words", "reviews")
+        .agg(support.alias("support"), (support / F.product("chance")).alias("lift"))
     )
 
 
-def _count_sets(
-    baskets: DataFrame, vocabulary: list[str], partners: dict[int, list[int]] | None
-) -> DataFrame:
-    """Count all pairs of the vocabulary or, given each word's later ``partners``, their triples.
-
-    A set's ``members`` are its ascending positions in the vocabulary.
-    """
-
-    def candidates() -> Iterator[tuple[list[int], np.ndarray]]:
-        """Each prefix with the words that may complete it."""
-        if partners is None:
-            for first in range(len(vocabulary)):
-                yield [first], np.arange(first + 1, len(vocabulary))
-            return
-        for first, seconds in partners.items():
-            for second in filter(partners.__contains__, seconds):
-                yield [first, second], np.intersect1d(seconds, partners[second])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = pa.array(vocabulary, pa.string())
-        tallies = [(prefix, lasts, np.zeros(len(lasts), int)) for prefix, lasts in candidates()]
-        for batch in batches:
-            positions = pc.index_in(batch["words"].flatten(), known)
-            rows = pc.list_parent_indices(batch["words"]).filter(positions.is_valid())
-            has_word = np.zeros((len(vocabulary), batch.num_rows), dtype=bool)
-            has_word[positions.drop_null().to_numpy(), rows.to_numpy()] = True
-            bitmaps = np.packbits(has_word, axis=1)
-            for prefix, lasts, tally in tallies:
-                shared = np.bitwise_and.reduce(bitmaps[prefix]) & bitmaps[lasts]
-                tally += np.bitwise_count(shared).sum(axis=1, dtype=int)
-        members, counts = [], []
-        for prefix, lasts, tally in tallies:
-            members += [[*prefix, last] for last in lasts[tally > 0].tolist()]
-            counts += tally[tally > 0].tolist()
-        if members:
-            yield pa.record_batch({"members": members, "reviews": counts})
-
-    return (
-        baskets.mapInArrow(count, "members array<long>, reviews long")
-        .groupBy("members")
-        .agg(*totals("reviews"))
+def _triple_counts(bitmaps: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per block, the counts of the triples whose three pairs are all frequent."""
+    ends = pairs.select(F.col("words")[0], F.col("words")[1])
+    paths = ends.toDF("a", "b").join(ends.toDF("b", "c"), "b")
+    triples = paths.join(ends.toDF("a", "c"), ["a", "c"])
+    candidates = materialize(triples.select(F.array("a", "b", "c").alias("words")), "triples")
+    lanes = max(1, math.ceil(candidates.count() / TRIPLES_PER_LANE))
+    tiles = bitmaps.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    dealt = candidates.withColumn("lane", F.pmod(F.hash("words"), F.lit(lanes))).join(
+        materialize(tiles.select("block", "lane").distinct(), "tiles"), "lane"
     )
+    work = tiles.groupBy("block", "lane").cogroup(dealt.groupBy("block", "lane"))
+    return work.applyInArrow(_count_triples, _COUNT_COLUMNS)
+
+
+def _bits(block: pa.Table) -> np.ndarray:
+    return np.array([np.frombuffer(each, np.uint64) for each in block["bitmap"].to_pylist()])
+
+
+def _count_pairs(block: pa.Table) -> pa.Table:
+    block = block.sort_by("word")
+    words, bits, found = block["word"].to_pylist(), _bits(block), []
+    for first, word in enumerate(words):
+        counts = np.bitwise_count(bits[first] & bits[first + 1 :]).sum(axis=1, dtype=int)
+        met = np.flatnonzero(counts)
+        pairs = [[word, words[first + 1 + later]] for later in met]
+        found.append(pa.table([pairs, counts[met]], schema=_COUNTS))
+    return pa.concat_tables(found)
+
+
+def _count_triples(block: pa.Table, candidates: pa.Table) -> pa.Table:
+    triples, bits = candidates["words"].combine_chunks(), _bits(block)
+    # A word that the block lacks gets the last row, which is empty.
+    bits = np.vstack([bits, np.zeros_like(bits[:1])])
+    places = pc.index_in(triples.flatten(), block["word"].combine_chunks()).fill_null(-1)
+    first, second, third = places.to_numpy().reshape(-1, 3).T
+    counts = np.bitwise_count(bits[first] & bits[second] & bits[third]).sum(axis=1, dtype=int)
+    return pa.table({"words": triples, "reviews": counts})

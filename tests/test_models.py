@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelmart.models import effects, imputation, meaning, queries, segments, sentiment
+from reelmart.models import effects, imputation, meaning, queries, segments, sentiment, topics
 from reelmart.plans import sql
 from reelmart.plans.pairs import read_pairs
 from reelmart.sources.tables import read_table
@@ -78,13 +78,10 @@ def test_odds_ratios_leave_no_gradient(spark, any_data_dir):
     assert np.abs(design.T @ errors / len(rows) + 0.001 * coefficients).max() < 1e-10
 
 
-def test_the_distributed_fit_agrees_with_the_dense_one(spark, awkward_dir):
-    pairs = read_pairs(spark, awkward_dir)
-    dense, distributed = (
-        {row[:2]: row[3] for row in tuples(effects.odds_ratios(pairs, max_dense_cells=limit))}
-        for limit in (10_000, 0)
-    )
-    assert distributed == pytest.approx(dense, rel=1e-3)
+def test_more_members_than_a_newton_step_can_hold_are_refused(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(effects, "MAX_COEFFICIENTS", 5)
+    with pytest.raises(ValueError, match="more than 5 members"):
+        effects.odds_ratios(read_pairs(spark, awkward_dir))
 
 
 def test_odds_ratios_are_one_if_all_outcomes_agree(spark, awkward_dir):
@@ -155,7 +152,7 @@ def test_planted_themes_are_recovered(spark, stop_words):
     genres = [[genre + letter for letter in "abcdefghijkl"] for genre in ("space", "west", "crime")]
     texts = [", the ".join(draw.choices(genres[key % 3], k=12)) for key in range(300)] + [None]
     reviews = reviews_of(spark, texts)
-    rows = tuples(meaning.themes(reviews, stop_words, topics=3, max_review_share=1))
+    rows = tuples(topics.themes(reviews, stop_words, topics=3))
     mixes = defaultdict(list)
     for key, _, share, leading_words in rows:
         mixes[key].append((share, leading_words))
@@ -164,6 +161,29 @@ def test_planted_themes_are_recovered(spark, stop_words):
     assert all(set(max(mixes[key])[1]) <= set(genres[key % 3]) for key in range(300))
 
 
+def test_every_word_of_every_review_reaches_the_topic_fit(spark):
+    bags = spark.range(50_000).select(F.array(F.col("id").cast("int"), F.lit(0)).alias("slots"))
+    uses = topics.expected_counts(bags, np.ones((topics.SLOTS, 3), np.float32)).sum(axis=1)
+    assert np.allclose(uses[:50_000], [50_001] + [1] * 49_999, rtol=1e-4)
+
+
+def test_a_theme_in_a_third_of_the_reviews_is_found_by_default(spark, data_dir, tmp_path):
+    theme = [f"comet{letter}" for letter in "abcdefghijkl"]
+    reviews = read_table(spark, data_dir, "raw_reviews")
+    planted = F.when(F.col("id_review") % 3 == 0, " ".join(theme))
+    reviews = reviews.withColumn("review_str", F.concat_ws(" ", "review_str", planted))
+    reviews.write.parquet(str(tmp_path / "raw_reviews.parquet"))
+    read_table(spark, data_dir, "stop_words").write.parquet(str(tmp_path / "stop_words.parquet"))
+    found = queries.review_topics(spark, str(tmp_path)).select("leading_words").distinct()
+    assert any(set(words) <= set(theme) and len(words) == 10 for (words,) in tuples(found))
+
+
+def test_reviews_without_words_get_equal_shares(spark, stop_words):
+    rows = topics.themes(reviews_of(spark, [None]), stop_words, topics=2, passes=2)
+    assert_rows(rows, [(0, 0, 0.5, ()), (0, 1, 0.5, ())])
+    assert_rows(topics.themes(reviews_of(spark, []), stop_words, passes=2), [])
+
+
 def test_neighbors_of_the_keyword_are_praise_and_not_its_opposites(spark, data_dir):
     lifts = {row.word: row.lift for row in queries.keyword_neighbors(spark, data_dir).collect()}
     assert len(lifts) == 20
