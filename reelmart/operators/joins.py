@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from reelmart.operators.scratch import materialize
 
 HOT_KEY_ROWS = 2_000
-MAX_HOT_KEYS = 1_000
 LANES = 16
 COPIES_PER_CHUNK = 100_000
 
@@ -30,34 +29,38 @@ def multiplying_join(
     """An inner join in which a key may repeat on both sides.
 
     The output of such a key is the product of its row counts, and adaptive execution does not see
-    that coming from the small input. The heaviest keys of a sample therefore take a route that
-    spreads them over many tasks. The result is the same whichever keys the sample finds.
+    that coming from the small input. All keys that are heavy in a sample therefore take a route
+    that spreads them over many tasks. The result is the same whichever keys the sample finds.
     """
-    heavy = hot_keys(left.select(key).union(right.select(key)), hot_key_rows)
-    if not heavy:
+    hot = materialize(_hot_keys(left.select(key).union(right.select(key)), hot_key_rows), "hot")
+    if hot.isEmpty():
         return left.join(right, key)
-    hot = F.col(key).isin(heavy)
-    ordinary = left.where(~hot).join(right.where(~hot), key)
-    return ordinary.unionByName(_grid_join(left.where(hot), right.where(hot), key))
+    ordinary = left.join(hot, key, "left_anti").join(right.join(hot, key, "left_anti"), key)
+    spread = _grid_join(left.join(hot, key, "left_semi"), right.join(hot, key, "left_semi"), key)
+    return ordinary.unionByName(spread)
 
 
-def hot_keys(keys: DataFrame, min_rows: int = HOT_KEY_ROWS) -> list:
-    """The heaviest values of a single column that, by a sample, have at least ``min_rows`` rows."""
-    min_sampled = min(20, min_rows)
-    heaviest = (
-        keys.toDF("key")
-        .dropna()
-        .sample(min_sampled / min_rows, seed=0)
-        .groupBy("key")
-        .count()
-        .where(F.col("count") >= min_sampled)
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
+def repeat_rows(rows: DataFrame, copies: Column) -> DataFrame:
+    """Each row as often as the positive ``copies`` says, a huge number being shared among tasks."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    firsts = F.sequence(F.lit(1), copies, F.lit(COPIES_PER_CHUNK))
+    last = F.least(F.col("_first") + COPIES_PER_CHUNK - 1, copies)
+    return (
+        rows.withColumn("_first", F.explode(firsts))
+        .repartition(tasks, *rows.columns, "_first")
+        .withColumn("_copy", F.explode(F.sequence("_first", last)))
+        .select(rows.columns)
     )
-    return [row.key for row in heaviest.collect()]
 
 
-def grid_cells(rows: DataFrame, side: Literal["left", "right"]) -> Column:
+def _hot_keys(keys: DataFrame, min_rows: int) -> DataFrame:
+    """The values of a single column that, by a sample, have at least ``min_rows`` rows."""
+    min_sampled = min(20, min_rows)
+    counts = keys.dropna().sample(min_sampled / min_rows, seed=0).groupBy(keys.columns).count()
+    return counts.where(F.col("count") >= min_sampled).select(keys.columns)
+
+
+def _grid_cells(rows: DataFrame, side: Literal["left", "right"]) -> Column:
     """The cells of a square grid in which each row is to be joined, as an array.
 
     A left row gets one line of the grid and a right row one column, chosen by a hash of the row.
@@ -77,18 +80,11 @@ def _grid_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
         return (
             rows.groupBy(*rows.columns)
             .agg(F.count("*").alias(f"_{side}_copies"))
-            .withColumn("_cell", F.explode(grid_cells(rows, side)))
+            .withColumn("_cell", F.explode(_grid_cells(rows, side)))
             .repartition(tasks, *cell)
         )
 
     copies = F.col("_left_copies") * F.col("_right_copies")
     matches = deal(left, "left").join(deal(right, "right"), cell)
-    chunks = matches.withColumn(
-        "_first", F.explode(F.sequence(F.lit(1), copies, F.lit(COPIES_PER_CHUNK)))
-    )
-    last = F.least(F.col("_first") + COPIES_PER_CHUNK - 1, copies)
-    return (
-        chunks.repartition(tasks, *cell, "_first")
-        .withColumn("_copy", F.explode(F.sequence("_first", last)))
-        .select(key, *left.drop(key).columns, *right.drop(key).columns)
-    )
+    columns = [key, *left.drop(key).columns, *right.drop(key).columns]
+    return repeat_rows(matches, copies).select(columns)

@@ -1,6 +1,7 @@
 """Intermediate results that outlive the executors that computed them."""
 
 import tempfile
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from pathlib import Path
@@ -12,10 +13,13 @@ from reelmart.sources import files
 Store = Callable[[DataFrame], DataFrame]
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_PASSING_FOLDER = "reelmart.scratch.passingFolder"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
+    if passing := spark.conf.get(_PASSING_FOLDER, None):
+        return files.join(passing, f"{label}-{uuid.uuid4().hex}")
     return files.new_temporary_folder(spark, _shared_folder(spark), label)
 
 
@@ -46,6 +50,20 @@ def scratch_tables(spark: SparkSession, label: str) -> Iterator[Store]:
         yield store
 
 
+@contextmanager
+def passing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove all scratch data of the block when it ends, as a job that runs for ever must.
+
+    The session must not be used by other threads meanwhile. That of a streaming batch is not.
+    """
+    with files.temporary_folder(spark, _shared_folder(spark), "batch") as folder:
+        spark.conf.set(_PASSING_FOLDER, folder)
+        try:
+            yield
+        finally:
+            spark.conf.unset(_PASSING_FOLDER)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while several writes use them. Lost blocks are recomputed."""

@@ -96,6 +96,14 @@ def test_multiplying_join_equals_a_plain_join_whatever_is_hot(spark, monkeypatch
     assert_rows(joined, tuples(left.join(right, "account")))
 
 
+def test_every_one_of_thousands_of_hot_keys_is_spread(spark, scattered):
+    rows = spark.range(45_000).select((F.col("id") % 1_500).alias("key"), "id")
+    joined = joins.multiplying_join(rows, rows.toDF("key", "other"), "key", hot_key_rows=20)
+    placed = joined.withColumn("task", F.spark_partition_id())
+    per_key = placed.groupBy("key").agg(F.count("*"), F.count_distinct("task") > 1)
+    assert_rows(per_key, [(key, 900, True) for key in range(1_500)])
+
+
 def test_multiplying_join_spreads_the_copies_of_one_row(spark):
     copies = spark.range(2_000).select(F.floor(F.col("id") / 10**6).alias("key"))
     assert largest_task(joins.multiplying_join(copies, copies, "key")) < 2_000**2 / 3
