@@ -43,8 +43,3 @@ def index_of(header: Column, name: str) -> Column:
 def to_integer(value: Column) -> Column:
     """The number if the value is an optional minus and ASCII digits within 64 bits, else null."""
     return F.when(value.rlike(r"\A-?[0-9]+\z"), value.try_cast("long"))
-
-
-def is_bad_integer(value: Column) -> Column:
-    """Whether a value is present but is no integer."""
-    return value.isNotNull() & to_integer(value).isNull()

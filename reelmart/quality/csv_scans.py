@@ -4,13 +4,13 @@ All take lines (``file_id``, ``line_no``, ``line``) as ``csv_records.read_lines`
 has one row per record; that of a damaged record has null values and keeps the record's ``text``.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from reelmart.functions.csv_fields import index_of, is_bad_integer, to_integer, value_at
+from reelmart.functions.csv_fields import to_integer, value_at
 from reelmart.sources import csv_records
+from reelmart.sources.schemas import INT, LONG, STRING, optional
 from reelmart.sources.stored import StoredTable
 
 ACCEPTED = "accepted"
@@ -23,13 +23,13 @@ INFERRED_TYPES = ("int", "bigint", "double", "string")
 def scan_reviews(lines: DataFrame) -> DataFrame:
     """Review files with a header and one record per line."""
     records = csv_records.line_records(lines)
-    return _scan_by_header(records, ["cid", "review_str", "id_review"], ["cid", "id_review"])
+    return _scan_by_header(records, optional(cid=LONG, review_str=STRING, id_review=LONG))
 
 
 def scan_logs(lines: DataFrame, lines_per_block: int = csv_records.LINES_PER_BLOCK) -> DataFrame:
     """Log files with a header, whose records may span lines; see ``csv_records.quoted_records``."""
     records = csv_records.quoted_records(lines, lines_per_block).drop("sound")
-    return _scan_by_header(records, ["id_review", "log"], ["id_review"])
+    return _scan_by_header(records, optional(id_review=LONG, log=STRING))
 
 
 def scan_staged_logs(lines: DataFrame) -> DataFrame:
@@ -42,13 +42,23 @@ def scan_staged_logs(lines: DataFrame) -> DataFrame:
         "ip_address": F.when(width == 7, value_at(fields, 5)),
         "phone_number": value_at(fields, width - 1),
     }
-    return _with_status(_filled_lines(lines), values, ["log_id"], width.isin(6, 7))
+    columns = optional(**dict.fromkeys(values, STRING) | {"log_id": LONG})
+    records = _filled_lines(lines).withColumns(values)
+    return csv_records.with_status(records, columns, width.isin(6, 7))
 
 
 def scan_staged_reviews(lines: DataFrame) -> DataFrame:
-    """Headerless staged reviews of three integers."""
-    values = _by_position("user_id", "positive_review", "review_id")
-    return _with_status(_filled_lines(lines), values, list(values), F.size("fields") == 3)
+    """Headerless staged reviews: account, flag and review. A flag must be 0, 1 or empty."""
+    columns = optional(user_id=LONG, positive_review=INT, review_id=LONG)
+    records = _filled_lines(lines).withColumns(_by_position(*columns.names))
+    bad_flag = ~F.col("positive_review").isin(0, 1)
+    faults = {"status": F.lit("bad_flag"), "text": F.col("line")} | dict.fromkeys(columns.names)
+    checked = csv_records.with_status(
+        records.withColumn("line", F.col("text")), columns, F.size("fields") == 3
+    )
+    return checked.withColumns(
+        {name: F.when(bad_flag, value).otherwise(F.col(name)) for name, value in faults.items()}
+    ).drop("line")
 
 
 def write_scan(scan: DataFrame, folder: str) -> StoredTable:
@@ -103,44 +113,6 @@ def _by_position(*names: str) -> dict[str, Column]:
     return {name: value_at(F.col("fields"), index) for index, name in enumerate(names)}
 
 
-def _scan_by_header(records: DataFrame, names: Sequence[str], integers: Sequence[str]) -> DataFrame:
-    indexes = F.array(*(index_of(F.col("header"), name) for name in names))
-    layouts = csv_records.headers(records).select(
-        "file_id",
-        "header_line",
-        F.size("header").alias("width"),
-        F.when(F.forall(indexes, F.isnotnull), indexes).alias("indexes"),
-    )
-    return _with_status(
-        csv_records.below_header(records, layouts),
-        {name: value_at(F.col("fields"), F.col("indexes")[no]) for no, name in enumerate(names)},
-        integers,
-        right_width=F.size("fields") == F.col("width"),
-        bad_header=F.col("indexes").isNull(),
-    ).drop("header_line", "width", "indexes")
-
-
-def _with_status(
-    records: DataFrame,
-    values: dict[str, Column],
-    integers: Sequence[str],
-    right_width: Column,
-    bad_header: Column | bool = False,
-) -> DataFrame:
-    """Give each record its ``status``: its first fault, or ``ok``."""
-    status = (
-        F.when(F.lit(bad_header), "bad_header")
-        .when(F.col("fields").isNull(), "bad_quotes")
-        .when(~right_width, "bad_width")
-    )
-    for name in integers:
-        status = status.when(is_bad_integer(F.col(name)), "bad_number")
-    ok = F.col("status") == "ok"
-    typed = {name: to_integer(F.col(name)) if name in integers else F.col(name) for name in values}
-    return (
-        records.withColumns(values)
-        .withColumn("status", status.otherwise("ok"))
-        .withColumns({name: F.when(ok, value) for name, value in typed.items()})
-        .withColumn("text", F.when(~ok, F.col("text")))
-        .drop("fields")
-    )
+def _scan_by_header(records: DataFrame, columns: StructType) -> DataFrame:
+    layouts = csv_records.layouts(records, columns.names)
+    return csv_records.check_by_header(records, layouts, columns)

@@ -51,6 +51,18 @@ def scan_staged_logs_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan.read([csv_scans.ACCEPTED]).drop("status", "text")
 
 
+def scan_staged_reviews_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of the headerless staged review files with its status; bad ones are quarantined.
+
+    One row per non-empty line. ``status`` is the first of bad_quotes, bad_width, bad_number and
+    bad_flag that applies, or ok. A line that is ok has its values, and any other its ``text``.
+    """
+    lines = read_table(spark, data_dir, "staged_review_lines")
+    values = ["user_id", "positive_review", "review_id"]
+    scan = _stored(csv_scans.scan_staged_reviews(lines))
+    return scan.read().select("file_id", "line_no", "status", *values, "text")
+
+
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types of each delivered file, to see where layouts and types drift.
 

@@ -70,6 +70,24 @@ SELECT file_id, line_no, line_count,
 FROM body
 """
 
+STAGED_REVIEW_LINES = f"""
+SELECT file_id, line_no,
+    CASE WHEN cells IS NULL THEN 'bad_quotes'
+        WHEN len(cells) <> 3 THEN 'bad_width'
+        WHEN NOT ({_fits("cells[1]")} AND {_fits("cells[2]", "INT")} AND {_fits("cells[3]")})
+            THEN 'bad_number'
+        WHEN cells[2]::INT NOT IN (0, 1) THEN 'bad_flag'
+        ELSE 'ok' END AS status,
+    CASE WHEN status = 'ok' THEN cells[1] END::BIGINT AS user_id,
+    CASE WHEN status = 'ok' THEN cells[2] END::INT AS positive_review,
+    CASE WHEN status = 'ok' THEN cells[3] END::BIGINT AS review_id,
+    CASE WHEN status <> 'ok' THEN line END AS text
+FROM (
+    SELECT *, list_transform({_FIELDS}, lambda cell: nullif(cell, '')) AS cells
+    FROM staged_review_lines WHERE line <> ''
+)
+"""
+
 STAGED_LOG_LINES = f"""
 SELECT file_id, line_no, cells[1]::BIGINT AS log_id, cells[2] AS log_date, cells[3] AS device,
     cells[4] AS location, cells[5] AS os, if(len(cells) = 7, cells[6], NULL) AS ip_address,

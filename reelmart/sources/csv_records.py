@@ -1,17 +1,19 @@
 """CSV records from numbered lines, in parallel even within one file.
 
 *Lines* have the columns ``file_id``, ``line_no`` and ``line``. *Records* have ``file_id``, the
-``line_no`` of their first line and ``text``.
+``line_no`` of their first line and ``text``. Lines from files also tell in ``crlf`` whether they
+ended with a carriage return before the line feed.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructType
 
-from reelmart.functions.csv_fields import split_fields, well_quoted
+from reelmart.functions.csv_fields import index_of, split_fields, to_integer, value_at, well_quoted
 from reelmart.operators.joins import lookup
 from reelmart.operators.scratch import materialize
 
@@ -21,14 +23,17 @@ LINES_PER_BLOCK = 50_000
 def read_lines(spark: SparkSession, paths: list[str], count_turns: bool = False) -> DataFrame:
     """Read text files as lines numbered from 1. ``file_id`` is the file's URI.
 
-    With ``count_turns``, the lines also carry the running count that ``quoted_records`` needs. It
-    is taken while they are still in file order, which saves sorting them again.
+    With ``count_turns``, the lines also carry the running count of ``with_turns``. It is
+    taken while they are still in file order, which saves sorting them again.
     """
-    lines = spark.read.text(paths, recursiveFileLookup=True).select(
+    value = F.col("value")
+    crlf = value.endswith("\r")
+    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").alias("line"),
+        F.when(crlf, F.left(value, F.length(value) - 1)).otherwise(value).alias("line"),
+        crlf.alias("crlf"),
     )
     steps = {"line_no": F.lit(1)}
     if count_turns:
@@ -37,6 +42,22 @@ def read_lines(spark: SparkSession, paths: list[str], count_turns: bool = False)
     return _continue_across_splits(materialize(lines, "lines"), steps)
 
 
+def with_turns(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
+    """The lines with ``turns``, 1 for an odd number of quotes, and its sum ``so_far`` in the file."""
+    if "so_far" in lines.columns:
+        return lines
+    return materialize(_count_turns(lines, lines_per_block), "quotes")
+
+
+def joined_lines(lines: DataFrame) -> Column:
+    """The aggregate that joins a group of these lines in order, by the line ends that they had."""
+    crlf = F.col("crlf") if "crlf" in lines.columns else F.lit(False)
+    end = F.when(crlf, "\r\n").otherwise("\n")
+    ended = F.sort_array(F.collect_list(F.struct("line_no", F.concat("line", end).alias("line"))))
+    text = F.array_join(ended["line"], "")
+    return F.left(text, F.length(text) - F.max_by(F.length(end), "line_no"))
+
+
 def line_records(lines: DataFrame) -> DataFrame:
     """Take each line as a record. ``fields`` is null if its quoting is broken."""
     line = F.col("line")
@@ -51,9 +72,7 @@ def quoted_records(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) ->
     can make a broken record of the whole rest of a file. Its text therefore comes in several rows,
     with ``piece`` counting from 0; a sound record is always one piece.
     """
-    if "so_far" not in lines.columns:
-        lines = materialize(_count_turns(lines, lines_per_block), "quotes")
-    so_far = F.col("so_far")
+    lines, so_far = with_turns(lines, lines_per_block), F.col("so_far")
     starts_open, ends_open = (so_far - F.col("turns")) % 2 == 1, so_far % 2 == 1
     single = line_records(lines.where(~starts_open & ~ends_open)).withColumns(
         {"line_count": F.lit(1), "piece": F.lit(0), "sound": well_quoted(F.col("text"))}
@@ -69,7 +88,9 @@ def headers(records: DataFrame) -> DataFrame:
 
     The result is stored, so that Spark can decide by its size whether to broadcast it.
     """
-    first = records.groupBy("file_id").agg(F.min(F.struct("line_no", "text")).alias("first"))
+    starts = records.groupBy("file_id").agg(F.min("line_no").alias("line_no"))
+    early = records.where(F.col("line_no") <= starts.agg(F.max("line_no")).scalar())
+    first = early.groupBy("file_id").agg(F.min(F.struct("line_no", "text")).alias("first"))
     return materialize(
         first.select(
             "file_id",
@@ -80,6 +101,57 @@ def headers(records: DataFrame) -> DataFrame:
     )
 
 
+def layouts(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Per file: its ``header_line``, its ``width`` and the ``indexes`` of the named columns.
+
+    These are null unless the header names each exactly once.
+    """
+    indexes = F.array(*(index_of(F.col("header"), name) for name in names))
+    return headers(records).select(
+        "file_id",
+        "header_line",
+        F.size("header").alias("width"),
+        F.when(F.forall(indexes, F.isnotnull), indexes).alias("indexes"),
+    )
+
+
+def check_by_header(records: DataFrame, layouts: DataFrame, columns: StructType) -> DataFrame:
+    """The records below the headers, checked against their file's layout; see ``with_status``."""
+    values = [value_at(F.col("fields"), F.col("indexes")[no]) for no in range(len(columns))]
+    return with_status(
+        below_header(records, layouts).withColumns(dict(zip(columns.names, values, strict=True))),
+        columns,
+        right_width=F.size("fields") == F.col("width"),
+        bad_header=F.col("indexes").isNull(),
+    ).drop("header_line", "width", "indexes")
+
+
+def with_status(
+    records: DataFrame, columns: StructType, right_width: Column, bad_header: Column | bool = False
+) -> DataFrame:
+    """Give each record, which has the ``columns`` as text, its ``status``: its first fault or ok.
+
+    A record that is ok gets typed values. Any other gets nulls and keeps its ``text``.
+    """
+    typed = {name: F.col(name) for name in columns.names}
+    status = (
+        F.when(F.lit(bad_header), "bad_header")
+        .when(F.col("fields").isNull(), "bad_quotes")
+        .when(~right_width, "bad_width")
+    )
+    for name in columns.names:
+        if isinstance(columns[name].dataType, IntegralType):
+            typed[name] = to_integer(F.col(name)).try_cast(columns[name].dataType)
+            status = status.when(F.isnotnull(name) & typed[name].isNull(), "bad_number")
+    ok = F.col("status") == "ok"
+    return (
+        records.withColumn("status", status.otherwise("ok"))
+        .withColumns({name: F.when(ok, value) for name, value in typed.items()})
+        .withColumn("text", F.when(~ok, F.col("text")))
+        .drop("fields")
+    )
+
+
 def below_header(records: DataFrame, layouts: DataFrame) -> DataFrame:
     """The non-empty records after each file's header, with columns selected from ``headers``."""
     filled = records.where(F.col("text") != "")
@@ -134,7 +206,7 @@ def _count_turns(lines: DataFrame, lines_per_block: int) -> DataFrame:
     The sum runs within blocks of lines and starts from the earlier blocks' total.
     """
     block = F.floor(F.col("line_no") / lines_per_block).alias("block")
-    blocked = lines.select("file_id", "line_no", "line", _turns().alias("turns"), block)
+    blocked = lines.select("*", _turns().alias("turns"), block)
     starts = (
         blocked.groupBy("file_id", "block")
         .agg(F.sum("turns").alias("turns"))
@@ -159,11 +231,10 @@ def _join_spans(lines: DataFrame, lines_per_piece: int) -> DataFrame:
     )
     offset = F.col("line_no") - F.col("first_line")
     piece = F.when(F.col("sound"), 0).otherwise(F.floor(offset / lines_per_piece))
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
     return (
         lookup(lines, spans, ["file_id", "span"])
         .groupBy("file_id", "first_line", "line_count", "sound", piece.alias("piece"))
-        .agg(F.array_join(in_order, "\n").alias("text"))
+        .agg(joined_lines(lines).alias("text"))
         .withColumn("fields", F.when(F.col("sound"), split_fields(F.col("text"))))
         .withColumnRenamed("first_line", "line_no")
     )

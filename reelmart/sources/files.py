@@ -2,18 +2,18 @@
 
 import posixpath
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
-MAX_OPEN_FILES = 64
-
 join = posixpath.join
 
+# The random names that this run has given to folders. It removes nothing outside of them.
+_OWN_NAMES: set[str] = set()
+
 
 class Entry(NamedTuple):
     """A file or folder in a listing."""
@@ -82,37 +82,19 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def read_first_lines(spark: SparkSession, paths: Sequence[str]) -> list[str]:
-    """The first non-blank line of each UTF-8 file, or an empty one. Files may be compressed."""
-    if not paths:
-        return []
-    system, _ = _resolve(spark, paths[0])
-    codecs = _java(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")(system.getConf())
-    to_location = _java(spark, "org.apache.hadoop.fs.Path")
-    decode = _java(spark, "java.io.InputStreamReader")
-    by_line = _java(spark, "java.io.BufferedReader")
-
-    def first_line(path: str) -> str:
-        location = to_location(path)
-        codec, stream = codecs.getCodec(location), system.open(location)
-        if codec is not None:
-            stream = codec.createInputStream(stream)
-        with closing(by_line(decode(stream, "UTF-8"))) as reader:
-            filled = (line for line in iter(reader.readLine, None) if line.strip())
-            return next(filled, "").removeprefix("\N{BYTE ORDER MARK}")
-
-    # On an object store, opening a file is mostly waiting.
-    with ThreadPoolExecutor(min(MAX_OPEN_FILES, 1 + len(paths) // MAX_OPEN_FILES)) as pool:
-        return list(pool.map(first_line, paths))
-
-
 def create_once(spark: SparkSession, path: str, text: str) -> None:
     """Make a small file appear whole or not at all. Raises if it is already there."""
-    system, location = _resolve(spark, path)
-    _, draft = _resolve(spark, f"{path}.{uuid.uuid4().hex}.draft")
-    with closing(system.create(draft, False)) as stream:
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    system, location = _resolve(spark, draft)
+    with closing(system.create(location, False)) as stream:
         stream.write(text.encode())
-    if system.exists(location) or not system.rename(draft, location):
+    publish(spark, draft, path)
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its final name. Raises if that is taken."""
+    system, location = _resolve(spark, path)
+    if system.exists(location) or not system.rename(_resolve(spark, draft)[1], location):
         raise FileExistsError(path)
 
 
@@ -122,6 +104,25 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def own_name(label: str) -> str:
+    """A new random name for a folder that this run is about to write, and may later remove."""
+    name = f"{label}-{uuid.uuid4().hex[:16]}"
+    _OWN_NAMES.add(name)
+    return name
+
+
+def remove_own(spark: SparkSession, paths: Iterable[str]) -> list[str]:
+    """Remove those of the folders that this run wrote under an ``own_name``. Returns the others."""
+    others = []
+    for path in paths:
+        if _OWN_NAMES.isdisjoint(path.split("/")[-2:]):
+            others.append(path)
+        else:
+            system, location = _resolve(spark, path)
+            system.delete(location, True)
+    return others
+
+
 def new_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Make a folder with a new random name. It is removed when the Spark application ends."""
     path = join(parent, f"{label}-{uuid.uuid4().hex}")

@@ -2,36 +2,41 @@
 
 A landing folder holds one subfolder per day, such as ``ingest_date=2023-01-31``. Files are
 comma-separated and have a header; quoted values may span lines and double their inner quotes.
+Files of every size are read in parallel and checked by the rule of ``intake.checked_records``.
 """
 
-import csv
+import copy
 import hashlib
 import logging
+import uuid
 from collections import defaultdict
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Sequence
 from datetime import date
-from urllib.parse import unquote
+from typing import Protocol, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from reelmart.operators.groups import union_all
+from reelmart.operators.scratch import materialize
 from reelmart.sources import csv_records, files
-from reelmart.sources.schemas import STRING, no_rows
+from reelmart.sources.intake import checked_records
+from reelmart.sources.schemas import no_rows
 
-# Without the second option, Spark takes NUL for an escape character and drops it.
-_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-CSV_OPTIONS = {"header": "true", "multiLine": "true", "enforceSchema": "false", **_QUOTING}
+_DAY_PREFIX = "ingest_date="
 
-# A file is large or not in relation to a core's even share of the delivery, which is at least this.
-MIN_SHARE_BYTES = 4 << 20
-# Reading one file in parallel takes extra passes. They pay only for a file that has this size, and
-# this many shares.
-MIN_SPLIT_BYTES = 1 << 30
-SPLIT_COST_FACTOR = 8
 
-_DAY_PREFIX = "ingest_date="
+class Delivery(Protocol):
+    """What the staging jobs take in."""
+
+    spark: SparkSession
+    days: Sequence[date]
+
+    def fingerprint(self, day: date) -> str:
+        """A value that changes whenever that day's files may have."""
+
+    def scan(self, days: Collection[date]) -> DataFrame:
+        """The records and damaged lines of some of the days, with their ``ingest_date``."""
 
 
 class Landing:
@@ -46,7 +51,6 @@ class Landing:
         if not files.exists(spark, path):
             raise FileNotFoundError(f"no delivery at {path}")
         self.spark = spark
-        self.path = path
         self.schema = schema
         self.ingest_date = ingest_date
         self.files = _files_by_day(spark, path, ingest_date)
@@ -55,90 +59,66 @@ class Landing:
     def days(self) -> list[date]:
         return sorted(self.files)
 
+    def between(self, first_day: date, last_day: date) -> Self:
+        """Only the deliveries of a range of days, both ends included."""
+        chosen = copy.copy(self)
+        chosen.files = {day: self.files[day] for day in self.files if first_day <= day <= last_day}
+        return chosen
+
     def fingerprint(self, day: date) -> str:
         """A value that changes whenever a file of that day is added or uploaded again."""
         return hashlib.sha256(repr(self.files[day]).encode()).hexdigest()[:16]
 
-    def read(
-        self, days: Collection[date] | None = None, split_above: int | None = None
-    ) -> DataFrame:
-        """The rows of the given days, or of all. Columns are found by their names in the header.
-
-        Spark reads a file with multi-line values in a single task. The rows of a large file are
-        therefore dealt out to more tasks for the work that follows, and a file of more than
-        ``split_above`` bytes is itself read in parallel.
-        """
-        days = self.days if days is None else days
-        entries = [entry for day in days for entry in self.files[day]]
-        cores = self.spark.sparkContext.defaultParallelism
-        share = max(MIN_SHARE_BYTES, sum(entry.size for entry in entries) // cores)
-        if split_above is None:
-            split_above = max(MIN_SPLIT_BYTES, SPLIT_COST_FACTOR * share)
-
-        alike = defaultdict(list)
-        headers = files.read_first_lines(self.spark, [entry.path for entry in entries])
-        for entry, header in zip(entries, headers, strict=True):
-            if header:
-                alike[header, entry.size > 2 * share, entry.size > split_above].append(entry)
-
-        frames = []
-        for (header, large, huge), group in alike.items():
-            read = self._read_split if huge else self._read_whole
-            rows = read([entry.path for entry in group], self._file_schema(header))
-            if large and not huge:
-                rows = rows.repartition(sum(entry.size for entry in group) // share)
-            frames.append(rows)
-        return union_all(frames) if frames else no_rows(self.spark, self.schema)
-
-    def read_stream(self, options: Mapping[str, str]) -> DataFrame:
-        """The rows of all files, present and future, as a stream.
-
-        A stream has one layout: that of the newest file, or the declared one if there is none yet.
-        A file with another header stops the stream rather than being misread.
-        """
-        newest = [entry.path for day in self.days[-1:] for entry in self.files[day] if entry.size]
-        declared = ",".join(name for name in self.schema.names if name != "ingest_date")
-        header = "".join(files.read_first_lines(self.spark, newest[-1:])) or declared
-        reader = self.spark.readStream.options(recursiveFileLookup="true", **CSV_OPTIONS, **options)
-        rows = reader.csv(self.path, self._file_schema(header))
-        return self._dated(rows, F.col("_metadata.file_path"))
-
-    def _file_schema(self, header: str) -> StructType:
-        """The declared columns where this header has them, and any others as text."""
-        names = next(csv.reader([header.lower()]))
-        declared = {field.name: field for field in self.schema if field.name != "ingest_date"}
-        if any(names.count(name) != 1 for name in declared):
-            raise ValueError(f"header {header!r} does not name each of {list(declared)} once")
-        return StructType([declared.get(name, StructField(name, STRING)) for name in names])
-
-    def _read_whole(self, paths: list[str], schema: StructType) -> DataFrame:
-        rows = self.spark.read.options(**CSV_OPTIONS).csv(paths, schema)
-        return self._dated(rows, F.col("_metadata.file_path"))
-
-    def _read_split(self, paths: list[str], schema: StructType) -> DataFrame:
-        """Find record ends by counting quotes. That is exact only in files with sound quoting."""
-        lines = csv_records.read_lines(self.spark, paths, count_turns=True)
-        records = csv_records.quoted_records(lines)
-        is_header, is_empty = F.col("line_no") == 1, F.col("text") == ""
-        broken = records.where(~F.col("sound") | (is_header & is_empty))
-        damaged = [row.file_id for row in broken.select("file_id").distinct().collect()]
-        parsed = records.where(~is_header & ~is_empty & ~F.col("file_id").isin(damaged)).select(
-            "file_id", F.from_csv("text", schema.toDDL(), _QUOTING).alias("record")
-        )
-        values = parsed.select(F.col("file_id").alias("_file"), "record.*")
-        rows = self._dated(values, F.col("_file"))
-        if damaged:
-            logging.getLogger(__name__).warning("damaged files are read in one task: %s", damaged)
-            return rows.union(self._read_whole([unquote(uri) for uri in damaged], schema))
-        return rows
-
-    def _dated(self, rows: DataFrame, file_path: Column) -> DataFrame:
-        if self.ingest_date:
-            day = F.lit(self.ingest_date)
-        else:
-            folder = F.substring_index(F.substring_index(file_path, "/", -2), "/", 1)
-            day = F.substring_index(folder, "=", -1).cast("date")
-        return rows.withColumn("ingest_date", day).select(self.schema.names)
+    def scan(self, days: Collection[date]) -> DataFrame:
+        """The records and damaged lines of one or more days; see ``scan_files``."""
+        paths = [entry.path for day in days for entry in self.files[day]]
+        return scan_files(self.spark, paths, self.schema, self.ingest_date)
+
+    def read(self) -> DataFrame:
+        """The valid records of all days, for analysis. The number of damaged lines is logged."""
+        if not self.days:
+            return no_rows(self.spark, self.schema)
+        scanned, valid = materialize(self.scan(self.days), "delivered"), F.col("status") == "ok"
+        if damaged := scanned.where(~valid).count():
+            logging.getLogger(__name__).warning("%d damaged lines are left out", damaged)
+        return scanned.where(valid).select(self.schema.names)
+
+
+class DeliveredLines:
+    """One day's files of a feed that come as a table of ``file_id``, ``line_no`` and ``line``."""
+
+    def __init__(self, lines: DataFrame, schema: StructType, ingest_date: date):
+        self.spark = lines.sparkSession
+        self.lines = lines
+        self.schema = schema
+        self.days = [ingest_date]
+
+    def fingerprint(self, day: date) -> str:
+        """Always a new value, as nothing short of reading the lines tells whether they changed."""
+        return uuid.uuid4().hex
+
+    def scan(self, days: Collection[date]) -> DataFrame:
+        """The records and damaged lines of the one day."""
+        return _dated_records(self.lines, self.schema, F.lit(self.days[0]))
+
+
+def day_folder(path: str, day: date) -> str:
+    """Where a landing folder takes the files of a day."""
+    return files.join(path, f"{_DAY_PREFIX}{day}")
+
+
+def scan_files(
+    spark: SparkSession, paths: list[str], schema: StructType, ingest_date: date | None = None
+) -> DataFrame:
+    """The checked records of CSV files, dated by their folders unless ``ingest_date`` is given."""
+    folder = F.substring_index(F.substring_index("file_id", "/", -2), "/", 1)
+    day = F.lit(ingest_date) if ingest_date else F.substring_index(folder, "=", -1).cast("date")
+    return _dated_records(csv_records.read_lines(spark, paths, count_turns=True), schema, day)
+
+
+def _dated_records(lines: DataFrame, schema: StructType, day: Column) -> DataFrame:
+    delivered = StructType([field for field in schema if field.name != "ingest_date"])
+    return checked_records(lines, delivered).withColumn("ingest_date", day)
 
 
 def _files_by_day(

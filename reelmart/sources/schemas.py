@@ -54,6 +54,15 @@ INPUT_TABLES = {
     "staged_logs": STAGED_LOGS,
     "review_labels": optional(id_review=LONG, liked=INT, held_out=BOOLEAN),
     "csv_lines": optional(file_id=LONG, line_no=LONG, feed=STRING, line=STRING),
+    "staged_review_lines": optional(file_id=LONG, line_no=LONG, line=STRING),
+    "events": optional(
+        event_id=LONG,
+        ts=TimestampNTZType(),
+        user_id=LONG,
+        event_type=STRING,
+        value=DOUBLE,
+        props=STRING,
+    ),
     "uploads": optional(
         upload_id=LONG, object_name=STRING, uploaded_at=TimestampNTZType(), size_bytes=LONG
     ),

@@ -8,12 +8,14 @@ the table's folders::
     table/write-0000000002-b07e5a44/part=2023-01-02/*.parquet
 
 Readers follow the last manifest, so they never see half-written output, and a job may replace
-the table that it is reading. Nothing is deleted; ``unused_folders`` names what may be.
+the table that it is reading. A write deletes nothing; ``clean_up`` frees what it superseded.
 """
 
 import json
-import uuid
+import time
 from collections.abc import Callable, Collection, Mapping, Sequence
+from datetime import timedelta
+from itertools import pairwise
 from operator import ne
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,7 +43,8 @@ class Manifest:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        last = files.last_match(spark, files.join(root, "_manifests", "*.json"))
+        self.pattern = files.join(root, "_manifests", "*.json")
+        last = files.last_match(spark, self.pattern)
         state = json.loads(files.read_text(spark, last)) if last else {}
         self.exists = last is not None
         self.number: int = state.get("number", -1)
@@ -60,7 +63,7 @@ class Manifest:
     def new_folder(self) -> str:
         """A name, relative to the root, for the output of the next write."""
         self.claim()
-        return f"write-{self.number + 1:010d}-{uuid.uuid4().hex[:8]}"
+        return files.own_name(f"write-{self.number + 1:010d}")
 
     def check_columns(self, schema: StructType) -> None:
         """Raise ``ValueError`` if this is another table. Columns may only be added at the end."""
@@ -72,6 +75,8 @@ class Manifest:
         number, all_marks = self.number + 1, self.marks | dict(marks or {})
         columns = self.columns and self.columns.jsonValue()
         state = {"number": number, "columns": columns, "parts": parts, "marks": all_marks}
+        before, after = set(self.folders()), set().union(*parts.values())
+        state["appended"] = sorted(after - before) if before <= after else []
         path = files.join(self.root, "_manifests", f"{number:010d}.json")
         files.create_once(self.spark, path, json.dumps(state, sort_keys=True))
         self.exists, self.number, self.parts, self.marks = True, number, parts, all_marks
@@ -103,9 +108,28 @@ class Manifest:
         reader = self.spark.read.schema(schema)
         return union_all(reader.parquet(*paths) for paths in groups if paths)
 
-    def unused_folders(self) -> list[str]:
-        """Output of replaced and failed writes. A write still in progress is not listed."""
-        used = set(self.folders())
+    def check_division(self, division: str) -> None:
+        """Note how the parts are named, or raise ``ValueError`` if they are named another way."""
+        if self.marks.setdefault("division", division) != division:
+            raise ValueError(f"{self.root} is divided by {self.marks['division']}, not {division}")
+
+    def clean_up(self, retention: timedelta) -> list[str]:
+        """Remove the ``unused_folders`` that this run wrote, and return those of earlier runs.
+
+        Linked data and other people's files are never among them.
+        """
+        return files.remove_own(self.spark, self.unused_folders(retention))
+
+    def unused_folders(self, retention: timedelta = timedelta(0)) -> list[str]:
+        """Output of failed writes, and of those replaced at least ``retention`` ago.
+
+        Allow as long as the slowest reader takes. A write still in progress is not listed.
+        """
+        used, oldest = set(self.folders()), (time.time() - retention.total_seconds()) * 1000
+        for earlier, later in pairwise(files.list_matches(self.spark, self.pattern)):
+            if retention and later.modified > oldest:
+                state = json.loads(files.read_text(self.spark, earlier.path))
+                used.update(*state["parts"].values())
         partly_used = {folder.split("/")[0] for folder in used}
         in_progress = f"write-{self.number + 1:010d}"
         unused = []
@@ -183,26 +207,17 @@ class StoredTable:
         self.manifest.claim()
         self._publish({part: files.qualify(self.spark, path)}, (), marks)
 
-    def upsert(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        delete: Column | None = None,
-        insert: Column | None = None,
-    ) -> None:
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Put ``rows`` in place of the stored rows with the same keys, nulls being equal.
 
-        A row for which ``delete`` holds only removes its key. One for which ``insert`` holds is
-        known to have a new key. The keys must determine the part, and only the parts of the other
-        rows are read and rewritten. ``rows`` is read more than once, so it should be stored.
+        The keys must determine the part, and only the parts of the rows are read and rewritten.
+        ``rows`` is read more than once, so it should be stored.
         """
-        existing = rows if insert is None else rows.where(~insert)
-        parts = self.parts_of(existing)
+        parts = self.parts_of(rows)
         stored = self.read(parts).alias("stored")
         same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"new.{key}")) for key in keys]
-        kept = stored.join(existing.select(*keys).alias("new"), same_key, "left_anti")
-        added = rows if delete is None else rows.where(~delete)
-        self.replace(kept.unionByName(added.select(self.schema.names)), parts)
+        kept = stored.join(rows.select(*keys).alias("new"), same_key, "left_anti")
+        self.replace(kept.unionByName(rows.select(self.schema.names)), parts)
 
     def compact(self, reduce: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Rewrite the parts that many appends have scattered, optionally reducing their rows."""

@@ -63,9 +63,11 @@ def write_tables(folder: Path, seed: int = 0) -> None:
         "stop_words": [(word,) for word in STOP_WORDS],
         "dataset_files": _dataset_files(),
         "schema_files": _schema_files(),
+        "staged_review_lines": _staged_review_lines(Random(seed)),
+        "events": _events(Random(seed)),
     }
     for name, rows in tables.items():
-        if name.startswith(("raw", "staged", "uploads")):
+        if name.startswith(("raw", "staged_reviews", "staged_logs", "uploads", "events")):
             rows = rows + draw.choices(rows, k=len(rows) // 5)
         draw.shuffle(rows)
         pq.write_table(arrow_table(INPUT_TABLES[name], rows), folder / f"{name}.parquet")
@@ -157,12 +159,28 @@ def _csv_lines(draw: Random) -> list[tuple]:
     return rows
 
 
+def _staged_review_lines(draw: Random) -> list[tuple]:
+    cells = CSV_CELLS + ["0", "1"] * 20
+    widths = [3] * 8 + [0, 2, 4]
+    return [(no % 3, no, ",".join(draw.choices(cells, k=draw.choice(widths)))) for no in range(300)]
+
+
+def _events(draw: Random) -> list[tuple]:
+    edges = [datetime(2024, 1, 10, 6, 30), datetime(2024, 1, 12, 18, 15), datetime(2024, 1, 11)]
+    # The first hour of this day was skipped in the time zone that some tests run in.
+    times = [None, datetime(2018, 11, 4, 0, 30)]
+    times += [edge + timedelta(microseconds=shift) for edge in edges for shift in (-1, 0, 10**10)]
+    kinds = ["error", "Error", "click", None]
+    return [(key, draw.choice(times), 1, draw.choice(kinds), None, None) for key in range(100)]
+
+
 def _dataset_files() -> list[tuple]:
     def table(name: str | None, schema: str, **settings: object) -> dict:
         return {"tableId": name, "tableSchemaPath": schema, **settings}
 
     by_month = {"partitionType": "MONTH", "partitionField": "day", "expirationMs": 10**10}
     monthly = table("visits", "ok", **by_month)
+    hourly = table("hourly", "cases", partitionType="HOUR", requirePartitionFilter=True)
     faulty = [table(name, name) for name in ("lost", "cut", "empty", "twice", "nameless", "exotic")]
     mart = {"datasetId": "mart", "datasetRegion": "EU", "tables": [monthly, table("visits", "cut")]}
     others = [
@@ -170,6 +188,8 @@ def _dataset_files() -> list[tuple]:
         {"datasetId": "desk", "tables": [table("tags", "ok", clustering=["id", "day"])]},
         {"tables": [table("orphan", "ok", clustering=[]), table("orphan", "ok")]},
         {"datasetId": "bare"},
+        {"datasetId": "Mart", "tables": [table(name, "cases") for name in ("ok", "OK", "a-b")]},
+        {"datasetId": "a b", "tables": [hourly, table("weekly", "ok", partitionType="WEEK")]},
     ]
     return [
         ("a", json.dumps([mart], indent=1)),
@@ -187,6 +207,7 @@ def _schema_files() -> list[tuple]:
     day = {"name": "day", "type": "DATE", "mode": "required"}
     bodies = {
         "ok": [key, day, {"name": "all tags", "type": "STRING", "mode": "REPEATED"}],
+        "cases": [key, {"name": "ID", "type": "TIMESTAMP"}, {"name": "token", "type": "FLOAT"}],
         "empty": [],
         "twice": [key, key],
         "nameless": [key, {"type": "DATE"}],

@@ -70,6 +70,19 @@ def staged_reviews(raw_reviews: Iterable[tuple], stopped: set[str]) -> list[tupl
     ]
 
 
+def read_on_after_damage(lines: list[str], columns: dict[str, type]) -> Iterable[tuple]:
+    """The index, number of lines and values of each record; no values for a damaged line."""
+    header, place = _csv_fields(lines[0]) or [], 1
+    while place < len(lines):
+        ends = range(place + 1, len(lines) + 1)
+        runs = ((end, _csv_fields("\n".join(lines[place:end]))) for end in ends)
+        end, fields = next((run for run in runs if run[1]), (None, []))
+        values = _typed_values(header, fields, columns)
+        if lines[place]:
+            yield place, end - place if values else 1, values
+        place = end if values else place + 1
+
+
 def duckdb_after_staging(data_dir: str, through: date = date.max) -> duckdb.DuckDBPyConnection:
     """A connection whose staging views also hold the deliveries up to a day."""
     connection = open_duckdb(data_dir)
@@ -91,3 +104,24 @@ def _text(node: minidom.Node) -> str:
     if node.nodeType in (node.TEXT_NODE, node.CDATA_SECTION_NODE):
         return node.data
     return "".join(map(_text, node.childNodes))
+
+
+def _csv_fields(text: str) -> list[str] | None:
+    field = '("(?:[^"]|"")*+"|[^",]*+),'
+    if not re.fullmatch(f"(?:{field})+", text + ","):
+        return None
+    quoted = re.findall(field, text + ",")
+    return [each[1:-1].replace('""', '"') if each.startswith('"') else each for each in quoted]
+
+
+def _typed_values(header: list[str], fields: list[str], columns: dict[str, type]) -> list | None:
+    if len(fields) != len(header) or any(header.count(name) != 1 for name in columns):
+        return None
+    values = []
+    for name, kind in columns.items():
+        text = fields[header.index(name)]
+        is_number = re.fullmatch("-?[0-9]{1,999}", text) and -(2**63) <= int(text) < 2**63
+        if kind is int and text and not is_number:
+            return None
+        values.append(kind(text) if text else None)
+    return values

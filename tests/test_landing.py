@@ -1,19 +1,21 @@
-"""Reading delivered CSV files, whole or in parallel."""
+"""Reading delivered CSV files in parallel, byte for byte, and reading on after damage."""
 
 import gzip
+from collections import defaultdict
 from datetime import date
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from reelmart.plans.queries import delivery_intake
 from reelmart.quality import csv_scans
 from reelmart.quality.sql import LOG_RECORDS
 from reelmart.sources.csv_records import read_lines
 from reelmart.sources.landing import Landing
 from reelmart.sources.schemas import RAW_REVIEWS
 from reelmart.sources.tables import read_table
-from tests import awkward_data
+from tests import awkward_data, brute_force
 from tests.support import assert_rows, deliver, frame, open_duckdb, settings, tuples
 
 MONDAY, TUESDAY = date(2023, 1, 2), date(2023, 1, 3)
@@ -25,57 +27,71 @@ SMALL_SPLITS = {
 }
 
 
-def without_line_end_style(rows):
-    return rows.withColumn("review_str", F.regexp_replace("review_str", r"\r\n?", "\n"))
+def scan(spark, folder):
+    landing = Landing(spark, str(folder), RAW_REVIEWS)
+    return landing.scan(landing.days)
 
 
-@pytest.mark.parametrize("split_above", [None, 0], ids=["whole", "split"])
-def test_awkward_texts_survive_the_trip_through_csv(spark, tmp_path, split_above):
+@pytest.mark.parametrize("splits", [{}, SMALL_SPLITS], ids=["one split", "many splits"])
+def test_awkward_texts_survive_the_trip_through_csv(spark, tmp_path, splits):
     draw = Random(0)
     rows = [(key, key % 3 or None, awkward_data.review_text(draw) or None) for key in range(600)]
-    rows += [(600, 1, 'good\0, "quoted"'), (601, 1, '"'), (602, 1, '""\\"\r')]
+    texts = ['good\0, "quoted"', '"', '""\\"\r', "a\r\nb", "c\rd", "\r\n\r\r\n\n", "a,b\n" * 3_000]
+    rows += [(key, 1, text) for key, text in enumerate(texts, 600)]
     deliver(tmp_path / "a b", MONDAY, [HEADER, *rows])
-    expected = frame(spark, "raw_reviews", [(*row, MONDAY) for row in rows])
-    with settings(spark, SMALL_SPLITS):
-        delivered = Landing(spark, str(tmp_path / "a b"), RAW_REVIEWS).read(split_above=split_above)
-        assert_rows(without_line_end_style(delivered), tuples(without_line_end_style(expected)))
+    with settings(spark, splits):
+        delivered = Landing(spark, str(tmp_path / "a b"), RAW_REVIEWS).read()
+    assert_rows(delivered, [(*row, MONDAY) for row in rows])
 
 
-def test_the_rows_of_a_file_that_dwarfs_the_others_are_dealt_out(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("reelmart.sources.landing.MIN_SHARE_BYTES", 1)
-    monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", 8)
-    deliver(tmp_path, MONDAY, [HEADER, *((key, 7, "fine") for key in range(1_000))])
-    deliver(tmp_path, TUESDAY, [HEADER, (1, 7, "fine")])
-    rows = Landing(spark, str(tmp_path), RAW_REVIEWS).read()
-    per_task = [count for _, count in tuples(rows.groupBy(F.spark_partition_id()).count())]
-    assert sum(per_task) == 1_001
-    assert max(per_task) < 200
+def test_damage_costs_only_its_own_lines_and_the_file_is_still_read_in_parallel(spark, tmp_path):
+    # Deliberately damaged CSV, made up for the test.
+    damaged = {'0,1,"never closed': "bad_quotes", "4,4,so, good": "bad_width", "x7,1,a": "bad_number"}
+    lines = [",".join(HEADER), *damaged, *(f"{key},1,a fine film" for key in range(1_000))]
+    deliver(tmp_path, MONDAY, []).write_text("\n".join(lines))
+    with settings(spark, SMALL_SPLITS):
+        scanned = scan(spark, tmp_path)
+        per_task = tuples(scanned.groupBy(F.spark_partition_id()).count())
+    assert max(count for _, count in per_task) < 300
+    assert_rows(scanned.where("status = 'ok'").select("id_review"), zip(range(1_000)))
+    assert_rows(scanned.where("status != 'ok'").select("text", "status"), damaged.items())
 
 
-def test_a_large_file_with_a_stray_quote_reads_like_a_small_one(spark, tmp_path):
-    deliver(tmp_path / "a b", MONDAY, [HEADER, (4, 1, "sound\nfile")])
-    damaged = deliver(tmp_path / "a b", TUESDAY, [])
-    # Deliberately damaged CSV, made up for the test.
-    damaged.write_text('id_review,cid,review_str\n1,1,a 5" screen\n2,1,"two\nlines"\nx,1,bad id\n')
-    landing = Landing(spark, str(tmp_path / "a b"), RAW_REVIEWS)
-    assert landing.read().count() == 4
-    assert_rows(landing.read(split_above=0), tuples(landing.read()))
+def test_of_records_that_share_a_line_the_earlier_one_counts(spark, tmp_path):
+    # Deliberately damaged CSV, made up for the test: each line can end a record and start one.
+    deliver(tmp_path, MONDAY, []).write_text("cid,review_str,id_review\n" + '1,",2\n' * 7)
+    assert_rows(
+        scan(spark, tmp_path).select("line_no", "line_count", "review_str"),
+        [(2, 2, ",2\n1,"), (4, 2, ",2\n1,"), (6, 2, ",2\n1,"), (8, 1, None)],
+    )
 
 
-def test_a_value_may_span_many_splits_and_a_header_may_follow_empty_lines(spark, tmp_path):
-    long_text = "1,2,looks like a record\n" * 500
-    deliver(tmp_path, MONDAY, [HEADER, (1, 7, long_text), (2, 7, "short")])
-    deliver(tmp_path, TUESDAY, [(), HEADER, (3, 7, "a")])
-    with settings(spark, SMALL_SPLITS):
-        assert_rows(
-            Landing(spark, str(tmp_path), RAW_REVIEWS).read(split_above=0),
-            [(1, 7, long_text, MONDAY), (2, 7, "short", MONDAY), (3, 7, "a", TUESDAY)],
-        )
+def test_the_intake_equals_reading_each_file_in_order(spark, any_data_dir):
+    by_file, expected = defaultdict(dict), []
+    for file_id, line_no, feed, line in sorted(brute_force.table(any_data_dir, "csv_lines")):
+        by_file[feed, file_id][line_no] = line
+    columns = {
+        "reviews": {"id_review": int, "cid": int, "review_str": str},
+        "logs": {"id_review": int, "log": str},
+    }
+    stopped = brute_force.stop_set(any_data_dir)
+    for (feed, file_id), lines in by_file.items():
+        if feed not in columns:
+            continue
+        for index, count, raw in brute_force.read_on_after_damage([*lines.values()], columns[feed]):
+            staged = [None] * 8
+            if raw and feed == "reviews":
+                [(user, flag, key, _)] = brute_force.staged_reviews([(*raw, None)], stopped)
+                staged[:3] = key, user, flag
+            elif raw:
+                [(staged[0], *staged[3:], _)] = brute_force.staged_logs([(*raw, None)])
+            expected.append((feed, file_id, min(lines) + index, count, bool(raw), *staged))
+    assert_rows(delivery_intake(spark, any_data_dir), expected)
 
 
 def test_columns_are_found_by_name_in_each_file(spark, tmp_path):
     deliver(tmp_path, MONDAY, [("\N{BYTE ORDER MARK}cid", "review_str", "id_review"), (7, "a", 1)])
-    deliver(tmp_path, TUESDAY, [("ID_REVIEW", "stars", "CID", "REVIEW_STR"), (2, 5, 8, "b")])
+    deliver(tmp_path, TUESDAY, [("id_review", "stars", "cid", "review_str"), (2, 5, 8, "b")])
     deliver(tmp_path, TUESDAY, [], "empty.csv")
     deliver(tmp_path, TUESDAY, [], "more.csv.gz").write_bytes(
         gzip.compress(b"review_str,cid,id_review\nc,9,3\n")
@@ -86,10 +102,10 @@ def test_columns_are_found_by_name_in_each_file(spark, tmp_path):
     )
 
 
-def test_a_header_without_a_declared_column_is_refused(spark, tmp_path):
+def test_a_header_without_a_declared_column_spoils_only_its_own_file(spark, tmp_path):
     deliver(tmp_path, MONDAY, [("id_review", "text"), (1, "a")])
-    with pytest.raises(ValueError, match="does not name"):
-        Landing(spark, str(tmp_path), RAW_REVIEWS).read()
+    deliver(tmp_path, MONDAY, [HEADER, (2, 7, "b")], "sound.csv")
+    assert_rows(scan(spark, tmp_path).select("status", "text"), [("bad_header", "1,a"), ("ok", None)])
 
 
 def test_an_undated_file_needs_its_day(spark, tmp_path):
@@ -104,7 +120,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
         (tmp_path / name).write_text("".join(f"{number}\n" for number in range(1, 3_001)))
     with settings(spark, SMALL_SPLITS):
         lines = read_lines(spark, [str(tmp_path)])
-    assert_rows(lines.drop("file_id"), [(number, str(number)) for number in range(1, 3_001)] * 2)
+    assert_rows(lines.select("line_no", "line"), [(no, str(no)) for no in range(1, 3_001)] * 2)
 
 
 def test_records_do_not_depend_on_the_size_of_blocks(spark, awkward_dir):
@@ -128,3 +144,15 @@ def test_a_runaway_record_is_quarantined_whole_but_in_pieces(spark, tmp_path):
     pieces = [row.text for row in stored.read([csv_scans.QUARANTINED]).orderBy("piece").collect()]
     assert len(pieces) == 10
     assert "\n".join(pieces) == "\n".join(runaway)
+
+
+def test_damaged_staged_reviews_are_kept_in_the_quarantine(spark, tmp_path):
+    # Deliberately damaged CSV, made up for the test.
+    damaged = {'1,"0,3': "bad_quotes", "1;0;3": "bad_width", "1,4294967297,3": "bad_number"}
+    damaged["1,2,3"] = "bad_flag"
+    rows = [(1, no, line) for no, line in enumerate(['7,"1",3', ",,", "", *damaged])]
+    scanned = csv_scans.scan_staged_reviews(frame(spark, "staged_review_lines", rows))
+    stored = csv_scans.write_scan(scanned, str(tmp_path))
+    assert_rows(stored.read([csv_scans.QUARANTINED]).select("text", "status"), damaged.items())
+    accepted = stored.read([csv_scans.ACCEPTED]).select("user_id", "positive_review", "review_id")
+    assert_rows(accepted, [(7, 1, 3), (None, None, None)])

@@ -38,9 +38,9 @@ def test_append_adds_and_replace_swaps_only_the_named_parts(table, rows):
 def test_upsert_rewrites_only_the_parts_of_its_keys(table, rows):
     table().append(rows((1, "a"), (2, "b"), (3, "c"), (5, "d"), (None, "e")))
     untouched = table().read(["0"]).inputFiles()
-    changes = rows((1, "new"), (3, None), (7, "new"), (None, "new"))
-    table().upsert(changes, ["key"], delete=F.isnull("value"))
-    assert_rows(table().read(), [(1, "new"), (2, "b"), (5, "d"), (7, "new"), (None, "new")])
+    changes = [(1, "new"), (3, None), (7, "new"), (None, "new")]
+    table().upsert(rows(*changes), ["key"])
+    assert_rows(table().read(), [*changes, (2, "b"), (5, "d")])
     assert table().read(["0"]).inputFiles() == untouched
 
 
@@ -82,14 +82,6 @@ def test_replaced_output_is_kept_and_named_as_unused(table, rows):
     assert Path(old).exists()
 
 
-def test_rows_known_to_be_new_make_no_part_be_rewritten(table, rows):
-    table().append(rows((1, "a"), (2, "b")))
-    untouched = table().read(["0"]).inputFiles()
-    table().upsert(rows((1, "changed"), (4, "new")), ["key"], insert=F.col("value") == "new")
-    assert_rows(table().read(), [(1, "changed"), (2, "b"), (4, "new")])
-    assert set(untouched) < set(table().read(["0"]).inputFiles())
-
-
 def test_only_parts_with_many_folders_are_compacted(table, rows, monkeypatch):
     monkeypatch.setattr(stored, "MAX_FOLDERS_PER_PART", 2)
     table().append(rows((1, "a"), (2, "b"), (2, "b")))
