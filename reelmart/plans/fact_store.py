@@ -14,7 +14,7 @@ from reelmart.operators.groups import union_all
 from reelmart.plans.pairs import is_fact, with_visit
 from reelmart.plans.staging import LOGS, REVIEWS, Feed
 from reelmart.sources import files
-from reelmart.sources.schemas import DATE, LONG, STRING, conform, optional
+from reelmart.sources.schemas import DATE, LONG, STRING, optional
 from reelmart.sources.stored import StoredTable
 
 
@@ -24,11 +24,12 @@ def _version_type(feed: Feed) -> StructType:
     return StructType([feed.staged["ingest_date"], *others])
 
 
-_VALUES = optional(
+VALUES = optional(
     log_date=DATE, device=STRING, location=STRING, os=STRING, browser=STRING, review_score=LONG
 )
-FACTS = StructType([*optional(review_id=LONG), *_VALUES])
-CHANGES = StructType([*optional(review_id=LONG, action=STRING), *_VALUES])
+CHANGES = StructType([*optional(review_id=LONG, action=STRING), *VALUES])
+# ``values`` are null where a fact was deleted. Of an id's rows, that of the last merge counts.
+FACT_VERSIONS = optional(review_id=LONG, merge=LONG, values=VALUES)
 LATEST = optional(review_id=LONG, review=_version_type(REVIEWS), log=_version_type(LOGS))
 
 
@@ -47,29 +48,38 @@ class IdBlocks:
         """A table divided this way. Refuses one that was created with another division."""
         block = F.floor(F.col("review_id") / self.width)
         table = StoredTable(spark, folder, schema, F.pmod(block, F.lit(self.parts)))
-        created_with = table.manifest.marks.setdefault("division", repr(self))
-        if created_with != repr(self):
-            raise ValueError(f"{folder} is divided by {created_with}, not by {self}")
+        table.manifest.check_division(repr(self))
         return table
 
 
 class FactStore:
     """Three tables under one folder: ``facts``, the ``latest`` staged rows, and all ``changes``.
 
-    A merge only appends to ``latest``; the rows that this supersedes go when a part is compacted.
-    New facts are appended too, so only the parts with an updated or deleted fact are rewritten.
+    A merge rewrites nothing. It appends new versions of facts and markers for deleted ones, so what
+    it writes follows the batch, wherever its ids lie. ``read`` resolves the versions, and
+    ``compact`` drops the superseded ones.
     """
 
     def __init__(self, spark: SparkSession, root: str, blocks: IdBlocks = IdBlocks()):
         self.spark = spark
         self.root = root
-        self.facts = blocks.open(spark, files.join(root, "facts"), FACTS)
+        self.facts = blocks.open(spark, files.join(root, "facts"), FACT_VERSIONS)
         self.latest = blocks.open(spark, files.join(root, "latest"), LATEST)
 
+    def read(self) -> DataFrame:
+        """The current facts."""
+        return _current(self.facts.read()).select("review_id", "values.*")
+
     def rebuild(self, reviews: DataFrame, logs: DataFrame) -> None:
         """Replace the store's content from all of staging."""
         self.latest.replace(_newest(versions(reviews, logs)))
-        self.facts.replace(_facts_of(self.latest.read()), regroup=False)
+        facts = fact_values(self.latest.read()).where(F.isnotnull("values"))
+        self.facts.replace(facts.withColumn("merge", F.lit(-1)), regroup=False)
+
+    def compact(self) -> None:
+        """Rewrite, without superseded rows, the parts to which many merges have appended."""
+        self.facts.compact(_current)
+        self.latest.compact(_newest)
 
     def merge(self, reviews: DataFrame, logs: DataFrame) -> DataFrame:
         """Apply newly staged rows; see ``merge_versions``."""
@@ -87,22 +97,19 @@ class FactStore:
             table.read(written.keys()).join(ids, "review_id", "left_semi")
             for table in (self.facts, self.latest)
         )
-        changes = self._apply(_differences(before, _facts_of(_newest(known))))
-        self.facts.compact()
-        self.latest.compact(_newest)
-        return changes
+        return self._apply(_differences(_current(before), fact_values(_newest(known))))
 
     def _apply(self, changes: DataFrame) -> DataFrame:
         """Record the changes, make them to the facts, and return them as recorded."""
         # Named for the state that they apply to, so a repeated attempt replaces its own changes.
-        step = str(max(self.facts.manifest.number, 0))
+        step = int(self.facts.marks.get("merges", "0"))
         history = StoredTable(self.spark, files.join(self.root, "changes"), CHANGES, F.lit(step))
-        any_change = history.replace(changes, parts=[step], regroup=False)
-        recorded, action = history.read([step]), F.col("action")
+        any_change = history.replace(changes, parts=[str(step)], regroup=False)
+        recorded = history.read([str(step)])
         if any_change:
-            self.facts.upsert(
-                recorded, ["review_id"], delete=action == "delete", insert=action == "insert"
-            )
+            values = F.when(F.col("action") != "delete", F.struct(*VALUES.names))
+            added = recorded.withColumns({"merge": F.lit(step), "values": values})
+            self.facts.append(added, {"merges": str(step + 1)})
         return recorded
 
 
@@ -117,25 +124,29 @@ def versions(reviews: DataFrame, logs: DataFrame) -> DataFrame:
     return packed.where(F.col("review_id").isNotNull())
 
 
+def fact_values(latest: DataFrame) -> DataFrame:
+    """The rows with the ``values`` of the fact that their ``review`` and ``log`` make, or null."""
+    others = latest.drop("review", "log").columns
+    pairs = with_visit(latest.select(*others, "review.positive_review", "log.*"))
+    scored = pairs.withColumn("review_score", F.col("positive_review").cast(LONG))
+    return scored.select(*others, F.when(is_fact(), F.struct(*VALUES.names)).alias("values"))
+
+
 def _newest(rows: DataFrame) -> DataFrame:
     return rows.groupBy("review_id").agg(F.max("review").alias("review"), F.max("log").alias("log"))
 
 
-def _facts_of(latest: DataFrame) -> DataFrame:
-    pairs = with_visit(latest.select("review_id", "review.positive_review", "log.*"))
-    facts = pairs.where(is_fact()).withColumnRenamed("positive_review", "review_score")
-    return conform(facts, FACTS)
+def _current(facts: DataFrame) -> DataFrame:
+    last = facts.groupBy("review_id").agg(F.max(F.struct("merge", "values")).alias("last"))
+    return last.select("review_id", "last.*").where(F.isnotnull("values"))
 
 
 def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
-    def packed(facts: DataFrame, name: str) -> DataFrame:
-        return facts.select("review_id", F.struct(*_VALUES.names).alias(name))
-
-    old, new = F.col("old"), F.col("new")
+    """The changes for the ids of ``after``, which has a row for each, fact or not."""
+    old, new = F.col("old"), F.col("values")
     action = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
     return (
-        packed(before, "old")
-        .join(packed(after, "new"), "review_id", "full")
+        after.join(before.select("review_id", new.alias("old")), "review_id", "left")
         .where(~old.eqNullSafe(new))
         .select("review_id", action.alias("action"), F.coalesce(new, old).alias("values"))
         .select("review_id", "action", "values.*")

@@ -1,6 +1,6 @@
 """Upkeep of staging: compacting it, and flagging past days again."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from reelmart.functions.dates import is_one_of
 from reelmart.operators.groups import latest
 from reelmart.plans import staging
+from reelmart.sources.landing import Landing
 from reelmart.sources.schemas import DATE, LONG, optional
 from reelmart.sources.stored import StoredTable
 
@@ -21,7 +22,7 @@ def compact_staging(
 
     A kept row records how many ``copies`` it stands for and their ``first_ingest_date``, also over
     several compactions. Rows without an id move to the reject table, which is written first, so a
-    stop at any point loses nothing.
+    stop at any point loses nothing. The replaced files stay for ``Manifest.clean_up``.
     """
     schema = StructType([*feed.staged, *optional(copies=LONG, first_ingest_date=DATE)])
     table = staging.open_staging(spark, staging_dir, schema, staging.BY_MONTH)
@@ -50,12 +51,10 @@ def backfill_reviews(
     keywords: Collection[str],
     first_day: date = date.min,
     last_day: date = date.max,
-    marks: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Flag the reviews of a range of days again, replace those days, and return all of staging.
 
-    A day of which ``raw`` has no rows keeps what it has: its source files may be long gone. The
-    ``marks`` of a landing folder keep the daily run from staging the same days once more.
+    A day of which ``raw`` has no rows keeps what it has: its source files may be long gone.
     """
     table = staging.open_staging(raw.sparkSession, staging_dir, staging.REVIEWS.staged)
     rerun = raw.where(F.col("ingest_date").between(first_day.isoformat(), last_day.isoformat()))
@@ -65,5 +64,16 @@ def backfill_reviews(
         parts = staging.parts_holding(table, days)
         other_days = table.read(parts).where(~is_one_of("ingest_date", days))
         flagged = staging.flag_reviews(rerun, stop_words, keywords)
-        table.replace(other_days.union(flagged), parts, marks)
+        table.replace(other_days.union(flagged), parts)
     return table.read()
+
+
+def backfill_landing(
+    landing: Landing, staging_dir: str, stop_words: DataFrame, keywords: Collection[str]
+) -> DataFrame:
+    """Flag all of a landing folder's days again; see ``backfill_reviews``.
+
+    Files that the daily run has not seen yet are first taken in, so that it will not add them.
+    """
+    staging.stage_reviews(landing, staging_dir, stop_words, keywords)
+    return backfill_reviews(landing.read(), staging_dir, stop_words, keywords)

@@ -1,7 +1,7 @@
 """The warehouse jobs run on a data folder. Tables that they write go to a scratch folder."""
 
 from collections.abc import Collection
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,15 +9,20 @@ from pyspark.sql import functions as F
 from reelmart.functions.measures import count_positives
 from reelmart.functions.text import POSITIVE_KEYWORDS
 from reelmart.operators.groups import union_all
+from reelmart.operators.parallel import run_together
 from reelmart.operators.scratch import scratch_folder
-from reelmart.plans import star
+from reelmart.plans import staging, star
 from reelmart.plans.fact_store import FactStore
+from reelmart.plans.history import FactHistory
 from reelmart.plans.maintenance import backfill_reviews, compact_staging
 from reelmart.plans.pairs import BASE_COLUMNS, join_all, read_pairs, read_staging
 from reelmart.plans.refresh import gate_times
-from reelmart.plans.staging import LOGS, extract_logs, flag_reviews, link_history
+from reelmart.plans.staging import LOGS, REVIEWS, extract_logs, flag_reviews
 from reelmart.plans.warehouse import Warehouse
-from reelmart.sources.tables import read_spread, read_table, table_path
+from reelmart.sources import files
+from reelmart.sources.landing import DeliveredLines
+from reelmart.sources.stored import Manifest
+from reelmart.sources.tables import read_spread, read_table
 
 
 def joined_base(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,11 +115,43 @@ def staging_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log staging compacted to the latest row per id.
 
     One row per log id, with the number of ``copies`` that it stands for and the day on which the
-    first of them came. Rows without an id move to a reject table.
+    first of them came. Rows without an id move to a reject table, and the old files are removed.
     """
     folder = scratch_folder(spark, "staging")
-    link_history(spark, table_path(data_dir, "staged_logs"), folder, LOGS)
-    return compact_staging(spark, folder, scratch_folder(spark, "rejects"), LOGS)
+    staging.import_history(read_table(spark, data_dir, "staged_logs"), folder, LOGS, data_dir)
+    compacted = compact_staging(spark, folder, scratch_folder(spark, "rejects"), LOGS)
+    Manifest(spark, folder).clean_up(retention=timedelta(0))
+    return compacted
+
+
+def delivery_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the review and log files of ``csv_lines`` into staging, reading on after any damage.
+
+    One row per record, with its staged values, and per quarantined line. A stray quote costs only
+    the line that holds it. The daily run takes in landed files through the same code.
+    """
+    root, lines = scratch_folder(spark, "intake"), read_table(spark, data_dir, "csv_lines")
+    stop_words = read_table(spark, data_dir, "stop_words")
+    reviews, logs = (
+        DeliveredLines(lines.where(F.col("feed") == name), feed.raw, date.today())
+        for name, feed in (("reviews", REVIEWS), ("logs", LOGS))
+    )
+    taken_reviews, taken_logs = run_together(
+        spark,
+        lambda: staging.stage_reviews(reviews, files.join(root, "reviews"), stop_words),
+        lambda: staging.stage_logs(logs, files.join(root, "logs"), files.join(root, "rejects")),
+    )
+    outcomes = [
+        taken_reviews.outcomes.withColumn("feed", F.lit("reviews")),
+        taken_logs.outcomes.withColumns({"feed": F.lit("logs"), "review_id": F.col("log_id")}),
+    ]
+    return union_all(outcomes).select(
+        *("feed", "file_id", "line_no", "line_count"),
+        (F.col("status") == "ok").alias("staged"),
+        *("review_id", "user_id"),
+        F.when(F.col("status") == "ok", F.col("positive_review")).alias("positive_review"),
+        *("log_date", "device", "location", "os", "phone_number"),
+    )
 
 
 def staging_backfill(
@@ -174,5 +211,16 @@ def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fact_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each review's fact with its periods of validity, so that any past day can be read again.
+
+    One row per review and longest run of days with the same values. ``valid_to`` is the first day
+    on which the fact differs or is gone, and null for the current facts.
+    """
+    history = FactHistory(spark, scratch_folder(spark, "history"))
+    history.rebuild(*read_staging(spark, data_dir))
+    return history.periods.read()
+
+
 def _new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark, "warehouse"))

@@ -18,10 +18,11 @@ from reelmart.functions.measures import count_reviews
 from reelmart.functions.text import POSITIVE_KEYWORDS
 from reelmart.operators.groups import calendar
 from reelmart.operators.parallel import run_together
+from reelmart.plans.destination import Destination
 from reelmart.plans.staging import LOGS, REVIEWS, Feed, stage_logs, stage_reviews
 from reelmart.plans.warehouse import StepHook, Warehouse, log_step
 from reelmart.sources import files
-from reelmart.sources.landing import Landing
+from reelmart.sources.landing import Landing, day_folder
 from reelmart.sources.schemas import no_rows
 from reelmart.sources.stored import Manifest, read_folder
 from reelmart.sources.tables import LANDING_FOLDERS, STAGING_FOLDERS
@@ -65,25 +66,28 @@ def run_daily_refresh(
     ingest_date: date | None = None,
     wait_seconds: float = 0,
     expected_day: date | None = None,
+    destination: Destination | None = None,
     on_step: StepHook = log_step,
 ) -> Warehouse:
     """Stage both feeds up to the last day that both have delivered, and reload the warehouse.
 
     Raises ``DeliveryMissing`` if, after ``wait_seconds``, a feed has no file for ``expected_day``
     or none at all. Later files of one feed wait for the other. A warehouse that was built from
-    staging as it is now stays as it is. ``ingest_date`` is for undated landing files.
+    staging as it is now stays as it is. ``ingest_date`` is for undated landing files. With a
+    ``destination``, every run ends in an export, so the next run completes one that failed.
     """
     on_step("wait for both feeds")
     reviews, logs = _await_feeds(spark, folders, ingest_date, expected_day, wait_seconds)
     run_day = max(set(reviews.days) & set(logs.days), default=date.min)
+    reviews, logs = (feed.between(date.min, run_day) for feed in (reviews, logs))
 
     def review_job() -> None:
         on_step("stage reviews")
-        stage_reviews(reviews, folders.review_staging, stop_words, keywords, run_day)
+        stage_reviews(reviews, folders.review_staging, stop_words, keywords)
 
     def log_job() -> None:
         on_step("stage logs")
-        stage_logs(logs, folders.log_staging, folders.log_rejects, run_day)
+        stage_logs(logs, folders.log_staging, folders.log_rejects)
 
     run_together(spark, review_job, log_job)
     warehouse = Warehouse(spark, folders.warehouse)
@@ -95,6 +99,8 @@ def run_daily_refresh(
             on_step,
             version,
         )
+    if destination:
+        warehouse.export(destination, on_step)
     return warehouse
 
 
@@ -152,7 +158,8 @@ def _await_feeds(
     feeds = {folders.review_landing: REVIEWS, folders.log_landing: LOGS}
 
     def if_delivered(path: str) -> Landing | None:
-        if not files.exists(spark, path):
+        awaited = day_folder(path, expected_day) if expected_day and not ingest_date else path
+        if not files.exists(spark, awaited):
             return None
         landing = Landing(spark, path, feeds[path].raw, ingest_date)
         return landing if landing.days and expected_day in (None, *landing.days) else None

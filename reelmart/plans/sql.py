@@ -148,3 +148,31 @@ SELECT * FROM latest_logs JOIN (
     FROM staged_logs GROUP BY log_id
 ) USING (log_id)
 """
+
+FACT_PERIODS = f"""
+WITH days AS (
+    SELECT review_id, ingest_date AS day FROM staged_reviews
+    UNION SELECT log_id, ingest_date FROM staged_logs
+), flags AS (
+    SELECT review_id, day, positive_review FROM days JOIN staged_reviews USING (review_id)
+    WHERE ingest_date <= day
+    QUALIFY row_number() OVER (PARTITION BY review_id, day
+        ORDER BY ingest_date DESC, user_id DESC NULLS LAST, positive_review DESC NULLS LAST) = 1
+), states AS (
+    SELECT review_id, day, {VISIT_DAY} AS visit, device, location, os, {BROWSER} AS browser,
+        positive_review::BIGINT AS review_score
+    FROM flags JOIN staged_logs ON review_id = log_id AND ingest_date <= day
+    QUALIFY row_number() OVER (PARTITION BY review_id, day
+        ORDER BY ingest_date DESC, log_date DESC NULLS LAST, device DESC NULLS LAST,
+            location DESC NULLS LAST, os DESC NULLS LAST) = 1
+), changes AS (
+    SELECT *, to_json([visit::VARCHAR, device, location, os, review_score::VARCHAR]) AS state
+    FROM states QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY review_id ORDER BY day)
+)
+SELECT review_id, day AS valid_from,
+    lead(day) OVER (PARTITION BY review_id ORDER BY day) AS valid_to,
+    visit AS log_date, device, location, os, browser, review_score
+FROM changes
+QUALIFY visit IS NOT NULL AND device IS NOT NULL AND location IS NOT NULL
+    AND browser IS NOT NULL AND review_score IS NOT NULL
+"""

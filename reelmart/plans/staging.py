@@ -4,32 +4,41 @@ Staging keeps every delivered row, repeats and edits included, but each only onc
 job runs. Its parts are named for the period of ``ingest_date`` that they hold: a day for fresh
 deliveries (``2023-01-31``), a month for imported or compacted history (``2021-05``). History that
 was linked in place may hold any day, and is the part ``linked`` until it is compacted.
+
+Damaged lines go to a quarantine table, by default ``<staging folder>-quarantine``.
 """
 
-from collections.abc import Collection
+import logging
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructType
 
 from reelmart.functions.dates import is_one_of
-from reelmart.functions.text import POSITIVE_KEYWORDS, keyword_flag
-from reelmart.operators.scratch import cached
+from reelmart.functions.text import POSITIVE_KEYWORDS, digest, keyword_flag
+from reelmart.operators.joins import repeat_rows
+from reelmart.operators.parallel import run_together
+from reelmart.operators.scratch import materialize
 from reelmart.operators.words import active_keywords
 from reelmart.operators.xml_logs import with_log_fields
 from reelmart.sources import files, schemas
-from reelmart.sources.landing import Landing
-from reelmart.sources.stored import Manifest, StoredTable
+from reelmart.sources.landing import Delivery
+from reelmart.sources.schemas import DATE, LONG, STRING, optional
+from reelmart.sources.stored import Manifest, StoredTable, read_folder
 
 BY_DAY = "yyyy-MM-dd"
 BY_MONTH = "yyyy-MM"
 LINKED = "linked"
 
-LOG_REJECTS = schemas.optional(
-    id_review=schemas.LONG, ingest_date=schemas.DATE, log=schemas.STRING, reason=schemas.STRING
-)
+LOG_REJECTS = optional(id_review=LONG, ingest_date=DATE, log=STRING, reason=STRING)
+QUARANTINE = optional(file_id=STRING, line_no=LONG, ingest_date=DATE, status=STRING, text=STRING)
+
+_DIVISION = "ingest_date"
+_RECEIPTS = optional(ingest_date=DATE, digest=BinaryType())
 
 
 @dataclass(frozen=True)
@@ -45,6 +54,19 @@ REVIEWS = Feed(schemas.RAW_REVIEWS, schemas.STAGED_REVIEWS, "review_id")
 LOGS = Feed(schemas.RAW_LOGS, schemas.STAGED_LOGS, "log_id")
 
 
+@dataclass(frozen=True)
+class Intake:
+    """The ``days`` that a job took in, with their valid ``records`` and ``quarantined`` lines.
+
+    ``outcomes`` has a row for each of both: its place in its file, its status and staged values.
+    """
+
+    days: list[date]
+    records: int = 0
+    quarantined: int = 0
+    outcomes: DataFrame | None = None
+
+
 def flag_reviews(
     raw: DataFrame, stop_words: DataFrame, keywords: Collection[str] = POSITIVE_KEYWORDS
 ) -> DataFrame:
@@ -65,39 +87,42 @@ def extract_logs(raw: DataFrame) -> DataFrame:
 
 
 def stage_reviews(
-    landing: Landing,
+    delivery: Delivery,
     staging_dir: str,
     stop_words: DataFrame,
     keywords: Collection[str] = POSITIVE_KEYWORDS,
-    through: date = date.max,
-) -> list[date]:
-    """Append the review deliveries up to ``through`` that are new. Returns their days."""
-    staging = open_staging(landing.spark, staging_dir, REVIEWS.staged)
-    days = _new_days(landing, staging, through)
-    if days:
-        _append_days(staging, flag_reviews(landing.read(days), stop_words, keywords), landing, days)
-    return days
+    quarantine_dir: str | None = None,
+) -> Intake:
+    """Append the delivered reviews that are new."""
+    flag = partial(flag_reviews, stop_words=stop_words, keywords=keywords)
+    return _take_in(delivery, REVIEWS, flag, staging_dir, quarantine_dir)
 
 
 def stage_logs(
-    landing: Landing, staging_dir: str, rejects_dir: str, through: date = date.max
-) -> list[date]:
-    """Append the log deliveries up to ``through`` that are new. Returns their days.
+    delivery: Delivery, staging_dir: str, rejects_dir: str, quarantine_dir: str | None = None
+) -> Intake:
+    """Append the delivered logs that are new.
 
     An unreadable log is staged with null fields, and kept in full in the reject table.
     """
-    staging = open_staging(landing.spark, staging_dir, LOGS.staged)
-    days = _new_days(landing, staging, through)
-    if not days:
-        return days
-    rejects = open_staging(landing.spark, rejects_dir, LOG_REJECTS, BY_MONTH)
-    unreadable = F.col("reason").isNotNull()
-    logs = _with_staged_columns(landing.read(days)).withColumnRenamed("xml_fault", "reason")
-    with cached(logs.withColumn("log", F.when(unreadable, F.col("log")))) as parsed:
-        # Staging goes last: its marks say that a day is done.
-        _append_days(rejects, parsed.where(unreadable).hint("rebalance"), landing, days)
-        _append_days(staging, parsed, landing, days)
-    return days
+
+    def extract(raw: DataFrame) -> DataFrame:
+        logs = _with_staged_columns(raw).withColumnRenamed("xml_fault", "reason")
+        return logs.withColumn("log", F.when(F.isnotnull("reason"), F.col("log")))
+
+    return _take_in(delivery, LOGS, extract, staging_dir, quarantine_dir, rejects_dir)
+
+
+def default_quarantine(staging_dir: str) -> str:
+    """Where the damaged lines of a staging table's deliveries go unless told otherwise."""
+    return f"{staging_dir.rstrip('/')}-quarantine"
+
+
+def quarantine(scanned: DataFrame, folder: str) -> None:
+    """Add the damaged lines of a stored scan to a quarantine table, unless it has them already."""
+    table = open_staging(scanned.sparkSession, folder, QUARANTINE, BY_MONTH)
+    damaged = schemas.conform(scanned.where(F.col("status") != "ok"), QUARANTINE)
+    table.append(damaged.subtract(table.read(table.parts_of(damaged))))
 
 
 def import_history(rows: DataFrame, staging_dir: str, feed: Feed, source: str) -> None:
@@ -125,16 +150,20 @@ def open_staging(
     spark: SparkSession, folder: str, schema: StructType, period: str = BY_DAY
 ) -> StoredTable:
     """A staging table whose new rows are written in parts of one ``period``."""
-    return StoredTable(spark, folder, schema, F.date_format("ingest_date", period))
+    table = StoredTable(spark, folder, schema, F.date_format("ingest_date", period))
+    table.manifest.check_division(_DIVISION)
+    return table
 
 
 def read_since(spark: SparkSession, staging_dir: str, feed: Feed, first_day: date) -> DataFrame:
-    """The rows staged from a day on. Parts of earlier months are not opened."""
-    staging, day = open_staging(spark, staging_dir, feed.staged), first_day.isoformat()
-    if not staging.manifest.exists:
-        raise FileNotFoundError(f"no staging table at {staging_dir}")
-    recent = [part for part in staging.parts if part == LINKED or part >= day[:7]]
-    return staging.read(recent).where(F.col("ingest_date") >= day)
+    """The rows staged from a day on, by any job. Parts named for earlier months are not opened."""
+    manifest, day = Manifest(spark, staging_dir), first_day.isoformat()
+    if manifest.marks.get("division") == _DIVISION:
+        recent = [part for part in manifest.parts if part == LINKED or part >= day[:7]]
+        rows = manifest.read(manifest.folders(recent), feed.staged)
+    else:
+        rows = read_folder(spark, staging_dir, feed.staged)
+    return rows.where(F.col("ingest_date") >= day)
 
 
 def parts_holding(staging: StoredTable, days: Collection[date]) -> set[str]:
@@ -143,29 +172,67 @@ def parts_holding(staging: StoredTable, days: Collection[date]) -> set[str]:
     return names.intersection(staging.parts)
 
 
-def day_marks(landing: Landing, days: Collection[date]) -> dict[str, str]:
-    """The marks by which a table knows that it holds the current files of these days."""
-    return {day.isoformat(): landing.fingerprint(day) for day in days}
-
-
 def _with_staged_columns(raw_logs: DataFrame) -> DataFrame:
     return with_log_fields(raw_logs).withColumn("log_id", F.col("id_review"))
 
 
-def _new_days(landing: Landing, staging: StoredTable, through: date) -> list[date]:
-    return [
-        day
-        for day in landing.days
-        if day <= through and staging.marks.get(day.isoformat()) != landing.fingerprint(day)
-    ]
+def _take_in(
+    delivery: Delivery,
+    feed: Feed,
+    convert: Callable[[DataFrame], DataFrame],
+    staging_dir: str,
+    quarantine_dir: str | None,
+    rejects_dir: str | None = None,
+) -> Intake:
+    """Stage the days whose files are new or have changed.
+
+    Every staged record leaves a receipt with the digest of its raw values, in a table that neither
+    compaction nor backfill touches. Of a day that was staged before, only records without a receipt
+    are added. Receipts and rejects are written first, in a part named for this intake's number.
+    They count once staging has been published with that number; until then a retry replaces them.
+    """
+    spark = delivery.spark
+    staging = open_staging(spark, staging_dir, feed.staged)
+    prints = {day: delivery.fingerprint(day) for day in delivery.days}
+    days = [day for day in prints if staging.marks.get(day.isoformat()) != prints[day]]
+    if not days:
+        return Intake(days)
+
+    valid, tally = F.col("status") == "ok", Observation()
+    scanned = convert(delivery.scan(days).withColumn("digest", digest(*feed.raw.names)))
+    counts = F.count_if(valid).alias("records"), F.count_if(~valid).alias("quarantined")
+    outcomes = materialize(scanned.observe(tally, *counts), "intake")
+    intake = Intake(days, **tally.get, outcomes=outcomes)
+
+    number = str(int(staging.marks.get("intakes", "0")) + 1)
+    receipts = StoredTable(spark, files.join(staging_dir, "_receipts"), _RECEIPTS, F.lit(number))
+    earlier = {day: staging.marks.get(f"intakes of {day}", "").split() for day in days}
+    rows = outcomes.where(valid).drop("file_id", "line_no", "line_count")
+    if parts := set().union(*earlier.values()):
+        known = receipts.read(parts).where(is_one_of("ingest_date", days))
+        rows = materialize(_without_receipt(rows, known), "additional")
+
+    writes = [partial(receipts.replace, rows, [number], regroup=False)]
+    if rejects_dir:
+        rejects = StoredTable(spark, rejects_dir, LOG_REJECTS, F.lit(number))
+        writes.append(partial(rejects.replace, rows.dropna(subset="reason"), [number]))
+    if intake.quarantined:
+        folder = quarantine_dir or default_quarantine(staging_dir)
+        writes.append(partial(quarantine, outcomes, folder))
+    run_together(spark, *writes)
+
+    marks = {day.isoformat(): prints[day] for day in days} | {"intakes": number}
+    marks |= {f"intakes of {day}": " ".join([*earlier[day], number]) for day in days}
+    staging.append(rows, marks)
+    logging.getLogger(__name__).info(
+        "%s: %d records, %d lines quarantined", staging_dir, intake.records, intake.quarantined
+    )
+    return intake
 
 
-def _append_days(table: StoredTable, rows: DataFrame, landing: Landing, days: list[date]) -> None:
-    """Append the days' rows. Of a day whose files changed, only the additional rows are added."""
-    rows = rows.select(table.schema.names)
-    changed = [day for day in days if day.isoformat() in table.marks]
-    if changed:
-        stored = table.read(parts_holding(table, changed))
-        rows = rows.exceptAll(stored.where(is_one_of("ingest_date", changed)))
-    # A file holds one day, so the rows come grouped by part already.
-    table.append(rows, day_marks(landing, days), regroup=False)
+def _without_receipt(rows: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Each row as often as it has more copies than receipts."""
+    known = receipts.groupBy(_RECEIPTS.names).agg(F.count("*").alias("known"))
+    surplus = F.col("count") - F.zeroifnull("known")
+    counted = rows.groupBy(rows.columns).count().join(known, _RECEIPTS.names, "left")
+    return repeat_rows(counted.where(surplus > 0), surplus).select(rows.columns)

@@ -14,6 +14,7 @@ from reelmart.operators.parallel import run_together
 from reelmart.operators.scratch import materialize
 from reelmart.plans import star
 from reelmart.plans.audit import WarehouseError, audit_tables, check_keys
+from reelmart.plans.destination import Destination
 from reelmart.plans.pairs import FACT_VALUES, join_latest
 from reelmart.sources import files
 from reelmart.sources.schemas import conform, quote_name
@@ -107,25 +108,14 @@ class Warehouse:
                 f"AS SELECT * FROM parquet.{quote_name(path)}"
             )
 
-    def export(
-        self,
-        connector: str,
-        dataset: str,
-        options: Mapping[str, str],
-        fact_name: str = star.FACT_TABLE,
-    ) -> None:
-        """Replace the tables ``<dataset>.<name>`` of an external warehouse with the published ones.
+    def export(self, destination: Destination, on_step: StepHook = log_step) -> None:
+        """Replace the six tables of an external warehouse with the published ones.
 
-        ``connector`` is a Spark data source that takes a ``table`` option, such as ``bigquery``.
         The tables change one by one there, the fact last. After a stop, export again.
         """
-        if "path" in map(str.lower, options):
-            raise ValueError("an export replaces tables by name and takes no path")
-        names = {each.table: each.table for each in star.DIMENSIONS} | {star.FACT_TABLE: fact_name}
-        for table, name in names.items():
-            log_step(f"export {table}")
-            writer = self.read(table).write.format(connector).options(**options)
-            writer.option("table", f"{dataset}.{name}").mode("overwrite").save()
+        for table in [*(each.table for each in star.DIMENSIONS), star.FACT_TABLE]:
+            on_step(f"export {table}")
+            destination.replace(table, self.read(table))
 
     def _write_dimensions(
         self, folder: str, dimensions: Mapping[star.Dimension, DataFrame], on_step: StepHook

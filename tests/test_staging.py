@@ -1,14 +1,14 @@
 """The staging jobs and the upkeep of staging."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
 from reelmart.plans import maintenance, staging
 from reelmart.plans.staging import LOG_REJECTS, LOGS, REVIEWS
 from reelmart.sources.landing import Landing
-from reelmart.sources.stored import read_folder
-from tests.support import Stop, assert_rows, deliver, frame, log_xml, stop_before_publishing
+from reelmart.sources.stored import Manifest, read_folder
+from tests.support import Stop, assert_rows, deliver, frame, log_xml, stop_before_publishing, tuples
 
 MONDAY, TUESDAY, WEDNESDAY = date(2023, 1, 2), date(2023, 1, 3), date(2023, 1, 4)
 REVIEW_HEADER = ("cid", "review_str", "id_review")
@@ -27,7 +27,7 @@ def rejects_dir(tmp_path):
 def test_each_delivered_review_is_staged_once(spark, tmp_path, staging_dir, stop_words):
     def run():
         landing = Landing(spark, str(tmp_path / "in"), REVIEWS.raw)
-        return staging.stage_reviews(landing, staging_dir, stop_words)
+        return staging.stage_reviews(landing, staging_dir, stop_words).days
 
     monday = [REVIEW_HEADER, (7, "not\nGOOD", 1), (7, "not\nGOOD", 1), (None, None, None)]
     deliver(tmp_path / "in", MONDAY, monday)
@@ -44,6 +44,67 @@ def test_each_delivered_review_is_staged_once(spark, tmp_path, staging_dir, stop
     )
 
 
+@pytest.mark.parametrize("upkeep", ["compaction", "backfill"])
+def test_the_same_bytes_add_nothing_after_upkeep(
+    spark, tmp_path, staging_dir, rejects_dir, stop_words, upkeep
+):
+    def upload(name, *more):
+        rows = [REVIEW_HEADER, (7, "great", 1), (7, "great", 1), (8, "good", 2), (8, "dull", 2)]
+        deliver(tmp_path / name, MONDAY, [*rows, *more])
+        landing = Landing(spark, str(tmp_path / name), REVIEWS.raw)
+        assert staging.stage_reviews(landing, staging_dir, stop_words).days == [MONDAY]
+        return landing
+
+    first = upload("first")
+    if upkeep == "compaction":
+        maintenance.compact_staging(spark, staging_dir, rejects_dir, REVIEWS)
+    else:
+        maintenance.backfill_landing(first, staging_dir, stop_words, ["good", "great"])
+    kept = tuples(read_folder(spark, staging_dir, REVIEWS.staged))
+    assert len(kept) == {"compaction": 2, "backfill": 4}[upkeep]
+    upload("again")
+    assert_rows(read_folder(spark, staging_dir, REVIEWS.staged), kept)
+
+    with stop_before_publishing(staging_dir), pytest.raises(Stop):
+        upload("longer", (9, "new", 3))
+    upload("longer", (9, "new", 3))
+    assert_rows(read_folder(spark, staging_dir, REVIEWS.staged), [*kept, (9, 0, 3, MONDAY)])
+
+
+def test_damaged_lines_are_counted_and_quarantined_once(spark, tmp_path, staging_dir, stop_words):
+    path = deliver(tmp_path / "in", MONDAY, [])
+    for ending in ("", "\n"):
+        # Deliberately damaged CSV, made up for the test.
+        path.write_text('cid,review_str,id_review\n7,"cut off,1\n7,good,2' + ending)
+        landing = Landing(spark, str(tmp_path / "in"), REVIEWS.raw)
+        intake = staging.stage_reviews(landing, staging_dir, stop_words)
+        assert (intake.records, intake.quarantined) == (1, 1)
+    assert_rows(read_folder(spark, staging_dir), [(7, 1, 2, MONDAY)])
+    quarantined = read_folder(spark, staging.default_quarantine(staging_dir))
+    assert_rows(quarantined, [(f"file:{path}", 2, MONDAY, "bad_quotes", '7,"cut off,1')])
+
+
+def test_clean_up_frees_compacted_files_but_no_linked_or_foreign_ones(
+    spark, tmp_path, staging_dir, rejects_dir
+):
+    history, linked = frame(spark, "staged_reviews", [(7, 0, 1, MONDAY)]), tmp_path / "history"
+    history.write.parquet(str(linked))
+    staging.link_history(spark, str(linked), staging_dir, REVIEWS)
+    staging.import_history(history, staging_dir, REVIEWS, "copied")
+    [imported] = (tmp_path / "staging").glob("write-*")
+    foreign = [tmp_path / "staging" / name for name in ("notes", "write-0000000000-earlier")]
+    for folder in foreign:
+        folder.mkdir()
+    maintenance.compact_staging(spark, staging_dir, rejects_dir, REVIEWS)
+
+    Manifest(spark, staging_dir).clean_up(timedelta(hours=1))
+    assert imported.exists()
+    assert Manifest(spark, staging_dir).clean_up(timedelta(0)) == [f"file:{foreign[1]}"]
+    assert not imported.exists() and all(folder.exists() for folder in foreign)
+    assert spark.read.parquet(str(linked)).count() == 1
+    assert_rows(read_folder(spark, staging_dir), [(7, 0, 1, MONDAY, 2, MONDAY)])
+
+
 def test_unreadable_logs_are_staged_as_nulls_and_kept_once(
     spark, tmp_path, staging_dir, rejects_dir
 ):

@@ -1,15 +1,19 @@
 """The warehouse load, its audit, the daily run and the fact store."""
 
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
+from reelmart.catalog.tables import create_namespace
 from reelmart.plans import queries, refresh, sql, star
 from reelmart.plans.audit import WarehouseError, audit_tables
+from reelmart.plans.destination import Destination
 from reelmart.plans.fact_store import FactStore, IdBlocks
+from reelmart.plans.history import FactHistory
 from reelmart.plans.pairs import read_pairs, read_staging
 from reelmart.plans.staging import LOGS, REVIEWS
 from reelmart.plans.warehouse import Warehouse
@@ -126,13 +130,15 @@ def test_an_export_replaces_every_table_through_the_connector(spark, warehouse,
             return WriterCommitMessage()
 
     spark.dataSource.register(Connector)
-    warehouse.export("Connector", "films", {"notes": str(tmp_path)}, fact_name="scores")
+    names, notes = {"fact": "scores"}, {"notes": str(tmp_path)}
+    by_table = dict.fromkeys(star.DECLARED_TABLES, notes)
+    warehouse.export(Destination("Connector", "films", {"notes": "overridden"}, by_table, names))
     received = {path.name: sum(map(int, path.read_text().split())) for path in tmp_path.iterdir()}
     sizes = {f"films.{name}": warehouse.read(name).count() for name in star.DECLARED_TABLES}
     sizes["films.scores"] = sizes.pop("films.fact")
     assert received == sizes
     with pytest.raises(ValueError, match="takes no path"):
-        warehouse.export("parquet", "films", {"Path": str(tmp_path)})
+        Destination("parquet", "films", {"Path": str(tmp_path)})
 
 
 def test_dimensions_cannot_be_replaced_under_a_fact(spark, warehouse, awkward_dir):
@@ -204,6 +210,79 @@ def test_a_stopped_run_leaves_the_warehouse_and_a_restart_finishes_it(spark, fol
     assert read_folder(spark, folders.log_staging, LOGS.staged).count() == 2
 
 
+def test_a_failed_export_fails_the_run_and_the_next_run_completes_it(
+    spark, folders, stop_words, tmp_path
+):
+    def run(stop_at=None):
+        def on_step(step):
+            if step == stop_at:
+                raise Stop
+
+        refresh.run_daily_refresh(spark, folders, stop_words, destination=outside, on_step=on_step)
+
+    outside = Destination("orc", "outside")
+    create_namespace(spark, "outside", str(tmp_path / "outside"))
+    spark.range(3).write.saveAsTable("outside.other")
+    deliver_reviews(folders, MONDAY, (1, 7, "good"))
+    deliver_logs(folders, MONDAY, 1)
+    run()
+    deliver_reviews(folders, TUESDAY, (2, 7, "dull"))
+    deliver_logs(folders, TUESDAY, 2)
+    for step in ("audit and publish", "export fact"):
+        with pytest.raises(Stop):
+            run(step)
+        assert spark.table("outside.fact").count() == 1
+    run()
+    dimensions = [(f"dim_{name}", 1, 1, None) for name in ("date", "location", "os", "browser")]
+    expected = [*dimensions, ("dim_device", 1, None, None), ("fact", 2, None, 1)]
+    assert_rows(outside.contents(spark), expected)
+    audit_tables({name: outside.read(spark, name) for name in star.DECLARED_TABLES})
+    assert spark.table("outside.other").count() == 3
+
+
+def test_periods_end_at_changes_and_gaps_but_not_at_repeats(spark, tmp_path):
+    days = [MONDAY + timedelta(20 * number) for number in range(6)]
+    flags = [(7, flag, 1, day) for flag, day in zip([1, 1, 1, 0, None, 1], days, strict=True)]
+    visit = (1, "01-02-2023", "Mobile", "Oslo", "Linux", None, days[1])
+    history = FactHistory(spark, str(tmp_path))
+    history.rebuild(frame(spark, "staged_reviews", flags), frame(spark, "staged_logs", [visit]))
+    assert_rows(
+        history.periods.read().select("valid_from", "valid_to", "review_score"),
+        [(days[1], days[3], 1), (days[3], days[4], 0), (days[5], None, 1)],
+    )
+
+
+def test_the_history_gives_the_facts_of_a_load_on_any_day(spark, awkward_dir, tmp_path):
+    FactHistory(spark, str(tmp_path)).rebuild(*read_staging(spark, awkward_dir))
+    for day in (date(2021, 1, 1), date(2022, 2, 12), date(2022, 9, 30), date(2030, 1, 1)):
+        then = FACTS.replace("_id IS NOT NULL", f"_id IS NOT NULL AND ingest_date <= '{day}'")
+        expected = open_duckdb(awkward_dir).sql(then).fetchall()
+        assert_rows(FactHistory(spark, str(tmp_path)).facts_on(day), expected)
+
+
+def test_scattered_edits_write_only_their_own_rows(spark, tmp_path, monkeypatch):
+    def staged(keys, flag, day):
+        logs = [(key, "01-02-2023", "Mobile", "Oslo", "Linux", None, day) for key in keys]
+        reviews = [(7, flag if key % 200 or day == MONDAY else None, key, day) for key in keys]
+        return frame(spark, "staged_reviews", reviews), frame(spark, "staged_logs", logs)
+
+    def rows_on_disk():
+        return sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet"))
+
+    store = FactStore(spark, str(tmp_path), IdBlocks(width=100, parts=20))
+    store.rebuild(*staged(range(2_000), 0, MONDAY))
+    before = rows_on_disk()
+    store.merge(*staged(range(0, 2_000, 100), 1, TUESDAY))
+    assert rows_on_disk() - before == 3 * 20
+    expected = [(key, int(key % 100 == 0)) for key in range(2_000) if key % 200]
+    assert_rows(store.read().select("review_id", "review_score"), expected)
+
+    monkeypatch.setattr("reelmart.sources.stored.MAX_FOLDERS_PER_PART", 1)
+    store.compact()
+    assert store.facts.read().count() == len(expected)
+    assert_rows(store.read().select("review_id", "review_score"), expected)
+
+
 def test_upsert_reports_the_difference_between_two_rebuilds(spark, any_data_dir):
     connections = open_duckdb(any_data_dir), brute_force.duckdb_after_staging(any_data_dir)
     before, after = (
@@ -235,6 +314,6 @@ def test_merged_facts_equal_a_rebuild_even_after_a_stop(
         store().merge(*half(1))
     store().merge(*half(1))
     assert_rows(store().merge(*half(0)), [])
-    assert_rows(store().facts.read(), open_duckdb(awkward_dir).sql(FACTS).fetchall())
+    assert_rows(store().read(), open_duckdb(awkward_dir).sql(FACTS).fetchall())
     with pytest.raises(ValueError, match="is divided by"):
         FactStore(spark, str(tmp_path))
