@@ -1,41 +1,42 @@
 """Reviews meeting their logs, or waiting for them in vain.
 
-Both jobs take streams of staged reviews and logs that each arrive in ``ingest_date`` order.
+Both jobs take streams of staged reviews and logs that each arrive roughly in ``ingest_date`` order.
+What is still waiting lies in a small table beside the checkpoint, so that a batch costs what it
+brings and not what came before.
 """
 
-from collections.abc import Collection, Iterator
-from datetime import date
-from typing import Literal
+from datetime import date, timedelta
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelmart.functions.dates import event_time
 from reelmart.operators.groups import union_all
-from reelmart.operators.joins import grid_cells
-from reelmart.plans.fact_store import IdBlocks
+from reelmart.operators.joins import multiplying_join
+from reelmart.operators.scratch import materialize
+from reelmart.plans.fact_store import LATEST, IdBlocks, versions
 from reelmart.sources import files
-from reelmart.sources.schemas import DATE, LONG, optional
+from reelmart.sources.schemas import DATE, INT, LONG, STRING, optional
 from reelmart.sources.stored import StoredTable
 from reelmart.streaming.runs import Run
 
-JOINED_COLUMNS = (
-    "review_id",
-    "user_id",
-    "positive_review",
-    "review_ingest_date",
-    "log_ingest_date",
-    "log_date",
-    "device",
-    "location",
-    "os",
-    "phone_number",
+JOINED = optional(
+    review_id=LONG,
+    user_id=LONG,
+    positive_review=INT,
+    review_ingest_date=DATE,
+    log_ingest_date=DATE,
+    log_date=STRING,
+    device=STRING,
+    location=STRING,
+    os=STRING,
+    phone_number=STRING,
 )
 ALERTS = optional(review_id=LONG, first_seen=DATE, deadline=DATE)
 
 _ARRIVALS = optional(review_id=LONG, first_seen=DATE, first_log=DATE, last_log=DATE)
+_FEEDS = ("review", "log")
+_BEFORE_ALL_DAYS = -(10**9)
 
 
 def join_within(
@@ -44,27 +45,44 @@ def join_within(
     output_dir: str,
     run: Run,
     days: int = 7,
-    hot_ids: Collection[int] = (),
+    max_delay_days: int = 7,
 ) -> StreamingQuery:
     """Append each distinct review row with each distinct log row of its id at most ``days`` away.
 
-    Watermarks let Spark forget a row once the slower stream has passed its last possible partner.
-    The rows of ``hot_ids``, such as those that ``joins.hot_keys`` finds in staging, are spread over
-    many tasks. Waiting rows cannot move, so the ids of the first run hold for all later ones.
+    A row may come ``max_delay_days`` behind the slower stream, and is forgotten once no such row
+    can be its partner. Rows that come later still are kept in the table ``<output_dir>-late``.
+    Every batch finds its own hot ids and spreads them over many tasks, which Spark's join of two
+    streams cannot do, as it ties an id's state to one partition for good.
     """
-    hot_ids = run.fix_setting(reviews.sparkSession, "hot-ids", sorted(hot_ids))
+    day = F.unix_date(F.coalesce("review.ingest_date", "log.ingest_date"))
 
-    def events(rows: DataFrame, feed: str, side: Literal["left", "right"]) -> DataFrame:
-        distinct = _distinct_events(rows, feed)
-        cells = F.when(F.col(f"{feed}_id").isin(hot_ids), grid_cells(distinct, side))
-        return distinct.withColumn(f"{feed}_cell", F.explode(cells.otherwise(F.lit([0]))))
-
-    # Spark adds intervals in local time. Half a day of slack absorbs daylight saving shifts.
-    reach = F.expr(f"INTERVAL {days * 24 + 12} HOURS")
-    near = F.col("log_time").between(F.col("review_time") - reach, F.col("review_time") + reach)
-    partners = F.expr("review_id = log_id AND review_cell = log_cell") & near
-    joined = events(reviews, "review", "left").join(events(logs, "log", "right"), partners)
-    return run.append_to(joined.select(*JOINED_COLUMNS), "join", output_dir)
+    def pair_up(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        waiting = StoredTable(spark, files.join(run.checkpoint_dir, "waiting-rows"), LATEST, day)
+        if run.has_applied(waiting, batch_id):
+            return
+        clocks = [int(waiting.marks.get(feed, _BEFORE_ALL_DAYS)) for feed in _FEEDS]
+        is_late = day < min(clocks) - max_delay_days
+        arrived = materialize(batch.distinct().subtract(waiting.read()), "arrived")
+        newest = [F.max(F.unix_date(f"{feed}.ingest_date")) for feed in _FEEDS]
+        advanced = [F.greatest(*pair) for pair in zip(newest, map(F.lit, clocks), strict=True)]
+        any_late, *clocks = arrived.agg(F.bool_or(is_late), *advanced).first()
+        new = arrived.where(~is_late)
+
+        if any_late:
+            late = StoredTable(spark, f"{output_dir.rstrip('/')}-late", LATEST)
+            run.append_once(late, arrived.where(is_late), batch_id)
+        output = StoredTable(spark, output_dir, JOINED, _month("review_ingest_date"))
+        run.append_once(output, _new_pairs(waiting.read(), new, days), batch_id)
+
+        first_needed = min(clocks) - max_delay_days - days
+        forgotten = [part for part in waiting.parts if int(part) < first_needed]
+        marks = dict(zip(_FEEDS, map(str, clocks), strict=True)) | run.mark(batch_id)
+        waiting.replace(new.where(day >= first_needed), forgotten, marks)
+        waiting.compact()
+        waiting.manifest.clean_up(timedelta(0))
+
+    return run.for_each_batch(versions(reviews, logs), "join", pair_up)
 
 
 def alert_missing_logs(
@@ -78,30 +96,32 @@ def alert_missing_logs(
     """Write one alert per review that has no log when the log stream passes its deadline.
 
     A log counts however long before its review it came, and an edit raises no second alert. Each
-    id's first arrivals are therefore kept for good, in a table beside the checkpoint.
+    id's first arrivals are therefore kept for good, but a batch looks up only the parts of its own
+    reviews and of those that still wait.
     """
     deadline = F.date_add("first_seen", grace_days)
-    arrivals_dir = files.join(run.checkpoint_dir, "first-arrivals")
 
     def check(batch: DataFrame, _batch_id: int) -> None:
         spark = batch.sparkSession
-        seen = blocks.open(spark, arrivals_dir, _ARRIVALS)
+        seen = blocks.open(spark, files.join(run.checkpoint_dir, "first-arrivals"), _ARRIVALS)
+        waiting = StoredTable(spark, files.join(run.checkpoint_dir, "waiting-reviews"), ALERTS)
+        alerts = StoredTable(spark, alerts_dir, ALERTS, _month("first_seen"))
         arrived = seen.read_written(seen.append(_per_id(batch)).values())
-        oldest_review, newest_log = arrived.agg(F.min("first_seen"), F.max("last_log")).first()
 
         # The clock is the newest day of the log stream; deadlines before it have passed.
-        alerts = StoredTable(spark, alerts_dir, ALERTS, F.date_format("first_seen", "yyyy-MM"))
-        was = date.fromisoformat(alerts.marks.get("clock", date.min.isoformat()))
-        clock = max(was, newest_log or was).isoformat()
-        undecided = F.least(F.date_sub(F.lit(was.isoformat()), grace_days), F.lit(oldest_review))
-        is_due = (F.col("first_seen") >= undecided) & (deadline < clock)
-        due = seen.read().where(is_due).select("review_id").dropna()
-        overdue = (
-            _per_id(seen.read(seen.parts_of(due)).join(due, "review_id", "left_semi"))
-            .where(is_due & (F.isnull("first_log") | (F.col("first_log") > deadline)))
-            .join(alerts.read().where(is_due), "review_id", "left_anti")
+        newest_log = arrived.agg(F.max("last_log")).first()[0] or date.min
+        clock = max(alerts.marks.get("clock", ""), newest_log.isoformat())
+        ids = union_all([waiting.read(), arrived]).dropna(subset=["review_id", "first_seen"])
+        unanswered = materialize(
+            _per_id(seen.read(seen.parts_of(ids)).join(ids, "review_id", "left_semi"))
+            .where(F.isnull("first_log") | (F.col("first_log") > deadline))
+            .withColumn("deadline", deadline)
         )
-        alerts.append(overdue.withColumn("deadline", deadline), {"clock": clock})
+        overdue = unanswered.where(deadline < clock)
+        raised = alerts.read(alerts.parts_of(overdue))
+        alerts.append(overdue.join(raised, "review_id", "left_anti"), {"clock": clock})
+        waiting.replace(unanswered.where(deadline >= clock))
+        waiting.manifest.clean_up(timedelta(0))
         alerts.compact()
         seen.compact(_per_id)
 
@@ -111,6 +131,10 @@ def alert_missing_logs(
     return run.for_each_batch(both, "missing-logs", check)
 
 
+def _month(day: str) -> Column:
+    return F.date_format(day, "yyyy-MM")
+
+
 def _per_id(arrivals: DataFrame) -> DataFrame:
     return arrivals.groupBy("review_id").agg(
         F.min("first_seen").alias("first_seen"),
@@ -119,21 +143,24 @@ def _per_id(arrivals: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_events(rows: DataFrame, feed: str) -> DataFrame:
-    """Rows with an id, each only once, with an event time that Spark tracks."""
+def _new_pairs(old: DataFrame, new: DataFrame, days: int) -> DataFrame:
+    """New reviews with all logs, and old reviews with new logs, at most ``days`` apart.
 
-    # Streaming dropDuplicates does nothing before its shuffle, so copies are thinned out here.
-    def thin_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
+    The join key holds a period of ``days``, so that rows far apart in time never meet.
+    """
 
-    return (
-        rows.dropna(subset=f"{feed}_id")
-        .mapInArrow(thin_copies, rows.schema)
-        .withColumn(f"{feed}_time", event_time(F.col("ingest_date")))
-        # One day's rows may be spread over several batches.
-        .withWatermark(f"{feed}_time", "1 day")
-        .dropDuplicates()
-        .withColumnRenamed("ingest_date", f"{feed}_ingest_date")
+    def side(rows: DataFrame, feed: str, review_is_new: bool) -> DataFrame:
+        period = F.floor(F.unix_date(f"{feed}.ingest_date") / max(days, 1))
+        periods = F.sequence(period - 1, period + 1) if feed == "review" else F.array(period)
+        key = F.struct("review_id", "period", F.lit(review_is_new).alias("review_is_new"))
+        placed = rows.where(F.isnotnull(feed)).withColumn("period", F.explode(periods))
+        return placed.select(key.alias("key"), feed)
+
+    joined = multiplying_join(
+        side(new, "review", True).union(side(old, "review", False)),
+        side(new.union(old), "log", True).union(side(new, "log", False)),
+        "key",
     )
+    arrivals = [F.col(f"{feed}.ingest_date").alias(f"{feed}_ingest_date") for feed in _FEEDS]
+    near = joined.where(F.abs(F.datediff(*arrivals)) <= days)
+    return near.select("key.review_id", "review.*", "log.*", *arrivals).select(JOINED.names)

@@ -1,18 +1,14 @@
-"""Reading landing folders as streams, and starting the queries that consume them."""
+"""Starting streaming queries, and applying each of their batches exactly once."""
 
-import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
-from reelmart.operators.scratch import cached
+from reelmart.operators.scratch import cached, passing_scratch
 from reelmart.sources import files
-from reelmart.sources.landing import Landing
-from reelmart.sources.stored import Manifest, StoredTable
+from reelmart.sources.stored import StoredTable
 
 # Totals per day grow with the calendar and not with the rows, so few tasks can hold them.
 DAILY_TOTALS_PARTITIONS = 16
@@ -20,23 +16,6 @@ DAILY_TOTALS_PARTITIONS = 16
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
 BatchHandler = Callable[[DataFrame, int], None]
-Setting = TypeVar("Setting")
-
-
-def read_stream(
-    spark: SparkSession,
-    folder: str,
-    schema: StructType,
-    file_format: str = "parquet",
-    files_per_batch: int | None = None,
-) -> DataFrame:
-    """New files of a folder: a landing folder of CSV files, or one of files with named columns."""
-    if Manifest(spark, folder).exists:
-        raise ValueError(f"{folder} is a stored table: a stream would read its replaced files too")
-    options = {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {}
-    if file_format == "csv":
-        return Landing(spark, folder, schema).read_stream(options)
-    return spark.readStream.load(folder, file_format, schema, **options)
 
 
 @dataclass(frozen=True)
@@ -59,7 +38,12 @@ class Run:
 
     def for_each_batch(self, rows: DataFrame, name: str, handle: BatchHandler) -> StreamingQuery:
         """Pass each batch to ``handle``, which gets the last one again after a stop."""
-        writer = rows.writeStream.outputMode("update").foreachBatch(handle)
+
+        def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with passing_scratch(batch.sparkSession):
+                handle(batch, batch_id)
+
+        writer = rows.writeStream.outputMode("update").foreachBatch(handle_and_tidy)
         return self._start(rows.sparkSession, writer, name)
 
     def keep_current(
@@ -75,12 +59,19 @@ class Run:
         partitions = self.max_state_partitions or DAILY_TOTALS_PARTITIONS
         return replace(self, max_state_partitions=partitions).for_each_batch(totals, name, upsert)
 
-    def fix_setting(self, spark: SparkSession, name: str, value: Setting) -> Setting:
-        """The value that a setting had in the first run. It is kept as JSON with the progress."""
-        path = files.join(self.checkpoint_dir, f"{name}.json")
-        if not files.exists(spark, path):
-            files.create_once(spark, path, json.dumps(value))
-        return json.loads(files.read_text(spark, path))
+    def mark(self, batch_id: int) -> dict[str, str]:
+        """The mark to publish with what a batch writes to a table."""
+        return {self.checkpoint_dir: str(batch_id)}
+
+    def has_applied(self, table: StoredTable, batch_id: int) -> bool:
+        """Whether a table got the batch before the job stopped."""
+        return int(table.marks.get(self.checkpoint_dir, -1)) >= batch_id
+
+    def append_once(self, table: StoredTable, rows: DataFrame, batch_id: int) -> None:
+        """Append a batch's rows unless the table has them."""
+        if not self.has_applied(table, batch_id):
+            table.append(rows, self.mark(batch_id))
+            table.compact()
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter, name: str) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}

@@ -57,7 +57,10 @@ def stage_distinct_reviews(
 def upsert_facts(
     reviews: DataFrame, logs: DataFrame, store_dir: str, run: Run, blocks: IdBlocks = IdBlocks()
 ) -> StreamingQuery:
-    """Keep a ``FactStore`` current from streams of staged reviews and logs, in any order."""
+    """Keep a ``FactStore`` current from streams of staged reviews and logs, in any order.
+
+    A batch only appends. Compact the store between runs.
+    """
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         FactStore(batch.sparkSession, store_dir, blocks).merge_versions(batch)

@@ -1,6 +1,7 @@
 """Running totals over arriving reviews and logs, kept current in stored tables."""
 
 from collections.abc import Collection
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from reelmart.functions.dates import event_day, event_time, parse_date
 from reelmart.functions.measures import count_positives, ratio, totals
 from reelmart.functions.text import POSITIVE_KEYWORDS, keyword_flag
-from reelmart.operators.scratch import cached
+from reelmart.operators.scratch import materialize
 from reelmart.sources.schemas import DATE, DOUBLE, LONG, STRING, optional
-from reelmart.sources.stored import StoredTable
+from reelmart.sources.stored import Manifest, StoredTable
 from reelmart.streaming.runs import Run
 
 ALLOWED_DELAY_DAYS = 3
@@ -22,6 +23,8 @@ SCORE_WINDOWS = optional(
 LOG_TIMELINESS = optional(log_date=DATE, device=STRING, on_time=LONG, late=LONG, future=LONG)
 SESSIONS = optional(user_id=LONG, first_day=DATE, last_day=DATE, row_count=LONG, positives=LONG)
 
+_OPEN = "open"
+
 
 def score_windows(
     raw_reviews: DataFrame,
@@ -32,14 +35,13 @@ def score_windows(
 ) -> StreamingQuery:
     """The positive share in windows of ``days`` that start on every day, open windows included.
 
-    Reviews must arrive in ``ingest_date`` order; a window is forgotten a week after its end.
+    The state is one row per day, so no window is ever closed and no review comes too late.
     """
     return run.keep_current(
         raw_reviews.select(
             event_time(F.col("ingest_date")).alias("time"),
             keyword_flag(F.col("review_str"), keywords).alias("positive_review"),
         )
-        .withWatermark("time", "7 days")
         .groupBy(F.window("time", f"{days} days", "1 day"))
         .agg(F.count("*").alias("row_count"), count_positives())
         .select(
@@ -90,27 +92,32 @@ def account_sessions(
     """Each account's bursts of staged reviews, which end after more than ``quiet_days``.
 
     Spark's session windows show an open session only by rewriting all sessions in every batch.
-    Here sessions are stored by the month of their last day, and a batch reopens just the months
-    that its rows can reach: the last one or two, unless rows come out of order.
+    Here the open sessions are a small part of the table, and only that is rewritten. Sessions that
+    close are appended to the month of their last day, which only rows out of order can reopen.
     """
 
     def extend(batch: DataFrame, batch_id: int) -> None:
-        part = F.date_format("last_day", "yyyy-MM")
-        sessions = StoredTable(batch.sparkSession, output_dir, SESSIONS, part)
-        if int(sessions.marks.get(run.checkpoint_dir, -1)) >= batch_id:
-            return
-        day = F.col("ingest_date")
-        active_days = (
+        spark, day = batch.sparkSession, F.col("ingest_date")
+        arrived = materialize(
             batch.dropna(subset="user_id")
             .groupBy("user_id", day.alias("first_day"), day.alias("last_day"))
             .agg(F.count("*").alias("row_count"), count_positives())
         )
-        with cached(active_days) as arrived:
-            reach = F.date_format(F.date_sub(F.min("first_day"), quiet_days), "yyyy-MM")
-            first_month = arrived.agg(reach).first()[0]
-            reopened = [month for month in sessions.parts if first_month and month >= first_month]
-            merged = merge_sessions(sessions.read(reopened).unionByName(arrived), quiet_days)
-            sessions.replace(merged, reopened, {run.checkpoint_dir: str(batch_id)})
+        was = date.fromisoformat(Manifest(spark, output_dir).marks.get("clock", str(date.min)))
+        first, last = arrived.agg(F.min("first_day"), F.max("last_day")).first()
+        clock = str(max(was, last or was))
+        is_open = F.date_add("last_day", quiet_days) >= clock
+        part = F.when(is_open, _OPEN).otherwise(F.date_format("last_day", "yyyy-MM"))
+        sessions = StoredTable(spark, output_dir, SESSIONS, part)
+        if run.has_applied(sessions, batch_id):
+            return
+        reopened = {_OPEN}
+        if first and first < was:
+            first_month = str(first - timedelta(quiet_days))[:7]
+            reopened.update(month for month in sessions.parts if month >= first_month)
+        merged = merge_sessions(sessions.read(reopened).unionByName(arrived), quiet_days)
+        sessions.replace(merged, reopened, run.mark(batch_id) | {"clock": clock})
+        sessions.compact()
 
     return run.for_each_batch(reviews, "sessions", extend)
 

@@ -1,7 +1,6 @@
 """The streaming jobs, stopped and restarted after every delivery."""
 
 import uuid
-from collections import Counter
 from datetime import date, timedelta
 from functools import partial
 from itertools import product
@@ -9,16 +8,22 @@ from itertools import product
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from reelmart.operators import joins
 from reelmart.plans.fact_store import FactStore, IdBlocks
+from reelmart.plans.maintenance import compact_staging
+from reelmart.plans.staging import REVIEWS, import_history, read_since
 from reelmart.sources.schemas import INPUT_TABLES, RAW_LOGS
-from reelmart.sources.stored import read_folder
+from reelmart.sources.stored import Manifest, read_folder
 from reelmart.streaming import partners, staging, totals
-from reelmart.streaming.runs import Run, await_all, read_stream
+from reelmart.streaming.runs import Run, await_all
+from reelmart.streaming.sources import quarantine_of, read_stream
 from tests.support import (
     arrow_table,
     assert_rows,
     deliver,
+    frame,
     log_xml,
     settings,
     stop_before_publishing,
@@ -51,11 +56,12 @@ class Site:
         for name, rows in zip(self.tables, deliveries):
             path = self.root / name / f"{uuid.uuid4()}.parquet"
             pq.write_table(arrow_table(INPUT_TABLES[name], rows), path)
+        run = Run(str(self.root / "checkpoints"))
         streams = [
-            read_stream(self.spark, str(self.root / name), INPUT_TABLES[name])
+            read_stream(self.spark, str(self.root / name), INPUT_TABLES[name], run)
             for name in self.tables
         ]
-        query = self.job(*streams, self.output, Run(str(self.root / "checkpoints")))
+        query = self.job(*streams, self.output, run)
         await_all(query)
         return query
 
@@ -78,22 +84,55 @@ def site(spark, tmp_path):
         yield partial(Site, spark, tmp_path)
 
 
-def test_each_csv_log_file_is_staged_once(spark, tmp_path):
+def test_each_csv_log_file_is_staged_once_by_its_own_header(spark, tmp_path):
+    resumed, landing = Run(str(tmp_path / "checkpoints")), tmp_path / "in"
+
     def run():
-        logs = read_stream(spark, str(tmp_path / "in"), RAW_LOGS, "csv")
-        resumed = Run(str(tmp_path / "checkpoints"))
+        logs = read_stream(spark, str(landing), RAW_LOGS, resumed, "csv")
         await_all(staging.stage_logs(logs, str(tmp_path / "out"), resumed))
 
-    header = ("id_review", "log")
-    deliver(tmp_path / "in", day(0), [header, (1, log_xml(device="\nMobile\n")), (None, "<cut")])
+    first = [("id_review", "log"), (1, log_xml(device="\nMobile\n")), (None, "<cut")]
+    deliver(landing, day(0), first)
     run()
     run()
-    deliver(tmp_path / "in", day(1), [header, (1, log_xml())])
+    deliver(landing, day(1), [("log", "extra", "id_review"), (log_xml(), "", 1), ("too", "short")])
     run()
     assert_rows(
         read_folder(spark, str(tmp_path / "out")).select("log_id", "device", "ingest_date"),
         [(1, "Mobile", day(0)), (None, None, day(0)), (1, "Mobile", day(1))],
     )
+    quarantined = read_folder(spark, quarantine_of(resumed, str(landing)))
+    assert_rows(quarantined.select("text"), [("too,short",)])
+
+
+def test_a_staging_table_streams_what_is_appended_but_not_what_is_compacted(spark, tmp_path):
+    folder, run = str(tmp_path / "staging"), Run(str(tmp_path / "checkpoints"))
+
+    def add(source, *rows):
+        import_history(frame(spark, "staged_reviews", rows), folder, REVIEWS, source)
+
+    def copy():
+        rows = read_stream(spark, folder, REVIEWS.staged, run)
+        await_all(run.append_to(rows, "copy", str(tmp_path / "out")))
+
+    add("first", review(1, 0), review(1, 0))
+    copy()
+    add("second", review(2, 1))
+    compact_staging(spark, folder, str(tmp_path / "rejects"), REVIEWS)
+    add("third", review(3, 2))
+    copy()
+    expected = [review(1, 0), review(1, 0), review(2, 1), review(3, 2)]
+    assert_rows(read_folder(spark, str(tmp_path / "out")), expected)
+
+
+def test_reviews_that_the_stream_staged_are_all_read_for_a_merge(spark, site, stop_words):
+    job = partial(staging.stage_distinct_reviews, stop_words=stop_words, blocks=IdBlocks(1, 4))
+    reviews = site(job, "raw_reviews")
+    reviews.land([(key, 7, "good", day(key)) for key in range(5)])
+    since = read_since(spark, reviews.output, REVIEWS, day(1))
+    assert_rows(since, [review(key, key) for key in range(1, 5)])
+    with pytest.raises(ValueError, match="is divided by"):
+        import_history(since, reviews.output, REVIEWS, "by day")
 
 
 def test_a_review_sent_again_is_recognized_after_any_time(site, stop_words):
@@ -113,7 +152,7 @@ def test_facts_follow_late_partners_edits_and_removals(spark, site):
     edits = [review(2, 6, flag=0), review(3, 0, flag=0)]
     facts.land(edits, [log(1, 900), log(4, 6, system="Plan 9")])
     facts.repeat_last_batch()
-    stored = FactStore(spark, facts.output).facts.read()
+    stored = FactStore(spark, facts.output).read()
     assert_rows(stored.select("review_id", "review_score"), [(1, 1), (2, 0), (3, 1)])
     assert_rows(
         read_folder(spark, f"{facts.output}/changes").select("review_id", "action"),
@@ -121,29 +160,50 @@ def test_facts_follow_late_partners_edits_and_removals(spark, site):
     )
 
 
-def test_the_join_pairs_rows_within_a_week_and_then_forgets_them(site):
+def test_the_join_pairs_rows_within_a_week_and_then_forgets_them(spark, site):
     joined = site(partners.join_within, "staged_reviews", "staged_logs")
     joined.land([review(key, 0) for key in (1, 1, 2, None)], [log(3, 0), log(None, 0)])
     joined.land([review(1, 0), review(3, 7)], [log(9, 7)])
     joined.land([review(3, 7), review(3, 8)], [log(1, 7), log(2, 8)])
-    query = joined.land([review(5, 40)], [log(6, 40)])
+    joined.land([review(5, 40)], [log(6, 40)])
     assert_rows(
         joined.read("review_id", "review_ingest_date", "log_ingest_date"),
         [(1, day(0), day(7)), (3, day(7), day(0))],
     )
-    assert sorted(state.numRowsTotal for state in query.lastProgress.stateOperators) == [1, 1, 2]
+    waiting = read_folder(spark, str(joined.root / "checkpoints" / "waiting-rows"))
+    assert_rows(waiting.select("review_id"), [(5,), (6,)])
 
 
-def test_a_hot_id_is_joined_by_all_tasks_and_stays_hot_after_a_restart(site):
-    joined = site(partial(partners.join_within, hot_ids=[1]), "staged_reviews", "staged_logs")
+def test_rows_a_little_behind_are_joined_and_those_far_behind_are_kept_apart(spark, site):
+    joined = site(partners.join_within, "staged_reviews", "staged_logs")
+    joined.land([review(1, 20), review(3, 6)], [log(9, 20)])
+    joined.land([review(2, 18), review(4, 12)], [log(2, 18), log(3, 13), log(4, 12)])
+    with stop_before_publishing(str(joined.root / "checkpoints" / "waiting-rows")):
+        with pytest.raises(StreamingQueryException):
+            joined.land([review(5, 0)], [log(1, 21)])
+    joined.land()
+    joined.repeat_last_batch()
+    assert_rows(joined.read("review_id"), [(1,), (2,), (3,)])
+    assert_rows(read_folder(spark, f"{joined.output}-late").select("review_id"), [(4,), (4,), (5,)])
+
+
+def test_an_id_that_turns_hot_later_is_joined_by_many_tasks(site, monkeypatch):
+    rows_per_task = []
+
+    def watched_join(left, right, key):
+        joined = joins.multiplying_join(left, right, key, hot_key_rows=20)
+        rows_per_task.extend(n for _, n in joined.groupBy(F.spark_partition_id()).count().collect())
+        return joined
+
+    joined = site(partners.join_within, "staged_reviews", "staged_logs")
+    joined.land([review(2, 0), review(1, 0, user=0)], [])
+    monkeypatch.setattr(partners, "multiplying_join", watched_join)
     users, systems = range(60), [f"system {number}" for number in range(40)]
-    joined.land([review(2, 0), *(review(1, 0, user=user) for user in users)], [])
-    joined.job = partners.join_within
-    joined.land([], [log(2, 1), *(log(1, 1, system=system) for system in systems)])
+    logs = [log(2, 1), *(log(1, 1, system=system) for system in systems)]
+    joined.land([review(1, 0, user=user) for user in users], logs)
     expected = [(2, 7, "Linux"), *product([1], users, systems)]
     assert_rows(joined.read("review_id", "user_id", "os"), expected)
-    rows_per_task = Counter(joined.read("_metadata.file_name").collect())
-    assert max(rows_per_task.values()) < 0.7 * len(expected)
+    assert max(rows_per_task) < 0.7 * len(expected)
 
 
 def test_a_missing_log_raises_one_alert_once_its_deadline_has_passed(site):
@@ -171,6 +231,37 @@ def test_open_score_windows_are_kept_current(site):
     )
 
 
+def test_a_review_that_comes_months_late_still_counts_in_its_windows(site):
+    windows = site(partial(totals.score_windows, days=1), "raw_reviews")
+    for arrival in (0, 200, 201, 0):
+        windows.land([(1, 7, "good", day(arrival))])
+    counts = windows.read("window_start", "row_count")
+    assert_rows(counts, [(day(0), 2), (day(200), 1), (day(201), 1)])
+
+
+def test_a_batch_leaves_closed_sessions_alone(spark, site):
+    sessions = site(totals.account_sessions, "staged_reviews")
+    sessions.land([review(user, 0, user=user) for user in range(100)] + [review(1, 9, user=0)])
+    closed = Manifest(spark, sessions.output).parts["2022-03"]
+    sessions.land([review(2, 10, user=0)])
+    manifest = Manifest(spark, sessions.output)
+    assert manifest.parts["2022-03"] == closed
+    assert_rows(manifest.read(manifest.parts["open"]), [(0, day(9), day(10), 2, 2)])
+
+
+def test_a_batch_opens_no_arrivals_of_other_ids_and_no_old_alerts(site):
+    job = partial(partners.alert_missing_logs, blocks=IdBlocks(10, 8))
+    alerts = site(job, "staged_reviews", "staged_logs")
+    alerts.land([review(1, 0), review(11, 60)], [log(12, 60)])
+    old = [*alerts.root.glob("**/part=0/*.parquet"), *alerts.root.glob("**/part=2022-03/*.parquet")]
+    assert len(old) == 2
+    for path in old:
+        path.write_text("deliberately damaged, so that opening it would fail")
+    alerts.land([review(21, 61)], [log(22, 70)])
+    manifest = Manifest(alerts.spark, alerts.output)
+    assert_rows(manifest.read(manifest.parts["2022-05"]).select("review_id"), [(11,), (21,)])
+
+
 def test_totals_use_few_state_stores_in_a_session_with_many_partitions(spark, site):
     with settings(spark, {"spark.sql.shuffle.partitions": "500"}):
         query = site(totals.log_timeliness, "staged_logs").land([log(1, 0)])
