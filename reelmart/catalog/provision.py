@@ -1,22 +1,41 @@
-"""Creating the declared datasets and tables in Spark's catalog."""
+"""Creating the declared datasets and tables in Spark's catalog, and keeping them as declared."""
 
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import replace
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from reelmart.catalog import declarations
-from reelmart.catalog.tables import DeclaredTable, Layout, create_namespace
+from reelmart.catalog.layout import Layout
+from reelmart.catalog.tables import (
+    Declaration,
+    DeclaredTable,
+    catalog_name,
+    create_namespace,
+    declared_tables,
+)
 from reelmart.operators.groups import top_per_group
 from reelmart.sources import files
 
+_TABLE_KEY = ["dataset_id", "table_id"]
+_STORED_TABLES = (
+    "dataset_id string, table_id string, partition_type string, partition_field string, "
+    "expiration_ms long, require_partition_filter boolean, clustering array<string>, "
+    "columns array<struct<column_name string, data_type string, nullable boolean>>, problem string"
+)
 
-class Skipped(NamedTuple):
-    """A file, dataset or table that could not be used, and why."""
+logger = logging.getLogger(__name__)
+
+
+class Fault(NamedTuple):
+    """A file, dataset or table whose declaration could not be followed, and why."""
 
     subject: str
     reason: str
@@ -24,76 +43,172 @@ class Skipped(NamedTuple):
 
 def create_tables(
     dataset_files: DataFrame, schema_files: DataFrame, root: str, prefix: str = ""
-) -> list[Skipped]:
+) -> list[Fault]:
     """Create a namespace per dataset and an empty table per declaration, with data under ``root``.
 
-    What exists is left as it is. A faulty declaration is logged and returned, and does not keep
-    the others from being created. ``prefix`` goes before each namespace, to separate environments.
+    What exists is left as it is. Faults are logged and returned, and keep nothing else from being
+    created. A table with faulty columns is skipped. One whose layout cannot apply is created, but
+    takes no rows until it is migrated. ``prefix`` goes before each namespace, to separate
+    environments.
     """
-    spark = dataset_files.sparkSession
     unreadable = declarations.unreadable_files(dataset_files.union(schema_files))
-    skipped = [Skipped(row.file_path, "not a JSON list") for row in unreadable.toLocalIterator()]
+    faults = [_fault(row.file_path, "not a JSON list") for row in unreadable.toLocalIterator()]
 
     named = declarations.datasets(dataset_files).dropna(subset="dataset_id").drop("tables")
     first_declared = top_per_group(named, ["dataset_id"], ["file_path", "dataset_no"], 1)
     for row in first_declared.toLocalIterator():
         properties = {key: row[key] for key in ("dataset_region", "friendly_name") if row[key]}
-        with _skipping(row.dataset_id, skipped):
-            folder = _folder(root, row.dataset_id)
-            comment = row.description or ""
-            create_namespace(spark, prefix + row.dataset_id, folder, comment, properties)
+        name, folder = prefix + row.dataset_id, files.join(root, catalog_name(row.dataset_id))
+        with _noting(row.dataset_id, faults):
+            create_namespace(named.sparkSession, name, folder, row.description or "", properties)
+    tables = declarations.resolve_tables(dataset_files, schema_files)
+    return faults + create_resolved_tables(tables, root, prefix)
+
+
+def create_resolved_tables(tables: DataFrame, root: str, prefix: str = "") -> list[Fault]:
+    """Create the tables that rows like those of ``declarations.resolve_tables`` describe."""
+    spark, faults = tables.sparkSession, []
+    for row in tables.toLocalIterator():
+        namespace, folder = prefix + row.dataset_id, files.join(root, catalog_name(row.dataset_id))
+        with _noting(f"{row.dataset_id}.{row.table_id}", faults):
+            declaration = _declaration(row, files.join(folder, catalog_name(row.table_id)))
+            create_namespace(spark, namespace, folder)
+            DeclaredTable.create(spark, namespace, row.table_id, declaration)
+            declaration.layout.check(declaration.schema)
+    return faults
+
+
+def migrate_tables(tables: DataFrame, now: datetime, prefix: str = "") -> list[Fault]:
+    """Apply resolved declarations to the existing tables; see ``DeclaredTable.migrate``.
+
+    A table that is missing or cannot meet its declaration is logged, returned and left as it is.
+    """
+    faults = []
+    for row in tables.where(F.isnull("problem")).toLocalIterator():
+        with _noting(f"{row.dataset_id}.{row.table_id}", faults):
+            table = DeclaredTable(tables.sparkSession, prefix + row.dataset_id, row.table_id)
+            table.migrate(_declaration(row, table.declaration.folder), now)
+    return faults
+
+
+def stored_tables(spark: SparkSession, prefix: str = "") -> DataFrame:
+    """The tables that exist in the catalog, in the form of ``declarations.resolve_tables``."""
+    rows = [
+        _describe(table)
+        for table in declared_tables(spark)
+        if "dataset_id" in (labels := table.declaration.labels)
+        if table.namespace == prefix + labels["dataset_id"]
+    ]
+    return spark.createDataFrame(rows, _STORED_TABLES)
+
+
+def drift(stored: DataFrame, declared: DataFrame) -> DataFrame:
+    """Every difference between ``stored_tables`` and resolved declarations.
+
+    ``kind`` is ``table`` for one that only one side has, ``column`` for a column's type or absence,
+    ``mode`` for whether it is required, or ``setting``. Order and descriptions do not count.
+    """
+    was, wanted = F.col("stored"), F.col("declared")
+    sides = [
+        tables.where(F.isnull("problem")).select(*_TABLE_KEY, _attributes().alias(name))
+        for name, tables in (("stored", stored), ("declared", declared))
+    ]
+    both = sides[0].join(sides[1], _TABLE_KEY, "full")
+    lone = both.where(was.isNull() | wanted.isNull()).select(
+        *_TABLE_KEY,
+        F.lit("table"),
+        "table_id",
+        *(F.when(side.isNotNull(), "present") for side in (was, wanted)),
+    )
+    values = F.map_zip_with(
+        was, wanted, lambda _, old, new: F.struct(old.alias("stored"), new.alias("declared"))
+    )
+    compared = both.select(*_TABLE_KEY, F.explode(values)).select(*_TABLE_KEY, "key.*", "value.*")
+    differs = F.when(F.col("kind") == "mode", was != wanted).otherwise(~was.eqNullSafe(wanted))
+    return compared.where(differs).union(lone)
+
 
-    for row in declarations.resolve_tables(dataset_files, schema_files).toLocalIterator():
-        with _skipping(f"{row.dataset_id}.{row.table_id}", skipped):
-            if row.problem:
-                raise ValueError(row.problem)
-            folder = _folder(root, row.dataset_id, row.table_id)
-            DeclaredTable.create(
-                spark, prefix + row.dataset_id, row.table_id, folder, _schema(row), _layout(row)
-            )
+def _attributes() -> Column:
+    """A table's comparable values as text, in a map by ``kind`` and ``name``."""
 
-    for subject, reason in skipped:
-        logging.getLogger(__name__).warning("skipped %s: %s", subject, reason)
-    return skipped
+    def entry(kind: str, name: Column, value: Column) -> Column:
+        key = F.struct(F.lit(kind).alias("kind"), name.alias("name"))
+        return F.struct(key.alias("key"), F.nullif(value.cast("string"), F.lit("")).alias("value"))
+
+    def entries_of(column: Column) -> Column:
+        mode = F.when(column["nullable"], "nullable").otherwise("required")
+        name = column["column_name"]
+        return F.array(entry("column", name, column["data_type"]), entry("mode", name, mode))
+
+    partitioned = F.col("partition_type") != ""
+    settings = {
+        "partitionType": F.col("partition_type"),
+        "partitionField": F.when(partitioned, F.col("partition_field")),
+        "expirationMs": F.when(partitioned, F.col("expiration_ms")),
+        "requirePartitionFilter": F.when(partitioned & F.col("require_partition_filter"), "true"),
+        "clustering": F.array_join("clustering", ","),
+    }
+    setting_entries = F.array(*(entry("setting", F.lit(name), settings[name]) for name in settings))
+    column_entries = F.flatten(F.transform("columns", entries_of))
+    return F.map_from_entries(F.concat(column_entries, setting_entries))
+
+
+def _fault(subject: str, reason: str) -> Fault:
+    logger.warning("%s: %s", subject, reason)
+    return Fault(subject, reason)
 
 
 @contextmanager
-def _skipping(subject: str, skipped: list[Skipped]) -> Iterator[None]:
+def _noting(subject: str, faults: list[Fault]) -> Iterator[None]:
     try:
         yield
     except (ValueError, AnalysisException) as error:
-        skipped.append(Skipped(subject, str(error)))
-
-
-def _folder(root: str, *names: str) -> str:
-    if not all(name.replace("_", "").isalnum() for name in names):
-        raise ValueError("a name may hold only letters, digits and underscores")
-    return files.join(root, *names)
-
-
-def _schema(table: Row) -> StructType:
-    return StructType(
-        [
-            StructField(
-                column.column_name,
-                DataType.fromDDL(column.data_type),
-                column.nullable,
-                {"comment": column.description} if column.description else None,
-            )
-            for column in table.columns
-        ]
-    )
+        faults.append(_fault(subject, str(error)))
 
 
-def _layout(table: Row) -> Layout:
-    clustering = tuple(table.clustering or ())
+def _declaration(table: Row, folder: str) -> Declaration:
+    """The declaration of a resolved table. Its labels keep what the catalog spells another way."""
+    if table.problem:
+        raise ValueError(table.problem)
+    layout = Layout()
     # Field, expiry and filter are settings of the partitioning and mean nothing without it.
-    if table.partition_type is None:
-        return Layout(clustering=clustering)
-    return Layout(
-        partition_field=table.partition_field,
-        partition_unit=table.partition_type.lower(),
-        expiration_ms=table.expiration_ms,
-        require_partition_filter=bool(table.require_partition_filter),
-        clustering=clustering,
+    if table.partition_type:
+        unit, required = table.partition_type.lower(), bool(table.require_partition_filter)
+        layout = Layout(table.partition_field or None, unit, table.expiration_ms, required)
+
+    # Spark does not tell apart columns whose names differ only in case.
+    taken, stored_names, fields = {layout.partition_column}, {}, []
+    for number, (name, data_type, nullable, description) in enumerate(table.columns, 1):
+        if name.lower() in taken:
+            stored_names[name] = f"{name}__{number}"
+        taken.add(name.lower())
+        comment = {"comment": description} if description else None
+        kind = DataType.fromDDL(data_type)
+        fields.append(StructField(stored_names.get(name, name), kind, nullable, comment))
+    layout = replace(
+        layout,
+        partition_field=stored_names.get(layout.partition_field, layout.partition_field),
+        clustering=tuple(stored_names.get(name, name) for name in table.clustering or ()),
+    )
+    labels = {key: table[key] for key in ("dataset_id", "partition_type")}
+    return Declaration(folder, StructType(fields), layout, labels | {"stored_names": stored_names})
+
+
+def _describe(table: DeclaredTable) -> tuple:
+    labels, layout = table.declaration.labels, table.layout
+    declared = {stored: name for name, stored in labels["stored_names"].items()}
+    columns = [
+        (declared.get(field.name, field.name), field.dataType.simpleString(), field.nullable)
+        for field in table.schema
+    ]
+    return (
+        labels["dataset_id"],
+        table.table,
+        labels["partition_type"],
+        declared.get(layout.partition_field, layout.partition_field),
+        layout.expiration_ms,
+        layout.require_partition_filter,
+        [declared.get(name, name) for name in layout.clustering],
+        columns,
+        None,
     )

@@ -1,24 +1,46 @@
 """The catalog jobs run on a data folder. Each run makes its tables in a namespace of its own."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelmart.catalog import declarations
-from reelmart.catalog.provision import create_tables
-from reelmart.catalog.tables import DeclaredTable, Layout, create_namespace
+from reelmart.catalog.guard import guarded_sql
+from reelmart.catalog.layout import Layout
+from reelmart.catalog.provision import create_tables, stored_tables
+from reelmart.catalog.tables import (
+    Declaration,
+    DeclaredTable,
+    PartitionFilterRequired,
+    create_namespace,
+)
 from reelmart.functions.dates import is_one_of, parse_date
 from reelmart.functions.measures import count_positives
+from reelmart.operators.groups import union_all
 from reelmart.operators.scratch import materialize, scratch_folder
 from reelmart.plans.pairs import BASE_COLUMNS, read_pairs
 from reelmart.sources import files
+from reelmart.sources.schemas import DATE, STRING, optional, required
 from reelmart.sources.tables import read_table
 
 YEAR_MS = 365 * 24 * 60 * 60 * 1000
 
+_IN_RANGE = "ts >= '2024-01-10 06:30:00' AND ts < '2024-01-12 18:15:00'"
+EVENT_STATEMENTS = {
+    "all": "SELECT * FROM events",
+    "type": "SELECT * FROM events WHERE event_type = 'error'",
+    "range": f"SELECT * FROM events WHERE {_IN_RANGE}",
+    "range_and_type": f"SELECT * FROM events WHERE {_IN_RANGE} AND event_type = 'error'",
+    "range_or_type": f"SELECT * FROM events WHERE {_IN_RANGE} OR event_type = 'error'",
+    "nested": f"SELECT * FROM (SELECT * FROM events) WHERE {_IN_RANGE}",
+    "union": f"SELECT * FROM events WHERE {_IN_RANGE} UNION ALL SELECT * FROM events",
+}
+
 
 def catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every declared table with its partitioning, expiry, filter and clustering settings.
@@ -30,15 +52,16 @@ def catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def create_declared_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the declared datasets and empty tables, and list their columns.
+    """Create the declared datasets and empty tables, and list their columns from the catalog.
 
     One row per column, with its Spark type and whether it may be null. Of several declarations of a
     table the first counts. Tables with a missing or faulty schema file are logged and skipped.
     """
     dataset_files = read_table(spark, data_dir, "dataset_files")
     schema_files = read_table(spark, data_dir, "schema_files")
-    create_tables(dataset_files, schema_files, scratch_folder(spark, "catalog"), f"{_run_name()}_")
-    return declarations.list_columns(declarations.resolve_tables(dataset_files, schema_files))
+    prefix = f"{_run_name()}_"
+    create_tables(dataset_files, schema_files, scratch_folder(spark, "catalog"), prefix)
+    return declarations.list_columns(stored_tables(spark, prefix))
 
 
 def partitioned_table_write(
@@ -126,12 +149,57 @@ def clustered_table_write(
     )
 
 
-def _write(rows: DataFrame, name: str, layout: Layout) -> DeclaredTable:
+def table_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store log staging by year, apply a changed declaration, and read the table back.
+
+    The change drops the phone number, adds an address, partitions by month, clusters by location
+    and lets months expire after a year. One row per staged log that lives as of the last day.
+    """
+    logs, day = read_table(spark, data_dir, "staged_logs"), required(ingest_date=DATE)
+    visit = logs.drop("phone_number", "ingest_date").schema
+    before, after = (
+        StructType([*visit, *optional(**{extra: STRING}), *day])
+        for extra in ("phone_number", "ip_address")
+    )
+    table = _write(logs, "logs", Layout("ingest_date", "year"), before)
+    layout = Layout("ingest_date", "month", expiration_ms=YEAR_MS, clustering=("location",))
+    today = table.read().agg(F.max("ingest_date")).first()[0] or date.min
+    changed = replace(table.declaration, schema=after, layout=layout)
+    table.migrate(changed, now=datetime.combine(today, time.min))
+    return spark.table(table.name).select(after.names)
+
+
+def guarded_sql_reads(
+    spark: SparkSession, data_dir: str, statements: Mapping[str, str] = EVENT_STATEMENTS
+) -> DataFrame:
+    """Store the events by hour, requiring a filter, and submit SQL statements that select them.
+
+    One row per refused statement, and per answered statement and hour with its selected rows.
+    """
+    layout = Layout("ts", "hour", require_partition_filter=True)
+    table = _write(read_table(spark, data_dir, "events"), "events", layout)
+
+    def outcome(name: str) -> DataFrame:
+        statement = F.lit(name).alias("statement")
+        try:
+            selected = guarded_sql(spark, table.namespace, statements[name])
+        except PartitionFilterRequired:
+            return spark.range(1).select(statement, F.lit(True).alias("refused"))
+        hour = F.expr(layout.partition_of("ts")).alias("partition_hour")
+        by_hour = selected.groupBy(statement, F.lit(False).alias("refused"), hour)
+        return by_hour.agg(F.count("*").alias("row_count"))
+
+    return union_all(map(outcome, statements))
+
+
+def _write(
+    rows: DataFrame, name: str, layout: Layout, schema: StructType | None = None
+) -> DeclaredTable:
     spark, namespace = rows.sparkSession, _run_name()
     folder = scratch_folder(spark, "catalog")
     create_namespace(spark, namespace, folder)
-    location = files.join(folder, name)
-    table = DeclaredTable.create(spark, namespace, name, location, rows.schema, layout)
+    declaration = Declaration(files.join(folder, name), schema or rows.schema, layout)
+    table = DeclaredTable.create(spark, namespace, name, declaration)
     table.overwrite(rows)
     return table
 

@@ -4,7 +4,7 @@ from reelmart.plans.sql import PAIRS, POSITIVES, VISIT_DAY
 
 _ENTRIES = "CASE WHEN try(json_type(body)) = 'ARRAY' THEN body::JSON->'$[*]' END"
 
-_DECLARED = f"""
+DECLARED_TABLES = f"""
 datasets AS (
     SELECT file_path, unnest(entries) AS dataset, generate_subscripts(entries, 1) AS dataset_no
     FROM (SELECT file_path, {_ENTRIES} AS entries FROM dataset_files)
@@ -16,7 +16,7 @@ datasets AS (
 )"""
 
 CATALOG_TABLES = f"""
-WITH {_DECLARED}
+WITH {DECLARED_TABLES}
 SELECT file_path, dataset_id, dataset->>'datasetRegion' AS dataset_region, table_id, schema_path,
     entry->>'partitionType' AS partition_type, entry->>'partitionField' AS partition_field,
     (entry->>'expirationMs')::BIGINT AS expiration_ms,
@@ -27,7 +27,7 @@ FROM declared
 """
 
 DECLARED_COLUMNS = f"""
-WITH {_DECLARED}, first_declared AS (
+WITH {DECLARED_TABLES}, first_declared AS (
     SELECT dataset_id, table_id, schema_path FROM declared
     WHERE dataset_id IS NOT NULL AND table_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY dataset_id, table_id
@@ -79,3 +79,19 @@ SELECT location, os, count(*) AS row_count, {POSITIVES} AS positives,
     min(review_id) AS min_review_id, max(review_id) AS max_review_id
 FROM pairs GROUP BY ALL
 """
+
+MIGRATED_LOGS = """
+SELECT log_id, log_date, device, location, os, NULL::VARCHAR AS ip_address, ingest_date
+FROM staged_logs
+QUALIFY date_trunc('month', ingest_date) + INTERVAL 1 MONTH + INTERVAL 365 DAY
+    > max(ingest_date) OVER ()
+"""
+
+GUARDED_EVENT_COUNTS = """
+SELECT statement, false AS refused, date_trunc('hour', ts) AS partition_hour, count(*) AS row_count
+FROM events, unnest(['range', 'nested', 'range_and_type']) AS answered (statement)
+WHERE ts >= '2024-01-10 06:30:00' AND ts < '2024-01-12 18:15:00'
+    AND (statement <> 'range_and_type' OR event_type = 'error')
+GROUP BY ALL
+UNION ALL SELECT unnest(['all', 'type', 'range_or_type', 'union']), true, NULL, NULL
+"""

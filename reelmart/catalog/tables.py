@@ -1,58 +1,61 @@
 """Catalog tables that keep their partitioning, expiry, filter and clustering rules with them.
 
-The tables are external. Replacing rows or expiring partitions changes what the catalog points to
-and deletes no files; ``DeclaredTable.unused_folders`` names those that may then go.
+Readers know a table by a view. Behind it stands an external table in a companion namespace, with
+the rows and the declaration. New content or a new declaration gets a new such table, and the view
+is then switched in one step, so a stopped job leaves either the old or the new table complete.
+
+Partitions lie outside their table's own location. A dropped one thus cannot come back through a
+repair or a late row. Its files are removed at once if this run wrote them; those of earlier runs
+are left to whoever owns the storage, and ``DeclaredTable.unused_folders`` names them.
 """
 
+import hashlib
 import json
+import re
 import uuid
 from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass
-from datetime import date, datetime, timedelta
+from dataclasses import asdict, dataclass, field, replace
+from datetime import date, datetime
 from typing import Self
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from reelmart.functions.dates import period_start
+from reelmart.catalog.layout import Layout
+from reelmart.operators.scratch import cached
 from reelmart.sources import files
-from reelmart.sources.schemas import DATE, conform, quote_name, quote_text
+from reelmart.sources.schemas import conform, quote_name, quote_text
 
-PARTITION_UNITS = ("day", "month", "year")
+UNGUARDED_READ = "this table requires a partition filter; read it with guarded_sql"
 
 _PROPERTY = "reelmart.declaration"
+_STORE_SUFFIX = "__store"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class PartitionFilterRequired(ValueError):
-    """A table that requires a date range was read without one."""
+    """A table that requires a limit on its partition field was read without one."""
 
 
 @dataclass(frozen=True)
-class Layout:
-    """How a table's rows are stored and for how long."""
+class Declaration:
+    """A table's columns and layout, the ``folder`` of its data, and free ``labels``."""
 
-    partition_field: str | None = None
-    partition_unit: str | None = None
-    expiration_ms: int | None = None
-    require_partition_filter: bool = False
-    clustering: tuple[str, ...] = ()
+    folder: str
+    schema: StructType
+    layout: Layout = Layout()
+    labels: Mapping[str, object] = field(default_factory=dict)
 
-    @property
-    def partition_column(self) -> str | None:
-        """The added column with each partition's first day, such as ``partition_month``."""
-        return f"partition_{self.partition_unit}" if self.partition_unit else None
 
-    def check(self, schema: StructType) -> None:
-        """Raise ``ValueError`` if the layout cannot apply to these columns."""
-        if self.partition_unit not in (None, *PARTITION_UNITS):
-            raise ValueError(f"the partition unit must be one of {PARTITION_UNITS}")
-        partition_settings = self.partition_field, self.expiration_ms, self.require_partition_filter
-        if any(partition_settings) and not self.partition_unit:
-            raise ValueError("a partition field, expiry or required filter needs a partition unit")
-        if unknown := {self.partition_field, *self.clustering} - {None, *schema.names}:
-            raise ValueError(f"the layout names unknown columns {sorted(unknown)}")
+def catalog_name(declared: str) -> str:
+    """A name that the catalog takes. Different declared names stay different, even in case."""
+    if re.fullmatch("[a-z0-9]+(_[a-z0-9]+)*", declared):
+        return declared
+    readable = re.sub("[^a-z0-9]+", "_", declared.lower())
+    return f"{readable}__{hashlib.sha256(declared.encode()).hexdigest()[:12]}".lstrip("_")
 
 
 def create_namespace(
@@ -67,158 +70,284 @@ def create_namespace(
         f"{quote_text(key)} = {quote_text(value)}" for key, value in (properties or {}).items()
     )
     spark.sql(
-        f"CREATE NAMESPACE IF NOT EXISTS {quote_name(name)} COMMENT {quote_text(comment)} "
-        f"LOCATION {quote_text(folder)}" + (f" WITH PROPERTIES ({settings})" if settings else "")
+        f"CREATE NAMESPACE IF NOT EXISTS {quote_name(catalog_name(name))} "
+        f"COMMENT {quote_text(comment)} LOCATION {quote_text(folder)}"
+        + (f" WITH PROPERTIES ({settings})" if settings else "")
     )
 
 
 class DeclaredTable:
-    """A table made by ``DeclaredTable.create``, opened by its name."""
+    """A table made by ``DeclaredTable.create``, opened by its declared namespace and name."""
 
     def __init__(self, spark: SparkSession, namespace: str, table: str):
-        self.spark = spark
-        self.name = f"{quote_name(namespace)}.{quote_name(table)}"
-        properties = dict(spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
-        if _PROPERTY not in properties:
+        self.spark, self.namespace, self.table = spark, namespace, table
+        self.name = _view_name(namespace, table)
+        described = json.loads(spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0])
+        behind = re.search(rf"`\w+{_STORE_SUFFIX}`\.`\w+`", described.get("view_text", ""))
+        if not behind:
             raise ValueError(f"{self.name} was not created as a declared table")
-        declared = json.loads(properties[_PROPERTY])
-        self.folder, required = declared.pop("folder"), declared.pop("required")
-        self.layout = Layout(**declared | {"clustering": tuple(declared["clustering"])})
-        self.schema = StructType(
-            [
-                StructField(field.name, field.dataType, field.name not in required)
-                for field in spark.table(self.name).schema
-                if field.name != self.layout.partition_column
-            ]
-        )
+        self.storage = behind[0]
+        self.declaration = _stored_declaration(spark, self.storage)
 
     @classmethod
     def create(
-        cls,
-        spark: SparkSession,
-        namespace: str,
-        table: str,
-        folder: str,
-        schema: StructType,
-        layout: Layout = Layout(),
+        cls, spark: SparkSession, namespace: str, table: str, declaration: Declaration
     ) -> Self:
-        """Create an empty table whose data will lie under ``folder``, unless the table exists."""
-        layout.check(schema)
-        # Parquet tables cannot carry NOT NULL, so required columns are noted with the layout.
-        required = [field.name for field in schema if not field.nullable]
-        declaration = json.dumps(asdict(layout) | {"folder": folder, "required": required})
-        columns, partitioning = StructType(list(schema)), ""
-        if layout.partition_column:
-            columns.add(layout.partition_column, DATE)
-            partitioning = f"PARTITIONED BY ({layout.partition_column})"
-        first = files.join(folder, "load-0")
-        files.make_folder(spark, first)
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {quote_name(namespace)}.{quote_name(table)} "
-            f"({columns.toDDL()}) USING parquet {partitioning} LOCATION {quote_text(first)} "
-            f"TBLPROPERTIES ({quote_text(_PROPERTY)} = {quote_text(declaration)})"
-        )
+        """Create an empty table unless it exists. A layout that cannot apply fails its writes."""
+        name = _view_name(namespace, table)
+        if not spark.catalog.tableExists(name):
+            load = files.join(declaration.folder, files.own_name("load"))
+            storage = _create_storage(spark, namespace, table, declaration, load)
+            query = _view_query(storage, declaration)
+            names = _property_clause([namespace, table])
+            spark.sql(f"CREATE VIEW IF NOT EXISTS {name} {names} AS {query}")
         return cls(spark, namespace, table)
 
+    @property
+    def schema(self) -> StructType:
+        return self.declaration.schema
+
+    @property
+    def layout(self) -> Layout:
+        return self.declaration.layout
+
     def read(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
         """The rows of a date range, both ends included. Other partitions are not opened."""
-        rows, layout = self.spark.table(self.name), self.layout
+        rows, layout = self.spark.table(self.storage), self.layout
         if first_day is None and last_day is None:
             if layout.require_partition_filter:
                 raise PartitionFilterRequired(f"{self.name} can only be read with a date range")
             return rows
         if not layout.partition_column:
             raise ValueError(f"{self.name} is not partitioned by date")
-        first = F.lit((first_day or date.min).isoformat()).cast("date")
-        last = F.lit((last_day or date.max).isoformat()).cast("date")
-        rows = rows.where(
-            F.col(layout.partition_column).between(period_start(first, layout.partition_unit), last)
-        )
+        first, last = f"DATE '{first_day or date.min}'", f"DATE '{last_day or date.max}'"
+        start = layout.partition_column
+        rows = rows.where(f"{start} >= {layout.partition_of(first)} AND date({start}) <= {last}")
         if layout.partition_field:
-            return rows.where(F.col(layout.partition_field).cast("date").between(first, last))
+            day = f"date({quote_name(layout.partition_field)})"
+            return rows.where(f"{day} BETWEEN {first} AND {last}")
         return rows
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the content. The catalog is only changed once all new files are written."""
-        location = files.join(self.folder, f"load-{uuid.uuid4().hex}")
-        self._arranged(rows).write.partitionBy(self._partitioning).parquet(location)
-        self._drop_partitions(self.partitions())
-        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {quote_text(location)}")
-        if self._partitioning:
-            self.spark.catalog.recoverPartitions(self.name)
+        """Replace the content. Readers see the old rows until all new ones are in place."""
+        self._switch_to(_partitioned(rows, self.declaration), self.declaration)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows, such as one more day. Unlike ``overwrite``, this must not be repeated.
+        """Add rows, such as one more day. Unlike ``overwrite``, this must not be repeated."""
+        column = self.layout.partition_column
+        with cached(_partitioned(rows, self.declaration)) as placed:
+            if column:
+                # One value per partition, however many rows there are.
+                text = F.coalesce(F.col(column).cast("string"), F.lit(_NULL_PARTITION))
+                names = placed.select(F.concat(F.lit(f"{column}="), text)).distinct().collect()
+                load = files.join(self.declaration.folder, files.own_name("load"))
+                folders = [files.join(load, name.replace(":", "%3A")) for (name,) in names]
+                _add_partitions(self.spark, self.storage, folders)
+            _arranged(placed, self.layout).write.insertInto(self.storage)
+
+    def migrate(self, declaration: Declaration, now: datetime) -> bool:
+        """Apply a changed declaration to the stored rows, and tell whether it did differ.
 
-        The folders of expired partitions must be gone first, or a late row would bring them back.
+        Columns go by name, new ones are null, and rows of partitions that have expired by ``now``
+        are left out. Raises ``ValueError``, and changes nothing, if a row that stays has a value
+        that does not fit its new type or lacks one that is now required.
         """
-        if leftovers := self._expired_folders(self._location()):
-            raise FileExistsError(f"delete the expired partitions first: {leftovers}")
-        self._arranged(rows).write.insertInto(self.name)
+        if declaration == self.declaration:
+            return False
+        layout, stored = declaration.layout, self.spark.table(self.storage)
+        layout.check(declaration.schema)
+        added = [name for name in declaration.schema.names if name not in self.schema.names]
+        rows = stored.withColumns(dict.fromkeys(added, F.lit(None)))
+        load_time = self.layout.partition_column or "localtimestamp()"
+        if first_kept := layout.first_kept(now):
+            time = quote_name(layout.partition_field) if layout.partition_field else load_time
+            expired = F.expr(f"try_cast({time} AS timestamp_ntz) < TIMESTAMP_NTZ '{first_kept}'")
+            rows = rows.where(~expired.eqNullSafe(True))
+        _check_values(rows, declaration.schema)
+        self._switch_to(_partitioned(rows, declaration, load_time), declaration)
+        return True
 
-    def partitions(self) -> list[date | None]:
-        """The first day of each partition. Null stands for the rows without a date."""
-        if not self.layout.partition_column:
-            return []
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        values = [row.partition.partition("=")[2] for row in listed]
-        return [None if value == _NULL_PARTITION else date.fromisoformat(value) for value in values]
+    def partitions(self) -> list[date | datetime | None]:
+        """The start of each partition. Null stands for the rows without a time."""
+        return [self._start_of(name) for name in self._partition_names()]
 
-    def expire(self, now: datetime) -> list[date]:
+    def expire(self, now: datetime) -> list[date | datetime]:
         """Drop the partitions that ended at least the declared lifetime ago, and return them."""
-        if self.layout.expiration_ms is None:
-            return []
-        cutoff = (now - timedelta(milliseconds=self.layout.expiration_ms)).date()
-        first_kept = {
-            "day": cutoff,
-            "month": cutoff.replace(day=1),
-            "year": cutoff.replace(month=1, day=1),
-        }[self.layout.partition_unit]
-        expired = [start for start in self.partitions() if start and start < first_kept]
-        self._drop_partitions(expired)
-        return expired
+        first_kept = self.layout.first_kept(now)
+        starts = {name: self._start_of(name) for name in self._partition_names() if first_kept}
+        expired = {name: start for name, start in starts.items() if start and start < first_kept}
+        if expired:
+            specs = ", ".join(map(_partition_spec, expired))
+            self.spark.sql(f"ALTER TABLE {self.storage} DROP IF EXISTS {specs}")
+            folders = self._folders("load-*", "*")
+            files.remove_own(self.spark, [each.path for each in folders if each.name in expired])
+        return list(expired.values())
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced loads and expired partitions. Ask only while no write is running."""
-        location = self._location()
-        loads = files.list_matches(self.spark, files.join(self.folder, "load-*"))
-        replaced = [load.path for load in loads if not location.endswith(f"/{load.name}")]
-        return replaced + self._expired_folders(location)
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self.storage} AS JSON").first()[0]
+        used = {json.loads(described)["location"].rstrip("/").rpartition("/")[2]}
+        for path in self.spark.table(self.storage).inputFiles():
+            load, partition = unquote(path).split("/")[-3:-1]
+            used |= {load, f"{load}/{partition}"}
+        unused = []
+        for load in self._folders("load-*"):
+            if load.name not in used:
+                unused.append(load.path)
+            elif self.layout.partition_column:
+                parts = files.list_entries(self.spark, load.path)
+                unused += [each.path for each in parts if f"{load.name}/{each.name}" not in used]
+        return unused
 
-    @property
-    def _partitioning(self) -> list[str]:
-        return [self.layout.partition_column] if self.layout.partition_column else []
+    def _switch_to(self, rows: DataFrame, declaration: Declaration) -> None:
+        spark, column = self.spark, declaration.layout.partition_column
+        replaced = [load.path for load in self._folders("load-*")]
+        load = files.join(declaration.folder, files.own_name("load"))
+        _arranged(rows, declaration.layout).write.parquet(load, partitionBy=column)
+        storage = _create_storage(spark, self.namespace, self.table, declaration, load)
+        spark.sql(f"ALTER VIEW {self.name} AS {_view_query(storage, declaration)}")
+        spark.sql(f"DROP TABLE {self.storage}")
+        self.storage, self.declaration = storage, declaration
+        files.remove_own(spark, replaced)
 
-    def _location(self) -> str:
-        described = self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0]
-        return json.loads(described)["location"].rstrip("/")
+    def _folders(self, *patterns: str) -> list[files.Entry]:
+        return files.list_matches(self.spark, files.join(self.declaration.folder, *patterns))
 
-    def _expired_folders(self, location: str) -> list[str]:
-        column = self.layout.partition_column
-        kept = {f"{column}={start or _NULL_PARTITION}" for start in self.partitions()}
-        folders = files.list_matches(self.spark, files.join(location, f"{column}=*"))
-        return [folder.path for folder in folders if folder.name not in kept]
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """The rows as declared, dealt to tasks so that each writes few files of even size."""
-        rows, layout, partitioning = conform(rows, self.schema), self.layout, self._partitioning
-        if partitioning:
-            # Without a field, a table is partitioned by the day of the load.
-            day = F.col(layout.partition_field) if layout.partition_field else F.current_date()
-            start = period_start(day, layout.partition_unit)
-            rows = rows.withColumn(layout.partition_column, start)
-        if not layout.clustering:
-            return rows.hint("rebalance", *partitioning)
-        # Each file covers a narrow range of the clustering columns, so its statistics let lookups
-        # skip it. The hash lets a range end inside a value that is too frequent for one task.
-        order = [*partitioning, *layout.clustering]
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        tie_breaker = F.xxhash64(*map(quote_name, self.schema.names))
-        return rows.repartitionByRange(tasks, *order, tie_breaker).sortWithinPartitions(*order)
-
-    def _drop_partitions(self, starts: Collection[date | None]) -> None:
-        values = ["NULL" if start is None else quote_text(start.isoformat()) for start in starts]
-        column = self.layout.partition_column
-        specs = ", ".join(f"PARTITION ({column} = {value})" for value in values)
-        if specs:
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {specs}")
+    def _partition_names(self) -> list[str]:
+        if not self.layout.partition_column:
+            return []
+        return [name for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.storage}").collect()]
+
+    def _start_of(self, partition_name: str) -> date | datetime | None:
+        value = unquote(partition_name.partition("=")[2])
+        kind = datetime if self.layout.partition_unit == "hour" else date
+        return None if value == _NULL_PARTITION else kind.fromisoformat(value)
+
+
+def declared_tables(spark: SparkSession, namespace: str | None = None) -> list[DeclaredTable]:
+    """The declared tables of a namespace, or of all."""
+    pattern = quote_text((catalog_name(namespace) if namespace else "*") + _STORE_SUFFIX)
+    found = []
+    for (store,) in spark.sql(f"SHOW NAMESPACES LIKE {pattern}").collect():
+        home = quote_name(store.strip("`").removesuffix(_STORE_SUFFIX))
+        for _, view, is_temporary in spark.sql(f"SHOW VIEWS IN {home}").collect():
+            if not is_temporary and (names := _property(spark, f"{home}.{quote_name(view)}")):
+                found.append(DeclaredTable(spark, *names))
+    return found
+
+
+def _view_name(namespace: str, table: str) -> str:
+    return f"{quote_name(catalog_name(namespace))}.{quote_name(catalog_name(table))}"
+
+
+def _view_query(storage: str, declaration: Declaration) -> str:
+    """All rows; or an error where a filter is required, as a view cannot see its reader's."""
+    if not declaration.layout.require_partition_filter:
+        return f"SELECT * FROM {storage}"
+    return f"SELECT * FROM {storage} WHERE boolean(raise_error({quote_text(UNGUARDED_READ)}))"
+
+
+def _property_clause(value: object) -> str:
+    """Notes JSON in hexadecimal, since Spark masks a property with words like "token" in it."""
+    return f"TBLPROPERTIES ({quote_text(_PROPERTY)} = '{json.dumps(value).encode().hex()}')"
+
+
+def _property(spark: SparkSession, name: str) -> object:
+    noted = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_PROPERTY)
+    return noted and json.loads(bytes.fromhex(noted))
+
+
+def _stored_declaration(spark: SparkSession, storage: str) -> Declaration:
+    noted = _property(spark, storage)
+    layout = Layout(**noted["layout"])
+    columns = [
+        StructField(each.name, each.dataType, each.name not in noted["required"], each.metadata)
+        for each in spark.table(storage).schema
+        if each.name != layout.partition_column
+    ]
+    layout = replace(layout, clustering=tuple(layout.clustering))
+    return Declaration(noted["folder"], StructType(columns), layout, noted["labels"])
+
+
+def _create_storage(
+    spark: SparkSession, namespace: str, table: str, declaration: Declaration, load: str
+) -> str:
+    """A new external table over the files in ``load``, of which there may be none."""
+    layout, store = declaration.layout, quote_name(catalog_name(namespace) + _STORE_SUFFIX)
+    storage = f"{store}.{quote_name(f'{catalog_name(table)}_{uuid.uuid4().hex[:12]}')}"
+    # Parquet tables cannot carry NOT NULL, so required columns are noted with the layout.
+    required = [column.name for column in declaration.schema if not column.nullable]
+    noted = {"folder": declaration.folder, "required": required, "layout": asdict(layout)}
+    noted["labels"] = declaration.labels
+    columns = f"({', '.join(map(_column_clause, declaration.schema))}) USING parquet"
+    location = files.join(declaration.folder, "root") if layout.partition_column else load
+    if layout.partition_column:
+        columns += f" PARTITIONED BY ({layout.partition_column} {layout.partition_type})"
+    files.make_folder(spark, location)
+    home = quote_text(files.join(declaration.folder, "namespace"))
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {store} LOCATION {home}")
+    spark.sql(
+        f"CREATE TABLE {storage} {columns} LOCATION {quote_text(location)} "
+        + _property_clause(noted)
+    )
+    if layout.partition_column:
+        _add_partitions(spark, storage, [each.path for each in files.list_entries(spark, load)])
+    return storage
+
+
+def _column_clause(column: StructField) -> str:
+    clause = f"{quote_name(column.name)} {column.dataType.simpleString()}"
+    comment = column.metadata.get("comment")
+    return f"{clause} COMMENT {quote_text(comment)}" if comment else clause
+
+
+def _partition_spec(folder: str) -> str:
+    column, _, value = unquote(folder.rpartition("/")[2]).partition("=")
+    return f"PARTITION ({column} = {'NULL' if value == _NULL_PARTITION else quote_text(value)})"
+
+
+def _add_partitions(spark: SparkSession, storage: str, folders: Collection[str]) -> None:
+    """Register folders named ``column=value``. A partition that exists keeps its folder."""
+    specs = " ".join(f"{_partition_spec(each)} LOCATION {quote_text(each)}" for each in folders)
+    if specs:
+        spark.sql(f"ALTER TABLE {storage} ADD IF NOT EXISTS {specs}")
+
+
+def _check_values(rows: DataFrame, schema: StructType) -> None:
+    def unfit(column: StructField) -> Column:
+        value = F.col(quote_name(column.name))
+        lost = value.try_cast(column.dataType).isNull()
+        return F.bool_or(lost & value.isNotNull() if column.nullable else lost)
+
+    try:
+        found = rows.agg(*map(unfit, schema)).first()
+    except AnalysisException as error:
+        raise ValueError(f"a stored column cannot take its declared type: {error}") from error
+    if faulty := [name for name, is_unfit in zip(schema.names, found, strict=True) if is_unfit]:
+        raise ValueError(f"stored rows do not meet the declaration of {faulty}")
+
+
+def _partitioned(
+    rows: DataFrame, declaration: Declaration, load_time: str = "localtimestamp()"
+) -> DataFrame:
+    """The rows with the declared columns and, last, the partition column."""
+    layout, schema = declaration.layout, declaration.schema
+    layout.check(schema)
+    if not layout.partition_column:
+        return conform(rows, schema)
+    time = quote_name(layout.partition_field) if layout.partition_field else load_time
+    placed = rows.withColumn(layout.partition_column, F.expr(layout.partition_of(time)))
+    return conform(placed, StructType([*schema, placed.schema[layout.partition_column]]))
+
+
+def _arranged(rows: DataFrame, layout: Layout) -> DataFrame:
+    """The rows dealt to tasks so that each writes few files of even size."""
+    partitioning = [layout.partition_column] if layout.partition_column else []
+    if not layout.clustering:
+        return rows.hint("rebalance", *partitioning)
+    # Each file covers a narrow range of the clustering columns, so its statistics let lookups
+    # skip it. The hash lets a range end inside a value that is too frequent for one task.
+    order = [*partitioning, *map(quote_name, layout.clustering)]
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tie_breaker = F.xxhash64(*map(quote_name, rows.columns))
+    return rows.repartitionByRange(tasks, *order, tie_breaker).sortWithinPartitions(*order)

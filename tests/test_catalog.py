@@ -1,20 +1,30 @@
 """Declared tables in the catalog."""
 
 import json
-import shutil
 import uuid
+from dataclasses import replace
 from datetime import date, datetime
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import ParseException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from reelmart.catalog import declarations
+from reelmart.catalog import declarations, provision
+from reelmart.catalog.guard import guarded_sql
+from reelmart.catalog.layout import Layout
 from reelmart.catalog.provision import create_tables
-from reelmart.catalog.tables import DeclaredTable, Layout, PartitionFilterRequired
+from reelmart.catalog.tables import (
+    Declaration,
+    DeclaredTable,
+    PartitionFilterRequired,
+    create_namespace,
+    declared_tables,
+)
+from reelmart.sources import files
 from reelmart.sources.tables import read_table
-from tests.support import assert_rows, frame
+from tests.support import Stop, assert_rows, frame
 
 DAY_MS = 86_400_000
 DAYS = [date(2021, 12, 31), date(2022, 1, 1), date(2022, 1, 31), date(2022, 2, 1), None]
@@ -24,8 +34,8 @@ DAYS = [date(2021, 12, 31), date(2022, 1, 1), date(2022, 1, 31), date(2022, 2, 1
 def write(spark, tmp_path):
     def write_table(rows, layout):
         name = f"table_{uuid.uuid4().hex}"
-        table = DeclaredTable.create(spark, "default", name, str(tmp_path), rows.schema, layout)
-        table.overwrite(rows)
+        declaration = Declaration(str(tmp_path), rows.schema, layout)
+        DeclaredTable.create(spark, "default", name, declaration).overwrite(rows)
         return DeclaredTable(spark, "default", name)
 
     return write_table
@@ -51,19 +61,23 @@ def test_tables_are_created_with_their_layout_and_faults_reported(spark, awkward
 
     visits = DeclaredTable(spark, "made_mart", "visits")
     assert visits.layout == Layout("day", "month", expiration_ms=10**10)
-    assert visits.schema.toDDL() == "id BIGINT NOT NULL,day DATE,`all tags` ARRAY<STRING>"
+    columns = "id bigint NOT NULL, day date, `all tags` array<string>"
+    described = StructType.fromDDL(columns)
+    described["id"].metadata = {"comment": "it's \\ ${the} key"}
+    assert visits.schema == described
     assert_rows(visits.read(), [])
 
-    visits.overwrite(frame(spark, visits.schema.toDDL(), [(1, DAYS[0], ["a"])]))
+    visits.overwrite(frame(spark, columns, [(1, DAYS[0], ["a"])]))
     assert create() == skipped
     assert spark.table("made_mart.visits").count() == 1
 
 
-def test_a_declaration_that_cannot_be_followed_stops_no_other(spark, tmp_path):
+def test_any_name_gets_a_table_of_its_own_and_a_faulty_layout_stops_no_other(spark, tmp_path):
     tables = [
         {"tableId": "../outside", "tableSchemaPath": "schemas/a b.json"},
         {"tableId": "unknown_column", "tableSchemaPath": "schemas/a b.json", "clustering": ["x"]},
         {"tableId": "sound", "tableSchemaPath": "schemas/a b.json"},
+        {"tableId": "SOUND", "tableSchemaPath": "schemas/a b.json"},
     ]
     (tmp_path / "schemas").mkdir()
     (tmp_path / "schemas" / "a b.json").write_text('[{"name": "id", "type": "INTEGER"}]')
@@ -73,9 +87,15 @@ def test_a_declaration_that_cannot_be_followed_stops_no_other(spark, tmp_path):
         declarations.read_json_files(spark, str(tmp_path), pattern)
         for pattern in ("*.json", "schemas")
     )
-    skipped = dict(create_tables(*declared, str(tmp_path / "tables")))
-    assert set(skipped) == {"partly.../outside", "partly.unknown_column"}
-    assert [table.name for table in spark.catalog.listTables("partly")] == ["sound"]
+    faults = dict(create_tables(*declared, str(tmp_path / "tables")))
+    assert set(faults) == {"partly.unknown_column"}
+    created = {table.table: table for table in declared_tables(spark, "partly")}
+    assert set(created) == {table["tableId"] for table in tables}
+    assert [path.name for path in (tmp_path / "tables").iterdir()] == ["partly"]
+    created["sound"].overwrite(spark.range(1))
+    assert [created[name].read().count() for name in ("sound", "SOUND")] == [1, 0]
+    with pytest.raises(ValueError, match="unknown columns"):
+        created["unknown_column"].overwrite(spark.range(1))
     assert spark.catalog.getDatabase("partly").description == dataset["datasetDescription"]
 
 
@@ -106,19 +126,147 @@ def test_a_partition_expires_once_its_end_is_a_lifetime_ago(write, days):
     assert_rows(table.read().select("day"), zip(DAYS[3:]))
 
 
-def test_a_table_is_whole_without_its_unused_folders_and_then_takes_more_rows(write, days):
-    table = write(days, Layout("day", "month", expiration_ms=DAY_MS))
+@pytest.mark.parametrize("same_run", [True, False])
+def test_expired_rows_never_come_back_and_the_table_takes_more(
+    spark, write, days, tmp_path, monkeypatch, same_run
+):
+    table = write(days.where("day IS NULL"), Layout("day", "month", expiration_ms=DAY_MS))
+    table.append(days.dropna())
+    (tmp_path / "notes.txt").write_text("not the table's")
+    if not same_run:
+        monkeypatch.setattr(files, "_OWN_NAMES", set())
     table.expire(datetime(2022, 1, 2))
-    with pytest.raises(FileExistsError, match="2021-12-01"):
-        table.append(days)
+    left = [f"file:{path}" for path in tmp_path.glob("*/partition_month=2021-12-01")]
+    assert table.unused_folders() == left and len(left) == (not same_run)
 
-    unused = [Path(folder.removeprefix("file:")) for folder in table.unused_folders()]
-    assert [folder.name for folder in unused] == ["load-0", "partition_month=2021-12-01"]
-    for folder in unused:
-        shutil.rmtree(folder)
+    spark.catalog.recoverPartitions(table.storage)
+    assert_rows(table.read().select("day"), zip(DAYS[1:]))
     table.append(days)
-    assert_rows(table.read().select("day"), zip(DAYS[1:] + DAYS))
-    assert table.unused_folders() == []
+    assert_rows(spark.table(table.name).select("day"), zip(DAYS[1:] + DAYS))
+    assert (tmp_path / "notes.txt").exists()
+
+
+@pytest.mark.parametrize("statement", ["CREATE TABLE", "ALTER TABLE", "ALTER VIEW", "DROP TABLE"])
+def test_a_stopped_overwrite_leaves_the_old_or_the_new_rows(
+    spark, write, days, monkeypatch, statement
+):
+    table, run_sql = write(days, Layout("day", "month")), spark.sql
+
+    def stop_or_run(text):
+        if text.startswith(statement):
+            raise Stop
+        return run_sql(text)
+
+    monkeypatch.setattr(spark, "sql", stop_or_run)
+    with pytest.raises(Stop):
+        table.overwrite(days.where("day < '2022-01-01'"))
+    expected = DAYS[:1] if statement == "DROP TABLE" else DAYS
+    assert_rows(spark.table(table.name).select("day"), zip(expected))
+
+
+def test_a_migration_goes_by_column_name_and_refuses_what_rows_cannot_meet(spark, write, tmp_path):
+    rows = frame(spark, "day date, a string, b string", [(DAYS[0], "x", "x"), (DAYS[3], "7", "x")])
+    table, now = write(rows, Layout("day", "year")), datetime(2022, 2, 1)
+
+    def declaration(columns):
+        layout = Layout("day", "month", expiration_ms=DAY_MS, clustering=("a",))
+        return replace(table.declaration, schema=StructType.fromDDL(columns), layout=layout)
+
+    for unmet in ("day date, a string, c int not null", "day date, a string, b int"):
+        with pytest.raises(ValueError, match="do not meet"):
+            table.migrate(declaration(unmet), now)
+    assert spark.table(table.name).count() == 2
+
+    changed = declaration("c string, a int, day date not null")
+    assert table.migrate(changed, now)
+    assert_rows(spark.table(table.name), [(None, 7, DAYS[3], DAYS[3])])
+    assert len(list(tmp_path.rglob("*.parquet"))) == 1
+    assert not DeclaredTable(spark, "default", table.table).migrate(changed, now)
+
+
+def test_drift_lists_missing_tables_changed_columns_and_settings_until_migrated(spark, tmp_path):
+    def declare(columns, *tables):
+        dataset = {"datasetId": "d", "tables": [{"tableSchemaPath": "s"} | each for each in tables]}
+        bodies = {"dataset_files": [dataset], "schema_files": columns}
+        return [frame(spark, name, [("s", json.dumps(body))]) for name, body in bodies.items()]
+
+    def drift(declared):
+        return provision.drift(provision.stored_tables(spark, "drift_"), declared).drop("dataset_id")
+
+    day, key = {"name": "day", "type": "DATE"}, {"name": "id", "type": "INTEGER"}
+    first = declare([day, key], {"tableId": "kept"}, {"tableId": "old"})
+    create_tables(*first, str(tmp_path), "drift_")
+    assert_rows(drift(declarations.resolve_tables(*first)), [])
+
+    kept = {"tableId": "kept", "partitionType": "DAY", "requirePartitionFilter": False}
+    second = declarations.resolve_tables(
+        *declare([day | {"mode": "REQUIRED", "description": "new"}], kept, {"tableId": "new"})
+    )
+    lone = [("old", "table", "old", "present", None), ("new", "table", "new", None, "present")]
+    changed = [
+        ("kept", "column", "id", "bigint", None),
+        ("kept", "mode", "day", "nullable", "required"),
+        ("kept", "setting", "partitionType", None, "DAY"),
+    ]
+    assert_rows(drift(second), lone + changed)
+    [missing] = provision.migrate_tables(second, datetime(2022, 1, 1), "drift_")
+    assert missing.subject == "d.new"
+    assert_rows(drift(second), lone)
+
+
+@pytest.fixture(scope="module")
+def guarded(spark, tmp_path_factory):
+    """Asks a table with one row at half past each of three hours, and a damaged fourth hour."""
+    folder = tmp_path_factory.mktemp("guarded")
+    times = [(hour, datetime(2024, 1, 1, hour, 30)) for hour in range(4)] + [(9, None)]
+    rows = frame(spark, "id long, ts timestamp_ntz", times)
+    layout = Layout("ts", "hour", require_partition_filter=True)
+    create_namespace(spark, "guarded", str(folder))
+    table = DeclaredTable.create(spark, "guarded", "t", Declaration(str(folder), rows.schema, layout))
+    table.append(rows)
+    [last] = folder.glob("*/partition_hour=2024-01-01 03*/*.parquet")
+    last.write_text("deliberately damaged, so that opening it would fail")
+    return lambda text: guarded_sql(spark, "guarded", text.replace("@", "2024-01-01 "))
+
+
+@pytest.mark.parametrize(
+    ("statement", "ids"),
+    [
+        ("SELECT id FROM t WHERE ts > '@00:30' AND ts < '@03:00';", [1, 2]),
+        ("SELECT id FROM T WHERE '@00:30' >= ts OR ts IS NULL -- two limits", [0, 9]),
+        ("SELECT id FROM t WHERE ts IN ('@01:30', '@02:00') OR (id = 0 AND ts < '@01:00')", [0, 1]),
+        ("WITH a AS (SELECT id, ts AS x FROM t) SELECT id FROM a WHERE x = '@02:30'", [2]),
+        ("SELECT b.id FROM t a JOIN t b USING (ts) WHERE a.ts <= '@00:59'", [0]),
+        ("SELECT (SELECT max(id) FROM t WHERE ts BETWEEN '@00:00' AND '@01:30')", [1]),
+    ],
+)
+def test_a_limited_statement_is_answered_from_its_partitions_alone(guarded, statement, ids):
+    assert_rows(guarded(statement), zip(ids))
+
+
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "SELECT count(*) FROM t",
+        "SELECT id FROM t WHERE ts IS NOT NULL",
+        "SELECT id FROM t WHERE ts < '@01:00' OR id = 3",
+        "SELECT id FROM (SELECT * FROM t LIMIT 3) WHERE ts < '@01:00'",
+        "SELECT a.id FROM t a JOIN t b USING (id) WHERE a.ts < '@01:00'",
+        "SELECT id FROM t WHERE ts < '@01:00' AND id < (SELECT max(id) FROM t)",
+        "SELECT id FROM t WHERE ts > (SELECT min(ts) FROM t)",
+        "SELECT id FROM guarded.t",
+    ],
+)
+def test_a_statement_with_any_unlimited_read_is_refused(guarded, statement):
+    with pytest.raises(PartitionFilterRequired):
+        guarded(statement)
+
+
+def test_neither_plain_sql_nor_a_command_gets_around_the_guard(spark, guarded):
+    with pytest.raises(Exception, match="requires a partition filter"):
+        spark.sql("SELECT count(*) FROM guarded.t").collect()
+    with pytest.raises(ParseException):
+        guarded("INSERT INTO elsewhere SELECT * FROM t")
 
 
 def test_clustering_lets_a_lookup_skip_files_and_splits_a_hot_value(spark, write, tmp_path):
