@@ -16,10 +16,11 @@ COMMANDS = public_functions(loading, upkeep, tables, streams, analysis)
 # An option means the same in every command that has it.
 OPTION_HELP = {
     "checkpoint": "folder in which the stream keeps its progress; one per output",
-    "connector": "Spark data source that takes a table option, such as bigquery",
+    "connector": "Spark data source that takes a table option, such as bigquery, or a file format",
     "data": "data folder, or the root of the daily run",
     "dataset": "dataset or schema that receives the tables",
     "datasets": "glob pattern of the dataset files",
+    "day": "the day, as yyyy-mm-dd",
     "declarations_dir": "folder that the patterns and the declared schema paths start from",
     "dimension": "folder of the stored dimension",
     "every": "keep running with this interval, such as '5 minutes'",
@@ -29,7 +30,7 @@ OPTION_HELP = {
     "file_format": "format of the input files",
     "files_per_batch": "work off a backlog in batches of this many files",
     "first_day": "first day to flag again, as yyyy-mm-dd",
-    "hot_ids": "review ids with so many rows that the join should spread them over tasks",
+    "history": "folder of the fact history",
     "ingest_date": "day of delivery, for files that are not in ingest_date= folders",
     "inputs": "input files or folders",
     "job": "which streaming job",
@@ -44,10 +45,12 @@ OPTION_HELP = {
     "name": "name of the query",
     "namespace": "namespace in Spark's catalog",
     "now": "time in UTC to take as the present",
-    "options": "options of the connector, as key=value",
+    "options": "options of the connector, as key=value or, for one table, table:key=value",
     "output": "folder to write the result to",
     "prefix": "text to put before each namespace, such as test_",
+    "quarantine": "folder for damaged lines, by default the staging folder's name plus -quarantine",
     "rejects": "folder of the reject table",
+    "retention_hours": "how long replaced files must stay for readers that are still running",
     "reviews": "folder of review staging",
     "root": "folder below which the data is kept",
     "scan": "folder for the checked and the quarantined lines",
@@ -55,6 +58,7 @@ OPTION_HELP = {
     "since": "first ingest date to merge",
     "source": "file or folder to read the rows from",
     "staging_dir": "folder of the staging table",
+    "statement": "a query that names the tables without their namespace",
     "stop_words": "a .txt file with a word per line, Parquet with a column word, or 'english'",
     "store": "folder of the fact store",
     "table": "name or folder of the table",

@@ -1,6 +1,6 @@
 """From deliveries to the warehouse: the daily run and each of its steps."""
 
-import logging
+from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date
 
@@ -8,7 +8,9 @@ from pyspark.sql import SparkSession
 
 from reelmart.functions.text import POSITIVE_KEYWORDS
 from reelmart.plans import staging, star
+from reelmart.plans.destination import Destination
 from reelmart.plans.fact_store import FactStore
+from reelmart.plans.history import FactHistory
 from reelmart.plans.refresh import Folders, run_daily_refresh
 from reelmart.plans.staging import LOGS, REVIEWS
 from reelmart.plans.warehouse import Warehouse
@@ -16,8 +18,6 @@ from reelmart.sources.landing import Landing
 from reelmart.sources.stored import read_folder
 from reelmart.sources.tables import read_stop_words
 
-logger = logging.getLogger(__name__)
-
 
 def refresh(
     spark: SparkSession,
@@ -28,15 +28,28 @@ def refresh(
     wait_seconds: float = 0,
     expected_day: date | None = None,
     namespace: str | None = None,
+    connector: str | None = None,
+    dataset: str | None = None,
+    options: Sequence[str] = (),
+    fact_name: str = star.FACT_TABLE,
 ) -> None:
-    """Run the day: wait for both feeds, stage them and reload the warehouse.
+    """Run the day: wait for both feeds, stage them, reload the warehouse and export it.
 
     Deliveries are expected in landing/reviews and landing/logs below the root. A run that stopped
-    is simply started again. With --namespace, the tables can afterwards be queried in SQL.
+    is simply started again. With --namespace, the tables can afterwards be queried in SQL. With
+    --connector and --dataset, the run ends by replacing the tables of an external warehouse.
     """
-    stop_list = read_stop_words(spark, stop_words)
+    if bool(connector) != bool(dataset):
+        raise ValueError("an export needs both --connector and --dataset")
     warehouse = run_daily_refresh(
-        spark, Folders.under(root), stop_list, keywords, ingest_date, wait_seconds, expected_day
+        spark,
+        Folders.under(root),
+        read_stop_words(spark, stop_words),
+        keywords,
+        ingest_date,
+        wait_seconds,
+        expected_day,
+        _destination(connector, dataset, options, fact_name) if connector else None,
     )
     if namespace:
         warehouse.register(namespace)
@@ -49,12 +62,12 @@ def stage_reviews(
     stop_words: str,
     keywords: Sequence[str] = POSITIVE_KEYWORDS,
     ingest_date: date | None = None,
+    quarantine: str | None = None,
 ) -> None:
     """Flag newly delivered reviews and append them to review staging."""
     delivered = Landing(spark, landing, REVIEWS.raw, ingest_date)
     stop_list = read_stop_words(spark, stop_words)
-    days = staging.stage_reviews(delivered, staging_dir, stop_list, keywords)
-    logger.info("staged the reviews of %d days", len(days))
+    staging.stage_reviews(delivered, staging_dir, stop_list, keywords, quarantine)
 
 
 def stage_logs(
@@ -63,10 +76,11 @@ def stage_logs(
     staging_dir: str,
     rejects: str,
     ingest_date: date | None = None,
+    quarantine: str | None = None,
 ) -> None:
     """Extract the fields of newly delivered logs and append them to log staging."""
-    days = staging.stage_logs(Landing(spark, landing, LOGS.raw, ingest_date), staging_dir, rejects)
-    logger.info("staged the logs of %d days", len(days))
+    delivered = Landing(spark, landing, LOGS.raw, ingest_date)
+    staging.stage_logs(delivered, staging_dir, rejects, quarantine)
 
 
 def load_warehouse(
@@ -93,8 +107,7 @@ def export_warehouse(
     fact_name: str = star.FACT_TABLE,
 ) -> None:
     """Replace the six tables in an external warehouse, through its Spark connector."""
-    settings = dict(option.split("=", 1) for option in options)
-    Warehouse(spark, warehouse).export(connector, dataset, settings, fact_name)
+    Warehouse(spark, warehouse).export(_destination(connector, dataset, options, fact_name))
 
 
 def merge_facts(
@@ -108,6 +121,34 @@ def merge_facts(
     changes.groupBy("action").count().show()
 
 
+def compact_facts(spark: SparkSession, store: str) -> None:
+    """Drop the superseded rows from the parts of a fact store that many merges have added to."""
+    FactStore(spark, store).compact()
+
+
+def build_history(spark: SparkSession, reviews: str, logs: str, history: str) -> None:
+    """Rebuild from staging each fact's periods of validity."""
+    staged = read_folder(spark, reviews, REVIEWS.staged), read_folder(spark, logs, LOGS.staged)
+    FactHistory(spark, history).rebuild(*staged)
+
+
+def facts_on(spark: SparkSession, history: str, day: date, output: str) -> None:
+    """Write the facts as they were on a past day, from the history alone."""
+    FactHistory(spark, history).facts_on(day).write.parquet(output)
+
+
 def merge_locations(spark: SparkSession, logs: str, dimension: str) -> None:
     """Add new locations from log staging to a stored dimension, keeping existing keys."""
     star.merge_members(read_folder(spark, logs, LOGS.staged), star.DIM_LOCATION, dimension)
+
+
+def _destination(
+    connector: str, dataset: str, options: Sequence[str], fact_name: str
+) -> Destination:
+    by_table = defaultdict(dict)
+    for option in options:
+        scoped_key, value = option.split("=", 1)
+        table, _, key = scoped_key.rpartition(":")
+        by_table[table][key] = value
+    common = by_table.pop("", {})
+    return Destination(connector, dataset, common, by_table, {star.FACT_TABLE: fact_name})

@@ -11,7 +11,8 @@ from reelmart.functions.text import POSITIVE_KEYWORDS
 from reelmart.plans.staging import LOGS, REVIEWS, extract_logs, flag_reviews
 from reelmart.sources.tables import read_stop_words
 from reelmart.streaming import partners, staging, totals
-from reelmart.streaming.runs import Run, await_all, read_stream
+from reelmart.streaming.runs import Run, await_all
+from reelmart.streaming.sources import read_stream
 
 # Each job with the schemas of the streams that it takes.
 _JOBS = {
@@ -39,16 +40,17 @@ def stream(
     max_state_partitions: int | None = None,
     stop_words: str | None = None,
     keywords: Sequence[str] = POSITIVE_KEYWORDS,
-    hot_ids: Sequence[int] = (),
 ) -> None:
     """Process the files that landed since the last run; with --every, keep doing so.
 
     A job with two inputs takes the reviews first. CSV inputs are landing folders, and a job that
-    works on staged rows stages them on the way. Staging reviews needs --stop-words.
+    works on staged rows stages them on the way. Staging reviews needs --stop-words. A staging table
+    can be an input too.
     """
     start, schemas = _JOBS[job]
     if len(inputs) != len(schemas):
         raise ValueError(f"{job} takes {len(schemas)} input folders")
+    run = Run(checkpoint, every, max_state_partitions)
 
     def stop_list() -> DataFrame:
         if not stop_words:
@@ -60,13 +62,11 @@ def stream(
             return flag_reviews(read(folder, REVIEWS.raw), stop_list(), keywords)
         if file_format == "csv" and schema == LOGS.staged:
             return extract_logs(read(folder, LOGS.raw))
-        return read_stream(spark, folder, schema, file_format, files_per_batch)
+        return read_stream(spark, folder, schema, run, file_format, files_per_batch)
 
     if job == "stage-reviews":
         start = partial(start, stop_words=stop_list(), keywords=keywords)
     elif job == "score-windows":
         start = partial(start, keywords=keywords)
-    elif job == "join":
-        start = partial(start, hot_ids=hot_ids)
-    run = Run(checkpoint, every, max_state_partitions)
-    await_all(start(*map(read, inputs, schemas), output, run))
+    query = start(*map(read, inputs, schemas), output, run)
+    await_all(query, *spark.streams.active)

@@ -2,15 +2,18 @@
 
 import logging
 from datetime import UTC, datetime
-from functools import partial
 from typing import Literal
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.catalog import declarations, provision
+from reelmart.catalog.guard import guarded_sql
 from reelmart.catalog.tables import DeclaredTable
 from reelmart.sources.stored import read_folder
 
+DATASET_FILES = "datasets/*.json"
+SCHEMA_FILES = "schemas/*.json"
+
 logger = logging.getLogger(__name__)
 
 
@@ -18,16 +21,56 @@ def create_tables(
     spark: SparkSession,
     declarations_dir: str,
     root: str,
-    datasets: str = "datasets/*.json",
-    schemas: str = "schemas/*.json",
+    datasets: str = DATASET_FILES,
+    schemas: str = SCHEMA_FILES,
     prefix: str = "",
 ) -> None:
     """Create the datasets and empty tables that JSON files declare.
 
     Existing tables stay as they are. Faulty declarations are logged and skipped.
     """
-    read = partial(declarations.read_json_files, spark, declarations_dir)
-    provision.create_tables(read(datasets), read(schemas), root, prefix)
+    declared = _declaration_files(spark, declarations_dir, datasets, schemas)
+    provision.create_tables(*declared, root, prefix)
+
+
+def check_tables(
+    spark: SparkSession,
+    declarations_dir: str,
+    datasets: str = DATASET_FILES,
+    schemas: str = SCHEMA_FILES,
+    prefix: str = "",
+) -> None:
+    """List how the stored tables differ from their declarations, and fail if they do."""
+    declared = _declaration_files(spark, declarations_dir, datasets, schemas)
+    stored = provision.stored_tables(spark, prefix)
+    differences = provision.drift(stored, declarations.resolve_tables(*declared))
+    if count := differences.count():
+        differences.orderBy(differences.columns).show(count, truncate=False)
+        raise ValueError(f"the stored tables differ from their declarations in {count} points")
+
+
+def migrate_tables(
+    spark: SparkSession,
+    declarations_dir: str,
+    datasets: str = DATASET_FILES,
+    schemas: str = SCHEMA_FILES,
+    prefix: str = "",
+    now: datetime | None = None,
+) -> None:
+    """Apply changed declarations to the stored tables, keeping every row that still lives."""
+    declared = _declaration_files(spark, declarations_dir, datasets, schemas)
+    tables = declarations.resolve_tables(*declared)
+    if refused := provision.migrate_tables(tables, now or datetime.now(UTC), prefix):
+        raise ValueError(f"not migrated: {[fault.subject for fault in refused]}")
+
+
+def sql(spark: SparkSession, namespace: str, statement: str, output: str | None = None) -> None:
+    """Answer a SQL query over declared tables, unless it lacks a required partition filter."""
+    rows = guarded_sql(spark, namespace, statement)
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show(truncate=False)
 
 
 def write_table(
@@ -52,3 +95,7 @@ def expire_partitions(
     logger.info("dropped %d partitions: %s", len(expired), " ".join(map(str, expired)))
     for path in declared.unused_folders():
         print(path)
+
+
+def _declaration_files(spark: SparkSession, root: str, *patterns: str) -> list[DataFrame]:
+    return [declarations.read_json_files(spark, root, pattern) for pattern in patterns]

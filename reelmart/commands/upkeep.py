@@ -1,7 +1,7 @@
 """Checking delivered files, taking over old staging, and keeping staging in shape."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 from typing import Literal
 
 from pyspark.sql import SparkSession
@@ -71,18 +71,12 @@ def backfill(
     last_day: date,
 ) -> None:
     """Flag the reviews of past days again and replace those days in staging."""
-    delivered = Landing(spark, landing, staging.REVIEWS.raw)
-    days = [day for day in delivered.days if first_day <= day <= last_day]
-    maintenance.backfill_reviews(
-        delivered.read(days),
-        staging_dir,
-        read_stop_words(spark, stop_words),
-        keywords,
-        marks=staging.day_marks(delivered, days),
-    )
-
-
-def unused_folders(spark: SparkSession, table: str) -> None:
+    delivered = Landing(spark, landing, staging.REVIEWS.raw).between(first_day, last_day)
+    stop_list = read_stop_words(spark, stop_words)
+    maintenance.backfill_landing(delivered, staging_dir, stop_list, keywords)
+
+
+def unused_folders(spark: SparkSession, table: str, retention_hours: float = 24) -> None:
     """Print the folders of a stored table or warehouse that may be deleted."""
-    for path in Manifest(spark, table).unused_folders():
+    for path in Manifest(spark, table).unused_folders(timedelta(hours=retention_hours)):
         print(path)

@@ -7,6 +7,7 @@ from datetime import date
 import pytest
 
 from reelmart.cli import main
+from reelmart.plans.fact_store import FactStore
 from reelmart.queries import QUERIES
 from reelmart.sources.stored import read_folder
 from tests.support import assert_matches_sql, assert_rows, deliver, log_xml, open_duckdb, tuples
@@ -44,7 +45,10 @@ def test_old_csv_staging_is_imported_and_refreshed(spark, run, tmp_path, deliver
     for feed in ("reviews", "logs"):
         options = f"--source ~/old-{feed}.csv --staging-dir ~/staging/{feed} --scan ~/scan/{feed}"
         assert run(f"import-csv-staging --feed {feed} --ingest-date 2021-05-02 {options}") == 0
-    assert run("refresh --root ~ --stop-words ~/stop.txt --namespace site") == 0
+    export = "--connector parquet --dataset default --options fact:compression=gzip"
+    assert run(f"refresh --root ~ --stop-words ~/stop.txt --namespace site {export}") == 0
+    assert ".gz." in spark.table("default.fact").inputFiles()[0]
+    assert ".gz." not in spark.table("default.dim_os").inputFiles()[0]
     assert run("check-warehouse --warehouse ~/warehouse") == 0
     assert_rows(
         spark.sql("SELECT location, review_score FROM site.fact NATURAL JOIN site.dim_location"),
@@ -67,11 +71,15 @@ def test_the_jobs_run_one_by_one(spark, run, tmp_path, delivered, capsys):
         "merge-facts --reviews ~/reviews --logs ~/logs --store ~/store --since 2023-01-01",
         "merge-locations --logs ~/logs --dimension ~/locations",
         "scan-csv --layout logs --inputs ~/landing/logs --output ~/scan",
-        "unused-folders --table ~/logs",
+        "unused-folders --table ~/logs --retention-hours 0",
+        "compact-facts --store ~/store",
+        "build-history --reviews ~/reviews --logs ~/logs --history ~/history",
+        "facts-on --history ~/history --day 2023-01-02 --output ~/monday",
     ):
         assert run(line) == 0, line
     assert "write-0000000001" in capsys.readouterr().out
-    facts = read_folder(spark, str(tmp_path / "store" / "facts"))
+    assert read_folder(spark, str(tmp_path / "monday")).count() == 2
+    facts = FactStore(spark, str(tmp_path / "store")).read()
     assert_rows(facts.select("review_id", "review_score"), [(1, 1), (2, 1)])
 
 
@@ -87,7 +95,7 @@ def test_a_stream_reads_the_same_landing_folder(spark, run, tmp_path, delivered)
 def test_facts_stream_straight_from_the_landing_folders(spark, run, tmp_path, delivered):
     line = "stream --job upsert-facts --inputs ~/landing/reviews ~/landing/logs --file-format csv"
     assert run(f"{line} --stop-words english --output ~/store --checkpoint ~/checkpoints") == 0
-    facts = read_folder(spark, str(tmp_path / "store" / "facts"))
+    facts = FactStore(spark, str(tmp_path / "store")).read()
     assert_rows(facts.select("review_id", "review_score"), [(1, 1), (2, 0)])
 
 
@@ -96,7 +104,8 @@ def test_a_day_that_was_backfilled_first_is_not_staged_twice(spark, run, tmp_pat
     assert run(f"backfill {reviews} --keywords great --first-day {MONDAY} --last-day {MONDAY}") == 0
     assert run(f"stage-reviews {reviews}") == 0
     assert_rows(read_folder(spark, f"{tmp_path}/reviews"), [(7, 0, 1, MONDAY), (7, 1, 2, MONDAY)])
-    assert run("stream --job sessions --inputs ~/reviews --output ~/out --checkpoint ~/state") == 1
+    assert run("stream --job sessions --inputs ~/reviews --output ~/out --checkpoint ~/state") == 0
+    assert_rows(read_folder(spark, f"{tmp_path}/out"), [(7, MONDAY, MONDAY, 2, 1)])
 
 
 def test_reports_on_one_join_equal_their_sql(spark, run, tmp_path, awkward_dir):
@@ -128,12 +137,21 @@ def test_a_query_result_fills_a_declared_table_that_expires(spark, run, tmp_path
         (tmp_path / folder / "gates.json").write_text(json.dumps(content))
     for line in (
         f"query --name arrival_gate --data {awkward_dir} --output ~/gates",
-        "create-tables --declarations-dir ~ --root ~/tables",
-        "write-table --source ~/gates --namespace operations --table gates",
-        "expire-partitions --namespace operations --table gates --now 2023-03-10T12:00",
+        "create-tables --declarations-dir ~ --root ~/tables --prefix daily_",
+        "write-table --source ~/gates --namespace daily_operations --table gates",
+        "expire-partitions --namespace daily_operations --table gates --now 2023-03-10T12:00",
     ):
         assert run(line) == 0, line
-    assert_rows(spark.sql("SELECT min(run_date) FROM operations.gates"), [(date(2023, 3, 10),)])
+    oldest = spark.sql("SELECT min(run_date) FROM daily_operations.gates")
+    assert_rows(oldest, [(date(2023, 3, 10),)])
+
+    (tmp_path / "schemas" / "gates.json").write_text(json.dumps(declared["schemas"][:1]))
+    assert run("check-tables --declarations-dir ~ --prefix daily_") == 1
+    assert run("migrate-tables --declarations-dir ~ --prefix daily_ --now 2023-03-10T12:00") == 0
+    assert run("check-tables --declarations-dir ~ --prefix daily_") == 0
+    statement = "SELECT * EXCEPT (partition_day) FROM gates ORDER BY run_date LIMIT 1"
+    assert run(f"sql --namespace daily_operations --statement '{statement}' --output ~/first") == 0
+    assert_rows(read_folder(spark, f"{tmp_path}/first"), [(date(2023, 3, 10),)])
 
 
 def test_a_saved_model_scores_reviews(run, awkward_dir, capsys):
