@@ -22,6 +22,19 @@ def over_texts(function: TextFunction, return_type: str, text: Column | str) ->
     return F.arrow_udf(apply, return_type).asNondeterministic()(text)
 
 
+def labelled_texts(
+    documents: DataFrame, labels: DataFrame, max_labels: int = 100_000, id_col: str = "doc_id"
+) -> DataFrame:
+    """The documents of at most ``max_labels`` rows of ``labels``, joined to those rows.
+
+    The rows are chosen by a hash of their id, among those that have a document. Being bounded, they
+    are broadcast, and so no text is shuffled to find the few that have a label.
+    """
+    usable = labels.join(documents.select(id_col), id_col, "left_semi")
+    chosen = usable.orderBy(F.xxhash64(id_col), id_col).limit(max_labels)
+    return documents.join(F.broadcast(chosen), id_col)
+
+
 def sample_features(
     rows: DataFrame, max_rows: int, features: TextFunction, feature_type: str
 ) -> pa.Table:
