@@ -117,7 +117,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 def corpus_quality_model(documents: DataFrame, labels: DataFrame) -> QualityModel:
     """Word vectors from all documents, and a classifier from the labels that are not held out."""
     taught = labels.where(~_held_out_from_quality()).select("doc_id", "quality")
-    examples = documents.select("doc_id", "text").join(taught, "doc_id")
+    examples = labelled_texts(documents.select("doc_id", "text"), taught)
     return fit_quality_model(examples, train_word_vectors(documents), label_col="quality")
 
 
