@@ -139,9 +139,10 @@ class DeclaredTable:
             if column:
                 # One value per partition, however many rows there are.
                 text = F.coalesce(F.col(column).cast("string"), F.lit(_NULL_PARTITION))
-                names = placed.select(F.concat(F.lit(f"{column}="), text)).distinct().collect()
+                starts = placed.select(text).distinct().collect()
+                needed = {f"{column}={start}".replace(":", "%3A") for (start,) in starts}
                 load = files.join(self.declaration.folder, files.own_name("load"))
-                folders = [files.join(load, name.replace(":", "%3A")) for (name,) in names]
+                folders = [files.join(load, new) for new in needed - {*self._partition_names()}]
                 _add_partitions(self.spark, self.storage, folders)
             _arranged(placed, self.layout).write.insertInto(self.storage)
 
@@ -307,10 +308,10 @@ def _partition_spec(folder: str) -> str:
 
 
 def _add_partitions(spark: SparkSession, storage: str, folders: Collection[str]) -> None:
-    """Register folders named ``column=value``. A partition that exists keeps its folder."""
+    """Register folders named ``column=value`` as new partitions."""
     specs = " ".join(f"{_partition_spec(each)} LOCATION {quote_text(each)}" for each in folders)
     if specs:
-        spark.sql(f"ALTER TABLE {storage} ADD IF NOT EXISTS {specs}")
+        spark.sql(f"ALTER TABLE {storage} ADD {specs}")
 
 
 def _check_values(rows: DataFrame, schema: StructType) -> None:

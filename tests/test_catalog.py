@@ -191,7 +191,8 @@ def test_drift_lists_missing_tables_changed_columns_and_settings_until_migrated(
         return [frame(spark, name, [("s", json.dumps(body))]) for name, body in bodies.items()]
 
     def drift(declared):
-        return provision.drift(provision.stored_tables(spark, "drift_"), declared).drop("dataset_id")
+        stored = provision.stored_tables(spark, "drift_")
+        return provision.drift(stored, declared).drop("dataset_id")
 
     day, key = {"name": "day", "type": "DATE"}, {"name": "id", "type": "INTEGER"}
     first = declare([day, key], {"tableId": "kept"}, {"tableId": "old"})
@@ -222,8 +223,8 @@ def guarded(spark, tmp_path_factory):
     rows = frame(spark, "id long, ts timestamp_ntz", times)
     layout = Layout("ts", "hour", require_partition_filter=True)
     create_namespace(spark, "guarded", str(folder))
-    table = DeclaredTable.create(spark, "guarded", "t", Declaration(str(folder), rows.schema, layout))
-    table.append(rows)
+    declaration = Declaration(str(folder), rows.schema, layout)
+    DeclaredTable.create(spark, "guarded", "t", declaration).append(rows)
     [last] = folder.glob("*/partition_hour=2024-01-01 03*/*.parquet")
     last.write_text("deliberately damaged, so that opening it would fail")
     return lambda text: guarded_sql(spark, "guarded", text.replace("@", "2024-01-01 "))
