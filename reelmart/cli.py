@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from typing import Literal, get_args, get_origin
 
@@ -71,7 +71,13 @@ _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job. Returns the exit status: 0 on success, 1 if the job failed."""
-    options = vars(_parser().parse_args(arguments))
+    parser = build_parser("reelmart", "Jobs on film reviews and logs.", COMMANDS, OPTION_HELP)
+    return run_command(parser, arguments)
+
+
+def run_command(parser: argparse.ArgumentParser, arguments: Sequence[str] | None) -> int:
+    """Run the command that the arguments choose from a ``build_parser``; see ``main``."""
+    options = vars(parser.parse_args(arguments))
     name, command = options.pop("command_name"), options.pop("command")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logger = logging.getLogger("reelmart")
@@ -86,20 +92,25 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="reelmart", description="Jobs on film reviews and logs.")
+def build_parser(
+    program: str, purpose: str, commands: Mapping[str, Callable], option_help: Mapping[str, str]
+) -> argparse.ArgumentParser:
+    """A parser with a subcommand for each function and an option for each of its parameters."""
+    parser = argparse.ArgumentParser(prog=program, description=purpose)
     subparsers = parser.add_subparsers(dest="command_name", required=True, metavar="command")
-    for name, command in COMMANDS.items():
+    for name, command in commands.items():
         description = inspect.getdoc(command)
         subparser = subparsers.add_parser(
             name.replace("_", "-"), help=description.splitlines()[0], description=description
         )
         subparser.set_defaults(command=command)
-        _add_options(subparser, command)
+        _add_options(subparser, command, option_help)
     return parser
 
 
-def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
+def _add_options(
+    parser: argparse.ArgumentParser, command: Callable, option_help: Mapping[str, str]
+) -> None:
     """One option per parameter other than the session; those without a default are required."""
     for name, parameter in inspect.signature(command).parameters.items():
         if name != "spark":
@@ -107,7 +118,7 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
                 "--" + name.replace("_", "-"),
                 required=parameter.default is parameter.empty,
                 default=parameter.default,
-                help=OPTION_HELP[name],
+                help=option_help[name],
                 **_accepted_values(parameter.annotation),
             )
 

@@ -59,8 +59,8 @@ def odds_ratios(pairs: DataFrame, penalty: float = 0.0005) -> DataFrame:
 
     This is a logistic regression that minimizes the mean loss plus ``penalty`` times the sum of
     squared coefficients. The loss depends only on the counts per combination of the factors, so
-    the pairs are read once, however many iterations the fit takes. Raises ``ValueError`` if the factors
-    have more than ``MAX_COEFFICIENTS`` members, which means that their spellings need cleaning.
+    the pairs are read once, however many iterations the fit takes. Raises ``ValueError`` if the
+    factors have more than ``MAX_COEFFICIENTS`` members: their spellings then need cleaning.
     """
     terms = F.array(*(F.concat(F.lit(f"{factor}="), factor) for factor in FACTORS))
     cells = materialize(

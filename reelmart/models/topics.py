@@ -60,7 +60,7 @@ def themes(
 
 
 def expected_counts(bags: DataFrame, counts: np.ndarray) -> np.ndarray:
-    """One pass: how many uses of each slot each topic explains, given the last pass's ``counts``."""
+    """One pass: how many uses of each slot each topic explains, given the earlier ``counts``."""
     names = [f"topic_{topic}" for topic in range(counts.shape[1])]
     weights = bags.sparkSession.sparkContext.broadcast(_word_weights(counts))
 
@@ -72,8 +72,9 @@ def expected_counts(bags: DataFrame, counts: np.ndarray) -> np.ndarray:
         used = np.flatnonzero(totals.any(axis=0))
         yield pa.record_batch([used, *totals[:, used]], ["slot", *names])
 
-    partial = bags.mapInArrow(count, ", ".join(["slot long", *(f"{name} double" for name in names)]))
-    used, *sums = (each.to_numpy() for each in partial.groupBy("slot").sum(*names).toArrow().columns)
+    columns = ", ".join(["slot long", *(f"{name} double" for name in names)])
+    added_up = bags.mapInArrow(count, columns).groupBy("slot").sum(*names).toArrow()
+    used, *sums = (column.to_numpy() for column in added_up.columns)
     weights.destroy()
     updated = np.zeros_like(counts)
     updated[used] = np.column_stack(sums)
@@ -113,7 +114,7 @@ def _leading_words(texts: DataFrame, counts: np.ndarray) -> list[list[str]]:
     divergence[~counts.any(axis=1)] = -np.inf
     leading = np.argsort(-divergence, axis=0)[:LEADING_WORDS]
     uses = texts.select(F.inline(F.arrays_zip("slots", "words")))
-    counted = uses.where(F.col("slots").isin(leading.ravel().tolist())).groupBy(uses.columns).count()
-    commonest = top_per_group(counted, ["slots"], [F.desc("count"), "words"], 1)
+    counted = uses.where(F.col("slots").isin(leading.ravel().tolist())).groupBy(uses.columns)
+    commonest = top_per_group(counted.count(), ["slots"], [F.desc("count"), "words"], 1)
     names = dict(commonest.select("slots", "words").collect())
     return [[names[slot] for slot in slots if slot in names] for slots in leading.T.tolist()]

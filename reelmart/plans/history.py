@@ -51,7 +51,7 @@ class FactHistory:
         self.periods.replace(fact_periods(reviews, logs))
 
     def facts_on(self, day: date) -> DataFrame:
-        """The facts that a load on this day gave. Periods that ended in earlier months stay shut."""
+        """The facts that a load on this day gave. The parts of earlier months are not opened."""
         then = day.isoformat()
         parts = [part for part in self.periods.parts if part == _OPEN or part >= then[:7]]
         valid = (F.col("valid_from") <= then) & (F.isnull("valid_to") | (F.col("valid_to") > then))

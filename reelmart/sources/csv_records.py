@@ -43,7 +43,7 @@ def read_lines(spark: SparkSession, paths: list[str], count_turns: bool = False)
 
 
 def with_turns(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
-    """The lines with ``turns``, 1 for an odd number of quotes, and its sum ``so_far`` in the file."""
+    """The lines with ``turns``, 1 for an odd number of quotes, and the file's sum ``so_far``."""
     if "so_far" in lines.columns:
         return lines
     return materialize(_count_turns(lines, lines_per_block), "quotes")

@@ -46,7 +46,7 @@ def test_awkward_texts_survive_the_trip_through_csv(spark, tmp_path, splits):
 
 def test_damage_costs_only_its_own_lines_and_the_file_is_still_read_in_parallel(spark, tmp_path):
     # Deliberately damaged CSV, made up for the test.
-    damaged = {'0,1,"never closed': "bad_quotes", "4,4,so, good": "bad_width", "x7,1,a": "bad_number"}
+    damaged = {'0,1,"unclosed': "bad_quotes", "4,4,so, good": "bad_width", "x7,1,a": "bad_number"}
     lines = [",".join(HEADER), *damaged, *(f"{key},1,a fine film" for key in range(1_000))]
     deliver(tmp_path, MONDAY, []).write_text("\n".join(lines))
     with settings(spark, SMALL_SPLITS):
@@ -105,7 +105,8 @@ def test_columns_are_found_by_name_in_each_file(spark, tmp_path):
 def test_a_header_without_a_declared_column_spoils_only_its_own_file(spark, tmp_path):
     deliver(tmp_path, MONDAY, [("id_review", "text"), (1, "a")])
     deliver(tmp_path, MONDAY, [HEADER, (2, 7, "b")], "sound.csv")
-    assert_rows(scan(spark, tmp_path).select("status", "text"), [("bad_header", "1,a"), ("ok", None)])
+    found = scan(spark, tmp_path).select("status", "text")
+    assert_rows(found, [("bad_header", "1,a"), ("ok", None)])
 
 
 def test_an_undated_file_needs_its_day(spark, tmp_path):
