@@ -1,10 +1,11 @@
-"""What the text classifiers share: bounded samples, the optimiser and scoring a whole column."""
+"""What the text classifiers share: bounded samples, the optimiser, scoring and saving."""
 
-from collections.abc import Callable, Sequence
+import io
+from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.llm.words import chunk_slices
@@ -53,6 +54,19 @@ def sample_features(
     return first.toArrow().drop_columns("draw")
 
 
+def save_arrays(spark: SparkSession, path: str, arrays: Iterable[np.ndarray | float]) -> None:
+    """Write a model's arrays to a new folder, on any file system that Spark can reach."""
+    archive = io.BytesIO()
+    np.savez(archive, *arrays)
+    spark.createDataFrame(pa.table({"archive": [archive.getvalue()]})).write.parquet(path)
+
+
+def load_arrays(spark: SparkSession, path: str) -> list[np.ndarray]:
+    """The arrays that ``save_arrays`` wrote, in their order."""
+    with np.load(io.BytesIO(spark.read.parquet(path).first().archive)) as archive:
+        return list(archive.values())
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
     return 0.5 + 0.5 * np.tanh(0.5 * logits)

@@ -1,13 +1,21 @@
 """A quality classifier: pooled word vectors, a two-layer network and a calibrating temperature."""
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.llm.learning import Adam, over_texts, sample_features, sigmoid
+from reelmart.llm.learning import (
+    Adam,
+    load_arrays,
+    over_texts,
+    sample_features,
+    save_arrays,
+    sigmoid,
+)
 from reelmart.llm.word_vectors import pooled
 
 TRAINING_STEPS = 2_000
@@ -62,6 +70,17 @@ class QualityModel:
         """
         return documents.withColumn(name, over_texts(self.probabilities, "double", text_col))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder."""
+        layers = astuple(self.network)
+        save_arrays(spark, path, [self.vectors, self.temperature, self.examples, *layers])
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read a saved model."""
+        vectors, temperature, examples, *layers = load_arrays(spark, path)
+        return cls(vectors, Network(*layers), float(temperature), int(examples))
+
 
 def fit_quality_model(
     examples: DataFrame,

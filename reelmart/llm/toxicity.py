@@ -10,14 +10,21 @@ The features are a text's distinct words and their beginnings, which cover infle
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.llm.learning import Adam, over_texts, sample_features, sigmoid
+from reelmart.llm.learning import (
+    Adam,
+    load_arrays,
+    over_texts,
+    sample_features,
+    save_arrays,
+    sigmoid,
+)
 from reelmart.llm.words import Splitter, Words, chunks, mix, offsets_of
 
 PREFIX_BYTES = (4, 5, 6, 7, 8)
@@ -73,6 +80,16 @@ class ToxicityModel:
         """
         return documents.withColumn(name, over_texts(self.probabilities, "double", text_col))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder."""
+        save_arrays(spark, path, [self.terms, self.weights, self.bias])
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read a saved model."""
+        terms, weights, bias = load_arrays(spark, path)
+        return cls(terms, weights, float(bias))
+
 
 def fit_toxicity_model(
     confirmed: DataFrame,

@@ -16,7 +16,8 @@ from tests.support import assert_rows, frame
 
 TOKENIZER = load_tokenizer()
 CODEC = ChatCodec(ChatTemplate(), TOKENIZER)
-PIECES = ["<s>", "</s>", "[INST]", "[/INST]", "<|endoftext|>", "<", "[", "\\", "/s>", " ", "\n", "🙂"]
+PIECES = ["<s>", "</s>", "[INST]", "[/INST]", "<|endoftext|>"]
+PIECES += ["<", "[", "\\", "/s>", " ", "\n", "🙂"]
 HOSTILE = st.lists(st.sampled_from(PIECES), max_size=8).map("".join)
 
 
@@ -36,7 +37,8 @@ def expected_digests(conv_id, turns):
 def test_no_content_can_forge_a_marker_and_all_content_comes_back(turns):
     ids, mask = CODEC.assemble(turns)
     assert CODEC.turns(ids) == turns
-    assert CODEC.loss_text(ids, mask) == "".join(text for role, text in turns if role == "assistant")
+    answers = [text for role, text in turns if role == "assistant"]
+    assert CODEC.loss_text(ids, mask) == "".join(answers)
     assert np.count_nonzero(ids >= TOKENIZER.eot_token) == 1 + 3 * len(turns)
     rendered = CODEC.render(ids)
     assert [rendered.count(piece) for piece in PIECES[:5]] == [1, *[len(turns)] * 3, 0]

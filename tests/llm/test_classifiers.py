@@ -43,7 +43,7 @@ def scores_of(model, spark, texts):
 @pytest.mark.parametrize(
     ("query", "label", "rare"), [(quality_scores, "quality", 0), (toxicity_scores, "toxic", 1)]
 )
-def test_held_out_labels_are_predicted_and_never_read(spark, data_dir, tmp_path, query, label, rare):
+def test_held_out_labels_are_predicted_unread(spark, data_dir, tmp_path, query, label, rare):
     scored, labels = query(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
     outcomes = tuples(scored.where("held_out").join(labels, "doc_id").select(label, "predicted"))
     assert np.mean([truth == predicted for truth, predicted in outcomes]) > 0.95
@@ -80,7 +80,7 @@ def test_quality_is_learned_and_judged_on_the_whole_text(spark):
     rows = [(n, junk(n) if n % 4 == 0 else clean(n)) for n in range(400)] + [(None, None)] * 2
     examples = corpus.documents(spark, rows).withColumn("label", F.col("doc_id") % 4 != 0)
     model = fit_quality_model(corpus.with_clashing_columns(examples), train_word_vectors(examples))
-    texts = [clean(-1), junk(-1), f"{clean(-1, 2_000)} {' '.join([junk(-1)] * 3_000)}", None, "", " "]
+    texts = [clean(-1), junk(-1), " ".join([clean(-1, 2_000), *[junk(-1)] * 3_000]), None, "", " "]
     good, bad, good_at_first, *wordless = scores_of(model, spark, texts)
     assert bad < 0.3 and good_at_first < 0.3 and good > 0.7
     assert len(set(wordless)) == 1 and 0 <= wordless[0] <= 1

@@ -19,8 +19,8 @@ BSD_OPENING = """/* Copyright (c) 2019 Example, Inc. All rights reserved.
  *    this list of conditions and the following disclaimer in the documentation
  *    and/or other materials provided with the distribution.
 """
-BSD_ENDORSEMENT = """ * 3. Neither the name of Example, Inc. nor the names of its contributors may be
- *    used to endorse or promote products derived from this software without
+BSD_ENDORSEMENT = """ * 3. Neither the name of Example, Inc. nor the names of its contributors may
+ *    be used to endorse or promote products derived from this software without
  *    specific prior written permission.
 """
 BSD_CLOSING = """ * THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
@@ -57,7 +57,7 @@ CASES = {
     "later versions": (GPL_NOTICE, ["GPL-3.0-or-later"], 0),
     "two licences": (APACHE_NOTICE + MIT + "\n" + MIT, ["Apache-2.0", "MIT"], 0),
     "a tag": ("x = 1\n# SPDX-License-Identifier: LGPL-2.1-only", ["LGPL-2.1-only"], 0),
-    "British spelling": ("The text is available under a CC BY-SA 4.0 licence.", ["CC-BY-SA-4.0"], 0),
+    "British spelling": ("It is available under a CC BY-SA 4.0 licence.", ["CC-BY-SA-4.0"], 0),
     "no keyword": ("Released under GPLv2", ["GPL-2.0-only"], 0),
     "a sign": ("© 2020 Someone. All Rights Reserved", [RIGHTS_RESERVED], 0),
     "a denial": ("This work is not licensed under the MIT License.", [], 1),
@@ -105,7 +105,8 @@ def test_the_sample_documents_get_the_licences_of_their_lines(spark, data_dir):
 
 def test_own_rules_repeated_rows_and_other_columns(spark):
     rulebook = Rulebook({"yes": "take it", "but": "take care"}, [("Own", ["yes", "but"])], ["take"])
-    rows = corpus.with_clashing_columns(corpus.documents(spark, [(None, "Take it! Take care.")] * 2))
+    rows = corpus.documents(spark, [(None, "Take it! Take care.")] * 2)
+    rows = corpus.with_clashing_columns(rows)
     result = scan_licences(rows, rulebook)
     assert_rows(result.select("licences", "row", "`a.b`"), [(("Own",), "mine", "mine")] * 2)
     assert_rows(scan_licences(rows.limit(0)), [])

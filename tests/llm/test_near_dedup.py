@@ -50,7 +50,8 @@ def test_a_crowd_a_chain_and_pairs_at_the_threshold(spark, scattered, monkeypatc
 
 def test_nulls_short_and_long_texts_repeats_and_other_columns(spark):
     long = corpus.prose(0, 200_000)
-    rows = [(1, None), (2, None), (3, " \n"), (4, "Two\twords"), (5, "two WORDS "), (6, "É"), (7, "é")]
+    rows = [(1, None), (2, None), (3, " \n"), (4, "Two\twords"), (5, "two WORDS ")]
+    rows += [(6, "É"), (7, "é")]
     rows += [(8, "a b c d e f"), (8, "a b c d e f"), (8, "shorter"), (None, "two words")]
     rows += [(9, " ".join(long)), (10, corpus.edited(long, range(0, 200_000, 100)))]
     rows += [(11, corpus.edited(long, range(100_000, 200_000)))]

@@ -58,7 +58,7 @@ def test_every_token_lies_in_exactly_one_window(lengths, close_gaps):
 
 def test_gaps_of_long_windows_are_filled_from_the_shorter_tier():
     packed = pack_tiers([50, 14, 9, 7, 3], PackingPlan(tiers=(16, 64), close_gaps=False))
-    lengths = {size: [[each.length for each in window] for window in packed[size]] for size in packed}
+    lengths = {size: [[each.length for each in own] for own in packed[size]] for size in packed}
     assert lengths == {64: [[50, 14]], 16: [[9, 7], [3]]}
 
 
@@ -90,8 +90,8 @@ def test_the_sample_documents_are_packed_whole_with_little_padding(spark, data_d
 
 
 def test_null_empty_long_and_repeated_rows_are_all_packed(spark):
-    rows = [(1, None), (2, ""), (3, " ".join(corpus.prose(0, 20_000))), (None, "no id"), (4, "é🙂")]
-    rows += [(5, "the same row again and again")] * 400
+    rows = [(1, None), (2, ""), (3, " ".join(corpus.prose(0, 20_000))), (None, "no id")]
+    rows += [(4, "é🙂"), *[(5, "the same row again and again")] * 400]
     pieces = pack_documents(corpus.with_clashing_columns(corpus.documents(spark, rows)), SMALL)
     pieces = pieces.collect()
     found = Counter(

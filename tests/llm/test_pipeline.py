@@ -36,7 +36,7 @@ def test_planted_documents_go_and_the_clean_ones_are_packed(spark, data_dir, tmp
     planted = {
         -9: " ".join(good[0]),
         -8: " ".join(good[0]),
-        -7: " ".join(good[0][:200]) + "\n" + " ".join(good[0][200:400]) + "\n" + " ".join(good[0][400:]),
+        -7: "\n".join(" ".join(good[0][n : n + 200]) for n in range(0, len(good[0]), 200)),
         -6: " ".join(good[1][:200] + [item]),
         -5: "buy " * 300,
     }
@@ -60,7 +60,8 @@ def test_a_filtering_stage_takes_odd_rows_and_keeps_all_columns(spark, data_dir,
     result = STAGES[name](spark, docs, data_dir)
     assert result.dtypes == docs.dtypes
     others = result.drop("text", "lang", "source", "n_chars")
-    assert_rows(others, [(key, *["mine"] * len(corpus.CLASHING_COLUMNS)) for key in IDS_AFTER[name]])
+    untouched = ["mine"] * len(corpus.CLASHING_COLUMNS)
+    assert_rows(others, [(key, *untouched) for key in IDS_AFTER[name]])
 
 
 def test_the_quality_stage_judges_odd_rows_among_labelled_ones(spark, data_dir):
