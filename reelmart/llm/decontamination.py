@@ -15,14 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelmart.llm.documents import keyed, with_results
+from reelmart.llm.documents import keyed, over_texts, with_results
 from reelmart.llm.words import Splitter, Words, chunks
 from reelmart.operators.scratch import materialize, scratch_tables
 
-# Digits, letters of ASCII and everything beyond ASCII.
-WORD_CHARACTER = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
-
-_SPLITTER = Splitter(WORD_CHARACTER)
+# Words consist of digits, letters of ASCII and everything beyond ASCII.
+_SPLITTER = Splitter(r"[0-9a-z\x80-\xFF]")
 
 
 def shared_passages(
@@ -116,7 +114,7 @@ def _passages(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
 
 
 def _word_count(text: str) -> Column:
-    return F.zeroifnull(F.regexp_count(text, F.lit(WORD_CHARACTER + "+"))).cast("long")
+    return over_texts(_SPLITTER.count, "long", text)
 
 
 def _items(benchmark: DataFrame, window: int) -> DataFrame:
@@ -124,12 +122,13 @@ def _items(benchmark: DataFrame, window: int) -> DataFrame:
 
     For short items it is rounded down to a power of two, so that few schemes serve all lengths.
     """
-    n_words = _word_count("text")
+    n_words = F.col("n_words")
     power_of_two = F.pow(F.lit(2), F.length(F.bin(n_words)) - 1).cast("int")
     return (
         benchmark.select("item_id", "text")
-        .where(n_words > 0)
         .distinct()
+        .withColumn("n_words", _word_count("text"))
+        .where(n_words > 0)
         .withColumn("guarantee", F.when(n_words >= window, window).otherwise(power_of_two))
         .withColumn("item", F.monotonically_increasing_id())
     )

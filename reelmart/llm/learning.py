@@ -1,26 +1,14 @@
-"""What the text classifiers share: bounded samples, the optimiser, scoring and saving."""
+"""What the text classifiers share: bounded samples, the optimiser and saving."""
 
 import io
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.llm.words import chunk_slices
-
-TextFunction = Callable[[pa.Array], pa.Array]
-
-
-def over_texts(function: TextFunction, return_type: str, text: Column | str) -> Column:
-    """A column that ``function`` computes from texts, a bounded chunk at a time."""
-
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[rows]) for rows in chunk_slices(texts)])
-
-    # The function is deterministic. Saying otherwise keeps Spark from copying it into filters.
-    return F.arrow_udf(apply, return_type).asNondeterministic()(text)
+from reelmart.llm.documents import TextFunction, over_texts
 
 
 def labelled_texts(

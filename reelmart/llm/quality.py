@@ -8,14 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.llm.learning import (
-    Adam,
-    load_arrays,
-    over_texts,
-    sample_features,
-    save_arrays,
-    sigmoid,
-)
+from reelmart.llm.documents import over_texts
+from reelmart.llm.learning import Adam, load_arrays, sample_features, save_arrays, sigmoid
 from reelmart.llm.word_vectors import pooled
 
 TRAINING_STEPS = 2_000

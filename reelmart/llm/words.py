@@ -75,6 +75,17 @@ class Splitter:
 
     def split(self, texts: pa.Array) -> Words:
         """The words of the texts. A null text has none."""
+        runs, word_runs, offsets = self._runs(texts)
+        words = runs.take(word_runs).dictionary_encode()
+        vocabulary = words.dictionary.to_numpy(zero_copy_only=False)
+        return Words(offsets, words.indices.to_numpy(), vocabulary)
+
+    def count(self, texts: pa.Array) -> pa.Array:
+        """The number of words in each text."""
+        return pa.array(np.diff(self._runs(texts)[2]))
+
+    def _runs(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """All runs of one class, which of them are words, and each text's first word."""
         encoded = texts.cast(pa.large_binary()).fill_null(b"")
         data = b"".join(encoded.to_numpy(zero_copy_only=False))
         data = data.lower() if self._lower else data
@@ -87,14 +98,8 @@ class Splitter:
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         runs = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
-
         word_runs = np.flatnonzero(classes[cuts[:-1]])
-        words = runs.take(word_runs).dictionary_encode()
-        return Words(
-            offsets=np.searchsorted(cuts[word_runs], text_starts),
-            codes=words.indices.to_numpy(),
-            vocabulary=words.dictionary.to_numpy(zero_copy_only=False),
-        )
+        return runs, word_runs, np.searchsorted(cuts[word_runs], text_starts)
 
 
 def mix(hashes: np.ndarray, more: np.ndarray) -> np.ndarray:
