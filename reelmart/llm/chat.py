@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from reelmart.llm.tokenizer import encode, load_tokenizer
 from reelmart.llm.words import offsets_of
 from reelmart.operators.ordered import OrderedGroups
+from reelmart.operators.scratch import materialize
 
 ROWS_PER_BATCH = 256
 
@@ -118,7 +119,7 @@ def format_conversations(
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. Texts are
     never cut, but a conversation goes on in a further part, from 0, after every ``turns_per_part``
-    turns, so that no task gathers an unbounded one.
+    turns, so that no task gathers an unbounded one. ``is_whole`` marks those of a single part.
 
     Rows are ordered by turn, null turns last, and ties by role and text. Repeated rows are repeated
     turns. A null role or text is empty, and rows without a ``conv_id`` are left out.
@@ -138,12 +139,21 @@ def format_conversations(
         "turn",
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
     )
-    placed = OrderedGroups.of(filled, "conv_id", filled.columns[1:]).with_row_number("place").rows
-    part = F.floor((F.col("place") - 1) / turns_per_part).alias("part")
-    in_order = F.sort_array(F.collect_list(F.struct("place", "role", "text")))
-    parts = placed.groupBy("conv_id", part).agg(in_order.alias("turns"))
-    columns = "part long, input_ids array<int>, loss_mask array<boolean>"
-    return parts.mapInArrow(assemble, _by_conversation(turns, columns))
+    order = filled.columns[1:]
+    columns = _by_conversation(turns, "part long, input_ids array<int>, loss_mask array<boolean>")
+
+    def formatted(parts: DataFrame, is_whole: bool) -> DataFrame:
+        in_order = F.sort_array(F.collect_list(F.struct(order))).alias("turns")
+        gathered = parts.groupBy("conv_id", "part").agg(in_order)
+        return gathered.mapInArrow(assemble, columns).withColumn("is_whole", F.lit(is_whole))
+
+    # Only the long conversations need their turns numbered. The others are shuffled just once.
+    long = materialize(filled.groupBy("conv_id").count().where(F.col("count") > turns_per_part))
+    short_turns, long_turns = (filled.join(long, "conv_id", how) for how in ("anti", "semi"))
+    placed = OrderedGroups.of(long_turns, "conv_id", order).with_row_number("place").rows
+    part = F.floor((F.col("place") - 1) / turns_per_part)
+    whole = formatted(short_turns.withColumn("part", F.lit(0).cast("long")), is_whole=True)
+    return whole.union(formatted(placed.withColumn("part", part), is_whole=False))
 
 
 def conversation_digests(
@@ -174,8 +184,12 @@ def conversation_digests(
         "formatted_chars long",
     )
     arrow_schema = to_arrow_schema(schema)
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return ordered.select("conv_id", "input_ids", "loss_mask").mapInArrow(digest, schema)
+    split = formatted.where("NOT is_whole").repartition("conv_id")
+    whole, joined = (
+        parts.select("conv_id", "input_ids", "loss_mask").mapInArrow(digest, schema)
+        for parts in (formatted.where("is_whole"), split.sortWithinPartitions("conv_id", "part"))
+    )
+    return whole.union(joined)
 
 
 def _digest(codec: ChatCodec, parts: Iterable[tuple]) -> dict:
