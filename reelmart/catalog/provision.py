@@ -58,7 +58,8 @@ def create_tables(
     first_declared = top_per_group(named, ["dataset_id"], ["file_path", "dataset_no"], 1)
     for row in first_declared.toLocalIterator():
         properties = {key: row[key] for key in ("dataset_region", "friendly_name") if row[key]}
-        name, folder = prefix + row.dataset_id, files.join(root, catalog_name(row.dataset_id))
+        name = prefix + row.dataset_id
+        folder = files.join(root, catalog_name(name))
         with _noting(row.dataset_id, faults):
             create_namespace(named.sparkSession, name, folder, row.description or "", properties)
     tables = declarations.resolve_tables(dataset_files, schema_files)
@@ -69,7 +70,8 @@ def create_resolved_tables(tables: DataFrame, root: str, prefix: str = "") -> li
     """Create the tables that rows like those of ``declarations.resolve_tables`` describe."""
     spark, faults = tables.sparkSession, []
     for row in tables.toLocalIterator():
-        namespace, folder = prefix + row.dataset_id, files.join(root, catalog_name(row.dataset_id))
+        namespace = prefix + row.dataset_id
+        folder = files.join(root, catalog_name(namespace))
         with _noting(f"{row.dataset_id}.{row.table_id}", faults):
             declaration = _declaration(row, files.join(folder, catalog_name(row.table_id)))
             create_namespace(spark, namespace, folder)

@@ -42,7 +42,7 @@ class PartitionFilterRequired(ValueError):
 
 @dataclass(frozen=True)
 class Declaration:
-    """A table's columns and layout, the ``folder`` of its data, and free ``labels``."""
+    """A table's columns and layout, a ``folder`` for its data alone, and free ``labels``."""
 
     folder: str
     schema: StructType

@@ -1,9 +1,10 @@
 """The review job and the log job: from delivered CSV files into staging.
 
 Staging keeps every delivered row, repeats and edits included, but each only once however often a
-job runs. Its parts are named for the period of ``ingest_date`` that they hold: a day for fresh
-deliveries (``2023-01-31``), a month for imported or compacted history (``2021-05``). History that
-was linked in place may hold any day, and is the part ``linked`` until it is compacted.
+job runs. Its parts are named for the period of ``ingest_date`` that they hold: a day for one
+day's delivery (``2023-01-31``), a month for a backlog and for imported or compacted history
+(``2021-05``). History that was linked in place may hold any day, and is the part ``linked`` until
+it is compacted.
 
 Damaged lines go to a quarantine table, by default ``<staging folder>-quarantine``.
 """
@@ -192,11 +193,12 @@ def _take_in(
     They count once staging has been published with that number; until then a retry replaces them.
     """
     spark = delivery.spark
-    staging = open_staging(spark, staging_dir, feed.staged)
+    taken = Manifest(spark, staging_dir).marks
     prints = {day: delivery.fingerprint(day) for day in delivery.days}
-    days = [day for day in prints if staging.marks.get(day.isoformat()) != prints[day]]
+    days = [day for day in prints if taken.get(day.isoformat()) != prints[day]]
     if not days:
         return Intake(days)
+    staging = open_staging(spark, staging_dir, feed.staged, BY_DAY if len(days) == 1 else BY_MONTH)
 
     valid, tally = F.col("status") == "ok", Observation()
     scanned = convert(delivery.scan(days).withColumn("digest", digest(*feed.raw.names)))
