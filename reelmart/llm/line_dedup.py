@@ -154,12 +154,15 @@ def _spelled_out(lines: DataFrame, docs: DataFrame) -> DataFrame:
     wanted = lines.groupBy(F.col("first.doc").alias("doc")).agg(
         F.collect_list(F.struct("node", "fingerprint", "first.line_no")).alias("wanted")
     )
-    symbols = F.array_join(F.transform(_words(F.get("lines", "line_no")), code_point), "")
+    picked = F.transform("wanted", lambda it: it.withField("line", F.get("lines", it["line_no"])))
+    symbols = F.array_join(F.transform(_words(F.col("line")), code_point), "")
     return (
         docs.join(wanted, "doc")
-        .select(F.split("text", "\n").alias("lines"), "wanted")
-        .select("lines", F.inline("wanted"))
+        # As the output of a generator, the text is split once and not again for every line.
+        .select(F.explode_outer(F.array(F.split("text", "\n"))).alias("lines"), "wanted")
+        .select(F.inline_outer(picked))
         .select("node", "fingerprint", F.decode(F.unhex(symbols), "UTF-32").alias("symbols"))
+        .distinct()
     )
 
 

@@ -118,6 +118,14 @@ def test_literal_cases_with_nulls_repeats_long_lines_and_other_columns(spark):
     assert_rows(found, [(*row, "mine", "mine") for row in expected])
 
 
+def test_very_many_nearly_repeated_lines_in_one_text_are_all_found(spark):
+    lines = [" ".join(corpus.prose(seed, 6)) for seed in range(30_000)]
+    stuttering = "\n".join(f"{line} {line.split()[-1]}" for line in lines)
+    rows = [(1, "\n".join(lines)), *[(2, stuttering)] * 3]
+    result = dedup_lines(corpus.documents(spark, rows)).drop("text")
+    assert_rows(result, [(1, 30_000, 0), *[(2, 0, 30_000)] * 3])
+
+
 def test_an_empty_table_stays_empty(spark):
     assert_rows(dedup_lines(corpus.documents(spark, [])), [])
 
