@@ -30,7 +30,8 @@ def verified_groups(members: DataFrame, verify: Verifier, side_weight: int) -> D
     with scratch_tables(members.sparkSession, "buckets") as store:
         pivots = store(members.groupBy("bucket").agg(F.min("node").alias("pivot")))
         others = store(members.join(pivots, "bucket").where(F.col("node") != F.col("pivot")))
-        groups = connected_components(verify(_pivot_tiles(others, side_weight, store)))
+        # These tiles repeat only their pivot, so they can be small and even out the tasks.
+        groups = connected_components(verify(_pivot_tiles(others, side_weight / 4, store)))
 
         grouped = others.join(groups, "node", "left").select(
             "bucket", "node", "weight", F.coalesce("component", "node").alias("group")
@@ -39,7 +40,7 @@ def verified_groups(members: DataFrame, verify: Verifier, side_weight: int) -> D
         return materialize(_merged(groups, links), "groups")
 
 
-def _pivot_tiles(others: DataFrame, side_weight: int, store: Store) -> DataFrame:
+def _pivot_tiles(others: DataFrame, side_weight: float, store: Store) -> DataFrame:
     """Tiles with a pivot on the left and a block of the nodes that it has met on the right."""
     pairs = store(others.select("pivot", "node", "weight").distinct())
     sizes = store(pairs.groupBy("pivot").agg(F.ceil(F.sum("weight") / side_weight).alias("blocks")))

@@ -14,9 +14,9 @@ from reelmart.llm.minhash import MinHash
 from reelmart.llm.words import chunks
 from reelmart.operators.scratch import Store, materialize, scratch_tables
 
-# A document weighs its shingles plus a constant, so that a side of a tile holds at most about a
-# thousand documents and 16 MB of shingles.
-DOCUMENT_WEIGHT = 2_000
+# A document weighs its shingles plus a constant, so that a side of a tile holds at most about
+# 250 documents and 16 MB of shingles.
+DOCUMENT_WEIGHT = 8_000
 TILE_SIDE_WEIGHT = 2_000_000
 
 

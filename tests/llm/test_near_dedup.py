@@ -99,5 +99,5 @@ def test_a_hot_bucket_of_similar_nodes_costs_one_comparison_per_node(spark):
         lefts = tiles.where("is_left").select("tile", F.col("node").alias("left"))
         return tiles.where("is_right").join(lefts, "tile").select("left", "node")
 
-    assert_rows(verified_groups(members, link_all, 100), [(node, 0) for node in range(3_000)])
+    assert_rows(verified_groups(members, link_all, 400), [(node, 0) for node in range(3_000)])
     assert max(tile_sizes) < 150 and sum(tile_sizes) < 3_100
