@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import lookup
-from reelmart.operators.scratch import Store, materialize, scratch_tables
+from reelmart.operators.scratch import Store, cached, materialize, scratch_tables
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -38,21 +37,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """Per ``node`` of an undirected graph: its ``neighbors``, ``strength`` and PageRank ``score``.
 
-    ``links`` has the columns ``a``, ``b`` and ``weight``, and lists each link once.
+    ``links`` has the columns ``a``, ``b`` and ``weight``, and lists each link once. The edges are
+    shuffled once and kept by their source, so an iteration moves only scores.
     """
-    edges = _both_ways(materialize(links, "links"), "weight")
     degrees = [F.count("*").alias("neighbors"), F.sum("weight").alias("strength")]
-    nodes = materialize(edges.groupBy("node").agg(*degrees), "nodes")
-    even_share = 1 / max(nodes.count(), 1)
-    ranks = nodes.withColumn("score", F.lit(even_share))
-    score = (1 - damping) * even_share + damping * F.sum(F.col("weight") * F.col("outflow"))
-    for _ in range(iterations):
-        outflows = ranks.select(
-            F.col("node").alias("neighbor"), (F.col("score") / F.col("strength")).alias("outflow")
-        )
-        inflows = lookup(edges, outflows, "neighbor")
-        ranks = inflows.groupBy("node").agg(*degrees, score.alias("score"))
-    return ranks
+    outflow = (F.col("score") / F.col("strength")).alias("outflow")
+    with scratch_tables(links.sparkSession, "ranks") as store:
+        by_source = _both_ways(store(links), "weight").repartition("neighbor")
+        with cached(by_source.sortWithinPartitions("neighbor")) as edges:
+            nodes = store(edges.groupBy(F.col("neighbor").alias("node")).agg(*degrees))
+            even_share = 1 / max(nodes.count(), 1)
+            ranks = nodes.withColumn("score", F.lit(even_share))
+            score = (1 - damping) * even_share + damping * F.sum(F.col("weight") * F.col("outflow"))
+            for _ in range(iterations):
+                outflows = ranks.select(F.col("node").alias("neighbor"), outflow)
+                inflows = edges.join(outflows, "neighbor").groupBy("node")
+                ranks = store(inflows.agg(*degrees, score.alias("score")))
+            return materialize(ranks, "ranks")
 
 
 def _both_ways(edges: DataFrame, *keep: str) -> DataFrame:

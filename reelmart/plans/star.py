@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 from reelmart.functions.dates import season
 from reelmart.operators.groups import value_counts
 from reelmart.operators.ordered import number_rows
+from reelmart.operators.parallel import run_together
+from reelmart.operators.scratch import scratch_tables
 from reelmart.plans.pairs import FACT_VALUES, is_fact
 from reelmart.sources.schemas import DATE, LONG, STRING, conform, optional, required
 from reelmart.sources.stored import StoredTable
@@ -112,11 +114,16 @@ def build_fact(
 
 def numbered_fact(pairs: DataFrame) -> DataFrame:
     """The fact with all five keys, its rows numbered from 0 without gaps in review order."""
-    # Sorting incomplete pairs last lets one stored copy feed both the fact and the dimensions.
-    numbered = number_rows(
-        pairs.select("review_id", *FACT_VALUES), [~is_fact(), "review_id"], "number"
-    )
-    return build_fact(numbered, build_dimensions(numbered), "number")
+    spark = pairs.sparkSession
+    with scratch_tables(spark, "pairs") as store:
+        # Numbering samples its input for range bounds, which must not run the join a second time.
+        stored = store(pairs.select("review_id", *FACT_VALUES))
+        numbered, dimensions = run_together(
+            spark,
+            lambda: number_rows(stored.where(is_fact()), ["review_id"], "number"),
+            lambda: build_dimensions(stored),
+        )
+    return build_fact(numbered, dimensions, "number")
 
 
 def resolve_keys(fact: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
