@@ -156,6 +156,17 @@ _CLAUSES = {
         "see the license for the specific language governing permissions and limitations under "
         "the license"
     ),
+    "apache_title": f"apache license{_version(2)} january 2004",
+    "apache_definition": (
+        "license shall mean the terms and conditions for use reproduction and distribution as "
+        "defined by sections 1 through 9 of this document"
+    ),
+    "lgpl3_title": "gnu lesser general public license version 3 29 june 2007",
+    "gnu_verbatim": (
+        "everyone is permitted to copy and distribute verbatim copies of this license document but "
+        "changing it is not allowed"
+    ),
+    "heading": "(?:the )?(?:mit|isc|bsd [23] clause) license(?: mit)?",
     "mpl_terms": (
         f"this source code form is subject to the terms of the mozilla public license{_version(2)}"
     ),
@@ -169,7 +180,10 @@ _CLAUSES = {
         f"(?:the|this) software is provided {_ANY}as is{_ANY}warrant{_ANY}"
         "(?:noninfringement|are disclaimed|merchantability and fitness)"
     ),
-    "no_liability": f"in no event shall {_ANY}be liable for any .*",
+    "no_liability": (
+        f"in no event shall {_ANY}be liable for any {_ANY}arising {_ANY}"
+        "(?:dealings in the software|performance of this software|possibility of such damages?)"
+    ),
     "rights_reserved": "(?:copyright .*? )?all rights reserved",
     "copyright": r"copyright (?:c |copyright )?\d{4}.*",
 }
@@ -182,6 +196,8 @@ _CLAUSE_RULES = (
     ("MIT", ("mit_permission", "mit_notice", "as_is")),
     ("ISC", ("isc_permission", "as_is")),
     ("Apache-2.0", ("grant:Apache-2.0", "apache_compliance", "apache_copy")),
+    ("Apache-2.0", ("apache_title", "apache_definition")),
+    ("LGPL-3.0-only", ("lgpl3_title", "copyright", "gnu_verbatim")),
     ("MPL-2.0", ("mpl_terms",)),
     ("Unlicense", ("unlicense_release",)),
 )

@@ -36,7 +36,8 @@ class PackingPlan:
 
     In a step each device gets the tokens of one longest window, all in windows of one tier. With
     ``close_gaps``, the emptiest windows of a tier are cut up to top up the others; without it no
-    document is cut that fits the longest window, at the price of padding.
+    document is cut that fits the longest window, at the price of padding. Each tier of a pool may
+    end in a short step, so ``pool_bytes`` of text should make many steps.
     """
 
     tiers: tuple[int, ...] = (512, 1024, 2048)

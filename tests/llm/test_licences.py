@@ -25,7 +25,10 @@ BSD_ENDORSEMENT = """ * 3. Neither the name of Example, Inc. nor the names of it
 """
 BSD_CLOSING = """ * THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
  * AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED
- * WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. */
+ * WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED.
+ * IN NO EVENT SHALL THE COPYRIGHT HOLDER BE LIABLE FOR ANY DAMAGES, ON ANY THEORY
+ * OF LIABILITY, ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF
+ * ADVISED OF THE POSSIBILITY OF SUCH DAMAGE. */
 """
 MIT = (
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
@@ -46,6 +49,11 @@ APACHE_NOTICE = """// Licensed under the Apache License, Version 2.0 (the "Licen
 //
 //     http://www.apache.org/licenses/LICENSE-2.0
 """
+APACHE_TEXT = """Apache License
+Version 2.0, January 2004
+1. Definitions. "License" shall mean the terms and conditions for use, reproduction,
+and distribution as defined by Sections 1 through 9 of this document.
+"""
 EXTRA_CLAUSE = " * 3. This licence ends if you sell the work.\n"
 
 CASES = {
@@ -54,6 +62,8 @@ CASES = {
     "a foreign clause": (BSD_OPENING + EXTRA_CLAUSE + BSD_CLOSING, [RIGHTS_RESERVED], 1),
     "clauses out of order": (BSD_CLOSING + BSD_OPENING, [RIGHTS_RESERVED], 0),
     "one line": (MIT, ["MIT"], 0),
+    "a heading": ("The MIT License (MIT)\n" + MIT, ["MIT"], 0),
+    "a full text": (APACHE_TEXT, ["Apache-2.0"], 0),
     "later versions": (GPL_NOTICE, ["GPL-3.0-or-later"], 0),
     "two licences": (APACHE_NOTICE + MIT + "\n" + MIT, ["Apache-2.0", "MIT"], 0),
     "a tag": ("x = 1\n# SPDX-License-Identifier: LGPL-2.1-only", ["LGPL-2.1-only"], 0),
@@ -89,7 +99,7 @@ def test_licences_and_unknown_sentences(scanned, case):
 
 def test_sentences_are_listed_in_order(scanned):
     assert scanned["a foreign clause"].licence_sentences == (
-        "rights_reserved bsd_permission bsd_source bsd_binary unknown as_is".split()
+        "rights_reserved bsd_permission bsd_source bsd_binary unknown as_is no_liability".split()
     )
 
 
