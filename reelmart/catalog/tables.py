@@ -29,8 +29,7 @@ from reelmart.operators.scratch import cached
 from reelmart.sources import files
 from reelmart.sources.schemas import conform, quote_name, quote_text
 
-UNGUARDED_READ = "this table requires a partition filter; read it with guarded_sql"
-
+_UNGUARDED_READ = "this table requires a partition filter; read it with guarded_sql"
 _PROPERTY = "reelmart.declaration"
 _STORE_SUFFIX = "__store"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -245,7 +244,7 @@ def _view_query(storage: str, declaration: Declaration) -> str:
     """All rows; or an error where a filter is required, as a view cannot see its reader's."""
     if not declaration.layout.require_partition_filter:
         return f"SELECT * FROM {storage}"
-    return f"SELECT * FROM {storage} WHERE boolean(raise_error({quote_text(UNGUARDED_READ)}))"
+    return f"SELECT * FROM {storage} WHERE boolean(raise_error({quote_text(_UNGUARDED_READ)}))"
 
 
 def _property_clause(value: object) -> str:

@@ -58,7 +58,7 @@ OPTION_HELP = {
     "since": "first ingest date to merge",
     "source": "file or folder to read the rows from",
     "staging_dir": "folder of the staging table",
-    "statement": "a query that names the tables without their namespace",
+    "statement": "a query over the tables of the namespace",
     "stop_words": "a .txt file with a word per line, Parquet with a column word, or 'english'",
     "store": "folder of the fact store",
     "table": "name or folder of the table",

@@ -238,7 +238,9 @@ def guarded(spark, tmp_path_factory):
         ("SELECT id FROM t WHERE ts IN ('@01:30', '@02:00') OR (id = 0 AND ts < '@01:00')", [0, 1]),
         ("WITH a AS (SELECT id, ts AS x FROM t) SELECT id FROM a WHERE x = '@02:30'", [2]),
         ("SELECT b.id FROM t a JOIN t b USING (ts) WHERE a.ts <= '@00:59'", [0]),
-        ("SELECT (SELECT max(id) FROM t WHERE ts BETWEEN '@00:00' AND '@01:30')", [1]),
+        ("SELECT /* 🍿 */ t.id FROM Guarded . `t` WHERE ts < '@01:00'", [0]),
+        ("WITH t AS (SELECT * FROM guarded.t x WHERE x.ts < '@01:00') SELECT id FROM t", [0]),
+        ("SELECT (SELECT max(id) FROM guarded.t WHERE ts BETWEEN '@00:00' AND '@01:30')", [1]),
     ],
 )
 def test_a_limited_statement_is_answered_from_its_partitions_alone(guarded, statement, ids):
