@@ -43,15 +43,15 @@ def train_word_vectors(
         .mapInArrow(accumulate, ", ".join(f"{name} long" for name in ["slot", *names]))
         .groupBy("slot")
         .agg(*(F.sum(name).alias(name) for name in names))
-        .orderBy("slot")
         .toArrow()
     )
     vectors = np.zeros((slots, dimensions), np.float32)
-    if len(totals):
-        directions = _unit_rows(np.column_stack([totals[name].to_numpy() for name in names]))
-        # All words stand near the commonest ones. What they share says nothing and is taken out.
-        vectors[totals["slot"].to_numpy()] = _unit_rows(directions - directions.mean(axis=0))
-    return vectors
+    for dimension, name in enumerate(names):
+        vectors[totals["slot"].to_numpy(), dimension] = totals[name].to_numpy()
+    vectors, used = _unit_rows(vectors), vectors.any(axis=1)
+    # All words stand near the commonest ones. What they share says nothing and is taken out.
+    vectors[used] -= vectors.sum(axis=0, dtype=float) / max(used.sum(), 1)
+    return _unit_rows(vectors)
 
 
 def add_contexts(sums: np.ndarray, words: Words) -> None:
