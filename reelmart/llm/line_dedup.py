@@ -1,7 +1,13 @@
-"""Removing lines that repeat across a corpus, exactly or nearly, with DataFrame functions only."""
+"""Removing lines that repeat across a corpus, exactly or nearly, with DataFrame functions only.
+
+A gram is a run of q words, and one edit spoils at most q of a line's grams. With all grams ranked
+from rare to common, two similar lines therefore share one among the first few of each. Comparing
+the lines that do finds every link (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006).
+"""
 
 from dataclasses import dataclass
-from itertools import combinations
+from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,35 +18,40 @@ from reelmart.operators.scratch import Store, materialize, scratch_tables
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 TILE_SIDE_LINES = 512
-
-# A 64-bit number serves as four counters of 16 bits, each of which can take so many votes.
-_ONE_EACH = 0x0001_0001_0001_0001
-_COUNTER_BITS = 16
-_VOTE_BITS = 14
+GRAM_WORDS = 3
+# The lines of a larger bucket meet by their rarest words instead.
+CROWD_LINES = 32
+# Grams are counted in this many passes, so that the disk holds the shuffle of only one.
+GRAM_PASSES = 3
 
 
 @dataclass(frozen=True)
 class LineMatching:
     """When two different lines count as the same.
 
-    Their 64-bit SimHash fingerprints are cut into ``blocks``. The lines are compared if at most
-    ``differing_blocks`` of these differ, which by the pigeonhole principle is certain if no more
-    bits than that differ, and if at most ``max_differing_bits`` differ in all. They are linked if
-    one minus their edit distance in words, divided by the longer line's words, reaches
-    ``min_similarity``. More blocks give longer join keys, as larger corpora need, but more keys.
+    They are linked if one minus their edit distance in words, divided by the longer line's words,
+    reaches ``min_similarity``.
     """
 
     min_similarity: float = 0.8
-    blocks: int = 6
-    differing_blocks: int = 3
-    max_differing_bits: int = 10
 
-    def masks(self) -> list[int]:
-        """The bits of each choice of blocks that may be the equal ones, as signed numbers."""
-        edges = [64 * block // self.blocks for block in range(self.blocks + 1)]
-        bits = [(1 << edges[block + 1]) - (1 << edges[block]) for block in range(self.blocks)]
-        masks = map(sum, combinations(bits, self.blocks - self.differing_blocks))
-        return [mask - (mask >> 63 << 64) for mask in masks]
+    def __post_init__(self) -> None:
+        if not 0 <= self.edit_rate < 1:
+            raise ValueError("the similarity must be above 0 and at most 1")
+
+    @property
+    def edit_rate(self) -> Decimal:
+        """The edits that a link allows per word of the longer line."""
+        return 1 - Decimal(f"{self.min_similarity:.6f}")
+
+    @property
+    def gram_words(self) -> int:
+        """The longest grams, up to ``GRAM_WORDS``, of which the allowed edits cannot spoil all."""
+        return max(size for size in range(1, GRAM_WORDS + 1) if size * self.edit_rate <= 1)
+
+    def allowed_edits(self, words: Column) -> Column:
+        """The edits that a link allows if the longer line has so many words."""
+        return F.floor(words * F.lit(self.edit_rate)).cast("int")
 
 
 def dedup_lines(
@@ -65,7 +76,7 @@ def dedup_lines(
     with scratch_tables(documents.sparkSession, "lines") as store:
         lines = store(distinct_lines(docs))
         members = store(_bucket_members(lines, matching, store))
-        candidates = store(_spelled_out(lines.join(members, "node", "left_semi"), docs))
+        candidates = store(_spelled_out(lines.join(members, "node", "left_semi")))
         groups = verified_groups(
             members, lambda tiles: _similar_pairs(tiles, candidates, matching), TILE_SIDE_LINES
         )
@@ -74,40 +85,18 @@ def dedup_lines(
 
 
 def distinct_lines(docs: DataFrame) -> DataFrame:
-    """Per normalised line of keyed documents: a hash as ``node``, ``fingerprint`` and ``first``.
-
-    A bit of the fingerprint is set if it is set in the hashes of most of the line's distinct words.
-    A line with more of them than a counter can take votes in parts, and the least result counts.
-    """
-    place = ["id", "text_hash", "line_no"]
-    words = (
-        docs.select("doc.*", "text")
-        .dropDuplicates(["id", "text_hash"])
-        .select("id", "text_hash", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .select(*place, _words(F.col("line")).alias("words"))
-        .select(*place, F.xxhash64("words").alias("node"), F.array_distinct("words").alias("set"))
-        # A plain explode would make Spark find the words once more, to filter out empty arrays.
-        .select(*place, "node", F.posexplode_outer("set").alias("number", "word"))
-        .withColumns({"hash": F.xxhash64("word"), "part": F.shiftright("number", _VOTE_BITS)})
-    )
-    votes = [
-        F.sum(F.shiftright("hash", bit).bitwiseAND(_ONE_EACH)).alias(f"votes_{bit}")
-        for bit in range(_COUNTER_BITS)
-    ]
-    counted = words.groupBy(*place, "node", "part").agg(F.count("word").alias("voters"), *votes)
-
-    # With this head start, a counter carries into the bit above the votes if it has a majority.
-    head_start = ((1 << _VOTE_BITS) - 1 - F.shiftright("voters", 1)) * _ONE_EACH
-    fingerprint = F.lit(0)
-    for bit in range(_COUNTER_BITS):
-        carries = F.shiftright(F.col(f"votes_{bit}") + head_start, _VOTE_BITS).bitwiseAND(_ONE_EACH)
-        fingerprint = fingerprint.bitwiseOR(F.shiftleft(carries, bit))
-    occurrence = F.struct(F.struct("id", "text_hash").alias("doc"), "line_no")
+    """Per normalised line of keyed documents: a hash as ``node``, hashed ``words``, ``first``."""
     return (
-        counted.where(F.col("voters") > 0)
-        .select("node", fingerprint.alias("fingerprint"), occurrence.alias("first"))
+        docs.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        .where(F.col("line").rlike(WORD))
+        .select(F.struct("doc", "line_no").alias("first"), _words(F.col("line")).alias("words"))
+        .select(
+            F.xxhash64("words").alias("node"),
+            F.transform("words", lambda word: F.hash(word)).alias("words"),
+            "first",
+        )
         .groupBy("node")
-        .agg(*(F.min(name).alias(name) for name in ("fingerprint", "first")))
+        .agg(F.first("words").alias("words"), F.min("first").alias("first"))
     )
 
 
@@ -115,55 +104,73 @@ def _words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(WORD), 0)
 
 
-def _differing_bits(first: str, second: str) -> Column:
-    return F.bit_count(F.col(first).bitwiseXOR(F.col(second)))
+def _bucket_members(lines: DataFrame, matching: LineMatching, store: Store) -> DataFrame:
+    """Buckets of lines, such that any two linked lines are together in at least one.
 
+    A stock passage crowds the buckets of its grams with lines that are otherwise unlike. The lines
+    of all crowded buckets are dealt out anew by single words, which misses no link either.
+    """
+    linkable = lines.where(matching.allowed_edits(F.size("words") + 1) > 0)
+    by_grams = _rare_gram_buckets(linkable, matching.gram_words, GRAM_PASSES, matching, store)
+    is_crowded = F.col("size") > CROWD_LINES
+    crowd = store(by_grams.where(is_crowded).select("node").distinct())
+    by_words = _rare_gram_buckets(lines.join(crowd, "node", "left_semi"), 1, 1, matching, store)
+    # Near copies share many grams. Of the buckets with the same lines, one is enough.
+    nodes = F.sort_array(F.collect_list("node")).alias("nodes")
+    small = by_grams.where(~is_crowded).groupBy("bucket").agg(nodes).select("nodes").distinct()
+    members = small.select(F.xxhash64("nodes").alias("bucket"), F.explode("nodes").alias("node"))
+    return members.union(by_words.select("bucket", "node")).withColumn("weight", F.lit(1))
+
+
+def _rare_gram_buckets(
+    lines: DataFrame, gram_words: int, passes: int, matching: LineMatching, store: Store
+) -> DataFrame:
+    """Each ``node`` in a ``bucket`` for each of its rarest grams, if its ``size`` is above one.
 
-def _bucket_members(lines: DataFrame, matching: LineMatching, store: Store) -> DataFrame:
-    """The buckets in which a line has a close partner. Equal fingerprints get one of their own."""
-    fingerprint = F.col("fingerprint")
-    prints = store(lines.groupBy("fingerprint").count())
-    keys = F.array(*(fingerprint.bitwiseAND(mask) for mask in matching.masks()))
-    # Copies and most near copies share a fingerprint, so no crowd of them fills a bucket here.
-    entries = store(
-        prints.select(F.explode(keys).alias("bucket"), "fingerprint")
+    A line takes one gram more than a linked line, shorter or longer, can lack. Grams that occur
+    once rank first and meet nobody, so only their number matters.
+    """
+    grams = _grams(lines, gram_words)
+    uses = F.count("*").over(Window.partitionBy("gram"))
+    parts = (grams.where(F.pmod("gram", F.lit(passes)) == part) for part in range(passes))
+    repeated = [store(part.withColumn("uses", uses).where(F.col("uses") > 1)) for part in parts]
+
+    unique = F.col("length") + gram_words - 1 - F.size("ranked")
+    wanted = matching.allowed_edits(F.col("length") * gram_words) + 1 - unique
+    rarest = F.slice(F.sort_array("ranked")["gram"], 1, wanted)
+    return store(
+        reduce(DataFrame.union, repeated)
+        .repartition("node")
+        .groupBy("node", "length")
+        .agg(F.collect_list(F.struct("uses", "gram")).alias("ranked"))
+        .where(wanted > 0)
+        .select(F.explode(F.array_distinct(rarest)).alias("bucket"), "node")
         .withColumn("size", F.count("*").over(Window.partitionBy("bucket")))
         .where(F.col("size") > 1)
-        .drop("size")
     )
-    close = _differing_bits("fingerprint", "other").between(1, matching.max_differing_bits)
-    partnered = entries.join(
-        entries.toDF("other_bucket", "other"),
-        (F.col("bucket") == F.col("other_bucket")) & close,
-        "left_semi",
+
+
+def _grams(lines: DataFrame, gram_words: int) -> DataFrame:
+    """The hash of every ``gram`` of each line, including those that jut out over its ends."""
+    length = F.size("words")
+    start = F.explode(F.sequence(F.lit(1 - gram_words), length - 1)).alias("start")
+    words = (F.zeroifnull(F.get("words", F.col("start") + step)) for step in range(gram_words))
+    return lines.select("node", "words", start).select(
+        "node", length.alias("length"), F.xxhash64(*words).alias("gram")
     )
-    shared = prints.where(F.col("count") > 1).select(fingerprint.alias("bucket"), "fingerprint")
-    members = lines.join(partnered.union(shared), "fingerprint")
-    return members.select("bucket", "node", F.lit(1).alias("weight"))
 
 
-def _spelled_out(lines: DataFrame, docs: DataFrame) -> DataFrame:
+def _spelled_out(lines: DataFrame) -> DataFrame:
     """The lines as ``symbols``: one character per word, so that ``levenshtein`` counts words.
 
     A word's character is one of the million beyond U+FFFF, chosen by its hash.
     """
 
     def code_point(word: Column) -> Column:
-        return F.lpad(F.hex(F.pmod(F.hash(word), F.lit(1 << 20)) + (1 << 16)), 8, "0")
+        return F.lpad(F.hex(F.pmod(word, F.lit(1 << 20)) + (1 << 16)), 8, "0")
 
-    wanted = lines.groupBy(F.col("first.doc").alias("doc")).agg(
-        F.collect_list(F.struct("node", "fingerprint", "first.line_no")).alias("wanted")
-    )
-    picked = F.transform("wanted", lambda it: it.withField("line", F.get("lines", it["line_no"])))
-    symbols = F.array_join(F.transform(_words(F.col("line")), code_point), "")
-    return (
-        docs.join(wanted, "doc")
-        # As the output of a generator, the text is split once and not again for every line.
-        .select(F.explode_outer(F.array(F.split("text", "\n"))).alias("lines"), "wanted")
-        .select(F.inline_outer(picked))
-        .select("node", "fingerprint", F.decode(F.unhex(symbols), "UTF-32").alias("symbols"))
-        .distinct()
-    )
+    symbols = F.array_join(F.transform("words", code_point), "")
+    return lines.select("node", F.decode(F.unhex(symbols), "UTF-32").alias("symbols"))
 
 
 def _similar_pairs(tiles: DataFrame, candidates: DataFrame, matching: LineMatching) -> DataFrame:
@@ -180,12 +187,10 @@ def _similar_pairs(tiles: DataFrame, candidates: DataFrame, matching: LineMatchi
     )
     # A hot end is a pivot and thus in ``a``. Joining it last lets Spark see its partition's weight.
     for end in ("b", "a"):
-        pairs = pairs.join(candidates.toDF(end, f"{end}_fingerprint", f"{end}_symbols"), end)
+        pairs = pairs.join(candidates.toDF(end, f"{end}_symbols"), end)
     longer = F.greatest(F.length("a_symbols"), F.length("b_symbols"))
-    allowed = longer - F.ceil(longer * F.lit(matching.min_similarity).cast("decimal(7, 6)"))
-    edits = F.call_function("levenshtein", "a_symbols", "b_symbols", allowed.cast("int"))
-    close = _differing_bits("a_fingerprint", "b_fingerprint") <= matching.max_differing_bits
-    return pairs.where(close & (edits >= 0)).select("a", "b")
+    edits = F.call_function("levenshtein", "a_symbols", "b_symbols", matching.allowed_edits(longer))
+    return pairs.where(edits >= 0).select("a", "b")
 
 
 def _first_occurrences(lines: DataFrame, groups: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 from itertools import combinations
 from random import Random
 
+import pytest
 import regex
-from pyspark.sql import functions as F
 
 from reelmart.llm import line_dedup
 from reelmart.llm.documents import keyed
@@ -18,17 +18,6 @@ def words_of(line):
     return tuple(regex.findall(WORD, line.lower()))
 
 
-def simhashes(spark, lines):
-    vocabulary = frame(spark, "word string", zip({word for line in lines for word in line}))
-    hashes = dict(vocabulary.select("word", F.xxhash64("word")).collect())
-
-    def simhash(words):
-        votes = [sum(hashes[word] >> bit & 1 for word in words) for bit in range(64)]
-        return sum((2 * count > len(words)) << bit for bit, count in enumerate(votes))
-
-    return {line: simhash(set(line)) for line in lines}
-
-
 def edit_distance(first, second):
     row = list(range(len(second) + 1))
     for done, word in enumerate(first, 1):
@@ -38,20 +27,15 @@ def edit_distance(first, second):
     return row[-1]
 
 
-def brute_force(spark, rows, matching):
+def brute_force(rows, matching):
     firsts = {}
     for doc_id, text in sorted(rows):
         for number, line in enumerate(text.split("\n")):
             firsts.setdefault(words_of(line), (doc_id, number))
-    prints, masks = simhashes(spark, firsts), matching.masks()
 
     def linked(first, second):
-        differing, longer = prints[first] ^ prints[second], max(len(first), len(second))
-        return (
-            differing.bit_count() <= matching.max_differing_bits
-            and not all(differing & mask for mask in masks)
-            and 1 - edit_distance(first, second) / longer >= matching.min_similarity - 1e-9
-        )
+        longer = max(len(first), len(second))
+        return 1 - edit_distance(first, second) / longer >= matching.min_similarity - 1e-9
 
     links = [(firsts[a], firsts[b]) for a, b in combinations(firsts, 2) if linked(a, b)]
     kept = set(corpus.least_reachable(firsts.values(), links).values())
@@ -61,11 +45,29 @@ def brute_force(spark, rows, matching):
     ]
 
 
-def test_fingerprints_within_the_radius_always_share_a_key():
-    masks = LineMatching().masks()
-    assert len(masks) == 20
-    for bits in combinations(range(64), 3):
-        assert not all(sum(1 << bit for bit in bits) & mask for mask in masks)
+@pytest.mark.parametrize("crowd_lines", [1, line_dedup.CROWD_LINES])
+def test_every_line_at_the_limit_of_similarity_is_found(spark, monkeypatch, crowd_lines):
+    monkeypatch.setattr(line_dedup, "CROWD_LINES", crowd_lines)
+    originals, near, far = [], [], []
+    for length in range(5, 70):
+        replaced, shortened, changed = (corpus.prose(3 * length + n, length) for n in range(3))
+        # Evenly spread edits leave the fewest runs of words intact.
+        places = range(2, length - 2, 5)
+        originals += map(" ".join, (replaced, shortened, changed))
+        near.append(corpus.edited(replaced, places))
+        near.append(" ".join(word for n, word in enumerate(shortened) if n not in places))
+        far.append(corpus.edited(changed, [0, *places]))
+    rows = enumerate(map("\n".join, (originals, near, far)))
+    result = dedup_lines(corpus.documents(spark, rows)).drop("text")
+    assert_rows(result, [(0, len(originals), 0), (1, 0, len(near)), (2, len(far), 0)])
+
+
+@pytest.mark.parametrize(("similarity", "vocabulary"), [(0.8, "abc"), (0.6, "abcdefg")])
+def test_lines_of_few_different_words_are_grouped_by_similarity(spark, similarity, vocabulary):
+    draw, matching = Random(0), LineMatching(similarity)
+    rows = [(n, " ".join(draw.choices(vocabulary, k=draw.randint(1, 11)))) for n in range(200)]
+    result = dedup_lines(corpus.documents(spark, rows), matching)
+    assert_rows(result.select("doc_id", "text"), brute_force(rows, matching))
 
 
 def test_crowds_of_variants_are_grouped_as_by_comparing_all_pairs(spark, scattered, monkeypatch):
@@ -79,7 +81,7 @@ def test_crowds_of_variants_are_grouped_as_by_comparing_all_pairs(spark, scatter
     draw.shuffle(lines)
     rows = [(number, "\n".join(lines[number::60])) for number in range(60)]
     matching = LineMatching(min_similarity=0.95)
-    expected = brute_force(spark, rows, matching)
+    expected = brute_force(rows, matching)
     assert 30 < sum(len(text.splitlines()) for _, text in expected) < len(set(lines)) - 20
     result = dedup_lines(corpus.documents(spark, rows), matching)
     assert_rows(result.select("doc_id", "text"), expected)
