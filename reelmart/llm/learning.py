@@ -10,6 +10,24 @@ from pyspark.sql import functions as F
 
 from reelmart.llm.documents import TextFunction, over_texts
 
+ID_SLOTS = 1 << 22
+
+
+def listed_texts(documents: DataFrame, listed: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """All documents whose id is in ``listed``, however many there are.
+
+    The ids are hashed into a fixed number of slots, and the slots in use are broadcast. That sorts
+    out most other documents before any text is shuffled.
+    """
+    documents = documents.alias("documents")
+    own, other = (
+        F.pmod(F.xxhash64(F.col(name).cast("string")), F.lit(ID_SLOTS))
+        for name in (f"documents.{id_col}", id_col)
+    )
+    slots = listed.select(other.alias("slot")).distinct().alias("slots")
+    likely = documents.join(F.broadcast(slots), own == F.col("slots.slot"), "left_semi")
+    return likely.join(listed.select(id_col), id_col, "left_semi")
+
 
 def labelled_texts(
     documents: DataFrame, labels: DataFrame, max_labels: int = 100_000, id_col: str = "doc_id"

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.llm.decontamination import mark_contamination
-from reelmart.llm.learning import labelled_texts
+from reelmart.llm.learning import labelled_texts, listed_texts
 from reelmart.llm.licences import scan_licences
 from reelmart.llm.line_dedup import dedup_lines
 from reelmart.llm.near_dedup import near_duplicate_groups
@@ -70,7 +70,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
     is_toxic = F.col("toxic") == 1
     [prior] = labels.agg((F.count_if(is_toxic) + 0.5) / (F.count("toxic") + 2)).first()
-    confirmed = labelled_texts(documents, labels.where(is_toxic).select("doc_id"))
+    confirmed = listed_texts(documents, labels.where(is_toxic))
     model = fit_toxicity_model(confirmed, documents.where(~held_out), prior)
     return _predictions(model.score(documents), held_out, MIN_TOXICITY)
 

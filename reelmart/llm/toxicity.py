@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from reelmart.llm.documents import over_texts
 from reelmart.llm.learning import Adam, load_arrays, sample_features, save_arrays, sigmoid
 from reelmart.llm.words import Splitter, Words, chunks, mix, offsets_of
+from reelmart.operators.scratch import scratch_tables
 
 PREFIX_BYTES = (4, 5, 6, 7, 8)
 # A term must be used this often in confirmed texts, at this many times its rate in unlabelled ones,
@@ -95,16 +96,15 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Fit on ``confirmed`` toxic texts and ``unlabelled`` ones, of which ``prior`` are toxic.
 
-    Terms are chosen by their counts in all texts of both tables, among the ``max_terms`` that
-    confirmed texts use most, which bounds the model. The weights are fitted on a sample of at most
+    Terms are chosen by their counts in all texts of both tables. If more than ``max_terms`` tell
+    the tables apart, those with the most evidence stay. The weights are fitted on at most
     ``max_examples`` texts of each table, in which copies count once. Null texts count as empty.
     If either table is empty, every text gets the prior as its score.
     """
     if not 0 < prior < 1:
         raise ValueError("the prior must lie between 0 and 1")
     sides = [rows.select(F.col(text_col).alias("text")) for rows in (confirmed, unlabelled)]
-    terms, toxic_uses = _common_terms(sides[0], max_terms)
-    terms, lifts = _telling_terms(terms, toxic_uses, _count_terms(sides[1], terms))
+    terms, lifts = _telling_terms(_term_uses(*sides), max_terms)
     toxic, mixed = (_sample(side, terms, max_examples) for side in sides)
     # A term's lift times the prior estimates the share of its uses that are in toxic texts.
     guesses = np.minimum(prior * lifts, 1) ** 2
@@ -180,51 +180,45 @@ def _find(hashes: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return known, places[known]
 
 
-def _common_terms(texts: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
+def _term_uses(confirmed: DataFrame, unlabelled: DataFrame) -> DataFrame:
+    """Each ``term`` that confirmed texts use enough, with its ``toxic`` and ``mixed`` uses."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             yield pa.record_batch(list(_term_counts(chunk["text"])), ["term", "uses"])
 
-    counts = texts.mapInArrow(count, "term long, uses long")
-    common = (
-        counts.groupBy("term")
-        .agg(F.sum("uses").alias("uses"))
-        .where(F.col("uses") >= MIN_TERM_USES)
-        .orderBy(F.desc("uses"), "term")
-        .limit(max_terms)
-        .toArrow()
-        .sort_by("term")
+    toxic, mixed = (
+        texts.mapInArrow(count, "term long, uses long").toDF("term", side)
+        for texts, side in ((confirmed, "toxic"), (unlabelled, "mixed"))
+    )
+    return (
+        toxic.unionByName(mixed, allowMissingColumns=True)
+        .groupBy("term")
+        .agg(*(F.zeroifnull(F.sum(side)).alias(side) for side in ("toxic", "mixed")))
+        .where(F.col("toxic") >= MIN_TERM_USES)
     )
-    return common["term"].to_numpy(), common["uses"].to_numpy()
-
-
-def _count_terms(texts: DataFrame, terms: np.ndarray) -> np.ndarray:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(len(terms), np.int64)
-        for chunk in chunks(batches):
-            hashes, uses = _term_counts(chunk["text"])
-            known, places = _find(hashes, terms)
-            totals[places] += uses[known]
-        yield pa.record_batch([np.flatnonzero(totals), totals[totals > 0]], ["place", "uses"])
-
-    counts = texts.mapInArrow(count, "place long, uses long").groupBy("place").sum("uses")
-    places, uses = (column.to_numpy() for column in counts.toArrow().columns)
-    return np.bincount(places, uses, len(terms))
 
 
-def _telling_terms(
-    terms: np.ndarray, toxic_uses: np.ndarray, mixed_uses: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+def _telling_terms(uses: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
     """The terms that confirmed texts use clearly more than unlabelled ones, and by what factor."""
-    toxic_total, mixed_total = (
-        uses[terms == _ANY_WORD].sum() + 1 for uses in (toxic_uses, mixed_uses)
-    )
-    rate = (toxic_uses + mixed_uses + 1) / (toxic_total + mixed_total)
-    evidence = toxic_uses * np.log(toxic_uses / (rate * toxic_total))
-    evidence += (mixed_uses + 1) * np.log((mixed_uses + 1) / (rate * mixed_total))
-    lifts = (toxic_uses / toxic_total) / ((mixed_uses + LIFT_SMOOTHING) / mixed_total)
-    telling = (lifts >= MIN_TERM_LIFT) & (evidence >= MIN_TERM_EVIDENCE)
-    return terms[telling], lifts[telling]
+    toxic, mixed = F.col("toxic"), F.col("mixed")
+    with scratch_tables(uses.sparkSession, "terms") as store:
+        uses = store(uses)
+        totals = (F.zeroifnull(F.sum(side)) + 1 for side in (toxic, mixed))
+        toxic_total, mixed_total = uses.where(F.col("term") == _ANY_WORD).agg(*totals).first()
+        rate = (toxic + mixed + 1) / (toxic_total + mixed_total)
+        evidence = toxic * F.log(toxic / (rate * toxic_total))
+        evidence += (mixed + 1) * F.log((mixed + 1) / (rate * mixed_total))
+        lift = (toxic / toxic_total) / ((mixed + LIFT_SMOOTHING) / mixed_total)
+        telling = (
+            uses.select("term", lift.alias("lift"), evidence.alias("evidence"))
+            .where((F.col("lift") >= MIN_TERM_LIFT) & (F.col("evidence") >= MIN_TERM_EVIDENCE))
+            .orderBy(F.desc("evidence"), "term")
+            .limit(max_terms)
+            .toArrow()
+            .sort_by("term")
+        )
+    return telling["term"].to_numpy(), telling["lift"].to_numpy()
 
 
 def _features(texts: pa.Array, terms: np.ndarray) -> Features:

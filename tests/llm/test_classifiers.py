@@ -7,11 +7,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from reelmart.llm import word_vectors
+from reelmart.llm import queries, word_vectors
 from reelmart.llm.learning import sample_features, sigmoid
 from reelmart.llm.quality import fit_quality_model, fit_temperature
 from reelmart.llm.queries import quality_scores, read_corpus_table, toxicity_scores
-from reelmart.llm.toxicity import fit_toxicity_model
+from reelmart.llm.toxicity import ToxicityModel, fit_toxicity_model
 from reelmart.llm.word_vectors import pooled, train_word_vectors
 from tests.llm import corpus
 from tests.support import assert_rows, tuples
@@ -69,6 +69,29 @@ def test_toxic_texts_hidden_among_the_unlabelled_are_found(spark):
     assert null == empty < 0.5 and long < 0.5 < long_and_toxic and new_form > 2 * empty
 
 
+def test_every_confirmed_document_reaches_the_model(spark, tmp_path, monkeypatch):
+    rows = spark.range(150_000).selectExpr("id AS doc_id", "'a' AS text", "int(id > 999) AS toxic")
+    rows.drop("toxic").write.parquet(str(tmp_path / "documents.parquet"))
+    rows.drop("text").write.parquet(str(tmp_path / "labels.parquet"))
+    counts = []
+
+    def fit(confirmed, unlabelled, prior):
+        counts.append(confirmed.count())
+        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), 0.0)
+
+    monkeypatch.setattr(queries, "fit_toxicity_model", fit)
+    taught = toxicity_scores(spark, str(tmp_path)).where("NOT held_out AND doc_id > 999").count()
+    assert counts == [taught] and taught > 100_000
+
+
+def test_common_neutral_terms_do_not_crowd_out_a_rare_toxic_one(spark):
+    texts = [" ".join(VOCABULARY[:20])] * 400
+    confirmed = corpus.documents(spark, enumerate([*texts[:40], *[f"{texts[0]} zorvat"] * 20]))
+    model = fit_toxicity_model(confirmed, corpus.documents(spark, enumerate(texts)), 0.2, 100, 10)
+    insult, neutral = model.probabilities(pa.array(["zorvat", VOCABULARY[0]])).to_pylist()
+    assert 0 < len(model.terms) <= 10 and insult > neutral
+
+
 def test_without_toxic_examples_the_score_is_the_prior(spark):
     nothing = corpus.documents(spark, [])
     model = fit_toxicity_model(nothing, nothing, prior=0.1)
