@@ -8,12 +8,16 @@ positive-unlabelled learning (Kiryo, Niu, du Plessis and Sugiyama, 2017).
 The features are a text's distinct words and their beginnings, which cover inflected forms.
 """
 
+import pickle
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +40,7 @@ DEVIATION_PENALTY = 0.01
 _SPLITTER = Splitter(r"[0-9a-z\x80-\xFF]")
 # The term that every word has. Its count is the total that the other counts are compared by.
 _ANY_WORD = np.iinfo(np.int64).min
+_ENTRIES_TYPE = "array<struct<column long, value double>>"
 
 
 class Features(NamedTuple):
@@ -97,22 +102,23 @@ def fit_toxicity_model(
     """Fit on ``confirmed`` toxic texts and ``unlabelled`` ones, of which ``prior`` are toxic.
 
     Terms are chosen by their counts in all texts of both tables. If more than ``max_terms`` tell
-    the tables apart, those with the most evidence stay. The weights are fitted on at most
-    ``max_examples`` texts of each table, in which copies count once. Null texts count as empty.
+    the tables apart, those with the most evidence stay. The weights are fitted on all unlabelled
+    texts and at most ``max_examples`` confirmed ones. Copies count once, and null texts as empty.
     If either table is empty, every text gets the prior as its score.
     """
     if not 0 < prior < 1:
         raise ValueError("the prior must lie between 0 and 1")
     sides = [rows.select(F.col(text_col).alias("text")) for rows in (confirmed, unlabelled)]
     terms, lifts = _telling_terms(_term_uses(*sides), max_terms)
-    toxic, mixed = (_sample(side, terms, max_examples) for side in sides)
+    toxic = _sample(sides[0], terms, max_examples)
     # A term's lift times the prior estimates the share of its uses that are in toxic texts.
     guesses = np.minimum(prior * lifts, 1) ** 2
-    return ToxicityModel(terms, *minimise_risk(toxic, mixed, prior, guesses))
+    with _feature_blocks(sides[1], terms) as mixed:
+        return ToxicityModel(terms, *minimise_risk(toxic, mixed, prior, guesses))
 
 
 def minimise_risk(
-    toxic: Features, mixed: Features, prior: float, guesses: np.ndarray
+    toxic: Features, mixed: RDD[Features], prior: float, guesses: np.ndarray
 ) -> tuple[np.ndarray, float]:
     """The weights and bias that minimise the non-negative risk
 
@@ -121,29 +127,37 @@ def minimise_risk(
     The loss for 1 is the logistic one. That for 0 is the sigmoid, which is bounded, so that no
     single example can cancel the others. The weights are a common multiple of ``guesses`` plus
     penalised deviations; else a term would get none if others happen to explain its examples.
+    In each step the executors sum loss and gradient over all blocks of ``mixed``.
     """
-    if not (toxic.size and mixed.size):
+    mixed_size = mixed.map(lambda block: block.size).sum()
+    if not (toxic.size and mixed_size):
         return np.zeros_like(guesses), float(np.log(prior / (1 - prior)))
     deviations, multiple, bias = parameters = [np.zeros_like(guesses), np.zeros(1), np.zeros(1)]
     optimiser = Adam(parameters, rate=0.05)
     for _ in range(TRAINING_STEPS):
         weights = multiple * guesses + deviations
         toxic_scores = sigmoid(toxic.times(weights) + bias)
-        mixed_scores = sigmoid(mixed.times(weights) + bias)
         toxic_slopes = -prior * toxic_scores * (1 - toxic_scores) / toxic.size
-        mixed_slopes = mixed_scores * (1 - mixed_scores) / mixed.size
-        if mixed_scores.mean() >= prior * toxic_scores.mean():
+        means = mixed.map(partial(_loss_as_clean, weights=weights, bias=bias)).sum() / mixed_size
+        mixed_loss, mixed_gradient = means[0], means[1:]
+        if mixed_loss >= prior * toxic_scores.mean():
             toxic_slopes -= prior * (1 - toxic_scores) / toxic.size
         else:
             # The clean risk is negative, so the model has begun to memorise. Step back up it.
-            toxic_slopes, mixed_slopes = -toxic_slopes, -mixed_slopes
-        gradient = toxic.transposed_times(toxic_slopes, len(guesses))
-        gradient = gradient + mixed.transposed_times(mixed_slopes, len(guesses))
-        total_slope = toxic_slopes.sum() + mixed_slopes.sum()
+            toxic_slopes, mixed_gradient = -toxic_slopes, -mixed_gradient
+        gradient = toxic.transposed_times(toxic_slopes, len(guesses)) + mixed_gradient[1:]
+        total_slope = toxic_slopes.sum() + mixed_gradient[0]
         optimiser.step([gradient + DEVIATION_PENALTY * deviations, gradient @ guesses, total_slope])
     return multiple * guesses + deviations, float(bias[0])
 
 
+def _loss_as_clean(block: Features, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """The texts' summed loss for 0, followed by its slopes for the bias and for each weight."""
+    scores = sigmoid(block.times(weights) + bias)
+    slopes = scores * (1 - scores)
+    return np.r_[scores.sum(), slopes.sum(), block.transposed_times(slopes, len(weights))]
+
+
 def _distinct_uses(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
     """The words, and for each distinct word of each text, the text's number and its code."""
     words = _SPLITTER.split(texts)
@@ -236,13 +250,38 @@ def _features(texts: pa.Array, terms: np.ndarray) -> Features:
     return Features(len(texts), rows, entries & 0xFFFFFFFF, counts * scales[rows])
 
 
-def _sample(texts: DataFrame, terms: np.ndarray, max_rows: int) -> Features:
-    def entries_of(chunk: pa.Array) -> pa.Array:
-        size, rows, columns, values = _features(chunk, terms)
-        entries = pa.StructArray.from_arrays([columns, values], ["column", "value"])
-        return pa.ListArray.from_arrays(offsets_of(np.bincount(rows, minlength=size)), entries)
+def _entries(texts: pa.Array, terms: np.ndarray) -> pa.Array:
+    size, rows, columns, values = _features(texts, terms)
+    entries = pa.StructArray.from_arrays([columns, values], ["column", "value"])
+    return pa.ListArray.from_arrays(offsets_of(np.bincount(rows, minlength=size)), entries)
+
 
-    entry_type = "array<struct<column long, value double>>"
-    lists = sample_features(texts, max_rows, entries_of, entry_type)["features"].combine_chunks()
+def _matrix(lists: pa.Array) -> Features:
     columns, values = (field.to_numpy() for field in lists.flatten().flatten())
     return Features(len(lists), lists.value_parent_indices().to_numpy(), columns, values)
+
+
+def _sample(texts: DataFrame, terms: np.ndarray, max_rows: int) -> Features:
+    sample = sample_features(texts, max_rows, partial(_entries, terms=terms), _ENTRIES_TYPE)
+    return _matrix(sample["features"].combine_chunks())
+
+
+@contextmanager
+def _feature_blocks(texts: DataFrame, terms: np.ndarray) -> Iterator[RDD[Features]]:
+    """The features of all distinct texts, stored once and kept on the executors in blocks."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"block": [pickle.dumps(_matrix(batch["features"]))]})
+
+    entries = over_texts(partial(_entries, terms=terms), _ENTRIES_TYPE, "text")
+    described = texts.select(F.xxhash64("text").alias("key"), entries.alias("features"))
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    with scratch_tables(texts.sparkSession, "features") as store:
+        stored = store(described.dropDuplicates(["key"]).drop("key"))
+        packed = stored.coalesce(cores).mapInArrow(pack, "block binary")
+        blocks = packed.rdd.map(lambda row: pickle.loads(row.block))
+        try:
+            yield blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        finally:
+            blocks.unpersist()

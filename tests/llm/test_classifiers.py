@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from reelmart.llm import queries, word_vectors
+from reelmart.llm import queries, toxicity, word_vectors
 from reelmart.llm.learning import sample_features, sigmoid
 from reelmart.llm.quality import fit_quality_model, fit_temperature
 from reelmart.llm.queries import quality_scores, read_corpus_table, toxicity_scores
@@ -92,6 +92,15 @@ def test_common_neutral_terms_do_not_crowd_out_a_rare_toxic_one(spark):
     assert 0 < len(model.terms) <= 10 and insult > neutral
 
 
+def test_the_bound_on_examples_leaves_out_no_unlabelled_text(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "TRAINING_STEPS", 10)
+    confirmed = corpus.documents(spark, [(n, toxic(n)) for n in range(40)])
+    unlabelled = corpus.documents(spark, [(n, clean(n) if n % 5 else toxic(n)) for n in range(500)])
+    bounded, whole = (fit_toxicity_model(confirmed, unlabelled, 0.2, most) for most in (40, 500))
+    assert whole.weights.any()
+    assert [*bounded.weights, bounded.bias] == pytest.approx([*whole.weights, whole.bias])
+
+
 def test_without_toxic_examples_the_score_is_the_prior(spark):
     nothing = corpus.documents(spark, [])
     model = fit_toxicity_model(nothing, nothing, prior=0.1)
