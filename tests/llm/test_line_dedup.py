@@ -128,6 +128,12 @@ def test_very_many_nearly_repeated_lines_in_one_text_are_all_found(spark):
     assert_rows(result, [(1, 30_000, 0), *[(2, 0, 30_000)] * 3])
 
 
+def test_a_word_inserted_into_a_very_long_line_does_not_hide_the_copy(spark):
+    lines = [" ".join(corpus.prose(seed, 16_385)) for seed in range(4)]
+    rows = [(1, "\n".join(lines)), (2, "\n".join(f"inserted {line}" for line in lines))]
+    assert_rows(dedup_lines(corpus.documents(spark, rows)).drop("text"), [(1, 4, 0), (2, 0, 4)])
+
+
 def test_an_empty_table_stays_empty(spark):
     assert_rows(dedup_lines(corpus.documents(spark, [])), [])
 
