@@ -72,10 +72,10 @@ class ChatCodec:
         """The text as it was before ``escape``."""
         return self._escaped.sub(lambda found: found[0][:-1], text)
 
-    def assemble(self, turns: Iterable[Turn]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the turns, and for each id whether the loss covers it."""
+    def assemble(self, turns: Iterable[Turn], part: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the turns, and whether the loss covers each. Only part 0 has ``begin``."""
         begin, role_start, role_end, turn_end = self._tokenizer.n_vocab + np.arange(4)[:, None]
-        segments, trained = [begin], []
+        segments, trained = [begin] if part == 0 else [], []
         for role, text in turns:
             segments += [role_start, self._encode(role), role_end, self._encode(text), turn_end]
             if role in self._template.trained_roles:
@@ -91,8 +91,9 @@ class ChatCodec:
 
     def turns(self, ids: np.ndarray) -> list[Turn]:
         """The turns that the ids were assembled from."""
-        contents = [self.unescape(text) for _, text in self._segments(ids)]
-        return list(zip(contents[2::3], contents[3::3], strict=True))
+        without_begin = ids[ids != self._tokenizer.n_vocab]
+        contents = [self.unescape(text) for _, text in self._segments(without_begin)]
+        return list(zip(contents[1::3], contents[2::3], strict=True))
 
     def loss_text(self, ids: np.ndarray, mask: np.ndarray) -> str:
         """The unescaped text that the loss covers."""
@@ -120,6 +121,7 @@ def format_conversations(
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. Texts are
     never cut, but a conversation goes on in a further part, from 0, after every ``turns_per_part``
     turns, so that no task gathers an unbounded one. ``is_whole`` marks those of a single part.
+    Laid end to end, the parts have exactly the ids and mask of the whole conversation.
 
     Rows are ordered by turn, null turns last, and ties by role and text. Repeated rows are repeated
     turns. A null role or text is empty, and rows without a ``conv_id`` are left out.
@@ -129,7 +131,8 @@ def format_conversations(
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _small_batches(batches):
             parts = (map(itemgetter("role", "text"), part) for part in batch["turns"].to_pylist())
-            ids, masks = zip(*map(codec.value.assemble, parts), strict=True)
+            numbers = batch["part"].to_pylist()
+            ids, masks = zip(*map(codec.value.assemble, parts, numbers), strict=True)
             with_ids = batch.drop_columns("turns").append_column("input_ids", pa.array(ids))
             yield with_ids.append_column("loss_mask", pa.array(masks))
 

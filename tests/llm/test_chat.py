@@ -83,5 +83,17 @@ def test_a_huge_conversation_comes_in_bounded_parts(spark, scattered):
     assert_rows(digests, [expected_digests(1, turns)])
 
 
+def test_the_parts_join_up_to_the_whole_conversation(spark):
+    # Made-up turns, enough for three parts.
+    turns = [(("user", "assistant")[n % 2], f"turn {n}") for n in range(2_100)]
+    formatted = format_conversations(turns_table(spark, [(1, n, *t) for n, t in enumerate(turns)]))
+    parts, (ids, mask) = sorted(formatted.collect()), CODEC.assemble(turns)
+    assert len(parts) == 3
+    assert [each for part in parts for each in part.input_ids] == ids.tolist()
+    assert [each for part in parts for each in part.loss_mask] == mask.tolist()
+    expected = (*expected_digests(1, turns), len(CODEC.render(ids)))
+    assert_rows(conversation_digests(formatted), [expected])
+
+
 def test_no_turns_give_no_conversations(spark):
     assert_rows(conversation_digests(format_conversations(turns_table(spark, []))), [])
