@@ -129,7 +129,7 @@ def test_very_many_nearly_repeated_lines_in_one_text_are_all_found(spark):
 
 
 def test_a_word_inserted_into_a_very_long_line_does_not_hide_the_copy(spark):
-    lines = [" ".join(corpus.prose(seed, 16_385)) for seed in range(4)]
+    lines = [" ".join(f"w{line}x{n}" for n in range(16_385)) for line in range(4)]
     rows = [(1, "\n".join(lines)), (2, "\n".join(f"inserted {line}" for line in lines))]
     assert_rows(dedup_lines(corpus.documents(spark, rows)).drop("text"), [(1, 4, 0), (2, 0, 4)])
 
