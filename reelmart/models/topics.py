@@ -5,6 +5,7 @@ bounds the model without leaving any word out, and Spark adds up what the tasks
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,6 @@ from pyspark.sql.types import ArrayType
 
 from reelmart.models.meaning import bare_words
 from reelmart.operators.groups import top_per_group
-from reelmart.operators.parallel import spread
 from reelmart.operators.scratch import cached, materialize
 from reelmart.operators.words import with_words
 from reelmart.sources.schemas import STRING
@@ -25,6 +25,8 @@ LEADING_WORDS = 10
 TOPIC_PRIOR = 0.1
 WORD_PRIOR = 0.1
 STEPS_PER_REVIEW = 10
+# Reviews are fitted in blocks of about this many words, whose weights fit the processor's cache.
+BLOCK_WORDS = 1 << 15
 
 
 def themes(
@@ -40,15 +42,18 @@ def themes(
     worded = with_words(reviews, stop_words, bare_words(F.col("review_str")))
     texts = materialize(worded.select("id_review", "words", slots), "words")
     counts = np.random.default_rng(0).gamma(100, 0.01, (SLOTS, topics)).astype(np.float32)
-    with cached(spread(texts.select("slots"))) as bags:
+    with cached(_in_full_waves(texts.select("slots"))) as bags:
         for _ in range(passes):
             counts = expected_counts(bags, counts)
 
     weights = _word_weights(counts)
 
     def shares_of(bags: pa.Array) -> pa.Array:
-        uses = _assign(bags, weights)[0].astype(float)
-        return pa.array(list(uses / uses.sum(axis=1, keepdims=True)))
+        uses = np.full((len(bags), topics), TOPIC_PRIOR)
+        for rows, slots, times in _blocks(bags):
+            uses[rows] = _assign(slots, times, weights)[0]
+        uses /= uses.sum(axis=1, keepdims=True)
+        return pa.FixedSizeListArray.from_arrays(uses.ravel(), topics).cast(pa.list_(pa.float64()))
 
     shares = F.arrow_udf(shares_of, "array<double>").asNondeterministic()("slots")
     leading = F.lit(_leading_words(texts, counts)).cast(ArrayType(ArrayType(STRING)))
@@ -67,10 +72,13 @@ def expected_counts(bags: DataFrame, counts: np.ndarray) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((len(names), SLOTS))
         for batch in batches:
-            slots, (_, assigned) = batch["slots"].flatten(), _assign(batch["slots"], weights.value)
-            totals += [np.bincount(slots, shares, SLOTS) for shares in assigned.T]
+            for _, slots, times in _blocks(batch["slots"]):
+                _, mixes, scales = _assign(slots, times, weights.value)
+                scales = scales.astype(float)
+                for total, mix in zip(totals, mixes.T.astype(float), strict=True):
+                    np.add.at(total, slots.ravel(), (scales * mix[:, None]).ravel())
         used = np.flatnonzero(totals.any(axis=0))
-        yield pa.record_batch([used, *totals[:, used]], ["slot", *names])
+        yield pa.record_batch([used, *totals[:, used] * weights.value[used].T], ["slot", *names])
 
     columns = ", ".join(["slot long", *(f"{name} double" for name in names)])
     added_up = bags.mapInArrow(count, columns).groupBy("slot").sum(*names).toArrow()
@@ -81,6 +89,12 @@ def expected_counts(bags: DataFrame, counts: np.ndarray) -> np.ndarray:
     return updated
 
 
+def _in_full_waves(bags: DataFrame) -> DataFrame:
+    """The rows in even parts, equally many for each core, since every pass awaits its last task."""
+    cores = bags.sparkSession.sparkContext.defaultParallelism
+    return bags.repartition(max(bags.rdd.getNumPartitions() // cores, 1) * cores)
+
+
 def _exp_digamma(values: np.ndarray) -> np.ndarray:
     """e to the digamma function, by its recurrence and the start of its asymptotic series."""
     shifted = values + 1.5
@@ -93,17 +107,41 @@ def _word_weights(counts: np.ndarray) -> np.ndarray:
     return (_exp_digamma(counts + WORD_PRIOR) / _exp_digamma(totals)).astype(np.float32)
 
 
-def _assign(bags: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each review's uses of each topic, prior included, and each word's share in each topic."""
-    lengths = bags.value_lengths().to_numpy()
-    filled, likelihoods = lengths > 0, weights[bags.flatten().to_numpy()]
-    starts = (np.cumsum(lengths) - lengths)[filled]
-    uses = np.ones((len(bags), weights.shape[1]), np.float32)
+def _blocks(bags: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Reviews of similar length: their rows, their distinct slots and how often they use each.
+
+    Every review with a word is whole in one block. Shorter ones are padded with slots used 0 times.
+    """
+    owners = np.repeat(np.arange(len(bags)), bags.value_lengths().to_numpy())
+    keys, times = np.unique(owners * SLOTS + bags.flatten().to_numpy(), return_counts=True)
+    slots, times = keys % SLOTS, times.astype(np.float32)
+    starts = np.searchsorted(keys, np.arange(len(bags) + 1) * SLOTS)
+    lengths = np.diff(starts)
+    order = np.argsort(lengths)[np.count_nonzero(lengths == 0) :]
+    # A block also ends where the lengths double, so that a long review pads no short ones.
+    numbers = np.cumsum(lengths[order]) // BLOCK_WORDS + np.log2(lengths[order]).astype(int)
+    for first, last in pairwise([*np.flatnonzero(np.diff(numbers, prepend=-1)), len(order)]):
+        rows = order[first:last]
+        columns, widths = np.arange(lengths[rows[-1]]), lengths[rows, None]
+        places = starts[rows, None] + np.minimum(columns, widths - 1)
+        yield rows, slots[places], times[places] * (columns < widths)
+
+
+def _assign(
+    slots: np.ndarray, times: np.ndarray, weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For a block: each review's uses of each topic, prior included, its mix and its words' scales.
+
+    A word's share in a topic is the product of its weight, its review's mix and its scale. The
+    steps need only sums of these shares, which are matrix products.
+    """
+    likelihoods = np.ascontiguousarray(weights.take(slots, axis=0).transpose(0, 2, 1))
+    uses = np.ones((len(slots), weights.shape[1]), np.float32)
     for _ in range(STEPS_PER_REVIEW):
-        assigned = likelihoods * np.repeat(_exp_digamma(uses), lengths, axis=0)
-        assigned /= np.einsum("wt->w", assigned)[:, None]
-        uses[filled] = TOPIC_PRIOR + np.add.reduceat(assigned, starts)
-    return uses, assigned
+        mixes = _exp_digamma(uses)
+        scales = times / (mixes[:, None] @ likelihoods)[:, 0]
+        uses = TOPIC_PRIOR + mixes * (likelihoods @ scales[:, :, None])[:, :, 0]
+    return uses, mixes, scales
 
 
 def _leading_words(texts: DataFrame, counts: np.ndarray) -> list[list[str]]:

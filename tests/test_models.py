@@ -167,6 +167,38 @@ def test_every_word_of_every_review_reaches_the_topic_fit(spark):
     assert np.allclose(uses[:50_000], [50_001] + [1] * 49_999, rtol=1e-4)
 
 
+def test_a_topic_pass_equals_fitting_each_review_word_by_word(spark):
+    draw = np.random.default_rng(0)
+    lengths = [0, 1, 2 * topics.BLOCK_WORDS, *draw.integers(0, 200, 300)]
+    bags = [(draw.zipf(1.05, length) % topics.SLOTS) for length in lengths]
+    counts = draw.gamma(2, 1, (topics.SLOTS, 3)).astype(np.float32)
+    weights, expected = topics._word_weights(counts), np.zeros(counts.shape)
+    for bag in bags:
+        uses = np.ones(3)
+        for _ in range(topics.STEPS_PER_REVIEW):
+            shares = weights[bag] * topics._exp_digamma(uses)
+            shares /= shares.sum(axis=1, keepdims=True)
+            uses = topics.TOPIC_PRIOR + shares.sum(axis=0)
+        np.add.at(expected, bag, shares)
+    rows = frame(spark, "slots array<int>", [(bag.tolist(),) for bag in bags])
+    assert np.allclose(topics.expected_counts(rows, counts), expected, rtol=1e-3, atol=1e-6)
+
+
+def test_unevenly_stored_reviews_are_fitted_in_even_tasks(spark, stop_words, monkeypatch):
+    cores, sizes = spark.sparkContext.defaultParallelism, []
+
+    def record_sizes(bags, counts):
+        sizes.extend(size for _, size in tuples(bags.groupBy(F.spark_partition_id()).count()))
+        return counts
+
+    monkeypatch.setattr(topics, "expected_counts", record_sizes)
+    keys = spark.range(0, 20_000, 1, 1).union(spark.range(-cores, 0, 1, cores))
+    reviews = keys.toDF("id_review").withColumn("review_str", F.lit("fine film"))
+    topics.themes(reviews, stop_words, passes=1)
+    assert sum(sizes) == 20_000 + cores
+    assert max(sizes) < 1.1 * sum(sizes) / cores
+
+
 def test_a_theme_in_a_third_of_the_reviews_is_found_by_default(spark, data_dir, tmp_path):
     theme = [f"comet{letter}" for letter in "abcdefghijkl"]
     reviews = read_table(spark, data_dir, "raw_reviews")
