@@ -1,7 +1,7 @@
 """Connected groups of similar items, from buckets of candidates of any size.
 
 The groups are those that verifying every pair of every bucket would give, but the pairs are never
-all listed. First each member is verified against its bucket's least member, which joins a crowd of
+all listed. First each member is verified against one pivot of its bucket, which joins a crowd of
 near copies at a cost in proportion to its size. What then remains are the pairs of a bucket whose
 ends are still in different groups, and all of those are verified.
 
@@ -21,14 +21,18 @@ from reelmart.operators.scratch import Store, materialize, scratch_tables
 Verifier = Callable[[DataFrame], DataFrame]
 
 
-def verified_groups(members: DataFrame, verify: Verifier, side_weight: int) -> DataFrame:
+def verified_groups(
+    members: DataFrame, verify: Verifier, side_weight: int, pivot: Column | None = None
+) -> DataFrame:
     """Each ``node`` that is similar to another, with the least node of its ``component``.
 
     ``members`` is a stored table of ``bucket``, ``node`` and the node's positive ``weight``. Each
-    side of a tile gets nodes of about ``side_weight`` in all, or less.
+    side of a tile gets nodes of about ``side_weight`` in all, or less. ``pivot`` is an aggregate
+    that picks a node of each bucket, by default the least. It affects the cost, not the groups.
     """
+    pivot = F.min("node") if pivot is None else pivot
     with scratch_tables(members.sparkSession, "buckets") as store:
-        pivots = store(members.groupBy("bucket").agg(F.min("node").alias("pivot")))
+        pivots = store(members.groupBy("bucket").agg(pivot.alias("pivot")))
         others = store(members.join(pivots, "bucket").where(F.col("node") != F.col("pivot")))
         # These tiles repeat only their pivot, so they can be small and even out the tasks.
         groups = connected_components(verify(_pivot_tiles(others, side_weight / 4, store)))

@@ -18,11 +18,13 @@ from reelmart.operators.scratch import Store, materialize, scratch_tables
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 TILE_SIDE_LINES = 512
-GRAM_WORDS = 3
+GRAM_WORDS = 4
 # The lines of a larger bucket meet by their rarest words instead.
 CROWD_LINES = 32
 # Grams are counted in this many passes, so that the disk holds the shuffle of only one.
 GRAM_PASSES = 3
+# The columns, of 64 bits each, in which a line marks its words.
+BITMAP_PARTS = tuple(f"bits_{number}" for number in range(8))
 
 
 @dataclass(frozen=True)
@@ -76,27 +78,33 @@ def dedup_lines(
     with scratch_tables(documents.sparkSession, "lines") as store:
         lines = store(distinct_lines(docs))
         members = store(_bucket_members(lines, matching, store))
-        candidates = store(_spelled_out(lines.join(members, "node", "left_semi")))
+        bucketed = store(lines.join(members, "node", "left_semi"))
+        candidates, outlines = store(_spelled_out(bucketed)), store(_outlines(bucketed, matching))
         groups = verified_groups(
-            members, lambda tiles: _similar_pairs(tiles, candidates, matching), TILE_SIDE_LINES
+            members,
+            lambda tiles: _similar_pairs(_candidate_pairs(tiles, outlines), candidates, matching),
+            TILE_SIDE_LINES,
+            pivot=_most_typical(),
         )
         survivors = materialize(_first_occurrences(lines, groups), "kept-lines")
     return _rewritten(docs.join(survivors, "doc", "left"), text_col)
 
 
 def distinct_lines(docs: DataFrame) -> DataFrame:
-    """Per normalised line of keyed documents: a hash as ``node``, hashed ``words``, ``first``."""
+    """Per normalised line of keyed documents: a ``node`` number, hashed ``words``, ``first``."""
     return (
         docs.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(F.col("line").rlike(WORD))
         .select(F.struct("doc", "line_no").alias("first"), _words(F.col("line")).alias("words"))
         .select(
-            F.xxhash64("words").alias("node"),
+            F.xxhash64("words").alias("digest"),
             F.transform("words", lambda word: F.hash(word)).alias("words"),
             "first",
         )
-        .groupBy("node")
+        .groupBy("digest")
         .agg(F.first("words").alias("words"), F.min("first").alias("first"))
+        # The node travels with every gram, and consecutive numbers compress better than hashes.
+        .select(F.monotonically_increasing_id().alias("node"), "words", "first")
     )
 
 
@@ -107,56 +115,120 @@ def _words(line: Column) -> Column:
 def _bucket_members(lines: DataFrame, matching: LineMatching, store: Store) -> DataFrame:
     """Buckets of lines, such that any two linked lines are together in at least one.
 
-    A stock passage crowds the buckets of its grams with lines that are otherwise unlike. The lines
-    of all crowded buckets are dealt out anew by single words, which misses no link either.
+    A stock passage crowds the buckets of its grams with lines that are otherwise unlike. Each crowd
+    is dealt out anew by the words that are rarest within it, which misses no link either. The
+    passage's words rank last there, so lines with many words of their own no longer meet by it.
     """
     linkable = lines.where(matching.allowed_edits(F.size("words") + 1) > 0)
-    by_grams = _rare_gram_buckets(linkable, matching.gram_words, GRAM_PASSES, matching, store)
+    by_grams = _rare_gram_buckets(_grams(linkable, matching), GRAM_PASSES, store)
     is_crowded = F.col("size") > CROWD_LINES
-    crowd = store(by_grams.where(is_crowded).select("node").distinct())
-    by_words = _rare_gram_buckets(lines.join(crowd, "node", "left_semi"), 1, 1, matching, store)
+    crowds = store(_crowds(by_grams.where(is_crowded), store))
+    by_words = _rare_gram_buckets(_crowd_words(lines, crowds, matching), 1, store)
+
     # Near copies share many grams. Of the buckets with the same lines, one is enough.
-    nodes = F.sort_array(F.collect_list("node")).alias("nodes")
-    small = by_grams.where(~is_crowded).groupBy("bucket").agg(nodes).select("nodes").distinct()
-    members = small.select(F.xxhash64("nodes").alias("bucket"), F.explode("nodes").alias("node"))
-    return members.union(by_words.select("bucket", "node")).withColumn("weight", F.lit(1))
+    small = (
+        by_grams.union(by_words)
+        .where(~is_crowded)
+        .groupBy("bucket")
+        .agg(F.sort_array(F.collect_list("node")).alias("nodes"), _most_typical().alias("pivot"))
+        .groupBy("nodes")
+        .agg(F.min("pivot").alias("pivot"))
+        .select(F.xxhash64("nodes").alias("bucket"), F.explode("nodes").alias("node"), "pivot")
+        .select("bucket", "node", (F.col("node") == F.col("pivot")).cast("int").alias("slack"))
+    )
+    large = by_words.where(is_crowded)
+    members = small.union(large.select(small.columns)).unionByName(_neighbours(large))
+    return members.withColumn("weight", F.lit(1))
 
 
-def _rare_gram_buckets(
-    lines: DataFrame, gram_words: int, passes: int, matching: LineMatching, store: Store
-) -> DataFrame:
+def _neighbours(members: DataFrame) -> DataFrame:
+    """A bucket of two for each line and the next longer one in any of its buckets.
+
+    Copies that are cut off at different lengths form a chain, of which a pivot reaches only a part.
+    Verifying these pairs early joins the rest, which would otherwise be compared pair by pair.
+    """
+    following = F.lead("node").over(Window.partitionBy("bucket").orderBy("spare", "slack", "node"))
+    pairs = members.select(F.col("node").alias("a"), following.alias("b")).dropna().distinct()
+    return pairs.select(
+        F.xxhash64("a", "b").alias("bucket"),
+        F.explode(F.array("a", "b")).alias("node"),
+        F.lit(0).alias("slack"),
+    )
+
+
+def _most_typical() -> Column:
+    """Of a bucket's lines, the one with the most edits to spare, which tends to link the most."""
+    return F.max_by("node", F.struct("slack", "node"))
+
+
+def _rare_gram_buckets(grams: DataFrame, passes: int, store: Store) -> DataFrame:
     """Each ``node`` in a ``bucket`` for each of its rarest grams, if its ``size`` is above one.
 
-    A line takes one gram more than a linked line, shorter or longer, can lack. Grams that occur
-    once rank first and meet nobody, so only their number matters.
+    A line shares more than ``spare`` grams with any linked line, so it leaves out that many of its
+    commonest. Grams that occur once meet nobody. ``slack`` counts the grams that a line takes after
+    that of the bucket. Grams are ranked apart for each value of any further column.
     """
-    grams = _grams(lines, gram_words)
     uses = F.count("*").over(Window.partitionBy("gram"))
     parts = (grams.where(F.pmod("gram", F.lit(passes)) == part) for part in range(passes))
     repeated = [store(part.withColumn("uses", uses).where(F.col("uses") > 1)) for part in parts]
 
-    unique = F.col("length") + gram_words - 1 - F.size("ranked")
-    wanted = matching.allowed_edits(F.col("length") * gram_words) + 1 - unique
-    rarest = F.slice(F.sort_array("ranked")["gram"], 1, wanted)
+    wanted = F.size("ranked") - F.col("spare")
+    rarest = F.array_distinct(F.slice(F.sort_array("ranked")["gram"], 1, wanted))
     return store(
         reduce(DataFrame.union, repeated)
         .repartition("node")
-        .groupBy("node", "length")
+        .groupBy(grams.drop("gram").columns)
         .agg(F.collect_list(F.struct("uses", "gram")).alias("ranked"))
         .where(wanted > 0)
-        .select(F.explode(F.array_distinct(rarest)).alias("bucket"), "node")
+        .select("node", "spare", F.posexplode(F.reverse(rarest)).alias("slack", "bucket"))
         .withColumn("size", F.count("*").over(Window.partitionBy("bucket")))
         .where(F.col("size") > 1)
     )
 
 
-def _grams(lines: DataFrame, gram_words: int) -> DataFrame:
-    """The hash of every ``gram`` of each line, including those that jut out over its ends."""
+def _grams(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """The hash of every ``gram`` of each line, including those that jut out by up to two words."""
+    size, length = matching.gram_words, F.size("words")
+    overhang = min(size - 1, 2)
+    last = length + overhang - size
+    spare = (last + overhang - matching.allowed_edits(length * size)).alias("spare")
+    start = F.explode(F.sequence(F.lit(-overhang), last)).alias("start")
+    words = (F.zeroifnull(F.get("words", F.col("start") + step)) for step in range(size))
+    return (
+        lines.select("node", "words", spare)
+        .select("*", start)
+        .select("node", "spare", F.xxhash64(*words).alias("gram"))
+    )
+
+
+def _crowds(crowded: DataFrame, store: Store) -> DataFrame:
+    """Each ``node`` with its ``crowds``: a few sets of lines that each hold many whole buckets.
+
+    A line's home is its largest bucket, and a bucket joins the home of most of its lines.
+    """
+    home = F.max_by("bucket", F.struct("size", "bucket")).over(Window.partitionBy("node"))
+    homes = crowded.withColumn("home", home).groupBy("bucket").agg(F.mode("home").alias("crowd"))
+    crowds = F.collect_set("crowd").alias("crowds")
+    return crowded.join(store(homes), "bucket").groupBy("node").agg(crowds)
+
+
+def _crowd_words(lines: DataFrame, crowds: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each word of each crowd's lines as a ``gram`` that no other crowd has.
+
+    The repeats of a word in a line are numbered, so one more "the" than the others have is rare.
+    """
     length = F.size("words")
-    start = F.explode(F.sequence(F.lit(1 - gram_words), length - 1)).alias("start")
-    words = (F.zeroifnull(F.get("words", F.col("start") + step)) for step in range(gram_words))
-    return lines.select("node", "words", start).select(
-        "node", length.alias("length"), F.xxhash64(*words).alias("gram")
+    spare = (length - matching.allowed_edits(length) - 1).alias("spare")
+    repeat = F.row_number().over(Window.partitionBy("node", "word").orderBy("word"))
+    return (
+        lines.join(crowds, "node", "left_semi")
+        .select("node", "words", spare)
+        .repartition("node")
+        .select("node", "spare", F.explode("words").alias("word"))
+        .withColumn("repeat", repeat)
+        .join(crowds, "node")
+        .withColumn("crowd", F.explode("crowds"))
+        .select("node", "spare", F.xxhash64("crowd", "word", "repeat").alias("gram"))
     )
 
 
@@ -173,18 +245,49 @@ def _spelled_out(lines: DataFrame) -> DataFrame:
     return lines.select("node", F.decode(F.unhex(symbols), "UTF-32").alias("symbols"))
 
 
-def _similar_pairs(tiles: DataFrame, candidates: DataFrame, matching: LineMatching) -> DataFrame:
+def _outlines(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """Per ``node``: its ``length``, the shared words ``needed`` for a link, and a bit per word."""
+    length, word = F.size("words"), F.col("word")
+    needed = (length - matching.allowed_edits(length)).alias("needed")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(word, F.lit(64)))
+    part = F.pmod(F.shiftright(word, 6), F.lit(len(BITMAP_PARTS)))
+    bitmap = (
+        F.bit_or(F.when(part == number, bit).otherwise(0)).alias(name)
+        for number, name in enumerate(BITMAP_PARTS)
+    )
+    return (
+        lines.select("node", "words", length.alias("length"), needed)
+        .withColumn("word", F.explode("words"))
+        .groupBy("node", "length", "needed")
+        .agg(*bitmap)
+    )
+
+
+def _candidate_pairs(tiles: DataFrame, outlines: DataFrame) -> DataFrame:
+    """The tiles' pairs ``a``, ``b`` of different groups that may share enough words for a link.
+
+    Each bit that only one line has stands for at least one word that the other lacks.
+    """
     lefts, rights = (
-        tiles.where(f"is_{side}").select("tile", F.struct("node", "group").alias(side))
+        tiles.join(outlines, "node")
+        .where(f"is_{side}")
+        .select("tile", F.struct("group", *outlines.columns).alias(side))
         for side in ("left", "right")
     )
-    ends = ["left.node", "right.node"]
-    pairs = (
-        lefts.join(rights, "tile")
-        .where(F.col("left.group") != F.col("right.group"))
-        .select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
-        .distinct()
-    )
+    left, right = F.col("left"), F.col("right")
+    pairs = lefts.join(rights, "tile").where(left["group"] != right["group"])
+    for one, other in ((left, right), (right, left)):
+        lacking = (one[name].bitwiseAND(F.bitwise_not(other[name])) for name in BITMAP_PARTS)
+        shared = one["length"] - sum(map(F.bit_count, lacking))
+        pairs = pairs.where(shared >= F.greatest(left["needed"], right["needed"]))
+    ends = [left["node"], right["node"]]
+    pairs = pairs.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+    # Pairs are small but costly to verify. A stated count keeps Spark from merging their tasks.
+    tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return pairs.repartition(tasks, "a", "b").distinct()
+
+
+def _similar_pairs(pairs: DataFrame, candidates: DataFrame, matching: LineMatching) -> DataFrame:
     # A hot end is a pivot and thus in ``a``. Joining it last lets Spark see its partition's weight.
     for end in ("b", "a"):
         pairs = pairs.join(candidates.toDF(end, f"{end}_symbols"), end)

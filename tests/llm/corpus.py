@@ -6,10 +6,12 @@ from random import Random
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from reelmart.llm import line_dedup
 from reelmart.llm.tokenizer import DEFAULT_FILE
 from tests.support import frame
 
@@ -42,6 +44,27 @@ def edited(words: Sequence[str], places: Iterable[int], mark: object = "x") -> s
     return " ".join(f"z{mark}z{n}" if n in changed else word for n, word in enumerate(words))
 
 
+def lines_around_a_passage(count: int) -> list[str]:
+    """Made-up lines with one passage, each with just too many words of its own to be similar."""
+    passage = prose(0, 40)
+    return [
+        " ".join([*prose(n + 1, 10), passage[n % 40], passage[n // 40], *passage])
+        for n in range(count)
+    ]
+
+
+def count_line_comparisons(monkeypatch: pytest.MonkeyPatch) -> list[int]:
+    """A list that receives the number of pairs whenever edit distances of lines are computed."""
+    counts, compare = [], line_dedup._similar_pairs
+
+    def counting(pairs: DataFrame, *others: object) -> DataFrame:
+        counts.append(pairs.count())
+        return compare(pairs, *others)
+
+    monkeypatch.setattr(line_dedup, "_similar_pairs", counting)
+    return counts
+
+
 def sample_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:
     read = pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns))
     return list(zip(*read.to_pydict().values(), strict=True))

@@ -87,6 +87,13 @@ def test_crowds_of_variants_are_grouped_as_by_comparing_all_pairs(spark, scatter
     assert_rows(result.select("doc_id", "text"), expected)
 
 
+def test_lines_that_only_share_a_passage_are_not_compared_pair_by_pair(spark, monkeypatch):
+    compared = corpus.count_line_comparisons(monkeypatch)
+    rows = list(enumerate(corpus.lines_around_a_passage(400)))
+    assert_rows(dedup_lines(corpus.documents(spark, rows)).select("doc_id", "text"), rows)
+    assert sum(compared) < len(rows)
+
+
 def test_literal_cases_with_nulls_repeats_long_lines_and_other_columns(spark):
     long = corpus.prose(0, 20_000)
     rows = [
