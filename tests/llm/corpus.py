@@ -46,11 +46,9 @@ def edited(words: Sequence[str], places: Iterable[int], mark: object = "x") -> s
 
 def lines_around_a_passage(count: int) -> list[str]:
     """Made-up lines with one passage, each with just too many words of its own to be similar."""
-    passage = prose(0, 40)
-    return [
-        " ".join([*prose(n + 1, 10), passage[n % 40], passage[n // 40], *passage])
-        for n in range(count)
-    ]
+    passage = prose(0, count)
+    own = [[f"own{n}x{place}" for place in range(count // 4)] for n in range(count)]
+    return [" ".join([*own[n], passage[n], *passage]) for n in range(count)]
 
 
 def count_line_comparisons(monkeypatch: pytest.MonkeyPatch) -> list[int]:

@@ -79,6 +79,14 @@ def test_the_line_stage_recounts_characters_and_drops_emptied_documents(spark, d
     assert_rows(result, [rows[0], (2, "new!", "en", "a", 4)])
 
 
+def test_the_line_stage_joins_cut_off_copies_with_few_comparisons(spark, data_dir, monkeypatch):
+    compared, words = corpus.count_line_comparisons(monkeypatch), corpus.prose(0, 400)
+    texts = [" ".join([*words[: 20 + n % 30], f"end{n}"]) for n in range(1200)]
+    rows = [(key, text, "en", "a", len(text)) for key, text in enumerate(texts)]
+    assert_rows(STAGES["line_dedup"](spark, frame(spark, COLUMNS, rows), data_dir), rows[:1])
+    assert sum(compared) < 40 * len(rows)
+
+
 def test_the_packing_stage_takes_odd_rows(spark, data_dir):
     docs = corpus.with_clashing_columns(frame(spark, COLUMNS, ODD_ROWS))
     starts = STAGES["packing"](spark, docs, data_dir).where("start = 0").select("doc_id")
