@@ -23,6 +23,8 @@ GRAM_WORDS = 4
 CROWD_LINES = 32
 # Grams are counted in this many passes, so that the disk holds the shuffle of only one.
 GRAM_PASSES = 3
+# The leading bits of a bucket's number, which tell how often its grams occur.
+RARITY_BITS = 16
 # The columns, of 64 bits each, in which a line marks its words.
 BITMAP_PARTS = tuple(f"bits_{number}" for number in range(8))
 
@@ -91,7 +93,7 @@ def dedup_lines(
 
 
 def distinct_lines(docs: DataFrame) -> DataFrame:
-    """Per normalised line of keyed documents: a ``node`` number, hashed ``words``, ``first``."""
+    """Per normalised line: a ``node`` number, hashed ``words``, their ``length`` and ``first``."""
     return (
         docs.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(F.col("line").rlike(WORD))
@@ -103,8 +105,9 @@ def distinct_lines(docs: DataFrame) -> DataFrame:
         )
         .groupBy("digest")
         .agg(F.first("words").alias("words"), F.min("first").alias("first"))
+        .withColumn("length", F.size("words"))
         # The node travels with every gram, and consecutive numbers compress better than hashes.
-        .select(F.monotonically_increasing_id().alias("node"), "words", "first")
+        .select(F.monotonically_increasing_id().alias("node"), "words", "length", "first")
     )
 
 
@@ -119,11 +122,10 @@ def _bucket_members(lines: DataFrame, matching: LineMatching, store: Store) -> D
     is dealt out anew by the words that are rarest within it, which misses no link either. The
     passage's words rank last there, so lines with many words of their own no longer meet by it.
     """
-    linkable = lines.where(matching.allowed_edits(F.size("words") + 1) > 0)
-    by_grams = _rare_gram_buckets(_grams(linkable, matching), GRAM_PASSES, store)
+    by_grams = _gram_buckets(lines, matching, store)
     is_crowded = F.col("size") > CROWD_LINES
     crowds = store(_crowds(by_grams.where(is_crowded), store))
-    by_words = _rare_gram_buckets(_crowd_words(lines, crowds, matching), 1, store)
+    by_words = _word_buckets(lines, crowds, matching, store)
 
     # Near copies share many grams. Of the buckets with the same lines, one is enough.
     small = (
@@ -161,43 +163,62 @@ def _most_typical() -> Column:
     return F.max_by("node", F.struct("slack", "node"))
 
 
-def _rare_gram_buckets(grams: DataFrame, passes: int, store: Store) -> DataFrame:
-    """Each ``node`` in a ``bucket`` for each of its rarest grams, if its ``size`` is above one.
+def _gram_buckets(lines: DataFrame, matching: LineMatching, store: Store) -> DataFrame:
+    """Buckets by the rarest grams of each line, including those that jut out by up to two words."""
+    size, length = matching.gram_words, F.col("length")
+    linkable = lines.where(matching.allowed_edits(length + 1) > 0)
+    overhang = min(size - 1, 2)
+    last = length + overhang - size
+    spare = (last + overhang - matching.allowed_edits(length * size)).alias("spare")
 
-    A line shares more than ``spare`` grams with any linked line, so it leaves out that many of its
-    commonest. Grams that occur once meet nobody. ``slack`` counts the grams that a line takes after
-    that of the bucket. Grams are ranked apart for each value of any further column.
+    starts = linkable.withColumn("start", F.explode(F.sequence(F.lit(-overhang), last)))
+    words = [F.zeroifnull(F.get("words", F.col("start") + step)) for step in range(size)]
+    # One word decides a gram's pass, so that the other passes need not hash the gram.
+    passes = (starts.where(F.pmod(words[size // 2], GRAM_PASSES) == n) for n in range(GRAM_PASSES))
+    gram = F.xxhash64(*words).alias("gram")
+    repeated = [store(_repeated(part.select("node", gram))) for part in passes]
+    return store(_rarest(reduce(DataFrame.union, repeated), linkable.select("node", spare)))
+
+
+def _repeated(grams: DataFrame) -> DataFrame:
+    """The rows whose ``gram`` occurs again, with a ``bucket`` in its place. Rarer ones are less.
+
+    A bucket stands for the lines that hold the gram, so the many grams that near copies share come
+    to one bucket. Should others get the same number by chance, more lines meet, never fewer.
     """
-    uses = F.count("*").over(Window.partitionBy("gram"))
-    parts = (grams.where(F.pmod("gram", F.lit(passes)) == part) for part in range(passes))
-    repeated = [store(part.withColumn("uses", uses).where(F.col("uses") > 1)) for part in parts]
-
-    wanted = F.size("ranked") - F.col("spare")
-    rarest = F.array_distinct(F.slice(F.sort_array("ranked")["gram"], 1, wanted))
-    return store(
-        reduce(DataFrame.union, repeated)
-        .repartition("node")
-        .groupBy(grams.drop("gram").columns)
-        .agg(F.collect_list(F.struct("uses", "gram")).alias("ranked"))
-        .where(wanted > 0)
-        .select("node", "spare", F.posexplode(F.reverse(rarest)).alias("slack", "bucket"))
-        .withColumn("size", F.count("*").over(Window.partitionBy("bucket")))
-        .where(F.col("size") > 1)
+    owner, per_gram = grams.drop("gram").columns, Window.partitionBy("gram")
+    # Shuffling first keeps the hashes of the owners out of the shuffle.
+    counted = grams.repartition("gram").select(
+        *owner,
+        F.count("*").over(per_gram).alias("uses"),
+        F.try_sum(F.shiftright(F.xxhash64(*owner), RARITY_BITS)).over(per_gram).alias("holders"),
     )
+    # The logarithm of a count is below 64, so it takes six bits beside the sign.
+    rarity = F.floor(F.log2("uses") * (1 << (RARITY_BITS - 7)))
+    identity = F.shiftrightunsigned(F.xxhash64("holders"), RARITY_BITS)
+    bucket = F.shiftleft(rarity, 64 - RARITY_BITS) + identity
+    return counted.where(F.col("uses") > 1).select(*owner, bucket.alias("bucket"))
 
 
-def _grams(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """The hash of every ``gram`` of each line, including those that jut out by up to two words."""
-    size, length = matching.gram_words, F.size("words")
-    overhang = min(size - 1, 2)
-    last = length + overhang - size
-    spare = (last + overhang - matching.allowed_edits(length * size)).alias("spare")
-    start = F.explode(F.sequence(F.lit(-overhang), last)).alias("start")
-    words = (F.zeroifnull(F.get("words", F.col("start") + step)) for step in range(size))
+def _rarest(repeated: DataFrame, spares: DataFrame) -> DataFrame:
+    """Each ``node`` in the ``bucket`` of each of its rarest grams, if its ``size`` is above one.
+
+    A line shares more than ``spare`` grams with any linked line, so it leaves out that many of its
+    commonest. ``slack`` counts the grams that a line takes after the first of the bucket. Grams are
+    ranked apart for each value of any further column.
+    """
+    wanted, place = F.size("ranked") - F.col("spare"), F.col("place")
     return (
-        lines.select("node", "words", spare)
-        .select("*", start)
-        .select("node", "spare", F.xxhash64(*words).alias("gram"))
+        repeated.repartition("node")
+        .groupBy(repeated.drop("bucket").columns)
+        .agg(F.sort_array(F.collect_list("bucket")).alias("ranked"))
+        .join(spares, "node")
+        .where(wanted > 0)
+        .select("*", F.posexplode(F.slice("ranked", 1, wanted)).alias("place", "bucket"))
+        .where(~F.get("ranked", place - 1).eqNullSafe(F.col("bucket")))
+        .select("node", "spare", "bucket", (wanted - place - 1).alias("slack"))
+        .withColumn("size", F.count("*").over(Window.partitionBy("bucket")))
+        .where(F.col("size") > 1)
     )
 
 
@@ -212,24 +233,26 @@ def _crowds(crowded: DataFrame, store: Store) -> DataFrame:
     return crowded.join(store(homes), "bucket").groupBy("node").agg(crowds)
 
 
-def _crowd_words(lines: DataFrame, crowds: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each word of each crowd's lines as a ``gram`` that no other crowd has.
+def _word_buckets(
+    lines: DataFrame, crowds: DataFrame, matching: LineMatching, store: Store
+) -> DataFrame:
+    """Buckets by the rarest words of each line, counted and ranked within each of its crowds.
 
     The repeats of a word in a line are numbered, so one more "the" than the others have is rare.
     """
-    length = F.size("words")
+    crowded = store(lines.join(crowds, "node", "left_semi").drop("first"))
+    length = F.col("length")
     spare = (length - matching.allowed_edits(length) - 1).alias("spare")
     repeat = F.row_number().over(Window.partitionBy("node", "word").orderBy("word"))
-    return (
-        lines.join(crowds, "node", "left_semi")
-        .select("node", "words", spare)
-        .repartition("node")
-        .select("node", "spare", F.explode("words").alias("word"))
+    words = (
+        crowded.repartition("node")
+        .select("node", F.explode("words").alias("word"))
         .withColumn("repeat", repeat)
         .join(crowds, "node")
         .withColumn("crowd", F.explode("crowds"))
-        .select("node", "spare", F.xxhash64("crowd", "word", "repeat").alias("gram"))
+        .select("node", "crowd", F.xxhash64("crowd", "word", "repeat").alias("gram"))
     )
+    return store(_rarest(store(_repeated(words)), crowded.select("node", spare)))
 
 
 def _spelled_out(lines: DataFrame) -> DataFrame:
@@ -247,7 +270,7 @@ def _spelled_out(lines: DataFrame) -> DataFrame:
 
 def _outlines(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """Per ``node``: its ``length``, the shared words ``needed`` for a link, and a bit per word."""
-    length, word = F.size("words"), F.col("word")
+    length, word = F.col("length"), F.col("word")
     needed = (length - matching.allowed_edits(length)).alias("needed")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(word, F.lit(64)))
     part = F.pmod(F.shiftright(word, 6), F.lit(len(BITMAP_PARTS)))
@@ -256,7 +279,7 @@ def _outlines(lines: DataFrame, matching: LineMatching) -> DataFrame:
         for number, name in enumerate(BITMAP_PARTS)
     )
     return (
-        lines.select("node", "words", length.alias("length"), needed)
+        lines.select("node", "words", "length", needed)
         .withColumn("word", F.explode("words"))
         .groupBy("node", "length", "needed")
         .agg(*bitmap)
@@ -292,8 +315,13 @@ def _similar_pairs(pairs: DataFrame, candidates: DataFrame, matching: LineMatchi
     for end in ("b", "a"):
         pairs = pairs.join(candidates.toDF(end, f"{end}_symbols"), end)
     longer = F.greatest(F.length("a_symbols"), F.length("b_symbols"))
-    edits = F.call_function("levenshtein", "a_symbols", "b_symbols", matching.allowed_edits(longer))
-    return pairs.where(edits >= 0).select("a", "b")
+    allowed = matching.allowed_edits(longer)
+
+    def within(edits: Column) -> Column:
+        return F.call_function("levenshtein", "a_symbols", "b_symbols", edits) >= 0
+
+    # The cost grows with the bound, so close copies are first tried with an eighth of it.
+    return pairs.where(within(F.shiftright(allowed, 3)) | within(allowed)).select("a", "b")
 
 
 def _first_occurrences(lines: DataFrame, groups: DataFrame) -> DataFrame:

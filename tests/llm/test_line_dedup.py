@@ -10,6 +10,7 @@ from reelmart.llm import line_dedup
 from reelmart.llm.documents import keyed
 from reelmart.llm.line_dedup import WORD, LineMatching, dedup_lines, distinct_lines
 from reelmart.llm.queries import deduplicated_lines
+from reelmart.operators import scratch
 from tests.llm import corpus
 from tests.support import assert_rows, frame
 
@@ -94,6 +95,41 @@ def test_lines_that_only_share_a_passage_are_not_compared_pair_by_pair(spark, mo
     assert sum(compared) < len(rows)
 
 
+@pytest.fixture
+def bucket_rows(monkeypatch):
+    """A list that receives the number of rows whenever the members of buckets are stored."""
+    counts, write = [], scratch._write_and_read
+
+    def counting(rows, path):
+        stored = write(rows, path)
+        if {"bucket", "node", "size"} <= set(stored.columns):
+            counts.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(scratch, "_write_and_read", counting)
+    return counts
+
+
+def test_near_copies_meet_in_one_bucket_however_many_grams_they_share(spark, bucket_rows):
+    lines = [corpus.prose(seed, 200) for seed in range(10)]
+    copies = [corpus.edited(words, [100]) for words in lines]
+    rows = [(1, "\n".join(map(" ".join, lines))), (2, "\n".join(copies))]
+    assert_rows(dedup_lines(corpus.documents(spark, rows)).drop("text"), [(1, 10, 0), (2, 0, 10)])
+    assert sum(bucket_rows) == 20
+
+
+def test_lines_with_two_stock_passages_do_not_meet_by_their_words(spark, bucket_rows):
+    first, second = corpus.prose(0, 20), corpus.prose(1, 20)
+    passages = [first] * 80 + [second] * 80 + [first + second] * 40
+    rows = [
+        (n, " ".join([*(f"own{n}x{place}" for place in range(15)), *passage]))
+        for n, passage in enumerate(passages)
+    ]
+    assert_rows(dedup_lines(corpus.documents(spark, rows)).select("doc_id", "text"), rows)
+    by_grams, by_words = bucket_rows
+    assert by_grams > 0 and by_words == 0
+
+
 def test_literal_cases_with_nulls_repeats_long_lines_and_other_columns(spark):
     long = corpus.prose(0, 20_000)
     rows = [
