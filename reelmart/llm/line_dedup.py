@@ -8,23 +8,30 @@ the lines that do finds every link (prefix filtering; Chaudhuri, Ganti and Kaush
 from dataclasses import dataclass
 from decimal import Decimal
 from functools import reduce
+from string import ascii_lowercase, digits
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.llm.buckets import verified_groups
 from reelmart.llm.documents import keyed, with_results
+from reelmart.llm.repeats import hot_grams, lists_in_memory, plain_tables, repeated_grams
 from reelmart.operators.scratch import Store, materialize, scratch_tables
 
-WORD = r"[\p{L}\p{M}\p{N}]+"
+_IN_WORD = r"\p{L}\p{M}\p{N}"
+WORD = f"[{_IN_WORD}]+"
+# A gap between words, from its first character that is no space. Java rules out characters that are
+# listed one by one much faster than it tests their Unicode classes. It looks back over a whole
+# character beyond U+FFFF only if one is written out there, hence the letter U+10000.
+_ODD_GAP = f"[^{ascii_lowercase}{digits} ](?<![{_IN_WORD}\U00010000])[^{_IN_WORD}]*"
 TILE_SIDE_LINES = 512
 GRAM_WORDS = 4
 # The lines of a larger bucket meet by their rarest words instead.
 CROWD_LINES = 32
 # Grams are counted in this many passes, so that the disk holds the shuffle of only one.
 GRAM_PASSES = 3
-# The leading bits of a bucket's number, which tell how often its grams occur.
-RARITY_BITS = 16
+# One line in so many tells which grams are so common that they must be spread over all tasks.
+PROBE_ONE_IN = 256
 # The columns, of 64 bits each, in which a line marks its words.
 BITMAP_PARTS = tuple(f"bits_{number}" for number in range(8))
 
@@ -78,9 +85,10 @@ def dedup_lines(
     """
     docs = keyed(documents, id_col, text_col)
     with scratch_tables(documents.sparkSession, "lines") as store:
-        lines = store(distinct_lines(docs))
+        with plain_tables(documents.sparkSession):
+            lines = store(distinct_lines(docs))
         members = store(_bucket_members(lines, matching, store))
-        bucketed = store(lines.join(members, "node", "left_semi"))
+        bucketed = store(lines.join(members, "node", "left_semi").drop("first"))
         candidates, outlines = store(_spelled_out(bucketed)), store(_outlines(bucketed, matching))
         groups = verified_groups(
             members,
@@ -97,22 +105,19 @@ def distinct_lines(docs: DataFrame) -> DataFrame:
     return (
         docs.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(F.col("line").rlike(WORD))
-        .select(F.struct("doc", "line_no").alias("first"), _words(F.col("line")).alias("words"))
-        .select(
-            F.xxhash64("words").alias("digest"),
-            F.transform("words", lambda word: F.hash(word)).alias("words"),
-            "first",
-        )
-        .groupBy("digest")
-        .agg(F.first("words").alias("words"), F.min("first").alias("first"))
-        .withColumn("length", F.size("words"))
-        # The node travels with every gram, and consecutive numbers compress better than hashes.
-        .select(F.monotonically_increasing_id().alias("node"), "words", "length", "first")
+        .select(F.struct("doc", "line_no").alias("first"), _normalised(F.col("line")).alias("line"))
+        .groupBy(F.xxhash64("line"))
+        .agg(F.first("line").alias("line"), F.min("first").alias("first"))
+        # The node travels with every gram, and consecutive numbers take fewer bits than hashes.
+        .withColumn("node", F.monotonically_increasing_id())
+        .withColumn("words", F.transform(F.split("line", " "), lambda word: F.hash(word)))
+        .select("node", "words", F.size("words").alias("length"), "first")
     )
 
 
-def _words(line: Column) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(WORD), 0)
+def _normalised(line: Column) -> Column:
+    """The line's lower-cased words, with one space between them."""
+    return F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), _ODD_GAP, " "), "  +", " "))
 
 
 def _bucket_members(lines: DataFrame, matching: LineMatching, store: Store) -> DataFrame:
@@ -170,50 +175,42 @@ def _gram_buckets(lines: DataFrame, matching: LineMatching, store: Store) -> Dat
     overhang = min(size - 1, 2)
     last = length + overhang - size
     spare = (last + overhang - matching.allowed_edits(length * size)).alias("spare")
+    rows, node_mask = linkable.agg(F.sum(last + overhang + 1), F.bit_or("node")).fillna(0).first()
 
     starts = linkable.withColumn("start", F.explode(F.sequence(F.lit(-overhang), last)))
     words = [F.zeroifnull(F.get("words", F.col("start") + step)) for step in range(size)]
-    # One word decides a gram's pass, so that the other passes need not hash the gram.
-    passes = (starts.where(F.pmod(words[size // 2], GRAM_PASSES) == n) for n in range(GRAM_PASSES))
     gram = F.xxhash64(*words).alias("gram")
-    repeated = [store(_repeated(part.select("node", gram))) for part in passes]
-    return store(_rarest(reduce(DataFrame.union, repeated), linkable.select("node", spare)))
+    # A few very long lines can make a gram hot by themselves, so those are probed in stretches.
+    probed = starts.where(_is_probed("node", F.shiftright(F.col("start") + overhang, 10)))
+    hot = store(hot_grams(probed.select("node", gram), PROBE_ONE_IN))
 
+    # One word decides a gram's pass, so that the other passes need not hash the gram.
+    turn = F.pmod(words[size // 2], GRAM_PASSES)
+    passes = (starts.where(turn == number).select("node", gram) for number in range(GRAM_PASSES))
+    with lists_in_memory(lines.sparkSession, rows):
+        parts = (repeated_grams(grams, hot, rows // GRAM_PASSES, node_mask) for grams in passes)
+        repeated = reduce(DataFrame.union, map(store, parts))
+        return store(_rarest(repeated, linkable.select("node", spare)))
 
-def _repeated(grams: DataFrame) -> DataFrame:
-    """The rows whose ``gram`` occurs again, with a ``bucket`` in its place. Rarer ones are less.
 
-    A bucket stands for the lines that hold the gram, so the many grams that near copies share come
-    to one bucket. Should others get the same number by chance, more lines meet, never fewer.
-    """
-    owner, per_gram = grams.drop("gram").columns, Window.partitionBy("gram")
-    # Shuffling first keeps the hashes of the owners out of the shuffle.
-    counted = grams.repartition("gram").select(
-        *owner,
-        F.count("*").over(per_gram).alias("uses"),
-        F.try_sum(F.shiftright(F.xxhash64(*owner), RARITY_BITS)).over(per_gram).alias("holders"),
-    )
-    # The logarithm of a count is below 64, so it takes six bits beside the sign.
-    rarity = F.floor(F.log2("uses") * (1 << (RARITY_BITS - 7)))
-    identity = F.shiftrightunsigned(F.xxhash64("holders"), RARITY_BITS)
-    bucket = F.shiftleft(rarity, 64 - RARITY_BITS) + identity
-    return counted.where(F.col("uses") > 1).select(*owner, bucket.alias("bucket"))
+def _is_probed(*key: Column | str) -> Column:
+    return F.pmod(F.xxhash64(*key), PROBE_ONE_IN) == 0
 
 
 def _rarest(repeated: DataFrame, spares: DataFrame) -> DataFrame:
     """Each ``node`` in the ``bucket`` of each of its rarest grams, if its ``size`` is above one.
 
     A line shares more than ``spare`` grams with any linked line, so it leaves out that many of its
-    commonest. ``slack`` counts the grams that a line takes after the first of the bucket. Grams are
-    ranked apart for each value of any further column.
+    commonest. ``slack`` counts the grams that a line takes after the first of the bucket.
     """
     wanted, place = F.size("ranked") - F.col("spare"), F.col("place")
     return (
         repeated.repartition("node")
-        .groupBy(repeated.drop("bucket").columns)
-        .agg(F.sort_array(F.collect_list("bucket")).alias("ranked"))
+        .groupBy("node")
+        .agg(F.collect_list("bucket").alias("ranked"))
         .join(spares, "node")
         .where(wanted > 0)
+        .withColumn("ranked", F.sort_array("ranked"))
         .select("*", F.posexplode(F.slice("ranked", 1, wanted)).alias("place", "bucket"))
         .where(~F.get("ranked", place - 1).eqNullSafe(F.col("bucket")))
         .select("node", "spare", "bucket", (wanted - place - 1).alias("slack"))
@@ -240,19 +237,30 @@ def _word_buckets(
 
     The repeats of a word in a line are numbered, so one more "the" than the others have is rare.
     """
-    crowded = store(lines.join(crowds, "node", "left_semi").drop("first"))
     length = F.col("length")
     spare = (length - matching.allowed_edits(length) - 1).alias("spare")
-    repeat = F.row_number().over(Window.partitionBy("node", "word").orderBy("word"))
-    words = (
-        crowded.repartition("node")
-        .select("node", F.explode("words").alias("word"))
-        .withColumn("repeat", repeat)
-        .join(crowds, "node")
-        .withColumn("crowd", F.explode("crowds"))
-        .select("node", "crowd", F.xxhash64("crowd", "word", "repeat").alias("gram"))
+    # A line is a node of its own in each of its crowds.
+    seats = (
+        lines.join(crowds, "node")
+        .select(F.col("node").alias("owner"), "words", "length", F.explode("crowds").alias("crowd"))
+        .withColumn("node", F.monotonically_increasing_id())
     )
-    return store(_rarest(store(_repeated(words)), crowded.select("node", spare)))
+    with plain_tables(lines.sparkSession):
+        seats = store(seats)
+    rows, node_mask = seats.agg(F.sum(length), F.bit_or("node")).fillna(0).first()
+
+    def numbered_words(seated: DataFrame) -> DataFrame:
+        repeat = F.row_number().over(Window.partitionBy("node", "word").orderBy("word"))
+        words = seated.withColumn("word", F.explode(F.sort_array("words")))
+        return words.select("node", F.xxhash64("crowd", "word", repeat).alias("gram"))
+
+    hot = store(hot_grams(numbered_words(seats.where(_is_probed("node"))), PROBE_ONE_IN))
+    with lists_in_memory(lines.sparkSession, rows) as tasks:
+        words = numbered_words(seats.repartition(tasks, "node"))
+        repeated = store(repeated_grams(words, hot, rows, node_mask))
+        members = _rarest(repeated, seats.select("node", spare))
+        owned = members.join(seats.select("node", "owner"), "node")
+        return store(owned.withColumn("node", F.col("owner")).drop("owner"))
 
 
 def _spelled_out(lines: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from random import Random
 import pytest
 import regex
 
-from reelmart.llm import line_dedup
+from reelmart.llm import line_dedup, repeats
 from reelmart.llm.documents import keyed
 from reelmart.llm.line_dedup import WORD, LineMatching, dedup_lines, distinct_lines
 from reelmart.llm.queries import deduplicated_lines
@@ -130,6 +130,45 @@ def test_lines_with_two_stock_passages_do_not_meet_by_their_words(spark, bucket_
     assert by_grams > 0 and by_words == 0
 
 
+def test_grams_that_occur_once_are_not_shuffled_row_by_row(spark, monkeypatch, capsys):
+    write = scratch._write_and_read
+
+    def explaining(rows, path):
+        rows.collect()
+        rows.explain("formatted")
+        return write(rows, path)
+
+    monkeypatch.setattr(scratch, "_write_and_read", explaining)
+    rows = [(n, " ".join(f"w{n}x{place}" for place in range(500))) for n in range(100)]
+    result = dedup_lines(corpus.documents(spark, [*rows, (100, f"{rows[0][1]} more")]))
+    assert_rows(result.select("doc_id", "text"), [*rows, (100, "")])
+    shuffled = regex.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert 0 < sum(map(float, shuffled)) < 100 * 500 / 5
+
+
+def test_hot_grams_spread_over_many_slots_lose_no_link(spark, scattered, monkeypatch):
+    monkeypatch.setattr(line_dedup, "PROBE_ONE_IN", 2)
+    monkeypatch.setattr(line_dedup, "CROWD_LINES", 4)
+    monkeypatch.setattr(repeats, "HOT_USES", 2)
+    monkeypatch.setattr(repeats, "MAX_HOT_GRAMS", 40)
+    monkeypatch.setattr(repeats, "SLOT_VALUES", 16)
+    draw, settings = Random(1), spark.conf.getAll
+    rows = [(n, " ".join(draw.choices("abc", k=draw.randint(4, 12)))) for n in range(200)]
+    result = dedup_lines(corpus.documents(spark, rows))
+    assert_rows(result.select("doc_id", "text"), brute_force(rows, LineMatching()))
+    changed = {key for key, _ in spark.conf.getAll.items() ^ settings.items()}
+    assert changed <= {scratch._DROP_SHUFFLE_FILES}
+
+
+def test_normalised_lines_hold_the_words_of_any_script(spark):
+    # Made-up jumbles of letters, marks, digits, gaps and symbols, some of them beyond U+FFFF.
+    draw, characters = Random(0), "aZ7 ,_\t\r\0\xa0É²中\u0301\U00010400\U00020000\U0001f600"
+    rows = [(n, "".join(draw.choices(characters, k=n % 9))) for n in range(3000)]
+    docs = corpus.documents(spark, rows)
+    found = docs.select("doc_id", line_dedup._normalised(docs["text"]).alias("line"))
+    assert_rows(found, [(n, " ".join(words_of(text))) for n, text in rows])
+
+
 def test_literal_cases_with_nulls_repeats_long_lines_and_other_columns(spark):
     long = corpus.prose(0, 20_000)
     rows = [
